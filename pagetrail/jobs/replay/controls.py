@@ -1,0 +1,68 @@
+"""One piece of page state at a time, for questions that need no full replay.
+
+Each job reads and shuffles only the events that can change its piece, and reports the state after
+each of them.
+"""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from pagetrail.functions import events
+from pagetrail.functions.columns import comma_joined
+from pagetrail.operators import state
+from pagetrail.operators.log import visit_events, visitor_events
+from pagetrail.operators.theme import state_restore, toggles_of
+from pagetrail.page import DIALOG_ACTIONS, MENU_ACTIONS, SLIDE_ACTIONS
+from pagetrail.plans.timeline import Timeline
+from pagetrail.sources.schemas import VISIT
+from pagetrail.sources.tables import read_table
+
+
+def toggle_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ``dark`` and ``sun`` flags after each theme toggle, starting from the stored settings."""
+    toggles = toggles_of(read_table(spark, data_dir, "interactions"))
+    restored = state_restore(toggles, read_table(spark, data_dir, "saved_state"))
+    flags = {flag: state.toggle_state(F.lit(True), F.col(flag)) for flag in ("dark", "sun")}
+    return visitor_events(restored, *flags).scan(**flags).rows.select("event_id", *VISIT, *flags)
+
+
+def latch_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the menu is open after each event that opens or closes it."""
+    visits = _events(spark, data_dir, MENU_ACTIONS).scan(menu_open=state.menu_state())
+    return visits.rows.select("event_id", *VISIT, "menu_open")
+
+
+def open_set(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which of a family's dialogs are open after each event of that family."""
+    added = F.when(events.opens_dialog(), F.array("target"))
+    return (
+        _events(spark, data_dir, DIALOG_ACTIONS)
+        .with_columns(family=events.dialog_family())
+        .scan("family", dialogs=state.open_set(added, events.closes_dialogs()).then(comma_joined))
+        .rows.select("event_id", *VISIT, "family", "dialogs")
+    )
+
+
+def carried_position(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each scroll and each press of the back-to-top button took the page from and to."""
+    position = state.carried_position(F.col("scroll_y"), events.is_action("scroll_top"))
+    return (
+        _events(spark, data_dir, ("scroll", "scroll_top"))
+        .scan(from_y=position.before(), to_y=position)
+        .rows.select("event_id", *VISIT, "from_y", "to_y")
+    )
+
+
+def cyclic_cursor(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which slide each carousel click turned from and to."""
+    slide = state.carousel_slide()
+    return (
+        _events(spark, data_dir, SLIDE_ACTIONS)
+        .scan(from_slide=slide.before(), to_slide=slide)
+        .rows.select("event_id", *VISIT, "from_slide", "to_slide")
+    )
+
+
+def _events(spark: SparkSession, data_dir: str, actions: tuple[str, ...]) -> Timeline:
+    log = read_table(spark, data_dir, "interactions")
+    return visit_events(log.where(events.is_action(*actions)), "action", "target", "scroll_y")
