@@ -35,7 +35,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
                 result.show(truncate=60)
             else:
                 result.write.parquet(options.result)
-    except (SchemaMismatch, OutputConflict, FeedError) as error:
+    except (FileNotFoundError, SchemaMismatch, OutputConflict, FeedError) as error:
         print(f"{options.job}: {error}", file=sys.stderr)
         return 1
     return 0
@@ -51,13 +51,13 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--result", help="a new folder to save the result in, instead of showing it")
     run.add_argument("--out-dir", help="where a job that writes tables keeps them and resumes from")
     run.add_argument("--master", help="the Spark master, unless spark-submit sets it")
-    run.add_argument("--cut", type=_instant, help="when a snapshot is taken (ISO 8601; UTC if bare)")
+    run.add_argument("--cut", type=_instant, help="when a snapshot is taken, in ISO 8601")
     run.add_argument("--split", type=_instant, help="when a model's training data ends")
     run.add_argument("--share", type=float, help="the share of visitors to sample")
     live = run.add_argument_group("live jobs")
     live.add_argument("--files-per-batch", type=int, help="the most files to take in one batch")
     live.add_argument("--more-to-come", action="store_true", help="keep recent events waiting")
-    live.add_argument("--poll-seconds", type=int, help="keep running, and look for files this often")
+    live.add_argument("--poll-seconds", type=int, help="keep running; look for files this often")
     return parser
 
 

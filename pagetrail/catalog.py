@@ -24,6 +24,9 @@ def summary(job: Job) -> str:
 def expected_sql(job: Job) -> str | None:
     """A DuckDB query that states the job's result naively, if one lies beside the job."""
     own = Path(inspect.getfile(job)).with_name(f"{job.__name__}.sql")
-    if not own.exists():
-        return None
-    return f"{_SHARED_SQL.read_text('utf-8')}SELECT * FROM (\n{own.read_text('utf-8')})"
+    return with_definitions(own.read_text("utf-8")) if own.exists() else None
+
+
+def with_definitions(query: str) -> str:
+    """A DuckDB query made complete with the shared definitions that it may name."""
+    return f"{_SHARED_SQL.read_text('utf-8')}SELECT * FROM (\n{query})"

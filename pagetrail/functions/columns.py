@@ -36,8 +36,13 @@ def comma_joined(numbers: Column) -> Column:
 
 
 def rows_for(*cases: Column) -> Column:
-    """Expand each row into one row per struct in ``cases`` that is not null."""
-    return F.inline(F.array_compact(F.array(*cases)))
+    """Expand each row into one row per struct in ``cases``; a null struct gives a row of nulls."""
+    return F.inline(F.array(*cases))
+
+
+def evaluated_once(value: Column) -> Column:
+    """The value, behind a generator that keeps Spark from copying it into later expressions."""
+    return F.explode(F.array(value))
 
 
 def report(rows: DataFrame, *columns: Column | str) -> DataFrame:

@@ -1,64 +1,114 @@
-"""The two steps of reading HTML that Spark has no function for: nesting tags and decoding entities.
+"""The steps of reading HTML that Spark has no function for: decoding tags and nesting them.
 
-Both run on Arrow batches. The module is pickled by value, so executors need not have the package.
+They run on Arrow batches of ``page_id, tags``. The module is pickled by value, so executors need
+not have the package installed.
 """
 
 import html
 import re
 import sys
 from collections import defaultdict
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from html.entities import html5
+from itertools import chain, islice
+from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import Column
-from pyspark.sql import functions as F
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# The void elements of the HTML standard, which never have content.
+# The void elements of the HTML standard, which never have content, and its white space.
 VOID_TAGS = frozenset(
     "area base br col embed hr img input link meta param source track wbr".split()
 )
+SPACE = r"\t\n\f\r "
 
+_TAG_NAME = re.compile(rf"</?([^{SPACE}/>]+)")
+_ATTRIBUTE = re.compile(
+    rf"""([^{SPACE}/>][^{SPACE}/>=]*)(?:[{SPACE}]*=[{SPACE}]*("[^"]*"|'[^']*'|[^{SPACE}>]*))?"""
+)
+_CLASS = re.compile(rf"[^{SPACE}]+")
 _ENTITY = re.compile(r"&(?:#[0-9]{1,32};?|#[xX][0-9a-fA-F]{1,32};?|([a-zA-Z][a-zA-Z0-9]*[;=]?))")
 
 
-def nesting(marks: Column) -> Column:
-    """How a page's tags nest, from an array of marks such as ``div``, ``/div`` and ``img/``.
-
-    Gives a struct of ``end_ords``, the last descendant of each start tag, and the counts
-    ``unclosed``, ``stray_end_tags`` and ``max_depth``.
+class _Tag(NamedTuple):
+    name: str
+    is_end: bool
+    is_empty: bool
+    attributes: dict[str, str]
+
+
+class _Nesting(NamedTuple):
+    end_ords: list[int]
+    unclosed: int
+    stray_end_tags: int
+    max_depth: int
+
+
+def element_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row per start tag, in the schema of the element tables."""
+    for batch in batches:
+        tags, codes, pages = _read(batch)
+        counts = np.array([len(page.end_ords) for page in pages], np.int64)
+        starts = codes[np.array([not tag.is_end for tag in tags], bool)[codes]]
+        ordinals = np.arange(len(starts)) - np.repeat(counts.cumsum() - counts, counts)
+        attributes = [tag.attributes for tag in tags]
+        classes = [list(dict.fromkeys(_CLASS.findall(a.get("class", "")))) for a in attributes]
+        yield pa.record_batch(
+            {
+                "page_id": batch["page_id"].take(np.repeat(np.arange(len(pages)), counts)),
+                "elem_ord": pa.array(ordinals, pa.int32()),
+                "end_ord": pa.array(chain.from_iterable(p.end_ords for p in pages), pa.int32()),
+                "tag": pa.array([tag.name for tag in tags], pa.string()).take(starts),
+                "classes": pa.array(classes, pa.list_(pa.string())).take(starts),
+                "attrs": pa.array(attributes, pa.map_(pa.string(), pa.string())).take(starts),
+            }
+        )
+
+
+def repair_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row per page with its number of elements and what their nesting was like."""
+    for batch in batches:
+        _, _, pages = _read(batch)
+        counts = np.array([(len(page.end_ords), *page[1:]) for page in pages], np.int64)
+        names = ["page_id", "element_count", "unclosed", "stray_end_tags", "max_depth"]
+        yield pa.record_batch([batch["page_id"], *counts.reshape(-1, 4).T], names=names)
+
+
+def _read(batch: pa.RecordBatch) -> tuple[list[_Tag], np.ndarray, list[_Nesting]]:
+    """The batch's distinct tags, every tag as an index into them, and each page's nesting.
+
+    Pages repeat the same few tags over and over, so each spelling is decoded only once.
     """
-
-    def nest_pages(pages: pa.Array) -> pa.Array:
-        counts = [(name, pa.int32()) for name in ("unclosed", "stray_end_tags", "max_depth")]
-        shape = pa.struct([("end_ords", pa.list_(pa.int32())), *counts])
-        return pa.array([_nest(page.values.to_numpy(zero_copy_only=False)) for page in pages], shape)
-
-    shape = "struct<end_ords array<int>, unclosed int, stray_end_tags int, max_depth int>"
-    return F.arrow_udf(nest_pages, shape)(marks)
-
-
-def decode_entities(values: Column) -> Column:
-    """An array of attribute values with ``&amp;``, ``&#45;`` and the like decoded."""
-
-    def decode_lists(lists: pa.Array) -> pa.Array:
-        decoded = [texts and [_decode(text) for text in texts] for texts in lists.to_pylist()]
-        return pa.array(decoded, pa.list_(pa.string()))
-
-    # Few tags hold an entity, and only their values cross over to Python.
-    encoded = F.when(F.array_join(values, "").contains("&"), values)
-    return F.coalesce(F.arrow_udf(decode_lists, "array<string>")(encoded), values)
-
-
-def _decode(text: str) -> str:
+    encoded = batch["tags"].flatten().dictionary_encode()
+    tags = [_decode_tag(source) for source in encoded.dictionary.to_pylist()]
+    codes = encoded.indices.to_numpy()
+    in_order = map(tags.__getitem__, codes.tolist())
+    lengths = batch["tags"].value_lengths().to_pylist()
+    return tags, codes, [_nest(islice(in_order, length)) for length in lengths]
+
+
+def _decode_tag(source: str) -> _Tag:
+    last = _TAG_NAME.match(source)
+    name, attributes = last[1].lower(), {}
+    for attribute in _ATTRIBUTE.finditer(source, last.end()):
+        value = attribute[2] or ""
+        unquoted = value[1:-1] if value.startswith(("'", '"')) else value
+        attributes.setdefault(attribute[1].lower(), _ENTITY.sub(_decode_entity, unquoted))
+        last = attribute
+    # The slash of <a href=x/> belongs to the value and closes nothing.
+    self_closed = source.endswith("/>", last.end())
+    return _Tag(name, source[1] == "/", self_closed or name in VOID_TAGS, attributes)
+
+
+def _decode_entity(entity: re.Match) -> str:
     """As in a browser, ``?a=1&copy=2`` keeps its ``&copy``: only a whole entity name counts."""
-    return _ENTITY.sub(lambda m: html.unescape(m[0]) if not m[1] or m[1] in html5 else m[0], text)
+    return html.unescape(entity[0]) if entity[1] is None or entity[1] in html5 else entity[0]
 
 
-def _nest(marks: Iterable[str]) -> tuple[list[int], int, int, int]:
+def _nest(tags: Iterable[_Tag]) -> _Nesting:
     """Match one page's tags, in time linear in their number.
 
     An end tag closes the innermost open element of its name. ``<p>`` closes an open ``p``, and
@@ -66,8 +116,9 @@ def _nest(marks: Iterable[str]) -> tuple[list[int], int, int, int]:
     """
     end_ords: list[int] = []
     open_elements: list[tuple[str, int]] = []
+    # Where in open_elements each name stands, above a -1 for "nowhere".
     depths = defaultdict(lambda: [-1])
-    unclosed = stray = max_depth = 0
+    opened = closed_by_own_tag = stray = max_depth = 0
 
     def close(depth: int) -> None:
         while len(open_elements) > depth >= 0:
@@ -75,21 +126,20 @@ def _nest(marks: Iterable[str]) -> tuple[list[int], int, int, int]:
             depths[name].pop()
             end_ords[ordinal] = len(end_ords) - 1
 
-    for mark in marks:
-        tag = mark.strip("/")
-        innermost = depths[tag][-1]
-        if mark[0] == "/":
+    for name, is_end, is_empty, _ in tags:
+        innermost = depths[name][-1]
+        if is_end:
             stray += innermost < 0
-            unclosed -= innermost >= 0
+            closed_by_own_tag += innermost >= 0
             close(innermost)
             continue
-        if tag == "p" or (tag == "li" and innermost > max(depths["ul"][-1], depths["ol"][-1])):
+        if name == "p" or (name == "li" and innermost > max(depths["ul"][-1], depths["ol"][-1])):
             close(innermost)
         max_depth = max(max_depth, len(open_elements) + 1)
-        if mark[-1] != "/" and tag not in VOID_TAGS:
-            depths[tag].append(len(open_elements))
-            open_elements.append((tag, len(end_ords)))
-            unclosed += 1
+        if not is_empty:
+            depths[name].append(len(open_elements))
+            open_elements.append((name, len(end_ords)))
+            opened += 1
         end_ords.append(len(end_ords))
     close(0)
-    return end_ords, unclosed, stray, max_depth
+    return _Nesting(end_ords, opened - closed_by_own_tag, stray, max_depth)

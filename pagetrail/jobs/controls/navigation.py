@@ -48,7 +48,7 @@ def nav_click_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     log = read_table(spark, data_dir, "interactions")
     destinations = link_destinations(
         read_table(spark, data_dir, "links"), section_spans(read_table(spark, data_dir, "sections"))
-    )
+    ).withColumn("linked", F.lit(True))
     is_click = is_action("nav_click")
     attempts = (
         visit_events(
@@ -65,7 +65,7 @@ def nav_click_landing(spark: SparkSession, data_dir: str) -> DataFrame:
         )
     )
     clicks = (
-        attempts.join(destinations.withColumn("linked", F.lit(True)), ["layout_id", "link_ord"], "left")
+        attempts.join(destinations, ["layout_id", "link_ord"], "left")
         .groupBy("event_id", "linked", "section_ord")
         .agg(F.min(F.when(covers("scroll_y"), F.col("after_us"))).alias("took_us"))
     )

@@ -58,7 +58,8 @@ def unusual_visit_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     log = read_table(spark, data_dir, "interactions")
     visits = materialize(visit_traits(log, section_spans(read_table(spark, data_dir, "sections"))))
     traits = [sign.trait for sign in SIGNS.values()]
-    norms = visits.agg(*(F.percentile_approx(t, [0.25, 0.5, 0.75]).alias(t) for t in traits)).first()
+    quartiles = (F.percentile_approx(trait, [0.25, 0.5, 0.75]).alias(trait) for trait in traits)
+    norms = visits.agg(*quartiles).first()
 
     def excess(sign: Sign) -> Column:
         low, median, high = norms[sign.trait] or (0.0, 0.0, 0.0)

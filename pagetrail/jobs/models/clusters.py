@@ -58,12 +58,15 @@ def fit_centres(mixes: DataFrame) -> DataFrame:
         .persist()
     )
     try:
-        if points.isEmpty():
-            return mixes.select(F.lit(0).cast("long").alias("cluster_no"), *SHARES)
-        model = KMeans(k=CLUSTERS, weightCol="visits", maxIter=100, seed=1).fit(points)
+        found = [point["features"] for point in points.take(CLUSTERS + 1)]
+        if len(found) > CLUSTERS:
+            k_means = KMeans(k=CLUSTERS, weightCol="visits", maxIter=100, seed=1, solver="row")
+            found = k_means.fit(points).clusterCenters()
     finally:
         points.unpersist()
-    found = sorted((centre.tolist() for centre in model.clusterCenters()), reverse=True)
+    if not found:
+        return mixes.select(F.lit(0).cast("long").alias("cluster_no"), *SHARES)
+    found = sorted((centre.tolist() for centre in found), reverse=True)
     rows = [F.struct(F.lit(no).cast("long"), *map(F.lit, mix)) for no, mix in enumerate(found)]
     return mixes.sparkSession.range(1).select(rows_for(*rows)).toDF("cluster_no", *SHARES)
 

@@ -94,16 +94,14 @@ def contact_reach_examples(log: DataFrame, spans: DataFrame) -> DataFrame:
     ``progress`` is how much of the way down to the contact section lies behind.
     """
     contacts = spans.where((F.col("section_id") == CONTACT_SECTION) & (F.col("hi") > F.col("lo")))
-    visits = visit_rows(log, "layout_id", "action", "scroll_y")
-    lands = events.is_action("scroll") & F.col("cover").isNotNull()
-    marked = interval_match(visits.rows, stretches(contacts), how="left").select(
-        *visits.rows.columns, F.when(lands, True).alias("lands")
-    )
+    targets = stretches(contacts).select("layout_id", "lo", "hi", F.lit(True).alias("in_contact"))
+    lands = F.when(events.is_action("scroll"), F.col("in_contact"))
     so_far = (
-        visits.over(marked)
+        visit_rows(log, "layout_id", "action", "scroll_y")
+        .transform(lambda rows: interval_match(rows, targets, how="left").drop("lo", "hi"))
         .once("event_id")
         .scan(
-            reaches=following("lands").otherwise(False),
+            reaches=following(lands).otherwise(False),
             started_at=running_min("ts"),
             length_class=running_count().then(lambda count: F.floor(F.log(4.0, count))),
             position=scroll_position(),

@@ -33,7 +33,7 @@ def selector_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     pages = in_document_order(read_table(spark, data_dir, "page_elements"))
     reach = (
         rules.path_matches(pages, reveal_rules)
-        .groupBy("page_id", "elem_ord", "rule_id")
+        .rows.groupBy("page_id", "elem_ord", "rule_id")
         .agg(F.collect_list("path_no").alias("paths"))
         .withColumn("path_no", F.explode("paths"))
         .groupBy("rule_id", "path_no")

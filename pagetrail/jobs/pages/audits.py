@@ -136,7 +136,7 @@ def _dialogs_beside_triggers(elements: DataFrame) -> DataFrame:
         for f in DIALOG_FAMILIES
     }
     pages = in_document_order(elements).scan(**first_dialogs)
-    return nearest_ancestors(pages, parent=F.struct(*first_dialogs)).select(
+    return nearest_ancestors(pages, parent=F.struct(*first_dialogs)).rows.select(
         "page_id",
         F.col("elem_ord").alias("trigger_ord"),
         rows_for(*map(as_trigger, DIALOG_FAMILIES)),

@@ -15,7 +15,8 @@ found AS (
     UNION
     SELECT 'items', page_id, elem_ord, tag
     FROM page_elements JOIN lineage l USING (page_id, elem_ord)
-    WHERE tag = 'li' AND (ancestor_tag = 'ul' OR list_contains(ancestor_classes, 'facts') AND EXISTS (
+    WHERE tag = 'li'
+      AND (ancestor_tag = 'ul' OR list_contains(ancestor_classes, 'facts') AND EXISTS (
         SELECT 1 FROM lineage s
         WHERE s.page_id = l.page_id AND s.elem_ord = l.ancestor_ord AND s.ancestor_tag = 'section'))
 )

@@ -29,22 +29,14 @@ def element_scan(spark: SparkSession, data_dir: str, out_dir: str | None = None)
 
 def element_attribute_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every attribute of every element of the fetched pages, to look up ids, links and assets."""
-    elements = markup.element_scan(read_table(spark, data_dir, "site_pages"), nested=False)
+    elements = markup.element_scan(read_table(spark, data_dir, "site_pages"))
     attributes = F.explode("attrs").alias("attr_name", "attr_value")
     return report(elements, "page_id", "elem_ord", attributes)
 
 
 def markup_repair_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per fetched page, the elements left unclosed, the stray end tags and the deepest nesting."""
-    outlines = markup.page_outlines(read_table(spark, data_dir, "site_pages"))
-    return report(
-        outlines,
-        "page_id",
-        F.size("nesting.end_ords").alias("element_count"),
-        "nesting.unclosed",
-        "nesting.stray_end_tags",
-        "nesting.max_depth",
-    )
+    return markup.nesting_repairs(read_table(spark, data_dir, "site_pages"))
 
 
 def page_load_reveal_plan(
@@ -69,7 +61,7 @@ def page_load_dialog_wiring(
     The script pairs them by position alone. Writes the result as ``dialog_wiring``.
     """
     run = Run(spark, data_dir, out_dir)
-    elements = markup.element_scan(run.read("site_pages"), nested=False)
+    elements = markup.element_scan(run.read("site_pages"))
     wiring = dialog_wiring(materialize(dialog_parts(elements)))
     return run.write("dialog_wiring", report(wiring, *wiring.columns))
 

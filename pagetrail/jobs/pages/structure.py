@@ -65,7 +65,7 @@ def element_ancestry(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     placed = nearest_ancestors(pages, parent=F.col("elem_ord"), section=F.col("section"))
     return report(
-        pages.over(placed).scan("parent", child_no=ordinal()).rows,
+        placed.scan("parent", child_no=ordinal()).rows,
         "page_id",
         "elem_ord",
         F.col("parent").alias("parent_ord"),

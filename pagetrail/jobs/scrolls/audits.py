@@ -32,9 +32,10 @@ def layout_geometry_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     edges = spans.where(F.col("hi") > F.col("lo")).select(
         "layout_id", rows_for(edge("lo", 1), edge("hi", -1))
     )
+    net_change = F.sum("change").alias("change")
     faults = (
         Timeline.of(edges, ["layout_id"], ["lo"])
-        .over(edges.groupBy("layout_id", "lo").agg(F.sum("change").alias("change")))
+        .transform(lambda rows: rows.groupBy("layout_id", "lo").agg(net_change))
         .scan(covering=running_sum("change"))
         .with_columns(kind=kind(F.col("covering")))
         .where(F.col("kind") != kind(F.col("covering") - F.col("change")))

@@ -4,10 +4,10 @@ A sweep in document order counts the ranges that are open at each element: its *
 ancestor of an element at level n is then the last range that opened level n.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from pagetrail.functions.columns import any_of, rows_for
+from pagetrail.functions.columns import any_of
 from pagetrail.plans.folds import latest, running_sum
 from pagetrail.plans.timeline import Timeline
 
@@ -15,7 +15,7 @@ from pagetrail.plans.timeline import Timeline
 _MEET, _OPEN, _CLOSE = 0, 1, 2
 
 
-def nearest_ancestors(pages: Timeline, **kinds: Column) -> DataFrame:
+def nearest_ancestors(pages: Timeline, **kinds: Column) -> Timeline:
     """For each keyword, add its value at the element's nearest ancestor where it is not null.
 
     ``<keyword>_level`` is the number of such ancestors. ``pages`` is the elements in document
@@ -23,25 +23,18 @@ def nearest_ancestors(pages: Timeline, **kinds: Column) -> DataFrame:
 
     >>> nearest_ancestors(pages, parent=F.col("elem_ord"), form=F.when(has_tag("form"), ...))
     """
-
-    def mark(place: str, phase: int) -> Column:
-        return F.struct(F.col(place).alias("elem_ord"), F.lit(phase).alias("phase"))
-
-    elements = pages.rows.withColumns(kinds)
-    encloses = (F.col("end_ord") > F.col("elem_ord")) & any_of(F.isnotnull(k) for k in kinds)
-    marks = elements.select(
-        *(column for column in elements.columns if column != "elem_ord"),
-        rows_for(
-            mark("elem_ord", _MEET),
-            F.when(encloses, mark("elem_ord", _OPEN)),
-            F.when(encloses, mark("end_ord", _CLOSE)),
-        ),
+    phase = F.col("phase")
+    encloses = (F.col("end_ord") > F.col("elem_ord")) & any_of(map(F.isnotnull, kinds))
+    phases = F.when(encloses, F.lit([_MEET, _OPEN, _CLOSE])).otherwise(F.lit([_MEET]))
+    place = F.when(phase == _CLOSE, F.col("end_ord")).otherwise(F.col("elem_ord"))
+    marks = pages.with_columns(**kinds).transform(
+        lambda rows: rows.withColumn("phase", F.explode(phases)).withColumn("elem_ord", place),
+        then_by=["phase"],
     )
 
-    phase = F.col("phase")
     change = F.when(phase == _OPEN, 1).when(phase == _CLOSE, -1)
     levels = {f"{kind}_level": running_sum(F.when(F.isnotnull(kind), change)) for kind in kinds}
-    sweep = pages.over(marks, then_by=["phase"]).scan(**levels).where(phase != _CLOSE)
+    sweep = marks.scan(**levels).where(phase != _CLOSE)
     for kind in kinds:
         sweep = sweep.scan(f"{kind}_level", **{kind: latest(F.when(phase == _OPEN, F.col(kind)))})
-    return sweep.rows.where(phase == _MEET).drop("phase")
+    return sweep.where(phase == _MEET)

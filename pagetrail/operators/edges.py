@@ -102,11 +102,12 @@ def _tests_at_run_ends(runs: Timeline, spans: DataFrame) -> DataFrame:
     ``inside_before`` is how the visit's earlier runs left that ``section_ord``, if any tested it.
     """
     first_scroll = F.struct(*EVENT_ORDER, F.col("scroll_y").alias("first_y"))
-    one_per_run = (
+    run = (*VISIT, "layout_id", "first.*", F.col("scroll_y").alias("last_y"))
+    return (
         runs.where(F.col("starts_run") | F.col("ends_run"))
         .scan(first=latest(F.when(F.col("starts_run"), first_scroll)))
-        .rows.where("ends_run")
-        .select(*VISIT, "layout_id", "first.*", F.col("scroll_y").alias("last_y"))
+        .where(F.col("ends_run"))
+        .transform(lambda ends: ends.select(*run).join(spans, "layout_id"))
+        .scan("section_ord", inside_before=previous(covers("last_y")))
+        .rows
     )
-    tests = runs.over(one_per_run.join(spans, "layout_id"))
-    return tests.scan("section_ord", inside_before=previous(covers("last_y"))).rows

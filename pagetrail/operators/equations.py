@@ -64,8 +64,9 @@ def solve_per_layout(
     inner = materialize(inner.join(crossing.select("layout_id").distinct(), "layout_id"))
     values = solution
     for _ in range(max_passes):
+        others = values.withColumnRenamed("section_ord", "other_ord")
         inflow = (
-            crossing.join(values.toDF("layout_id", "other_ord", "value"), ["layout_id", "other_ord"])
+            crossing.join(others, ["layout_id", "other_ord"])
             .groupBy(*SECTION)
             .agg(F.sum(F.col("weight") * F.col("value")).alias("inflow"))
         )

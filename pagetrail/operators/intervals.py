@@ -13,6 +13,7 @@ from pagetrail.functions.columns import clamp, holds
 from pagetrail.page import SECTION_OFFSET
 from pagetrail.plans.folds import previous
 from pagetrail.plans.timeline import Timeline
+from pagetrail.sources.scratch import materialize
 
 NO_SECTION = -1
 
@@ -82,7 +83,7 @@ def stretches(spans: DataFrame) -> DataFrame:
     pieces = Timeline.of(edges, ["layout_id"], ["end"]).once("end").scan(start=previous("end")).rows
     last = F.max(F.struct("section_ord", "section_id"))
     cover = F.struct(F.max("lo").alias("lo"), F.min("hi").alias("hi"))
-    return (
+    return materialize(
         interval_match(pieces, spans, position="end")
         .groupBy("layout_id", "start", "end")
         .agg(last.alias("last"), cover.alias("cover"))

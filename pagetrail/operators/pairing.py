@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pagetrail.functions.columns import rows_for
+from pagetrail.functions.columns import any_of, rows_for
 from pagetrail.functions.elements import has_class
 from pagetrail.page import DIALOG_FAMILIES
 from pagetrail.plans.folds import ordinal
@@ -45,7 +45,12 @@ def dialog_parts(elements: DataFrame) -> DataFrame:
 
     triggers = [part(f.name, "trigger", f.trigger_class) for f in DIALOG_FAMILIES]
     dialogs = [part(f.name, "dialog", f.dialog_class) for f in DIALOG_FAMILIES]
-    return elements.select("page_id", "elem_ord", rows_for(*triggers, *dialogs))
+    classes = [name for f in DIALOG_FAMILIES for name in (f.trigger_class, f.dialog_class)]
+    return (
+        elements.where(any_of(map(has_class, classes)))
+        .select("page_id", "elem_ord", rows_for(*triggers, *dialogs))
+        .where(F.col("role").isNotNull())
+    )
 
 
 def dialog_wiring(parts: DataFrame) -> DataFrame:

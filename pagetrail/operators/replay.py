@@ -57,7 +57,6 @@ def replay(log: DataFrame, start: Snapshot) -> DataFrame:
     The events must all come after those that ``start`` covers.
     """
     effects = _event_effects(log)
-    visitors = Timeline.of(effects, ["visitor_id"], EVENT_ORDER)
     effects = effects.unionByName(_theme_effects(start.themes), allowMissingColumns=True)
     if start.visits is not None:
         effects = effects.unionByName(_visit_effects(start.visits), allowMissingColumns=True)
@@ -67,7 +66,8 @@ def replay(log: DataFrame, start: Snapshot) -> DataFrame:
         for name in _DIALOG_SETS
     }
     states = (
-        visitors.over(effects)
+        Timeline.of(log, ["visitor_id"], EVENT_ORDER)
+        .over(effects)
         .once("event_id")
         .scan(dark=toggle_state(F.col("flip_dark")), sun=toggle_state(F.col("flip_sun")))
         .scan(

@@ -18,9 +18,12 @@ _STEPS_PER_PIECE = 4096
 
 def locate(scrolls: DataFrame, spans: DataFrame) -> Timeline:
     """Each visit's distinct scrolls that land in a section, with the last such section."""
-    visits = visit_rows(scrolls, "layout_id", "scroll_y")
-    located = interval_match(visits.rows, stretches(spans)).drop("scroll_y", "lo", "hi", "cover")
-    return visits.over(located).once("event_id")
+    pieces = stretches(spans).drop("cover")
+    return (
+        visit_rows(scrolls, "layout_id", "scroll_y")
+        .transform(lambda rows: interval_match(rows, pieces).drop("scroll_y", "lo", "hi"))
+        .once("event_id")
+    )
 
 
 def stays(located: Timeline) -> DataFrame:
@@ -71,14 +74,15 @@ def _steps(located: Timeline) -> DataFrame:
     An id that holds the separator counts as several names, so equal text means equal steps.
     """
     section_id = F.col("section_id")
-    arrivals = (
+    names = F.posexplode(F.split(section_id, PATH_SEPARATOR)).alias("name_no", "name")
+    return (
         located.where(section_id != "")
         .scan(came_from=previous(section_id))
-        .rows.where(~section_id.eqNullSafe(F.col("came_from")))
-        .select("*", F.posexplode(F.split(section_id, PATH_SEPARATOR)).alias("name_no", "name"))
+        .where(~section_id.eqNullSafe(F.col("came_from")))
+        .transform(lambda arrivals: arrivals.select("*", names), then_by=["name_no"])
+        .scan(step=ordinal())
+        .rows.select(*VISIT, "step", "name")
     )
-    numbered = located.over(arrivals, then_by=["name_no"]).scan(step=ordinal())
-    return numbered.rows.select(*VISIT, "step", "name")
 
 
 def _fingerprint(seed: int) -> Column:

@@ -6,14 +6,14 @@ them. Only the length of the longest path shapes the plan.
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pagetrail.functions.elements import attribute_contains, has_class, has_tag
 from pagetrail.page import REVEAL_DEFAULTS
 from pagetrail.plans.folds import ordinal, running_max
-from pagetrail.sources.scratch import materialize
 from pagetrail.plans.timeline import Timeline
+from pagetrail.sources.scratch import materialize
 
 # Longer paths are matched in stages, so that no plan grows too deep.
 _STEPS_PER_PLAN = 16
@@ -24,8 +24,8 @@ def rule_paths(rules: DataFrame) -> DataFrame:
     return rules.select("rule_id", F.posexplode("paths").alias("path_no", "path"))
 
 
-def path_matches(pages: Timeline, rules: DataFrame) -> DataFrame:
-    """``page_id, elem_ord, rule_id, path_no`` for each path and element that it matches.
+def path_matches(pages: Timeline, rules: DataFrame) -> Timeline:
+    """A row with ``page_id, elem_ord, rule_id, path_no`` for each path and element it matches.
 
     ``pages`` is the elements in document order. A step stays a candidate only inside a surviving
     candidate for the step before it, which a running maximum of ``end_ord`` tells.
@@ -35,16 +35,18 @@ def path_matches(pages: Timeline, rules: DataFrame) -> DataFrame:
     steps = paths.select("*", F.posexplode("path").alias("depth", "step")).drop("path")
 
     # An element's inner steps sort before its outer ones, so it is never its own ancestor.
-    candidates = pages.over(_step_candidates(pages.rows, steps), then_by=["steps_left"])
+    candidates = pages.transform(lambda rows: _step_candidates(rows, steps), ["steps_left"])
+    own_depth, is_last = F.col("depth"), F.col("steps_left") == 0
     for depth in range(1, longest):
-        outer_end = F.when(F.col("depth") == depth - 1, F.col("end_ord"))
-        candidates = candidates.scan("rule_id", "path_no", reach=running_max(outer_end)).where(
-            (F.col("depth") != depth) | (F.col("reach") >= F.col("elem_ord"))
+        outer_end = F.when(own_depth == depth - 1, F.col("end_ord"))
+        candidates = (
+            candidates.scan("rule_id", "path_no", reach=running_max(outer_end))
+            .where((own_depth != depth) | (F.col("reach") >= F.col("elem_ord")))
+            .where((own_depth >= depth) | is_last)
         )
         if depth % _STEPS_PER_PLAN == 0:
-            candidates = candidates.over(materialize(candidates.rows))
-    matched = candidates.rows.where(F.col("steps_left") == 0)
-    return matched.select("page_id", "elem_ord", "rule_id", "path_no")
+            candidates = candidates.transform(materialize)
+    return candidates.where(is_last)
 
 
 def rule_assign(
@@ -57,8 +59,9 @@ def rule_assign(
     options = rules.drop("paths").withColumns(
         {name: F.coalesce(name, F.lit(default)) for name, default in defaults.items()}
     )
-    claims = path_matches(pages, rules).drop("path_no").distinct()
-    return pages.over(claims.join(options, "rule_id"))
+    matches = path_matches(pages, rules)
+    claim = (*matches.keys, *matches.order, "rule_id")
+    return matches.transform(lambda rows: rows.select(*claim).distinct().join(options, "rule_id"))
 
 
 def stagger_schedule(assigned: Timeline) -> DataFrame:
@@ -73,28 +76,17 @@ def _step_candidates(elements: DataFrame, steps: DataFrame) -> DataFrame:
     A step is filed under its most telling demand and an element looks up everything it offers,
     which makes this an equi-join. The step's other demands are checked afterwards.
     """
-
-    def term(kind: str, name: Column) -> Column:
-        return F.concat(F.lit(f"{kind}:"), name)
-
-    step = F.col("step")
-    demand = F.coalesce(
-        term("class", step["class_name"]),
-        term("tag", step["tag"]),
-        term("attribute", step["attr_name"]),
-        F.lit("any"),
-    )
-    offers = F.concat(
-        F.transform(F.array_distinct("classes"), lambda name: term("class", name)),
-        F.transform(F.map_keys("attrs"), lambda name: term("attribute", name)),
-        F.array(term("tag", F.col("tag")), F.lit("any")),
-    )
+    tag, class_name = F.col("step.tag"), F.col("step.class_name")
+    attr_name, attr_text = F.col("step.attr_name"), F.col("step.attr_text")
+    anything = F.lit("")
+    demand = F.coalesce(class_name, tag, attr_name, anything)
+    offers = F.array_distinct(F.concat("classes", F.map_keys("attrs"), F.array("tag", anything)))
     return (
         elements.withColumn("term", F.explode(offers))
         .join(steps.withColumn("term", demand), "term")
-        .where(step["tag"].isNull() | has_tag(step["tag"]))
-        .where(step["class_name"].isNull() | has_class(step["class_name"]))
-        .where(step["attr_name"].isNull() | attribute_contains(step["attr_name"], step["attr_text"]))
+        .where(tag.isNull() | has_tag(tag))
+        .where(class_name.isNull() | has_class(class_name))
+        .where(attr_name.isNull() | attribute_contains(attr_name, attr_text))
         .withColumn("steps_left", F.col("length") - 1 - F.col("depth"))
         .select("page_id", "elem_ord", "end_ord", "rule_id", "path_no", "depth", "steps_left")
     )

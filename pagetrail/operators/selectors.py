@@ -41,8 +41,8 @@ def match_selectors(elements: DataFrame, selectors: Mapping[str, Sequence[Path]]
         ends = (_step(n, len(path) - 1) for n, (name, path) in enumerate(paths) if name == selector)
         return F.when(any_of(map(F.col, ends)), selector)
 
-    names = F.explode(F.array_compact(F.array(*map(matches, selectors))))
-    return rows.select(names.alias("selector"), *elements.columns)
+    names = F.explode(F.array(*map(matches, selectors))).alias("selector")
+    return rows.select(names, *elements.columns).where(F.col("selector").isNotNull())
 
 
 def element_select(elements: DataFrame, *paths: Path, first: bool = False) -> DataFrame:

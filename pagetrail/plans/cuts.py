@@ -1,7 +1,7 @@
 """Finds the groups that are too large for one task, and the places to cut them into slices.
 
-Cuts come from a sample, but any cuts give the same results: they decide only how evenly the work
-is spread. They are fixed in the plan as constants, so a retried task slices its rows the same way.
+Both come from a sample, but any choice gives the same results: it decides only how evenly the work
+is spread. It is fixed in the plan as constants, so a retried task treats its rows the same way.
 """
 
 from collections.abc import Sequence
@@ -10,12 +10,18 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pagetrail.plans.sizes import estimated_bytes
+
+SLICE = "_slice"
+
 # Groups of up to this many rows are never cut: sorting them costs less than stitching slices.
 HOT_ROWS_SETTING = "spark.pagetrail.hotGroupRows"
 DEFAULT_HOT_ROWS = 200_000
+# An input that is hardly larger than one such group is not even sampled.
+_STORED_BYTES_PER_ROW = 40
 
 # Slices are hashed to tasks, so each task needs several for their loads to even out.
-_SLICES_PER_TASK = 8
+_SLICES_PER_TASK = 16
 # Bounds the hot groups and cuts held in a plan, whatever the size of the table.
 _MAX_SLICES = 32_768
 _SAMPLES_PER_HOT_GROUP = 100
@@ -24,55 +30,82 @@ _SEED = 17
 
 
 @dataclass(frozen=True)
-class Cuts:
-    """Two expressions over the key and order columns that the cuts were planned for."""
+class HotGroups:
+    """The groups that would each fill over half a task, known by a hash of their keys.
 
-    is_hot: Column
-    slice_no: Column
+    An ordinary group whose hash collides with a hot one is merely treated as hot too.
+    """
 
+    group: Column
+    sizes: dict[int, float]
+    slice_rows: float
 
-def find_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Cuts | None:
-    """Plan slices for each group that would fill over half a task; ``None`` if there is none."""
+    @property
+    def is_hot(self) -> Column:
+        return self.group.isin(*self.sizes)
+
+
+@dataclass(frozen=True)
+class Cuts:
+    """Where the hot groups are cut: a sorted array of ``count`` values of ``place``.
+
+    ``has_pile`` warns that more than a slice of rows share one place, which no cut can part.
+    """
+
+    is_hot: Column
+    place: Column
+    places: Column
+    count: int
+    has_pile: bool
+
+    def slice(self, rows: DataFrame) -> DataFrame:
+        """Add the number of cuts up to each row, by a binary search that compiles to plain code."""
+        rows, passed = rows.withColumn(SLICE, F.lit(0)), F.col(SLICE)
+        for power in reversed(range(self.count.bit_length())):
+            further = passed + 2**power
+            reached = F.try_element_at(self.places, further) <= self.place
+            rows = rows.withColumn(SLICE, F.when(reached, further).otherwise(passed))
+        return rows
+
+
+def find_hot_groups(rows: DataFrame, keys: Sequence[Column | str]) -> HotGroups | None:
+    """The hot groups of ``rows`` with their estimated sizes; ``None`` if there is none."""
     conf = rows.sparkSession.conf
     floor = int(conf.get(HOT_ROWS_SETTING, str(DEFAULT_HOT_ROWS)))
+    if estimated_bytes(rows) <= floor * _STORED_BYTES_PER_ROW:
+        return None
     tasks = min(int(conf.get("spark.sql.shuffle.partitions")), _MAX_SLICES // _SLICES_PER_TASK)
-    # A cold group whose hash collides with a hot one is merely sliced along with it.
-    group = F.xxhash64(*keys)
-
-    rate = min(1.0, _SAMPLES_PER_HOT_GROUP / floor)
+    group, rate = F.xxhash64(*keys), min(1.0, _SAMPLES_PER_HOT_GROUP / floor)
+    # The rollup's grand total comes first, followed by as many groups as can be hot.
     largest = (
         rows.select(group.alias("group"))
         .sample(rate, _SEED)
         .rollup("group")
         .agg((F.count("*") / rate).alias("size"))
         .orderBy(F.desc("size"), F.asc_nulls_first("group"))
-        .take(2 * tasks + 1)
+        .take(1 + 2 * tasks)
     )
-    total = largest[0]["size"] if largest else 0
-    hot = [row["group"] for row in largest[1:] if row["size"] > max(floor, total / tasks / 2)]
-    if not hot:
-        return None
+    per_task = largest[0]["size"] / tasks if largest else 0
+    sizes = {key: size for key, size in largest[1:] if size > max(floor, per_task / 2)}
+    return HotGroups(group, sizes, per_task / _SLICES_PER_TASK) if sizes else None
 
-    is_hot = group.isin(hot)
-    place = F.struct(group.alias("group"), *order)
-    slice_rows = total / (tasks * _SLICES_PER_TASK)
-    return Cuts(is_hot, _slice_numbers(rows.where(is_hot), place, slice_rows))
 
-
-def _slice_numbers(rows: DataFrame, place: Column, slice_rows: float) -> Column:
-    """A number from 1 that rises with ``place``, about once every ``slice_rows`` rows."""
-    places = rows.select(place.alias("place"))
-    sample = places.sample(min(1.0, _SAMPLES_PER_SLICE / slice_rows), _SEED)
-    in_order = F.sort_array(F.collect_list("place"))
-    chosen = F.filter(in_order, lambda _, index: index % _SAMPLES_PER_SLICE == 0)
-    exact = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXXXX"}
-    text, count = sample.agg(F.to_json(chosen, exact), F.size(chosen)).first()
+def find_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Cuts | None:
+    """Evenly spaced cuts through the hot groups of ``rows``; ``None`` if there is none."""
+    hot = find_hot_groups(rows, keys)
+    if hot is None:
+        return None
+    place = F.struct(hot.group.alias("_group"), *order)
+    places = rows.where(hot.is_hot).select(place.alias("place"))
+    sample = places.sample(min(1.0, _SAMPLES_PER_SLICE / hot.slice_rows), _SEED)
+    chosen = F.filter(
+        F.sort_array(F.collect_list("place")), lambda _, index: index % _SAMPLES_PER_SLICE == 0
+    )
     # One JSON constant reaches the plan far faster than thousands of separate literals.
-    cut_type = f"array<{places.schema['place'].dataType.simpleString()}>"
-    cuts = F.sort_array(F.from_json(F.lit(text), cut_type, exact))
-
-    def advance(passed: Column, stride: Column) -> Column:
-        return F.when(F.get(cuts, passed + stride - 1) <= place, passed + stride).otherwise(passed)
-
-    halvings = [2**power for power in range(count.bit_length(), -1, -1)]
-    return F.aggregate(F.lit(halvings), F.lit(0), advance) + 1
+    exact = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXXXX"}
+    text, count, distinct = sample.agg(
+        F.to_json(chosen, exact), F.size(chosen), F.size(F.array_distinct(chosen))
+    ).first()
+    shape = f"array<{places.schema['place'].dataType.simpleString()}>"
+    cuts = F.sort_array(F.from_json(F.lit(text), shape, exact))
+    return Cuts(hot.is_hot, place, cuts, count, has_pile=distinct < count)

@@ -1,25 +1,22 @@
 """Window functions that stay exact and parallel when one group holds much of the table.
 
-A plain window sorts each group in one task, and salting would break the order. A timeline cuts
-only the hot groups into consecutive slices, runs the window in each slice, and then hands every
-slice what the slices before (or after) it add up to. Without hot groups it is a plain window over
-a single shuffle.
+A plain window sorts each group in one task, and salting would break the order. A timeline gives
+ordinary groups just that plain window, over a single shuffle. Hot groups take a detour: they are
+cut into consecutive slices, the window runs in each slice, and every slice is then handed what
+the slices before (or after) it add up to.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pagetrail.functions.columns import all_of, any_of, holds
-from pagetrail.plans.cuts import Cuts, find_cuts
+from pagetrail.plans.cuts import SLICE, Cuts, find_cuts
 from pagetrail.plans.folds import Fold, Ordering, Reach
 from pagetrail.sources.scratch import materialize
 
-# 0 in groups that are not cut.
-_SLICE = "_slice"
-
 
 @dataclass(frozen=True)
 class Timeline:
@@ -29,33 +26,49 @@ class Timeline:
     >>> visits.scan(step=ordinal(), next_ts=following("ts")).rows
     """
 
-    _frame: DataFrame
     keys: tuple[str, ...]
     order: tuple[str, ...]
     cuts: Cuts | None
+    _ordinary: DataFrame
+    _sliced: DataFrame | None = None
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "Timeline":
-        """Look for hot groups in a sample of ``rows``, which runs a small Spark job."""
-        return cls(rows, tuple(keys), tuple(order), find_cuts(rows, keys, order))
+        """Look for hot groups in a sample of ``rows``. Unless they are few, this runs a job."""
+        return cls(tuple(keys), tuple(order), find_cuts(rows, keys, order), rows).over(rows)
 
     @property
     def rows(self) -> DataFrame:
-        return self._frame.drop(_SLICE)
-
-    def over(self, rows: DataFrame, then_by: Sequence[str] = ()) -> "Timeline":
-        """Other rows of the same groups, cut at the same places without another look.
-
-        ``then_by`` names further columns that break ties of the order.
+        if self._sliced is None:
+            return self._ordinary
+        return self._ordinary.unionByName(self._sliced.drop(SLICE))
+
+    def over(self, rows: DataFrame) -> "Timeline":
+        """Other rows of the same groups, cut at the same places without another look."""
+        if self.cuts is None:
+            return replace(self, _ordinary=rows)
+        hot = self.cuts.is_hot
+        return replace(self, _ordinary=rows.where(~hot), _sliced=self.cuts.slice(rows.where(hot)))
+
+    def transform(
+        self, change: Callable[[DataFrame], DataFrame], then_by: Sequence[str] = ()
+    ) -> "Timeline":
+        """Apply a change that treats each group by itself, such as a join with a lookup table.
+
+        It may add rows and move them in the order. ``then_by`` names columns that break ties.
         """
-        return replace(self, _frame=rows, order=(*self.order, *then_by))
+        order = (*self.order, *then_by)
+        if self._sliced is None:
+            return replace(self, order=order, _ordinary=change(self._ordinary))
+        sliced = self.cuts.slice(change(self._sliced.drop(SLICE)))
+        return replace(self, order=order, _ordinary=change(self._ordinary), _sliced=sliced)
 
     def where(self, condition: Column) -> "Timeline":
-        return replace(self, _frame=self._frame.where(condition))
+        return self._each(lambda frame, _: frame.where(condition))
 
     def with_columns(self, **columns: Column) -> "Timeline":
         """Add or replace columns other than the keys and the order."""
-        return replace(self, _frame=self._frame.withColumns(columns))
+        return self._each(lambda frame, _: frame.withColumns(columns))
 
     def once(self, *identity: str) -> "Timeline":
         """Drop exact copies of rows, recognised by the ``identity`` columns that end the order.
@@ -63,38 +76,37 @@ class Timeline:
         Copies are neighbours in the order, so this shares the shuffle and sort of the next scan.
         A row with a null identity is no copy of its neighbour.
         """
-        window = self._ordering().window
-        same = all_of(F.lag(name).over(window) == F.col(name) for name in identity)
-        marked = self._arranged(copies_expected=True).withColumn("_copy", holds(same))
-        return replace(self, _frame=marked.where(~F.col("_copy")).drop("_copy"))
+
+        def drop_copies(frame: DataFrame, groups: tuple[str, ...]) -> DataFrame:
+            if SLICE in groups and self.cuts.has_pile:
+                frame = frame.distinct()
+            window = Ordering(groups, self.order).window
+            same = all_of(F.lag(name).over(window) == F.col(name) for name in identity)
+            marked = frame.repartition(*groups).withColumn("_copy", holds(same))
+            return marked.where(~F.col("_copy")).drop("_copy")
+
+        return self._each(drop_copies)
 
     def scan(self, *within: str, **folds: Fold) -> "Timeline":
         """Add a column per fold, running separately in each subgroup named by ``within``."""
-        ordering = self._ordering(*within)
-        frame = self._arranged().withColumns(
-            {_local(name): fold.over(fold.value, ordering) for name, fold in folds.items()}
-        )
-        if self.cuts is not None:
-            frame = _stitch(frame, (*self.keys, *within), self.order, folds)
         finished = {name: fold.finish(F.col(_local(name))) for name, fold in folds.items()}
-        return replace(self, _frame=frame.withColumns(finished).drop(*map(_local, folds)))
-
-    def _ordering(self, *within: str) -> Ordering:
-        sliced = () if self.cuts is None else (_SLICE,)
-        return Ordering((*self.keys, *within, *sliced), self.order)
-
-    def _arranged(self, copies_expected: bool = False) -> DataFrame:
-        """Bring each slice into one partition. Spark skips the shuffle if it is there already."""
-        frame = self._frame
-        if self.cuts is not None and _SLICE not in frame.columns:
-            hot = frame.where(self.cuts.is_hot)
-            if copies_expected:
-                # No cut can part copies of one row, so they are merged on the map side instead.
-                hot = hot.distinct()
-            # Every scan reads the hot rows twice. Stored, they cost no further pass over the rest.
-            hot = materialize(hot.withColumn(_SLICE, self.cuts.slice_no))
-            frame = frame.where(~self.cuts.is_hot).withColumn(_SLICE, F.lit(0)).unionByName(hot)
-        return frame.repartition(*self._ordering().groups)
+
+        def run(frame: DataFrame, groups: tuple[str, ...]) -> DataFrame:
+            ordering = Ordering((*groups, *within), self.order)
+            # Spark skips this shuffle when an earlier step has made it already.
+            frame = frame.repartition(*groups).withColumns(
+                {_local(name): fold.over(fold.value, ordering) for name, fold in folds.items()}
+            )
+            if SLICE in groups:
+                frame = _stitch(frame, ordering, folds)
+            return frame.withColumns(finished).drop(*map(_local, folds))
+
+        return self._each(run)
+
+    def _each(self, change: Callable[[DataFrame, tuple[str, ...]], DataFrame]) -> "Timeline":
+        """Change both kinds of rows; ``change`` is told the columns that a task's group has."""
+        sliced = None if self._sliced is None else change(self._sliced, (*self.keys, SLICE))
+        return replace(self, _ordinary=change(self._ordinary, self.keys), _sliced=sliced)
 
 
 def _local(name: str) -> str:
@@ -105,33 +117,28 @@ def _carry(name: str) -> str:
     return f"_carry_{name}"
 
 
-def _stitch(
-    frame: DataFrame, group: tuple[str, ...], order: tuple[str, ...], folds: Mapping[str, Fold]
-) -> DataFrame:
+def _stitch(frame: DataFrame, slices: Ordering, folds: Mapping[str, Fold]) -> DataFrame:
     """Extend each fold's value from the row's own slice to its whole group."""
+    ends = {
+        "_first": F.lag(SLICE).over(slices.window).isNull(),
+        "_last": F.lead(SLICE).over(slices.window).isNull(),
+    }
+    # Stored, the rows are sorted once although both the totals and the result are read from them.
+    stored = materialize(frame.withColumns(ends))
     # Fields of a struct compare as equal when both are null, as the keys of a window do.
-    part = F.struct(*group, _SLICE)
-    carries = _carries(_slice_totals(frame, group, order, folds), group, folds)
-    stored = materialize(carries.select(part.alias("_part"), *map(_carry, folds)))
+    part = F.struct(*slices.groups)
+    carries = _carries(_slice_totals(stored, slices.groups, folds), slices.groups, folds)
+    carries = materialize(carries.select(part.alias("_part"), *map(_carry, folds)))
     whole = {
         _local(name): fold.join(F.col(_carry(name)), F.col(_local(name)))
         for name, fold in folds.items()
     }
-    joined = frame.join(stored, part == F.col("_part"), "left")
-    return joined.withColumns(whole).drop(*stored.columns)
-
-
-def _slice_totals(
-    frame: DataFrame, group: tuple[str, ...], order: tuple[str, ...], folds: Mapping[str, Fold]
-) -> DataFrame:
-    """One row per slice of a hot group, with each fold's value over the entire slice."""
-    window = Ordering((*group, _SLICE), order).window
-    ends = frame.where(F.col(_SLICE) > 0).withColumns(
-        {
-            "_first": F.lag(_SLICE).over(window).isNull(),
-            "_last": F.lead(_SLICE).over(window).isNull(),
-        }
-    )
+    joined = stored.join(carries, part == F.col("_part"), "left")
+    return joined.withColumns(whole).drop(*ends, *carries.columns)
+
+
+def _slice_totals(rows: DataFrame, slices: Sequence[str], folds: Mapping[str, Fold]) -> DataFrame:
+    """Each fold's value over each entire slice, read off the row at the end it runs towards."""
     totals = []
     for name, fold in folds.items():
         total = F.col(_local(name))
@@ -139,14 +146,14 @@ def _slice_totals(
             total = fold.join(total, fold.value)
         sees_all = F.col("_first" if fold.reach is Reach.AFTER else "_last")
         totals.append(F.first(F.when(sees_all, total), True).alias(_local(name)))
-    return ends.where(F.col("_first") | F.col("_last")).groupBy(*group, _SLICE).agg(*totals)
+    return rows.where(F.col("_first") | F.col("_last")).groupBy(*slices).agg(*totals)
 
 
-def _carries(totals: DataFrame, group: tuple[str, ...], folds: Mapping[str, Fold]) -> DataFrame:
+def _carries(totals: DataFrame, slices: Sequence[str], folds: Mapping[str, Fold]) -> DataFrame:
     """What reaches each slice from the others: the same folds, run over the slices' totals."""
-    slices = Ordering(group, (_SLICE,))
+    across = Ordering(tuple(name for name in slices if name != SLICE), (SLICE,))
     carries = {}
     for name, fold in folds.items():
         others = fold.before() if fold.reach is Reach.THROUGH else fold
-        carries[_carry(name)] = others.over(F.col(_local(name)), slices)
+        carries[_carry(name)] = others.over(F.col(_local(name)), across)
     return totals.withColumns(carries).where(any_of(map(F.isnotnull, carries)))

@@ -1,15 +1,15 @@
 """Parses raw event lines against the log's schema, entirely inside the JVM.
 
-Spark's JSON reader is forgiving: it turns ``7`` into ``"7"``, takes a bare date for a timestamp
-and ignores whatever follows the first object. So fields are read as variants, which keep their
-JSON type, and are checked before they are cast.
+Spark's JSON reader is strict about numbers but forgiving otherwise: it turns ``7`` into ``"7"``,
+takes a bare date for a timestamp and ignores whatever follows the first object. So text fields are
+read as variants, which keep their JSON type, and the payload is fenced in by markers.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, IntegralType, StructField, TimestampType
 
-from pagetrail.functions.columns import holds
+from pagetrail.functions.columns import evaluated_once, holds
+from pagetrail.plans.sizes import spread
 from pagetrail.sources.tables import table_schema
 
 EVENT_FIELDS = (
@@ -26,7 +26,11 @@ EVENT_FIELDS = (
 REQUIRED_FIELDS = ("event_id", "ts", "visitor_id", "visit_id", "action")
 ARRIVAL_ORDER = ("received_at", "line_id")
 
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_STRICT_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "corrupt",
+}
 # ISO 8601 in its extended form, with a zone.
 _INSTANT = r"^\d{4}-\d\d-\d\dT\d\d:\d\d(:\d\d([.,]\d+)?)?(Z|[+-]\d\d(:?\d\d)?)\z"
 
@@ -36,12 +40,15 @@ def parse_beacons(lines: DataFrame) -> DataFrame:
 
     On an invalid line all event columns are null; only such a line keeps its ``payload``.
     """
-    fields = [field for field in table_schema("interactions") if field.name in EVENT_FIELDS]
-    # A generator keeps Spark from copying the parser into every later filter and column.
-    parsed = lines.withColumn("_values", F.explode(F.array(_json_values(fields))))
-    typed = parsed.withColumns({field.name: _typed(_raw(field), field) for field in fields})
-    checked = typed.withColumn("reason", F.explode(F.array(_first_problem(fields))))
-    events = [F.when(is_valid(), F.col(field.name)).alias(field.name) for field in fields]
+    fields = {name: _fenced(1)[name] for name in EVENT_FIELDS}
+    fields |= {"action": _text(fields["action"]), "ts": _instant(_text(fields["ts"]))}
+    checked = (
+        spread(lines)
+        .withColumn("json", evaluated_once(_parsed_payload()))
+        .withColumns(fields)
+        .withColumn("reason", evaluated_once(_first_problem()))
+    )
+    events = [F.when(is_valid(), F.col(name)).alias(name) for name in EVENT_FIELDS]
     payload = F.when(~is_valid(), F.col("payload")).alias("payload")
     return checked.select("line_id", "received_at", payload, "reason", *events)
 
@@ -74,31 +81,28 @@ def new_events(parsed: DataFrame, log: DataFrame) -> DataFrame:
     return first_arrivals(parsed).join(nearby, "event_id", "left_anti")
 
 
-def _json_values(fields: list[StructField]) -> Column:
-    """The payload's JSON values, followed by an end marker that no payload can imitate.
+def _marker() -> Column:
+    """A number that the payload cannot contain by design, being derived from it."""
+    return F.xxhash64("payload").cast("string")
 
-    The marker is second in the list only if the payload is exactly one complete value.
-    """
-    marker = F.xxhash64("payload").cast("string")
-    text = F.concat(F.lit("["), "payload", F.lit(',{"_end":'), marker, F.lit("}]"))
-    members = ", ".join(f"{field.name} variant" for field in fields)
-    return F.from_json(text, f"array<struct<{members}, _end string>>", _STRICT_JSON)
+
+def _parsed_payload() -> Column:
+    """``fenced``, the payload between two markers, and ``corrupt`` if anything did not fit."""
+    kinds = {field.name: field.dataType.simpleString() for field in table_schema("interactions")}
+    kinds |= {"ts": "variant", "action": "variant"}
+    members = ", ".join(f"{name} {kinds[name]}" for name in EVENT_FIELDS)
+    fence = F.concat(F.lit('{"_marker":'), _marker(), F.lit("}"))
+    text = F.concat(F.lit('{"fenced":['), F.concat_ws(",", fence, "payload", fence), F.lit("]}"))
+    shape = f"fenced array<struct<{members}, _marker string>>, corrupt string"
+    return F.from_json(text, shape, _STRICT_JSON)
 
 
-def _raw(field: StructField) -> Column:
-    return F.get("_values", 0)[field.name]
+def _fenced(index: int) -> Column:
+    return F.get("json.fenced", index)
 
 
-def _typed(raw: Column, field: StructField) -> Column:
-    """The value in the column's type; null if it is absent, of another kind or out of range."""
-    kind = F.schema_of_variant(raw)
-    if isinstance(field.dataType, IntegralType):
-        return F.when(kind == "BIGINT", raw.try_cast(field.dataType))
-    if isinstance(field.dataType, DoubleType):
-        is_number = kind.isin("BIGINT", "DOUBLE") | kind.startswith("DECIMAL")
-        return F.when(is_number, raw.try_cast("double"))
-    text = F.when(kind == "STRING", raw.try_cast("string"))
-    return _instant(text) if isinstance(field.dataType, TimestampType) else text
+def _text(value: Column) -> Column:
+    return F.when(F.schema_of_variant(value) == "STRING", value.try_cast("string"))
 
 
 def _instant(text: Column) -> Column:
@@ -106,15 +110,18 @@ def _instant(text: Column) -> Column:
     return F.when(text.rlike(_INSTANT), F.translate(with_seconds, ",", ".").try_cast("timestamp"))
 
 
-def _first_problem(fields: list[StructField]) -> Column:
-    ends_there = F.get("_values", 1)["_end"] == F.xxhash64("payload").cast("string")
-    is_one_object = holds(ends_there) & F.get("_values", 0).isNotNull()
-    problem = F.when(F.isnull("payload"), "no payload").when(~is_one_object, "not one JSON object")
-    for field in fields:
-        unusable = F.isnull(field.name)
-        given = F.schema_of_variant(_raw(field)) != "VOID"
-        kind = field.dataType.simpleString()
-        problem = problem.when(unusable & given, f"{field.name} is not a valid {kind}")
-        if field.name in REQUIRED_FIELDS:
-            problem = problem.when(unusable, f"{field.name} is missing")
-    return problem
+def _first_problem() -> Column:
+    # Both markers stand in their places only if exactly one complete value lies between them.
+    is_fenced = holds((_fenced(0)["_marker"] == _marker()) & (_fenced(2)["_marker"] == _marker()))
+    problem = F.when(F.isnull("payload"), "no payload").when(
+        ~is_fenced | _fenced(1).isNull(), "not one JSON object"
+    )
+    is_corrupt = F.isnotnull("json.corrupt")
+    for name in EVENT_FIELDS:
+        given = F.get_json_object("payload", f"$.{name}").isNotNull()
+        if name in REQUIRED_FIELDS:
+            verdict = F.when(given, f"{name} is invalid").otherwise(f"{name} is missing")
+            problem = problem.when(F.isnull(name), verdict)
+        else:
+            problem = problem.when(is_corrupt & F.isnull(name) & given, f"{name} is invalid")
+    return problem.when(is_corrupt, "a field is invalid")

@@ -1,83 +1,54 @@
-"""Reads raw, often malformed HTML into rows of elements, without a shuffle.
+"""Reads raw, often malformed HTML into rows of elements.
 
 Every complete start tag outside comments and outside script and style content is an element; no
-tag is implied. Tags and attributes are cut out by regular expressions inside the JVM, so a job
-that ignores the nesting or the attributes does not pay for them.
+tag is implied. Spark cuts the tags out of the text, so only they cross over to Python.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pagetrail.functions.markup import decode_entities, nesting
+from pagetrail.functions.markup import SPACE, element_batches, repair_batches
+from pagetrail.plans.sizes import spread
+from pagetrail.sources.schemas import SCHEMAS
 
 # The tag syntax of the HTML standard. Every repetition is possessive or stops at its first
 # chance, and whatever is left open takes the rest of the text, so matching is linear.
-_SPACE = r"\t\n\f\r "
-_NAME = rf"[a-zA-Z][^{_SPACE}/>]*+"
-_NAME_ENDS = rf"(?=[{_SPACE}/>])"
-_ATTRIBUTE_NAME = rf"[^{_SPACE}/>][^{_SPACE}/>=]*+"
-_EQUALS = rf"[{_SPACE}]*+=[{_SPACE}]*+"
-_VALUE = rf"""(?>"[^"]*+"?|'[^']*+'?|[^{_SPACE}>]*+)"""
-_ATTRIBUTES = rf"(?:[{_SPACE}]++|/(?!>)|{_ATTRIBUTE_NAME}(?:{_EQUALS}{_VALUE})?+)*+"
-
-_TAG = rf"</?{_NAME}{_ATTRIBUTES}/?>"
+_NAME_ENDS = rf"(?=[{SPACE}/>])"
+_VALUE = rf"""(?>"[^"]*+"?|'[^']*+'?|[^{SPACE}>]*+)"""
+_ATTRIBUTE = rf"[^{SPACE}/>][^{SPACE}/>=]*+(?:[{SPACE}]*+=[{SPACE}]*+{_VALUE})?+"
+_ATTRIBUTES = rf"(?:[{SPACE}]++|/(?!>)|{_ATTRIBUTE})*+"
+_TAG = rf"</?[a-z][^{SPACE}/>]*+{_ATTRIBUTES}/?>"
 _RAW_TEXT = rf"<(script|style){_NAME_ENDS}{_ATTRIBUTES}>.*?(?=</\2{_NAME_ENDS}|\z)"
 _COMMENT = r"<!--(?:-?>|.*?(?:--!?>|\z))"
 _CUT_OFF_TAG = r"</?[a-z].*+"
 _DECLARATION = r"<[!?/][^>]*+"
 # Group 1 is the tag; it is empty for the kinds of markup that are only skipped.
-_MARKUP = rf"(?is)(?=({_TAG}))(?:{_RAW_TEXT}|\1)|{_COMMENT}|{_CUT_OFF_TAG}|{_DECLARATION}"
+_MARKUP = rf"(?is)(?=<)(?:(?=({_TAG}))(?:{_RAW_TEXT}|\1)|{_COMMENT}|{_CUT_OFF_TAG}|{_DECLARATION})"
 
-_TAG_PARTS = rf"^<(/?{_NAME})({_ATTRIBUTES})(/?)>"
-_UNQUOTED = rf"""["']?+((?<=")[^"]*+|(?<=')[^']*+|[^{_SPACE}]*+)["']?"""
-_ATTRIBUTE = rf"({_ATTRIBUTE_NAME})(?:{_EQUALS}{_UNQUOTED})?"
+_REPAIRS = """
+    page_id bigint, element_count bigint, unclosed bigint, stray_end_tags bigint, max_depth bigint
+"""
 
 
-def element_scan(pages: DataFrame, nested: bool = True) -> DataFrame:
+def element_scan(pages: DataFrame) -> DataFrame:
     """``page_id, elem_ord, end_ord, tag, classes, attrs`` for each element of each ``html``.
 
-    ``end_ord`` is the ordinal of the element's last descendant, or else its own; ``nested=False``
-    saves working it out. Names are lower-cased, values are decoded, and of repeated attributes
-    the first counts.
+    ``end_ord`` is the ordinal of the element's last descendant, or else its own. Names are
+    lower-cased, values are decoded, and of repeated attributes the first counts.
     """
-    outlines = page_outlines(pages).withColumn("end_ord", F.col("nesting.end_ords"))
-    per_element = F.arrays_zip("start_tags", *(["end_ord"] if nested else []))
-    source = F.col("start_tags")
-    text = F.regexp_extract(source, _TAG_PARTS, 2)
-    return (
-        outlines.select("page_id", F.posexplode(per_element).alias("elem_ord", "element"))
-        .select("page_id", "elem_ord", "element.*")
-        .withColumns({"tag": F.lower(F.regexp_extract(source, f"^<({_NAME})", 1)), "text": text})
-        .withColumn("names", F.regexp_extract_all(F.lower("text"), F.lit(_ATTRIBUTE), 1))
-        .withColumn("values", F.regexp_extract_all("text", F.lit(_ATTRIBUTE), 2))
-        .withColumn("values", decode_entities(F.col("values")))
-        .withColumn("named", _first_of_each(F.col("names"), F.col("values")))
-        .withColumns({"classes": _class_tokens(F.col("named")), "attrs": F.col("named")})
-        .drop("start_tags", "text", "names", "values", "named")
-    )
+    return _tags(pages).mapInArrow(element_batches, SCHEMAS["page_elements"])
 
 
-def page_outlines(pages: DataFrame) -> DataFrame:
-    """One row per page: the source of its ``start_tags`` and their :func:`nesting`."""
-    found = F.regexp_extract_all(F.coalesce("html", F.lit("")), F.lit(_MARKUP), 1)
-    marks = F.transform("tags", lambda tag: F.lower(F.regexp_replace(tag, _TAG_PARTS, "$1$3")))
-    return pages.select("page_id", F.array_remove(found, "").alias("tags")).select(
-        "page_id",
-        F.filter("tags", lambda tag: ~tag.startswith("</")).alias("start_tags"),
-        nesting(marks).alias("nesting"),
-    )
-
+def nesting_repairs(pages: DataFrame) -> DataFrame:
+    """``page_id, element_count, unclosed, stray_end_tags, max_depth`` for each page.
 
-def _first_of_each(names: Column, values: Column) -> Column:
-    distinct = F.array_distinct(names)
-    firsts = F.transform(
-        distinct, lambda name: F.element_at(values, F.array_position(names, name).cast("int"))
-    )
-    return F.when(F.size(distinct) == F.size(names), F.map_from_arrays(names, values)).otherwise(
-        F.map_from_arrays(distinct, firsts)
-    )
+    An element is unclosed if it needs an end tag and anything else closed it.
+    """
+    return _tags(pages).mapInArrow(repair_batches, _REPAIRS)
 
 
-def _class_tokens(attributes: Column) -> Column:
-    text = F.coalesce(F.try_element_at(attributes, F.lit("class")), F.lit(""))
-    return F.array_distinct(F.regexp_extract_all(text, F.lit(f"[^{_SPACE}]+"), 0))
+def _tags(pages: DataFrame) -> DataFrame:
+    found = F.regexp_extract_all(F.coalesce("html", F.lit("")), F.lit(_MARKUP), 1)
+    return spread(pages.select("page_id", "html")).select(
+        "page_id", F.array_remove(found, "").alias("tags")
+    )

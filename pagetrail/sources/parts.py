@@ -7,7 +7,7 @@ that reads only the parts ``before`` its own number sees the same input every ti
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -16,6 +16,12 @@ from pagetrail.sources.folders import Folder
 PART = "part"
 
 
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """An empty table that the optimizer knows to be empty, and so prunes from joins and unions."""
+    columns = (F.lit(None).cast(field.dataType).alias(field.name) for field in schema)
+    return spark.range(1).select(*columns).limit(0)
+
+
 def overlay(base: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
     """``changes``, and the rows of ``base`` whose key they do not have."""
     return changes.unionByName(base.join(changes, list(keys), "left_anti"))
@@ -54,7 +60,7 @@ class AppendTable:
         spark = self.folder.spark
         schema = StructType.fromDDL(self.schema).add(PART, "long")
         if not numbers:
-            return spark.range(0).to(schema)
+            return no_rows(spark, schema)
         reader = spark.read.schema(schema).option("basePath", self.folder.path)
         return reader.parquet(*(self.part(number).path for number in numbers))
 

@@ -6,8 +6,12 @@ Table ``name`` is ``<data_dir>/<name>.parquet``: one Parquet file or a folder of
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from pagetrail.sources.folders import Folder
 from pagetrail.sources.schemas import SCHEMAS
 
+# The fingerprint with which each path last passed the schema check.
+_passed: dict[str, dict] = {}
+
 
 class SchemaMismatch(ValueError):
     """A stored table lacks a declared column or holds it with another type."""
@@ -40,13 +44,22 @@ def stream_table(
 
 
 def _checked_schema(spark: SparkSession, data_dir: str, name: str) -> StructType:
-    """Compare the stored schema with the declared one.
+    """Compare the stored schema with the declared one, unless the same files passed before.
 
     Spark alone would read a missing column as nulls, and notice a wrong type only inside a task.
     """
-    path = table_path(data_dir, name)
-    declared = table_schema(name)
-    stored = dict(spark.read.parquet(path).dtypes)
+    table = Folder(spark, table_path(data_dir, name))
+    if not table.exists():
+        raise FileNotFoundError(f"Table {name} is not at {table.path}")
+    declared, files = table_schema(name), table.fingerprint()
+    if _passed.get(table.path) != files:
+        if problems := _problems(declared, stored=dict(table.read().dtypes)):
+            raise SchemaMismatch(f"Table {name} at {table.path}: {'; '.join(problems)}")
+        _passed[table.path] = files
+    return declared
+
+
+def _problems(declared: StructType, stored: dict[str, str]) -> list[str]:
     problems = []
     for field in declared:
         wanted = field.dataType.simpleString()
@@ -54,6 +67,4 @@ def _checked_schema(spark: SparkSession, data_dir: str, name: str) -> StructType
             problems.append(f"column {field.name} is missing")
         elif stored[field.name] != wanted:
             problems.append(f"column {field.name} is {stored[field.name]}, expected {wanted}")
-    if problems:
-        raise SchemaMismatch(f"Table {name} at {path}: {'; '.join(problems)}")
-    return declared
+    return problems

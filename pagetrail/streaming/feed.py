@@ -3,13 +3,16 @@
 from collections.abc import Callable
 from dataclasses import dataclass
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
 
 from pagetrail.sources.folders import Folder
+from pagetrail.sources.parts import no_rows
 from pagetrail.sources.scratch import scratch_scope
 from pagetrail.sources.tables import stream_table
 
+BatchHandler = Callable[[DataFrame, int], object]
+
 
 class FeedError(RuntimeError):
     """Files arrived in a way that the job cannot give a whole result for."""
@@ -32,8 +35,24 @@ class Feed:
     def read(self, spark: SparkSession, data_dir: str, table: str) -> DataFrame:
         return stream_table(spark, data_dir, table, self.files_per_batch)
 
-    def run(self, writer: DataStreamWriter, folder: Folder) -> None:
-        """Run the query, with its checkpoint in ``folder``, until it ends."""
+    def run(
+        self, stream: DataFrame, folder: Folder, handle: BatchHandler, mode: str = "append"
+    ) -> None:
+        """Call ``handle`` with each batch and its number from 1; after a stop, maybe again.
+
+        Progress is kept in ``folder``. An error in ``handle`` ends the run and is raised as it is.
+        """
+        errors = []
+
+        def on_batch(batch: DataFrame, batch_id: int) -> None:
+            try:
+                with scratch_scope():
+                    handle(_in_session_of(folder, batch), batch_id + 1)
+            except Exception as error:
+                errors.append(error)
+                raise
+
+        writer = stream.writeStream.outputMode(mode).foreachBatch(on_batch)
         if self.poll_seconds is None:
             writer = writer.trigger(availableNow=True)
         else:
@@ -41,31 +60,19 @@ class Feed:
         query = writer.option("checkpointLocation", (folder / "checkpoint").path).start()
         try:
             query.awaitTermination()
+        except StreamingQueryException:
+            if not errors:
+                raise
         finally:
             query.stop()
+        if errors:
+            raise errors[0]
         operators = [state for batch in query.recentProgress for state in batch.stateOperators]
         if any(state.numRowsDroppedByWatermark for state in operators):
             raise FeedError("Rows were dropped because files came out of their order of arrival.")
 
-    def run_batches(
-        self,
-        stream: DataFrame,
-        folder: Folder,
-        handle: Callable[[DataFrame, int], object],
-        mode: str = "append",
-    ) -> None:
-        """Call ``handle`` with each batch and its number from 1; after a stop, maybe again."""
-
-        def on_batch(batch: DataFrame, batch_id: int) -> None:
-            with scratch_scope():
-                handle(batch, batch_id + 1)
-
-        self.run(stream.writeStream.outputMode(mode).foreachBatch(on_batch), folder)
-
-    def run_updates(
-        self, totals: DataFrame, folder: Folder, handle: Callable[[DataFrame, int], object]
-    ) -> None:
-        """Like :meth:`run_batches` for an aggregation; a batch holds the rows that changed."""
+    def run_stateful(self, stream: DataFrame, folder: Folder, handle: BatchHandler) -> None:
+        """Like :meth:`run` after a stateful step; a batch is the new or changed rows."""
 
         def on_changes(changes: DataFrame, number: int) -> None:
             # Computing the batch is what commits Spark's state. That has to happen exactly once,
@@ -77,9 +84,14 @@ class Feed:
             finally:
                 changes.unpersist()
 
-        self.run_batches(totals, folder, on_changes, "update")
+        self.run(stream, folder, on_changes, "update")
 
     @property
     def ends(self) -> bool:
         """Whether the input is over once the query has ended."""
         return self.complete and self.poll_seconds is None
+
+
+def _in_session_of(folder: Folder, batch: DataFrame) -> DataFrame:
+    """Move a batch out of the query's own session, where adaptive skew handling may be off."""
+    return no_rows(folder.spark, batch.schema).union(batch)

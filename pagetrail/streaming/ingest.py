@@ -30,6 +30,6 @@ def stream_beacon_ingest(
         new = accepted.append(number, beacons.new_events(parsed, accepted.read(before=number)))
         events.append(number, parsed.join(new, "line_id", "left_semi"))
 
-    feed.run_batches(feed.read(spark, data_dir, "beacons"), folder, load)
+    feed.run(feed.read(spark, data_dir, "beacons"), folder, load)
     loaded = accepted.read().join(events.read(), "event_id").drop("received_at")
     return report(loaded, "*")

@@ -56,7 +56,7 @@ def run_in_order(
     ``late_events`` in ``folder``.
     """
     buffer = _Buffer(folder, ALLOWED_LATENESS + look_ahead)
-    feed.run_batches(log, folder, lambda batch, number: handle(buffer.admit(batch, number)))
+    feed.run(log, folder, lambda batch, number: handle(buffer.admit(batch, number)))
     if feed.ends:
         with scratch_scope():
             handle(buffer.drain())

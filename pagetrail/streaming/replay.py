@@ -68,5 +68,5 @@ def stream_theme_store(
     def save(changes: DataFrame, number: int) -> None:
         store.upsert(number, theme.store_rows(theme.flags_after(changes, store.read(before=1))))
 
-    feed.run_updates(totals, folder, save)
+    feed.run_stateful(totals, folder, save)
     return store.read()

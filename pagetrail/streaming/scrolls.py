@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pagetrail.functions.columns import report, rows_for
+from pagetrail.functions.columns import rows_for
 from pagetrail.functions.events import is_late
 from pagetrail.functions.times import utc_hour
 from pagetrail.operators.edges import interval_edges
@@ -17,6 +17,10 @@ from pagetrail.sources.tables import read_table
 from pagetrail.streaming.feed import Feed
 from pagetrail.streaming.ordering import Release, run_in_order
 
+_SCROLL_SECTIONS = """
+    event_id bigint, section_ord bigint, visitor_id bigint, section_id string,
+    sticky boolean, show_top boolean
+"""
 _EDGES = """
     event_id bigint, section_ord bigint, visitor_id bigint, visit_id bigint,
     section_id string, edge string
@@ -41,18 +45,14 @@ def stream_interval_match(
         .dropDuplicates(["event_id", "received_at"])
     )
     spans = section_spans(read_table(spark, data_dir, "sections"))
-    tagged = report(
-        interval_match(threshold_flags(scrolls), spans, how="left"),
-        "event_id",
-        section_or_none(),
-        "visitor_id",
-        "section_id",
-        "sticky",
-        "show_top",
-    )
-    results = folder / "scroll_sections"
-    feed.run(tagged.writeStream.format("parquet").option("path", results.path), folder)
-    return results.read(tagged.schema)
+    results = AppendTable(folder / "scroll_sections", _SCROLL_SECTIONS)
+
+    def tag(batch: DataFrame, number: int) -> None:
+        tagged = interval_match(threshold_flags(batch), spans, how="left")
+        results.append(number, tagged.withColumn("section_ord", section_or_none()))
+
+    feed.run_stateful(scrolls, folder, tag)
+    return results.read()
 
 
 def stream_interval_edges(
@@ -105,5 +105,5 @@ def stream_section_traffic(
         )
     )
     traffic = KeyedTable(folder / "hourly_traffic", _TRAFFIC, ["hour_start", "section_id"])
-    feed.run_updates(totals, folder, lambda changes, number: traffic.upsert(number, changes))
+    feed.run_stateful(totals, folder, lambda changes, number: traffic.upsert(number, changes))
     return traffic.read()
