@@ -11,6 +11,7 @@ from pagetrail.operators.log import distinct_events, visit_events
 from pagetrail.operators.pairing import dialog_parts, dialog_wiring
 from pagetrail.page import DIALOG_ACTIONS, DIALOG_FAMILIES
 from pagetrail.plans.folds import following, ordinal
+from pagetrail.plans.joins import lookup
 from pagetrail.sources.schemas import EVENT_ORDER, VISIT
 from pagetrail.sources.scratch import materialize
 from pagetrail.sources.tables import read_table
@@ -85,8 +86,7 @@ def dead_trigger_clicks(spark: SparkSession, data_dir: str) -> DataFrame:
     has_trigger = holds((target >= 0) & (target < F.col("triggers")))
     problem = F.when(~has_trigger, "no_trigger").when(target >= F.col("dialogs"), "no_dialog")
     dead = (
-        _requests(spark, data_dir)
-        .join(pages, ["page_id", "family"])
+        lookup(_requests(spark, data_dir), pages, ["page_id", "family"])
         .withColumn("problem", problem)
         .where(F.col("problem").isNotNull())
     )
@@ -127,9 +127,5 @@ def dialog_co_opens(spark: SparkSession, data_dir: str) -> DataFrame:
 def _requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that ask for a dialog on a known page, with its ``page_id`` and ``family``."""
     layouts = read_table(spark, data_dir, "layouts").where(F.col("page_id").isNotNull())
-    return (
-        read_table(spark, data_dir, "interactions")
-        .where(events.asks_for_dialog())
-        .withColumn("family", events.dialog_family())
-        .join(layouts, "layout_id")
-    )
+    requests = read_table(spark, data_dir, "interactions").where(events.asks_for_dialog())
+    return lookup(requests, layouts, ["layout_id"]).withColumn("family", events.dialog_family())

@@ -13,6 +13,7 @@ from pagetrail.operators.log import distinct_events, visit_events
 from pagetrail.operators.state import menu_state, scroll_position
 from pagetrail.page import MENU_ACTIONS, SCROLL_THRESHOLDS
 from pagetrail.plans.folds import following, latest, previous
+from pagetrail.plans.joins import lookup
 from pagetrail.sources.schemas import EVENT_ORDER, VISIT
 from pagetrail.sources.tables import read_table
 
@@ -65,7 +66,7 @@ def nav_click_landing(spark: SparkSession, data_dir: str) -> DataFrame:
         )
     )
     clicks = (
-        attempts.join(destinations, ["layout_id", "link_ord"], "left")
+        lookup(attempts, destinations, ["layout_id", "link_ord"], "left")
         .groupBy("event_id", "linked", "section_ord")
         .agg(F.min(F.when(covers("scroll_y"), F.col("after_us"))).alias("took_us"))
     )

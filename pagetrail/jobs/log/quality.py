@@ -7,6 +7,7 @@ from pagetrail.functions.columns import nan_to_null
 from pagetrail.functions.events import is_action, is_late
 from pagetrail.functions.times import utc_day
 from pagetrail.page import CLICK_ACTIONS, TARGETED_ACTIONS
+from pagetrail.plans.joins import lookup
 from pagetrail.sources.tables import read_table
 
 # A visitor with more than this share of all rows is flooding the log.
@@ -27,8 +28,7 @@ def log_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
         "missing_target": is_action(*TARGETED_ACTIONS) & F.isnull("target"),
     }
     return (
-        read_table(spark, data_dir, "interactions")
-        .join(known, "layout_id", "left")
+        lookup(read_table(spark, data_dir, "interactions"), known, ["layout_id"], "left")
         .withColumns({"day": utc_day("received_at"), **flaws})
         .groupBy("event_id", "day", *flaws)
         .agg(F.count("*").alias("copies"))

@@ -12,6 +12,7 @@ from pagetrail.operators.intervals import section_spans
 from pagetrail.operators.log import visit_events
 from pagetrail.page import CLICK_ACTIONS
 from pagetrail.plans.folds import previous
+from pagetrail.plans.joins import lookup
 from pagetrail.sources.schemas import VISIT
 from pagetrail.sources.scratch import materialize
 from pagetrail.sources.tables import read_table
@@ -100,7 +101,7 @@ def _steps(log: DataFrame, spans: DataFrame) -> DataFrame:
     """Each event compared with what came before it."""
     extents = spans.groupBy("layout_id").agg(F.min("lo").alias("lo"), F.max("hi").alias("hi"))
     y, gap = F.col("y"), micros_between("ts_before", "ts")
-    return (
+    compared = (
         visit_events(log, "layout_id", "action", "scroll_y")
         .with_columns(
             action=F.when(is_action("scroll", *CLICK_ACTIONS), F.col("action")).otherwise("other"),
@@ -112,15 +113,14 @@ def _steps(log: DataFrame, spans: DataFrame) -> DataFrame:
             stride=previous(y).then(lambda before: F.nullif(F.abs(y - before), F.lit(0.0))),
         )
         .scan(same_stride=previous("stride").then(lambda before: before == F.col("stride")))
-        .rows.join(extents, "layout_id", "left")
-        .select(
-            *VISIT,
-            "last_action",
-            "action",
-            "same_stride",
-            F.when(gap <= micros(IDLE_LIMIT), F.log1p(gap / 1000)).alias("log_gap"),
-            (~y.between(F.col("lo") - _OVERSCROLL, F.col("hi") + _OVERSCROLL)).alias("off_page"),
-        )
+    )
+    return lookup(compared.rows, extents, ["layout_id"], "left").select(
+        *VISIT,
+        "last_action",
+        "action",
+        "same_stride",
+        F.when(gap <= micros(IDLE_LIMIT), F.log1p(gap / 1000)).alias("log_gap"),
+        (~y.between(F.col("lo") - _OVERSCROLL, F.col("hi") + _OVERSCROLL)).alias("off_page"),
     )
 
 

@@ -13,6 +13,7 @@ from pagetrail.operators.log import visit_events, visit_rows
 from pagetrail.operators.state import menu_state, scroll_position
 from pagetrail.page import CONTACT_SECTION
 from pagetrail.plans.folds import following, latest, previous, running_count, running_min
+from pagetrail.plans.joins import lookup
 from pagetrail.sources.runs import Run
 from pagetrail.sources.scratch import materialize
 
@@ -110,7 +111,7 @@ def contact_reach_examples(log: DataFrame, spans: DataFrame) -> DataFrame:
     )
     goals = contacts.groupBy("layout_id").agg(F.min("lo").alias("goal"))
     behind = clamp(F.try_divide("position", "goal"), 0, 1)
-    return so_far.rows.join(goals, "layout_id", "left").select(
+    return lookup(so_far.rows, goals, ["layout_id"], "left").select(
         "event_id",
         "started_at",
         "reaches",

@@ -10,6 +10,7 @@ from pagetrail.operators.pairing import dialog_parts, dialog_wiring
 from pagetrail.operators.selectors import in_document_order
 from pagetrail.page import DIALOG_FAMILIES, REQUIRED_CONTROLS, SCRIPT_CLASSES, DialogFamily
 from pagetrail.plans.folds import following
+from pagetrail.plans.joins import lookup
 from pagetrail.sources.schemas import VISIT
 from pagetrail.sources.tables import read_table
 
@@ -24,11 +25,9 @@ def page_script_failures(spark: SparkSession, data_dir: str) -> DataFrame:
         .where(F.size("lacking") > 0)
     )
     layouts = read_table(spark, data_dir, "layouts").join(failing, "page_id", "left_semi")
+    views = read_table(spark, data_dir, "interactions").select("layout_id", *VISIT).distinct()
     traffic = (
-        read_table(spark, data_dir, "interactions")
-        .select("layout_id", *VISIT)
-        .distinct()
-        .join(layouts, "layout_id")
+        lookup(views, layouts, ["layout_id"])
         .groupBy("page_id")
         .agg(
             F.count_distinct(*VISIT).alias("visits"),

@@ -65,17 +65,13 @@ def late_event_repair(spark: SparkSession, data_dir: str, out_dir: str | None =
     """The corrections that a replay needs if it left out the late events.
 
     A late event is an ``insert``; an on-time event whose state it changes is an ``update``. The
-    on-time states are written as the keyed table ``states``. Only visitors with a late event are
-    replayed again, and merging their ``corrections`` makes the table equal to a full replay.
+    on-time states are written as the keyed table ``states``, and merging the ``corrections`` into
+    it, which rewrites no other row, makes it equal to a full replay.
     """
     run = Run(spark, data_dir, out_dir)
     log, start = run.read("interactions"), Snapshot.from_store(run.read("saved_state"))
     states = KeyedTable(run.publish("states"), STATES_SCHEMA, ["event_id"])
     states.create(replay(log.where(~is_late()), start))
-
-    affected = log.where(is_late()).select("visitor_id").distinct()
-    right = replay(log.join(affected, "visitor_id", "left_semi"), start)
-    stored = states.read(before=1).join(affected, "visitor_id", "left_semi")
-    fixes = run.write("corrections", corrections(stored, right))
+    fixes = run.write("corrections", corrections(states.read(before=1), replay(log, start)))
     states.upsert(1, fixes)
     return fixes.select("event_id", "repair", *STATE)

@@ -8,6 +8,7 @@ from pagetrail.operators.intervals import interval_match, section_spans, with_sc
 from pagetrail.operators.links import link_owners, linked_spans
 from pagetrail.operators.log import scrolls_of
 from pagetrail.plans.folds import following, running_sum
+from pagetrail.plans.joins import lookup
 from pagetrail.plans.timeline import Timeline
 from pagetrail.sources.schemas import SECTION
 from pagetrail.sources.scratch import materialize
@@ -65,7 +66,7 @@ def highlight_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
 
     keys = (*SECTION, "link_ord", "owner_ord")
     parts = (
-        linked.join(owners, ["layout_id", "link_ord"])
+        lookup(linked, owners, ["layout_id", "link_ord"])
         .where(F.col("section_ord") != F.col("owner_ord"))
         .select(
             *keys,
@@ -99,13 +100,14 @@ def scroll_handler_failures(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy("layout_id")
         .agg(F.min("section_ord").alias("failing_ord"))
     )
-    unhandled = linked.join(failing, "layout_id").where("section_ord >= failing_ord")
+    unhandled = lookup(linked, failing, ["layout_id"]).where("section_ord >= failing_ord")
     layouts = unhandled.groupBy("layout_id", "failing_ord").agg(
         F.min_by("section_id", "section_ord").alias("section_id"),
         (F.count("*") - 1).alias("skipped_sections"),
     )
+    affected_scrolls = lookup(scrolls, failing, ["layout_id"], "left_semi")
     traffic = (
-        interval_match(scrolls.join(failing, "layout_id", "left_semi"), unhandled, how="left")
+        interval_match(affected_scrolls, unhandled, how="left")
         .select("layout_id", "event_id", F.col("section_ord").isNotNull().alias("lost"))
         .distinct()
         .groupBy("layout_id")

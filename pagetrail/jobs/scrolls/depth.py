@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from pagetrail.functions.columns import clamp, nan_to_null, report
 from pagetrail.operators.flags import width_band
 from pagetrail.operators.log import distinct_events, scrolls_of
+from pagetrail.plans.joins import lookup
 from pagetrail.sources.schemas import VISIT
 from pagetrail.sources.tables import read_table
 
@@ -27,12 +28,14 @@ def scroll_depth_by_width(spark: SparkSession, data_dir: str) -> DataFrame:
         .where(F.col("bottom") > 0)
         .join(read_table(spark, data_dir, "layouts"), "layout_id")
     )
-    tenth = F.floor(clamp(10 * F.col("deepest") / F.col("bottom"), 0, 9))
-    return (
+    views = (
         _placed_scrolls(spark, data_dir)
         .groupBy(*VISIT, "layout_id")
         .agg(F.max("scroll_y").alias("deepest"))
-        .join(bottoms, "layout_id")
+    )
+    tenth = F.floor(clamp(10 * F.col("deepest") / F.col("bottom"), 0, 9))
+    return (
+        lookup(views, bottoms, ["layout_id"])
         .groupBy(width_band("measured_w").alias("width_band"), tenth.alias("tenth"))
         .agg(F.count("*").alias("views"))
         .withColumn("share", F.col("views") / F.sum("views").over(Window.partitionBy("width_band")))

@@ -9,6 +9,7 @@ from pagetrail.operators.equations import solve_per_layout
 from pagetrail.operators.intervals import section_spans
 from pagetrail.operators.log import scrolls_of
 from pagetrail.page import CONTACT_SECTION
+from pagetrail.plans.joins import lookup
 from pagetrail.plans.timeline import Timeline
 from pagetrail.sources.schemas import SECTION
 from pagetrail.sources.scratch import materialize
@@ -37,7 +38,7 @@ def section_flow_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     does. Both only scale the solution, so they are left out and the scores are normalised.
     """
     moves = materialize(_moves(spark, data_dir))
-    sections = read_table(spark, data_dir, "sections").join(moves, "layout_id", "left_semi")
+    sections = lookup(read_table(spark, data_dir, "sections"), moves, ["layout_id"], "left_semi")
     inflows = moves.select(
         "layout_id",
         F.col("to_ord").alias("section_ord"),
@@ -47,7 +48,7 @@ def section_flow_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     solution = solve_per_layout(sections.select(*SECTION, F.lit(1.0).alias("constant")), inflows)
     totals = solution.groupBy("layout_id").agg(F.sum("value").alias("total"))
     score = (F.col("value") / F.col("total")).alias("score")
-    return report(solution.join(totals, "layout_id"), *SECTION, score)
+    return report(lookup(solution, totals, ["layout_id"]), *SECTION, score)
 
 
 def contact_reach_odds(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ from pagetrail.operators.log import scrolls_of, visit_events
 from pagetrail.operators.state import scroll_position
 from pagetrail.page import CLICK_ACTIONS
 from pagetrail.plans.folds import following
+from pagetrail.plans.joins import lookup
 from pagetrail.sources.runs import Run
 from pagetrail.sources.schemas import EVENT_ORDER, SECTION, VISIT
 from pagetrail.sources.tables import read_table
@@ -59,7 +60,7 @@ def section_reach(spark: SparkSession, data_dir: str) -> DataFrame:
 
     counts = ["layout_visits", "reached", "exits"]
     every_section = (
-        spans.join(audiences, "layout_id", "left")
+        lookup(spans, audiences, ["layout_id"], "left")
         .join(reached, list(SECTION), "left")
         .join(exits, list(SECTION), "left")
         .fillna(0, counts)

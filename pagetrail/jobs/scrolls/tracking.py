@@ -82,7 +82,7 @@ def interval_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     scrolls = scrolls_of(read_table(spark, data_dir, "interactions"))
     spans = section_spans(read_table(spark, data_dir, "sections"))
-    return report(edges.interval_edges(scrolls, spans).edges, *edges.EDGE_COLUMNS)
+    return report(edges.interval_edges(scrolls, spans), *edges.EDGE_COLUMNS)
 
 
 def _distinct_scrolls(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:

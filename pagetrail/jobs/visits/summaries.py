@@ -8,6 +8,7 @@ from pagetrail.functions.events import asks_for_dialog, is_action
 from pagetrail.operators.intervals import interval_match, section_spans
 from pagetrail.operators.log import distinct_events, scrolls_of
 from pagetrail.plans.folds import running_count
+from pagetrail.plans.joins import lookup
 from pagetrail.plans.timeline import Timeline
 from pagetrail.sources.runs import Run
 from pagetrail.sources.schemas import EVENT_ORDER, VISIT
@@ -44,11 +45,9 @@ def visit_summary(spark: SparkSession, data_dir: str, out_dir: str | None = None
         .groupBy(*VISIT)
         .agg(F.count_distinct("section_id").alias("sections_seen"))
     )
-    visits = (
-        facts.join(seen, list(VISIT), "left")
-        .join(run.read("layouts"), "layout_id", "left")
-        .fillna(0, ["sections_seen"])
-        .select(*VISIT, "started_at", "ended_at", "page_id", *counts, "sections_seen")
+    counted = facts.join(seen, list(VISIT), "left").fillna(0, ["sections_seen"])
+    visits = lookup(counted, run.read("layouts"), ["layout_id"], "left").select(
+        *VISIT, "started_at", "ended_at", "page_id", *counts, "sections_seen"
     )
     return run.write("visits", visits)
 

@@ -10,6 +10,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pagetrail.plans.joins import lookup
+
 
 @dataclass(frozen=True)
 class BackoffClassifier:
@@ -50,7 +52,7 @@ class BackoffClassifier:
             .agg(answer.alias("answer"))
             .select("values", "answer.*")
         )
-        return rows.join(answers, "values", "left").drop("values")
+        return lookup(rows, answers, ["values"], "left").drop("values")
 
     def _values(self) -> Column:
         return F.array(*(F.col(feature).cast("string") for feature in self.features))

@@ -6,8 +6,6 @@ one layout. Inside a run only the sections under the old and the new position ca
 range join finds them. All sections are tested just once per run, at its ends.
 """
 
-from typing import NamedTuple
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,51 +14,46 @@ from pagetrail.operators.intervals import covers, interval_match
 from pagetrail.operators.log import visit_events
 from pagetrail.page import HOME_SECTION
 from pagetrail.plans.folds import following, latest, previous
+from pagetrail.plans.joins import lookup
 from pagetrail.plans.timeline import Timeline
 from pagetrail.sources.schemas import EVENT_ORDER, VISIT
 
 EDGE_COLUMNS = ("event_id", "section_ord", *VISIT, "section_id", "edge")
 
 
-class Edges(NamedTuple):
-    """The edges, and the state from which later scrolls continue.
-
-    ``last_tests`` has ``visitor_id, visit_id, section_ord, was_inside`` for each section tested.
-    """
-
-    edges: DataFrame
-    last_tests: DataFrame
-
-
 def interval_edges(
     scrolls: DataFrame,
     spans: DataFrame,
     initial: Column | None = None,
-    last_tests: DataFrame | None = None,
-) -> Edges:
+    earlier: DataFrame | None = None,
+) -> DataFrame:
     """An ``enter`` or ``leave`` row wherever a scroll's test of a section differs from the last.
 
-    The last test is the visit's previous one of the same ``section_ord``, under any layout. If
-    ``scrolls`` holds none, it is looked up in ``last_tests``, and failing that it is ``initial``:
-    a condition on the section, by default that it is the home section.
+    The last test is the visit's previous one of the same ``section_ord``, under any layout.
+    Without one it is ``initial``: a condition on the section, by default that it is the home
+    section. To continue a log, pass the :func:`last_scrolls` of what came before as ``earlier``.
     """
     if initial is None:
         initial = F.col("section_id") == HOME_SECTION
+    scrolls = scrolls.withColumn("is_new", F.lit(True))
+    if earlier is not None:
+        scrolls = scrolls.unionByName(earlier, allowMissingColumns=True)
     runs = _runs(scrolls)
-    tests = _tests_at_run_ends(runs, spans)
-
-    known = [F.col("inside_before")]
-    if last_tests is not None:
-        tests = tests.join(last_tests, [*VISIT, "section_ord"], "left")
-        known.append(F.col("was_inside"))
-    changed = covers("first_y") != F.coalesce(*known, holds(initial))
-    at_starts = tests.where(changed).withColumn(
-        "edge", F.when(covers("first_y"), "enter").otherwise("leave")
+
+    inside = covers("first_y")
+    at_starts = (
+        _tests_at_run_ends(runs, spans)
+        .where(F.col("is_new") & (inside != F.coalesce("inside_before", holds(initial))))
+        .withColumn("edge", F.when(inside, "enter").otherwise("leave"))
     )
+    return at_starts.select(*EDGE_COLUMNS).unionByName(_edges_inside_runs(runs.rows, spans))
 
-    edges = at_starts.select(*EDGE_COLUMNS).unionByName(_edges_inside_runs(runs.rows, spans))
-    final = F.max_by(covers("last_y"), F.struct(*EVENT_ORDER)).alias("was_inside")
-    return Edges(edges, tests.groupBy(*VISIT, "section_ord").agg(final))
+
+def last_scrolls(scrolls: DataFrame) -> DataFrame:
+    """Each visit's last scroll on each layout: the only ones that can decide a later edge."""
+    last = F.max(F.struct(*EVENT_ORDER, "scroll_y")).alias("last")
+    placed = scrolls.where(F.col("layout_id").isNotNull())
+    return placed.groupBy(*VISIT, "layout_id").agg(last).select(*VISIT, "layout_id", "last.*")
 
 
 def _runs(scrolls: DataFrame) -> Timeline:
@@ -68,7 +61,7 @@ def _runs(scrolls: DataFrame) -> Timeline:
     placed = scrolls.where(F.col("layout_id").isNotNull())
     layout = F.col("layout_id")
     return (
-        visit_events(placed, "layout_id", "scroll_y")
+        visit_events(placed, "layout_id", "scroll_y", "is_new")
         .scan(
             came_from=previous(F.struct("layout_id", "scroll_y")),
             next_layout=following("layout_id"),
@@ -101,13 +94,13 @@ def _tests_at_run_ends(runs: Timeline, spans: DataFrame) -> DataFrame:
 
     ``inside_before`` is how the visit's earlier runs left that ``section_ord``, if any tested it.
     """
-    first_scroll = F.struct(*EVENT_ORDER, F.col("scroll_y").alias("first_y"))
+    first_scroll = F.struct(*EVENT_ORDER, "is_new", F.col("scroll_y").alias("first_y"))
     run = (*VISIT, "layout_id", "first.*", F.col("scroll_y").alias("last_y"))
     return (
         runs.where(F.col("starts_run") | F.col("ends_run"))
         .scan(first=latest(F.when(F.col("starts_run"), first_scroll)))
         .where(F.col("ends_run"))
-        .transform(lambda ends: ends.select(*run).join(spans, "layout_id"))
+        .transform(lambda ends: lookup(ends.select(*run), spans, ["layout_id"]))
         .scan("section_ord", inside_before=previous(covers("last_y")))
         .rows
     )

@@ -14,6 +14,7 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pagetrail.plans.joins import lookup
 from pagetrail.sources.parts import overlay
 from pagetrail.sources.schemas import SECTION
 from pagetrail.sources.scratch import materialize
@@ -61,7 +62,7 @@ def solve_per_layout(
         return solution
 
     crossing = materialize(crossing)
-    inner = materialize(inner.join(crossing.select("layout_id").distinct(), "layout_id"))
+    inner = materialize(lookup(inner, crossing, ["layout_id"], "left_semi"))
     values = solution
     for _ in range(max_passes):
         others = values.withColumnRenamed("section_ord", "other_ord")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pagetrail.operators.intervals import covers
+from pagetrail.plans.joins import lookup
 from pagetrail.sources.scratch import materialize
 
 
@@ -83,5 +84,5 @@ def active_links(scrolls: DataFrame, spans: DataFrame, links: DataFrame) -> Data
     Owners are settled per layout before the join, so every joined row is a row of the result.
     """
     owners = link_owners(first_contains_match(spans, links))
-    lit = scrolls.join(owners, "layout_id").withColumn("active", covers("scroll_y"))
+    lit = lookup(scrolls, owners, ["layout_id"]).withColumn("active", covers("scroll_y"))
     return lit.drop("owner_ord", "lo", "hi")

@@ -61,21 +61,21 @@ def replay(log: DataFrame, start: Snapshot) -> DataFrame:
     if start.visits is not None:
         effects = effects.unionByName(_visit_effects(start.visits), allowMissingColumns=True)
 
-    open_dialogs = {
-        name: open_set(F.col(f"add_{name}"), F.col(f"clear_{name}")).then(comma_joined)
-        for name in _DIALOG_SETS
+    in_visit = {
+        "menu_open": latch_state(F.col("set_menu"), ~F.col("set_menu")),
+        "position": carried_position(F.col("set_position")),
+        "slide": cyclic_cursor(F.col("move_slide"), F.col("set_slide"), CAROUSEL_SLIDES),
     }
+    for name in _DIALOG_SETS:
+        in_visit[name] = open_set(F.col(f"add_{name}"), F.col(f"clear_{name}")).then(comma_joined)
     states = (
         Timeline.of(log, ["visitor_id"], EVENT_ORDER)
         .over(effects)
         .once("event_id")
-        .scan(dark=toggle_state(F.col("flip_dark")), sun=toggle_state(F.col("flip_sun")))
         .scan(
-            "visit_id",
-            menu_open=latch_state(F.col("set_menu"), ~F.col("set_menu")),
-            position=carried_position(F.col("set_position")),
-            slide=cyclic_cursor(F.col("move_slide"), F.col("set_slide"), CAROUSEL_SLIDES),
-            **open_dialogs,
+            dark=toggle_state(F.col("flip_dark")),
+            sun=toggle_state(F.col("flip_sun")),
+            **{name: fold.per("visit_id") for name, fold in in_visit.items()},
         )
         .rows.where(F.col("event_id").isNotNull())
     )

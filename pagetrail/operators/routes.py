@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from pagetrail.operators.intervals import interval_match, stretches
 from pagetrail.operators.log import visit_rows
 from pagetrail.plans.folds import following, ordinal, previous
+from pagetrail.plans.joins import lookup
 from pagetrail.plans.timeline import Timeline
 from pagetrail.sources.schemas import SECTION, VISIT
 from pagetrail.sources.scratch import materialize
@@ -57,7 +58,7 @@ def commonest_paths(located: Timeline, limit: int) -> DataFrame:
 
     ranking = (F.desc("visits"), F.col("path"))
     return (
-        steps.join(contenders, list(VISIT))
+        lookup(steps, contenders, VISIT)
         .groupBy(*VISIT, "visits", F.floor(F.col("step") / _STEPS_PER_PIECE).alias("piece"))
         .agg(_joined_in_order("step", "name").alias("text"))
         .groupBy(*VISIT, "visits")

@@ -12,6 +12,7 @@ from pagetrail.functions.columns import holds
 from pagetrail.functions.events import is_action
 from pagetrail.operators.flags import state_labels
 from pagetrail.page import DARK, ICON_KEY, SUN, THEME_KEY
+from pagetrail.plans.joins import lookup
 
 
 def toggles_of(log: DataFrame) -> DataFrame:
@@ -44,7 +45,7 @@ def stored_flags(saved_state: DataFrame) -> DataFrame:
 
 def state_restore(visitors: DataFrame, saved_state: DataFrame) -> DataFrame:
     """Add the starting ``dark`` and ``sun`` to rows with a ``visitor_id``; false if not stored."""
-    restored = visitors.join(stored_flags(saved_state), "visitor_id", "left")
+    restored = lookup(visitors, stored_flags(saved_state), ["visitor_id"], "left")
     return restored.fillna(False, ["dark", "sun"])
 
 

@@ -16,7 +16,7 @@ SLICE = "_slice"
 
 # Groups of up to this many rows are never cut: sorting them costs less than stitching slices.
 HOT_ROWS_SETTING = "spark.pagetrail.hotGroupRows"
-DEFAULT_HOT_ROWS = 200_000
+DEFAULT_HOT_ROWS = 1_000_000
 # An input that is hardly larger than one such group is not even sampled.
 _STORED_BYTES_PER_ROW = 40
 

@@ -23,8 +23,8 @@ class Ordering:
     groups: tuple[ColumnOrName, ...]
     order: tuple[str, ...]
 
-    def within(self, subgroup: Column) -> "Ordering":
-        return replace(self, groups=(*self.groups, subgroup))
+    def within(self, *subgroups: ColumnOrName) -> "Ordering":
+        return replace(self, groups=(*self.groups, *subgroups))
 
     @property
     def window(self) -> WindowSpec:
@@ -57,6 +57,11 @@ class Fold:
     combine: Callable[[Column, Column], Column]
     reach: Reach = Reach.THROUGH
     finish: Callable[[Column], Column] = lambda folded: folded
+    subgroups: tuple[str, ...] = ()
+
+    def per(self, *columns: str) -> "Fold":
+        """The same fold, run separately for each value of ``columns`` within a group."""
+        return replace(self, subgroups=(*columns, *self.subgroups))
 
     def then(self, change: Callable[[Column], Column]) -> "Fold":
         """The same fold, with ``change`` applied to its result."""

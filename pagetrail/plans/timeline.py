@@ -6,6 +6,7 @@ cut into consecutive slices, the window runs in each slice, and every slice is t
 the slices before (or after) it add up to.
 """
 
+from collections import defaultdict
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 
@@ -89,16 +90,23 @@ class Timeline:
 
     def scan(self, *within: str, **folds: Fold) -> "Timeline":
         """Add a column per fold, running separately in each subgroup named by ``within``."""
+        families = defaultdict(dict)
+        for name, fold in folds.items():
+            families[(*within, *fold.subgroups)][_local(name)] = fold
         finished = {name: fold.finish(F.col(_local(name))) for name, fold in folds.items()}
 
         def run(frame: DataFrame, groups: tuple[str, ...]) -> DataFrame:
-            ordering = Ordering((*groups, *within), self.order)
+            whole = Ordering(groups, self.order)
+            passes = [_Pass(whole.within(*sub), family) for sub, family in families.items()]
             # Spark skips this shuffle when an earlier step has made it already.
-            frame = frame.repartition(*groups).withColumns(
-                {_local(name): fold.over(fold.value, ordering) for name, fold in folds.items()}
-            )
+            frame = frame.repartition(*groups)
+            for one in passes:
+                frame = one.fold(frame)
             if SLICE in groups:
-                frame = _stitch(frame, ordering, folds)
+                # Stored, the rows are sorted once, though totals and result are read from them.
+                frame = stored = materialize(frame)
+                for one in passes:
+                    frame = one.stitch(frame, stored)
             return frame.withColumns(finished).drop(*map(_local, folds))
 
         return self._each(run)
@@ -113,47 +121,57 @@ def _local(name: str) -> str:
     return f"_local_{name}"
 
 
-def _carry(name: str) -> str:
-    return f"_carry_{name}"
-
-
-def _stitch(frame: DataFrame, slices: Ordering, folds: Mapping[str, Fold]) -> DataFrame:
-    """Extend each fold's value from the row's own slice to its whole group."""
-    ends = {
-        "_first": F.lag(SLICE).over(slices.window).isNull(),
-        "_last": F.lead(SLICE).over(slices.window).isNull(),
-    }
-    # Stored, the rows are sorted once although both the totals and the result are read from them.
-    stored = materialize(frame.withColumns(ends))
-    # Fields of a struct compare as equal when both are null, as the keys of a window do.
-    part = F.struct(*slices.groups)
-    carries = _carries(_slice_totals(stored, slices.groups, folds), slices.groups, folds)
-    carries = materialize(carries.select(part.alias("_part"), *map(_carry, folds)))
-    whole = {
-        _local(name): fold.join(F.col(_carry(name)), F.col(_local(name)))
-        for name, fold in folds.items()
-    }
-    joined = stored.join(carries, part == F.col("_part"), "left")
-    return joined.withColumns(whole).drop(*ends, *carries.columns)
-
-
-def _slice_totals(rows: DataFrame, slices: Sequence[str], folds: Mapping[str, Fold]) -> DataFrame:
-    """Each fold's value over each entire slice, read off the row at the end it runs towards."""
-    totals = []
-    for name, fold in folds.items():
-        total = F.col(_local(name))
-        if fold.reach is not Reach.THROUGH:
-            total = fold.join(total, fold.value)
-        sees_all = F.col("_first" if fold.reach is Reach.AFTER else "_last")
-        totals.append(F.first(F.when(sees_all, total), True).alias(_local(name)))
-    return rows.where(F.col("_first") | F.col("_last")).groupBy(*slices).agg(*totals)
-
-
-def _carries(totals: DataFrame, slices: Sequence[str], folds: Mapping[str, Fold]) -> DataFrame:
-    """What reaches each slice from the others: the same folds, run over the slices' totals."""
-    across = Ordering(tuple(name for name in slices if name != SLICE), (SLICE,))
-    carries = {}
-    for name, fold in folds.items():
-        others = fold.before() if fold.reach is Reach.THROUGH else fold
-        carries[_carry(name)] = others.over(F.col(_local(name)), across)
-    return totals.withColumns(carries).where(any_of(map(F.isnotnull, carries)))
+@dataclass(frozen=True)
+class _Pass:
+    """Folds that share a window, by the names of the columns that hold their unfinished values."""
+
+    ordering: Ordering
+    folds: Mapping[str, Fold]
+
+    def fold(self, frame: DataFrame) -> DataFrame:
+        """Run the folds in each group, or in each slice, whose two ends are then marked."""
+        columns = {name: fold.over(fold.value, self.ordering) for name, fold in self.folds.items()}
+        if SLICE in self.ordering.groups:
+            first, last = self._ends
+            columns[first] = F.lag(SLICE).over(self.ordering.window).isNull()
+            columns[last] = F.lead(SLICE).over(self.ordering.window).isNull()
+        return frame.withColumns(columns)
+
+    def stitch(self, frame: DataFrame, stored: DataFrame) -> DataFrame:
+        """Extend each fold's value from the row's own slice to its whole group."""
+        # Fields of a struct compare as equal when both are null, as the keys of a window do.
+        part = F.struct(*self.ordering.groups)
+        carries = self._carries(self._slice_totals(stored)).select(
+            part.alias("_part"), F.struct(*self.folds).alias("_carry")
+        )
+        whole = {
+            name: fold.join(F.col("_carry")[name], F.col(name)) for name, fold in self.folds.items()
+        }
+        joined = frame.join(materialize(carries), part == F.col("_part"), "left")
+        return joined.withColumns(whole).drop("_part", "_carry", *self._ends)
+
+    @property
+    def _ends(self) -> tuple[str, str]:
+        name = next(iter(self.folds))
+        return f"{name}_first", f"{name}_last"
+
+    def _slice_totals(self, rows: DataFrame) -> DataFrame:
+        """Each fold's value over each entire slice, read off the end that it runs towards."""
+        first, last = map(F.col, self._ends)
+        totals = []
+        for name, fold in self.folds.items():
+            total = F.col(name)
+            if fold.reach is not Reach.THROUGH:
+                total = fold.join(total, fold.value)
+            sees_all = first if fold.reach is Reach.AFTER else last
+            totals.append(F.first(F.when(sees_all, total), True).alias(name))
+        return rows.where(first | last).groupBy(*self.ordering.groups).agg(*totals)
+
+    def _carries(self, totals: DataFrame) -> DataFrame:
+        """What reaches each slice from the others: the same folds, run over the slices' totals."""
+        across = Ordering(tuple(name for name in self.ordering.groups if name != SLICE), (SLICE,))
+        carries = {}
+        for name, fold in self.folds.items():
+            others = fold.before() if fold.reach is Reach.THROUGH else fold
+            carries[name] = others.over(F.col(name), across)
+        return totals.withColumns(carries).where(any_of(map(F.isnotnull, carries)))

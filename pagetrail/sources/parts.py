@@ -117,4 +117,5 @@ class KeyedTable:
     def _matching(self, rows: DataFrame, wanted: DataFrame | None) -> DataFrame:
         if wanted is None:
             return rows
-        return rows.join(wanted, [key for key in self.keys if key in wanted.columns], "left_semi")
+        shared = [key for key in self.keys if key in wanted.columns]
+        return rows.join(wanted.select(*shared).distinct(), shared, "left_semi")

@@ -6,10 +6,12 @@ from pyspark.sql import functions as F
 from pagetrail.functions.columns import rows_for
 from pagetrail.functions.events import is_late
 from pagetrail.functions.times import utc_hour
-from pagetrail.operators.edges import interval_edges
+from pagetrail.operators.edges import interval_edges, last_scrolls
 from pagetrail.operators.flags import threshold_flags
 from pagetrail.operators.intervals import interval_match, section_or_none, section_spans
 from pagetrail.operators.log import scrolls_of
+from pagetrail.plans.cuts import find_hot_groups
+from pagetrail.plans.joins import SALT, salted
 from pagetrail.sources.parts import AppendTable, KeyedTable
 from pagetrail.sources.schemas import VISIT
 from pagetrail.sources.scratch import output_folder
@@ -25,7 +27,10 @@ _EDGES = """
     event_id bigint, section_ord bigint, visitor_id bigint, visit_id bigint,
     section_id string, edge string
 """
-_LAST_TESTS = "visitor_id bigint, visit_id bigint, section_ord int, was_inside boolean"
+_LAST_SCROLLS = """
+    visitor_id bigint, visit_id bigint, layout_id bigint,
+    ts timestamp, event_id bigint, scroll_y double
+"""
 _TRAFFIC = "hour_start timestamp, section_id string, scrolls bigint, visitors bigint"
 
 
@@ -62,14 +67,13 @@ def stream_interval_edges(
     folder = output_folder(spark, out_dir)
     spans = section_spans(read_table(spark, data_dir, "sections"))
     edges = AppendTable(folder / "edges", _EDGES)
-    tests = KeyedTable(folder / "state" / "tests", _LAST_TESTS, [*VISIT, "section_ord"])
+    kept = KeyedTable(folder / "state" / "last_scrolls", _LAST_SCROLLS, [*VISIT, "layout_id"])
 
     def advance(release: Release) -> None:
-        earlier = tests.read(before=release.number, matching=release.events)
-        found = interval_edges(release.events, spans, last_tests=earlier)
-        edges.append(release.number, found.edges)
+        earlier = kept.read(before=release.number, matching=release.events.select(*VISIT))
+        edges.append(release.number, interval_edges(release.events, spans, earlier=earlier))
         if not release.is_last:
-            tests.upsert(release.number, found.last_tests)
+            kept.upsert(release.number, last_scrolls(release.events))
 
     run_in_order(feed, scrolls_of(feed.read(spark, data_dir, "interactions")), folder, advance)
     return edges.read()
@@ -85,14 +89,19 @@ def stream_section_traffic(
     is spread over all partitions. An hour's counts are upserted whenever they change.
     """
     folder = output_folder(spark, out_dir)
-    scrolls = scrolls_of(feed.read(spark, data_dir, "interactions")).where(~is_late())
-    spans = section_spans(read_table(spark, data_dir, "sections"))
+    # Stateful queries run without adaptive execution, so the layouts busiest so far are salted.
+    scrolls, spans = salted(
+        scrolls_of(feed.read(spark, data_dir, "interactions")).where(~is_late()),
+        section_spans(read_table(spark, data_dir, "sections")).where(F.isnotnull("section_id")),
+        find_hot_groups(read_table(spark, data_dir, "interactions"), ["layout_id"]),
+        by="event_id",
+    )
 
     def token(kind: str) -> Column:
         return F.struct(F.lit(kind).alias("kind"), F.col(kind).alias("id"))
 
     totals = (
-        interval_match(scrolls, spans.where(F.col("section_id").isNotNull()))
+        interval_match(scrolls, spans, on=["layout_id", SALT])
         .withColumn("hour_start", utc_hour("ts"))
         .select("hour_start", "section_id", rows_for(token("event_id"), token("visitor_id")))
         # On-time events can still add to the hour before the newest, but to none before that.

@@ -104,7 +104,7 @@ def test_a_later_miss_erases_an_earlier_hit_on_a_shared_link(scrolls, spans, lin
 
 
 def test_a_visit_starts_inside_home(scrolls, spans):
-    edges = interval_edges(scrolls(100.0, 300.0, 320.0, 400.0), spans(HOME, ABOUT)).edges
+    edges = interval_edges(scrolls(100.0, 300.0, 320.0, 400.0), spans(HOME, ABOUT))
     assert tuples(edges, "event_id", "section_id", "edge") == [
         (1, "about", "enter"),
         (1, "home", "leave"),
@@ -116,7 +116,7 @@ def test_a_section_keeps_its_state_across_layouts_that_lack_it(spark, spans):
     layouts = [1, 2, 99, None, 1]
     log = [scroll(n, 300.0, layout_id=layout_id) for n, layout_id in enumerate(layouts)]
     sections = spans(HOME, ABOUT, (2, 0, "home", 0.0, 900.0))
-    edges = interval_edges(frame(spark, "interactions", log), sections).edges
+    edges = interval_edges(frame(spark, "interactions", log), sections)
     assert tuples(edges, "event_id", "section_id", "edge") == [
         (0, "about", "enter"),
         (0, "home", "leave"),

@@ -18,7 +18,7 @@ STOPS = {
     "stream_interval_match": "scroll_sections/part=2",
     "stream_replay": "themes/changes/part=2",
     "stream_theme_store": "store/changes/part=2",
-    "stream_interval_edges": "tests/changes/part=2",
+    "stream_interval_edges": "last_scrolls/changes/part=2",
     "stream_section_traffic": "hourly_traffic/changes/part=2",
     "stream_activity_sessions": "sessions/part=2",
     "stream_nav_followups": "follow_ups/part=2",
