@@ -111,7 +111,9 @@ def dialog_co_opens(spark: SparkSession, data_dir: str) -> DataFrame:
     members = combinations.select("*", F.posexplode("dialogs").alias("index", "dialog"))
     later = F.slice("dialogs", F.col("index") + 2, F.size("dialogs"))
     pairs = (
-        members.withColumn("dialog_b", F.explode(later))
+        # Even one very large combination is unfolded by many tasks.
+        members.repartition("page_id", "dialogs", "dialog")
+        .withColumn("dialog_b", F.explode(later))
         .groupBy("page_id", F.col("dialog").alias("dialog_a"), "dialog_b")
         .agg(F.sum("visits").alias("both_visits"))
     )

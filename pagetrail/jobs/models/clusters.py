@@ -22,7 +22,7 @@ SHARES = {
 }
 
 # Visits whose shares agree to within one such step are merged into one weighted point.
-_GRID_STEPS = 100
+_GRID_STEPS = 50
 
 
 def visit_behaviour_clusters(

@@ -12,6 +12,7 @@ from pagetrail.jobs.pages.audits import (
     class_typo_candidates,
     dialog_pairing_audit,
     page_script_failures,
+    unusable_dialog_audit,
 )
 from pagetrail.jobs.pages.loading import (
     crawl_menu_links,
@@ -48,4 +49,5 @@ __all__ = [
     "rule_assign",
     "selector_coverage",
     "stagger_schedule",
+    "unusable_dialog_audit",
 ]

@@ -5,13 +5,13 @@ from pyspark.sql import functions as F
 
 from pagetrail.functions.columns import any_of, report, rows_for
 from pagetrail.functions.elements import attribute, has_class, has_tag
-from pagetrail.operators.ancestry import nearest_ancestors
-from pagetrail.operators.pairing import dialog_parts, dialog_wiring
+from pagetrail.operators.ancestry import first_descendant, nearest_ancestors
+from pagetrail.operators.pairing import dialog_parts, dialog_wiring, positional_pair
 from pagetrail.operators.selectors import in_document_order
 from pagetrail.page import DIALOG_FAMILIES, REQUIRED_CONTROLS, SCRIPT_CLASSES, DialogFamily
-from pagetrail.plans.folds import following
 from pagetrail.plans.joins import lookup
 from pagetrail.sources.schemas import VISIT
+from pagetrail.sources.scratch import materialize
 from pagetrail.sources.tables import read_table
 
 
@@ -63,6 +63,28 @@ def dialog_pairing_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return report(both, *trigger, "paired_ord", "beside_ord", verdict.alias("verdict"))
 
 
+def unusable_dialog_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dialogs that no trigger opens, or that hold no close button and so would trap a visitor."""
+    elements = read_table(spark, data_dir, "page_elements").drop("tag", "attrs")
+    classes = [c for f in DIALOG_FAMILIES for c in (f.trigger_class, f.dialog_class, f.close_class)]
+    buttons = {f.name: first_descendant(has_class(f.close_class)) for f in DIALOG_FAMILIES}
+    involved = in_document_order(elements.where(any_of(map(has_class, classes)))).scan(**buttons)
+
+    can_close = any_of((F.col("family") == name) & F.isnotnull(name) for name in buttons)
+    parts = materialize(dialog_parts(involved.rows, *buttons).withColumn("can_close", can_close))
+    dialogs, triggers = (parts.where(F.col("role") == role) for role in ("dialog", "trigger"))
+    judged = report(
+        positional_pair(dialogs, triggers, ["page_id", "family"], ["elem_ord"]),
+        "page_id",
+        "family",
+        "position",
+        F.col("left.elem_ord").alias("dialog_ord"),
+        F.col("right").isNotNull().alias("can_open"),
+        "left.can_close",
+    )
+    return judged.where(~F.col("can_open") | ~F.col("can_close"))
+
+
 def broken_anchor_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """In-page links whose fragment is the id of no element, or of several."""
     elements = read_table(spark, data_dir, "page_elements")
@@ -121,19 +143,13 @@ def _dialogs_beside_triggers(elements: DataFrame) -> DataFrame:
     Every element learns the first dialog of each family inside it, and hands that to its children.
     """
 
-    def inside(dialog_ord: Column) -> Column:
-        return F.when(dialog_ord <= F.col("end_ord"), dialog_ord)
-
     def as_trigger(family: DialogFamily) -> Column:
         beside = F.col("parent")[family.name].alias("beside_ord")
         return F.when(
             has_class(family.trigger_class), F.struct(F.lit(family.name).alias("family"), beside)
         )
 
-    first_dialogs = {
-        f.name: following(F.when(has_class(f.dialog_class), F.col("elem_ord"))).then(inside)
-        for f in DIALOG_FAMILIES
-    }
+    first_dialogs = {f.name: first_descendant(has_class(f.dialog_class)) for f in DIALOG_FAMILIES}
     pages = in_document_order(elements).scan(**first_dialogs)
     return nearest_ancestors(pages, parent=F.struct(*first_dialogs)).rows.select(
         "page_id",

@@ -14,6 +14,7 @@ from pagetrail.jobs.replay.themes import (
     state_labels,
     state_restore,
     state_snapshot,
+    tab_theme_replay,
     theme_history,
     theme_store_upsert,
 )
@@ -31,6 +32,7 @@ __all__ = [
     "state_labels",
     "state_restore",
     "state_snapshot",
+    "tab_theme_replay",
     "theme_history",
     "theme_store_upsert",
     "toggle_state",

@@ -8,9 +8,11 @@ from pagetrail.functions.events import is_action
 from pagetrail.functions.times import utc_day
 from pagetrail.operators import flags, theme
 from pagetrail.operators.log import visitor_events
+from pagetrail.operators.tabs import flips_before_load
 from pagetrail.page import DARK, LIGHT, MOON, SUN
 from pagetrail.plans.folds import following, ordinal
 from pagetrail.sources.runs import Run
+from pagetrail.sources.schemas import VISIT
 from pagetrail.sources.tables import read_table
 
 
@@ -72,6 +74,19 @@ def theme_history(spark: SparkSession, data_dir: str, out_dir: str | None = None
     return run.write("theme_history", history)
 
 
+def tab_theme_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The theme and icon that each visit really loaded with, every tab keeping its own copy.
+
+    The other replays keep one theme per visitor, which is right unless tabs overlap. ``diverges``
+    marks the visits that they start with the wrong one.
+    """
+    visits = flips_before_load(read_table(spark, data_dir, "interactions"))
+    restored = theme.state_restore(visits, read_table(spark, data_dir, "saved_state"))
+    loaded = restored.withColumns({flag: theme.flipped(flag, "flips") for flag in ("dark", "sun")})
+    diverges = (F.col("earlier_toggles") - F.col("flips")) % 2 == 1
+    return flags.state_labels(loaded).select(*VISIT, "theme", "icon", diverges.alias("diverges"))
+
+
 def daily_theme_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per UTC day, the share of all visitors seen so far who end it with the dark theme.
 

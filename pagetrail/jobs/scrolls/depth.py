@@ -50,6 +50,7 @@ def scroll_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
     finite = _placed_scrolls(spark, data_dir).where(F.abs("scroll_y") != float("inf"))
     pixel = F.floor(F.greatest("scroll_y", F.lit(0.0)))
     strips = finite.withColumn("strip_top", pixel - pixel % _STRIP_PIXELS)
+    # This window sees one row per strip, however many scrolls the layout has.
     busiest = F.max("scrolls").over(Window.partitionBy("layout_id"))
     return (
         distinct_events(strips, "layout_id", "strip_top", "visitor_id")

@@ -1,4 +1,4 @@
-"""Finds ancestors without pairing elements, however deep a page nests.
+"""Finds ancestors and descendants without pairing elements, however deep a page nests.
 
 A sweep in document order counts the ranges that are open at each element: its *level*. The nearest
 ancestor of an element at level n is then the last range that opened level n.
@@ -8,7 +8,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from pagetrail.functions.columns import any_of
-from pagetrail.plans.folds import latest, running_sum
+from pagetrail.plans.folds import Fold, following, latest, running_sum
 from pagetrail.plans.timeline import Timeline
 
 # What happens at one ordinal, in order: the element is met, its range opens, ranges end.
@@ -38,3 +38,9 @@ def nearest_ancestors(pages: Timeline, **kinds: Column) -> Timeline:
     for kind in kinds:
         sweep = sweep.scan(f"{kind}_level", **{kind: latest(F.when(phase == _OPEN, F.col(kind)))})
     return sweep.where(phase == _MEET)
+
+
+def first_descendant(condition: Column) -> Fold:
+    """The ``elem_ord`` of the first element inside this one that meets ``condition``, or null."""
+    later = following(F.when(condition, F.col("elem_ord")))
+    return later.then(lambda elem_ord: F.when(elem_ord <= F.col("end_ord"), elem_ord))

@@ -36,8 +36,11 @@ def positional_pair(
     )
 
 
-def dialog_parts(elements: DataFrame) -> DataFrame:
-    """``page_id, elem_ord, family, role``: a row for each ``trigger`` or ``dialog`` role held."""
+def dialog_parts(elements: DataFrame, *columns: str) -> DataFrame:
+    """A row for each ``family`` in which an element has the ``role`` of trigger or dialog.
+
+    It keeps the element's ``page_id``, ``elem_ord`` and ``columns``.
+    """
 
     def part(family: str, role: str, class_name: str) -> Column:
         named = F.struct(F.lit(family).alias("family"), F.lit(role).alias("role"))
@@ -48,7 +51,7 @@ def dialog_parts(elements: DataFrame) -> DataFrame:
     classes = [name for f in DIALOG_FAMILIES for name in (f.trigger_class, f.dialog_class)]
     return (
         elements.where(any_of(map(has_class, classes)))
-        .select("page_id", "elem_ord", rows_for(*triggers, *dialogs))
+        .select("page_id", "elem_ord", *columns, rows_for(*triggers, *dialogs))
         .where(F.col("role").isNotNull())
     )
 

@@ -79,14 +79,25 @@ class DialogFamily(NamedTuple):
     name: str
     trigger_class: str
     dialog_class: str
+    close_class: str
     open_action: str
     close_action: str
 
 
 SERVICE = DialogFamily(
-    "service", "learn-more-btn", "service-modal", "service_open", "service_close"
+    name="service",
+    trigger_class="learn-more-btn",
+    dialog_class="service-modal",
+    close_class="modal-close-btn",
+    open_action="service_open",
+    close_action="service_close",
 )
 PORTFOLIO = DialogFamily(
-    "portfolio", "img-card", "porfolio-model", "portfolio_open", "portfolio_close"
+    name="portfolio",
+    trigger_class="img-card",
+    dialog_class="porfolio-model",
+    close_class="portfolio-close-btn",
+    open_action="portfolio_open",
+    close_action="portfolio_close",
 )
 DIALOG_FAMILIES = (SERVICE, PORTFOLIO)

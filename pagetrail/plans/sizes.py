@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 # Below this many stored bytes, another parsing task costs more to start than it saves.
-_LEAST_BYTES_PER_TASK = 256 * 1024
+_LEAST_BYTES_PER_TASK = 96 * 1024
 # Parquet is split only between row groups, which are written up to about this large.
 _ROW_GROUP_BYTES = 128 * 1024 * 1024
 

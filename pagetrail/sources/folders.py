@@ -6,6 +6,7 @@ streaming checkpoints, this needs a file system with an atomic rename.
 """
 
 import json
+import re
 import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
@@ -33,12 +34,16 @@ class Folder:
         system, path = self.hadoop()
         return system.exists(path)
 
-    def names(self) -> list[str]:
-        """The names of the folder's entries; none if it does not exist."""
+    def numbered(self, prefix: str) -> list[int]:
+        """The numbers, ascending, of the entries named ``<prefix><number>``."""
         system, path = self.hadoop()
         if not system.exists(path):
             return []
-        return sorted(status.getPath().getName() for status in system.listStatus(path))
+        # Printed in the JVM as "{a,b}", a long listing costs one call, not several per entry.
+        apache = self.spark._jvm.org.apache
+        entries = apache.hadoop.fs.FileUtil.stat2Paths(system.listStatus(path))
+        listing = apache.commons.lang3.ArrayUtils.toString(entries)
+        return sorted(map(int, re.findall(rf"/{re.escape(prefix)}(\d+)[,}}]", listing)))
 
     def fingerprint(self) -> dict[str, Any]:
         """A cheap description that changes when files are added, removed or replaced."""

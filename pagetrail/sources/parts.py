@@ -38,9 +38,7 @@ class AppendTable:
         return self.folder / f"{PART}={number}"
 
     def numbers(self, before: int | None = None) -> list[int]:
-        prefix = f"{PART}="
-        names = [name for name in self.folder.names() if name.startswith(prefix)]
-        found = sorted(int(name.removeprefix(prefix)) for name in names)
+        found = self.folder.numbered(f"{PART}=")
         return [number for number in found if before is None or number < before]
 
     def append(self, number: int, rows: DataFrame) -> DataFrame:

@@ -67,6 +67,32 @@ def test_replay_equals_the_row_by_row_model(spark, awkward_dir):
     assert tuples(states, "event_id", *STATE) == sorted(expected)
 
 
+def themes_tab_by_tab(log, saved_state):
+    store = {(row["visitor_id"], row["key"]): row["value"] for row in saved_state}
+    tabs, single_theme = {}, {}
+    for _, row in sorted({(row["ts"], row["event_id"]): row for row in log}.items()):
+        visitor, visit = row["visitor_id"], (row["visitor_id"], row["visit_id"])
+        if visit not in tabs:
+            theme, icon = store.get((visitor, "saved-theme")), store.get((visitor, "saved-icon"))
+            dark, sun = tabs[visit] = theme == "dark", bool(theme) and icon == "sun"
+            diverges = single_theme.setdefault(visitor, dark) != dark
+            yield *visit, "dark" if dark else "light", "sun" if sun else "moon", diverges
+        if row["action"] == "theme_toggle":
+            single_theme[visitor] ^= True
+            dark, sun = tabs[visit] = not tabs[visit][0], not tabs[visit][1]
+            store[visitor, "saved-theme"] = "dark" if dark else "light"
+            store[visitor, "saved-icon"] = "sun" if sun else "moon"
+
+
+@pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir"])
+def test_tabs_inherit_the_theme_as_a_browser_would_pass_it_on(spark, as_if_huge, request, tables):
+    data_dir = request.getfixturevalue(tables)
+    log, saved_state = stored_rows(data_dir, "interactions"), stored_rows(data_dir, "saved_state")
+    expected = sorted(themes_tab_by_tab(log, saved_state))
+    assert any(diverges for *_, diverges in expected)
+    assert tuples(jobs.tab_theme_replay(spark, data_dir)) == expected
+
+
 def test_only_the_theme_survives_a_reload(spark):
     log = [
         event(1, "theme_toggle"),
