@@ -44,11 +44,17 @@ def open_set(items: Column, clear_when: Column) -> Fold:
     def over(change: Column, rows: Ordering) -> Column:
         clearings = F.count_if(change["restarts"]).over(rows.so_far)
         added = F.collect_set(change["value"]).over(rows.within(clearings).so_far)
-        return _change(clearings > 0, F.array_distinct(F.flatten(added)))
+        return _change(clearings > 0, F.flatten(added))
 
-    nothing = F.array().cast("array<int>")
-    fold = Fold(_change(clear_when, F.coalesce(items, nothing)), over, _restarting(F.array_union))
-    return fold.then(lambda state: F.sort_array(F.coalesce(state["value"], nothing)))
+    def members(state: Column) -> Column:
+        # The set is empty at most rows, and then there is nothing to sort.
+        in_order = F.sort_array(F.array_distinct(state["value"]))
+        return F.when(F.size(state["value"]) > 0, in_order).otherwise(F.array().cast("array<int>"))
+
+    def union(far: Column, near: Column) -> Column:
+        return F.coalesce(F.array_union(far, near), far)
+
+    return Fold(_change(clear_when, items), over, _restarting(union)).then(members)
 
 
 def cyclic_cursor(step: Column, jump: Column, size: int) -> Fold:
