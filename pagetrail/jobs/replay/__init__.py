@@ -1,6 +1,6 @@
 """The state of the page after every event, and the theme that outlives a visit."""
 
-from pagetrail.jobs.replay.controls import (
+from pagetrail.jobs.replay.pieces import (
     carried_position,
     cyclic_cursor,
     latch_state,

@@ -6,18 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagetrail.functions.events import is_late
-from pagetrail.operators.replay import (
-    STATE,
-    STATES_SCHEMA,
-    THEMES_SCHEMA,
-    Snapshot,
-    corrections,
-    last_states,
-    last_themes,
-    replay,
-)
-from pagetrail.sources.folders import Folder
-from pagetrail.sources.parts import KeyedTable, overlay
+from pagetrail.operators.replay import STATE, STATES_SCHEMA, Snapshot, corrections, replay
+from pagetrail.sources.parts import KeyedTable
 from pagetrail.sources.runs import Run
 from pagetrail.sources.schemas import VISIT
 
@@ -45,17 +35,9 @@ def replay_from_snapshot(
     """
     run = Run(spark, data_dir, out_dir, cut=cut)
     log, start = run.read("interactions"), Snapshot.from_store(run.read("saved_state"))
-
-    def save_snapshot(folder: Folder) -> None:
-        visits = (folder / "visits").write(last_states(replay(log.where(F.col("ts") < cut), start)))
-        (folder / "themes").write(overlay(start.themes, last_themes(visits), ["visitor_id"]))
-
-    saved = run.publish("snapshot", save_snapshot)
-    snapshot = Snapshot(
-        (saved / "themes").read(THEMES_SCHEMA), (saved / "visits").read(STATES_SCHEMA)
-    )
-    resumed = last_states(replay(log.where(F.col("ts") >= cut), snapshot))
-    visits = overlay(snapshot.visits, resumed, VISIT)
+    is_old = F.col("ts") < cut
+    saved = run.publish("snapshot", lambda folder: start.save_after(log.where(is_old), folder))
+    visits = Snapshot.load(saved).visits_after(log.where(~is_old))
     return run.write(
         "visit_states", visits.select(*VISIT, F.col("event_id").alias("last_event_id"), *STATE)
     )

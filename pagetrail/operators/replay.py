@@ -23,6 +23,8 @@ from pagetrail.operators.state import (
 from pagetrail.operators.theme import stored_flags
 from pagetrail.page import CAROUSEL_SLIDES, DARK, PORTFOLIO, SERVICE, SUN
 from pagetrail.plans.timeline import Timeline
+from pagetrail.sources.folders import Folder
+from pagetrail.sources.parts import overlay
 from pagetrail.sources.schemas import EVENT_ORDER, VISIT
 
 _DIALOG_SETS = {"open_services": SERVICE, "open_portfolio": PORTFOLIO}
@@ -50,6 +52,20 @@ class Snapshot(NamedTuple):
         """The state before any event."""
         return cls(stored_flags(saved_state))
 
+    @classmethod
+    def load(cls, folder: Folder) -> "Snapshot":
+        return cls((folder / "themes").read(THEMES_SCHEMA), (folder / "visits").read(STATES_SCHEMA))
+
+    def visits_after(self, log: DataFrame) -> DataFrame:
+        """The last state of every visit, old or new, once the later events ``log`` are replayed."""
+        resumed = last_states(replay(log, self))
+        return resumed if self.visits is None else overlay(self.visits, resumed, VISIT)
+
+    def save_after(self, log: DataFrame, folder: Folder) -> None:
+        """Write the next snapshot. Do so inside :meth:`Folder.publish`, to make it appear whole."""
+        visits = (folder / "visits").write(self.visits_after(log))
+        (folder / "themes").write(overlay(self.themes, last_themes(visits), ["visitor_id"]))
+
 
 def replay(log: DataFrame, start: Snapshot) -> DataFrame:
     """One row per distinct event, with its ids, its time and the ``STATE`` just after it.

@@ -51,11 +51,11 @@ def _checked_schema(spark: SparkSession, data_dir: str, name: str) -> StructType
     table = Folder(spark, table_path(data_dir, name))
     if not table.exists():
         raise FileNotFoundError(f"Table {name} is not at {table.path}")
-    declared, files = table_schema(name), table.fingerprint()
-    if _passed.get(table.path) != files:
+    declared, state = table_schema(name), table.fingerprint()
+    if state["files"] > 0 and _passed.get(table.path) != state:
         if problems := _problems(declared, stored=dict(table.read().dtypes)):
             raise SchemaMismatch(f"Table {name} at {table.path}: {'; '.join(problems)}")
-        _passed[table.path] = files
+        _passed[table.path] = state
     return declared
 
 

@@ -11,6 +11,8 @@ from pagetrail.operators.replay import STATE, STATES_SCHEMA, Snapshot, replay
 from pagetrail.operators.theme import state_restore, state_snapshot
 from pagetrail.sources.folders import Folder
 from pagetrail.sources.parts import KeyedTable
+from pagetrail.sources.schemas import VISIT
+from pagetrail.sources.tables import read_table
 from tests.building import at, event, frame, scroll, stored_rows, write_tables
 from tests.comparing import assert_matches_sql, tuples
 from tests.stopping import Stopped, stop_before_publishing
@@ -163,6 +165,18 @@ def test_a_half_written_snapshot_is_never_used(spark, awkward_dir, tmp_path):
     assert not saved.isEmpty() and saved.where(F.col("ts") >= at(1800)).isEmpty()
 
 
+def test_snapshots_can_be_chained(spark, awkward_dir, tmp_path):
+    log, ts = read_table(spark, awkward_dir, "interactions"), F.col("ts")
+    snapshot = Snapshot.from_store(read_table(spark, awkward_dir, "saved_state"))
+    for number, period in enumerate([ts < at(600), (ts >= at(600)) & (ts < at(40_000))]):
+        folder = Folder(spark, str(tmp_path / str(number)))
+        snapshot.save_after(log.where(period), folder)
+        snapshot = Snapshot.load(folder)
+    visits = snapshot.visits_after(log.where(ts >= at(40_000)))
+    result = visits.select(*VISIT, F.col("event_id").alias("last_event_id"), *STATE)
+    assert_matches_sql(result, jobs.replay_from_snapshot, awkward_dir)
+
+
 def test_repaired_states_equal_a_full_replay_however_often_merged(spark, awkward_dir, tmp_path):
     table = KeyedTable(Folder(spark, str(tmp_path / "states")), STATES_SCHEMA, ["event_id"])
     for _ in range(2):

@@ -78,6 +78,24 @@ def test_events_wait_for_earlier_ones_and_late_ones_are_set_aside(spark, tmp_pat
         streaming.stream_replay(spark, data_dir, out_dir)
 
 
+def test_a_job_can_start_before_the_first_file(spark, tmp_path):
+    (tmp_path / "interactions.parquet").mkdir()
+    arguments = (spark, str(tmp_path), tmp_path / "out")
+    assert streaming.stream_nav_followups(*arguments, MORE_TO_COME).isEmpty()
+    deliver(tmp_path, "interactions", [event(1, "nav_click", target=2)])
+    assert tuples(streaming.stream_nav_followups(*arguments)) == [(1, 1, 2, 0, None)]
+
+
+def test_files_out_of_order_do_not_lose_rows_silently(spark, tmp_path):
+    deliver(tmp_path, "sections", [])
+    for event_id in (90_000, 90_001, 1):
+        deliver(tmp_path, "interactions", [scroll(event_id, 5.0)])
+    with pytest.raises(FeedError, match="out of their order"):
+        streaming.stream_interval_match(spark, str(tmp_path), feed=ONE_BY_ONE)
+    streaming.stream_nav_followups(spark, str(tmp_path), tmp_path / "out", ONE_BY_ONE)
+    assert tuples(spark.read.parquet(str(tmp_path / "out" / "late_events")), "event_id") == [(1,)]
+
+
 def test_exactly_thirty_minutes_of_silence_continues_a_session(spark, tmp_path):
     deliver(tmp_path, "interactions", [])
     deliver(tmp_path, "interactions", [event(1, "x", 0), event(2, "x", 2400, visitor_id=2)])
