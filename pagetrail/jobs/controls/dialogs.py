@@ -52,6 +52,7 @@ def top_dialogs_per_page(spark: SparkSession, data_dir: str) -> DataFrame:
     Only clicks that the page can answer count: it must have both the trigger and the dialog.
     """
     wiring = dialog_wiring(dialog_parts(read_table(spark, data_dir, "page_elements")))
+    # Spark keeps only each page's leaders before the shuffle, so this window sees few rows.
     popularity = Window.partitionBy("page_id").orderBy(
         F.desc("visitors"), F.desc("opens"), "dialog_ord", "family"
     )

@@ -9,6 +9,7 @@ from pagetrail.operators.flags import threshold_flags
 from pagetrail.operators.intervals import interval_match, section_spans, stretches
 from pagetrail.page import SCROLL_THRESHOLDS
 from pagetrail.plans.folds import following, ordinal, previous
+from pagetrail.plans.joins import lookup
 from pagetrail.plans.timeline import Timeline
 from pagetrail.sources.runs import Run
 from pagetrail.sources.schemas import EVENT_ORDER, VISIT
@@ -56,11 +57,8 @@ def visitor_history_sample(
     run = Run(spark, data_dir, out_dir, share=share)
     log, saved_state = run.read("interactions"), run.read("saved_state")
     events = run.write("interactions.parquet", log.where(_is_chosen(share)))
-    visitors = events.select("visitor_id").distinct()
-    stored = run.write(
-        "saved_state.parquet",
-        saved_state.where(_is_chosen(share)).join(visitors, "visitor_id", "left_semi"),
-    )
+    their_rows = lookup(saved_state.where(_is_chosen(share)), events, ["visitor_id"], "left_semi")
+    stored = run.write("saved_state.parquet", their_rows)
     store_sizes = stored.groupBy("visitor_id").agg(F.count("*").alias("stored_rows"))
     return (
         events.groupBy(*VISIT)

@@ -1,6 +1,6 @@
 """Groups visits by what they spend their events on."""
 
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,6 +23,10 @@ SHARES = {
 
 # Visits whose shares agree to within one such step are merged into one weighted point.
 _GRID_STEPS = 50
+# A start among outliers can strand k-means. It starts afresh, a few times at most, while more than
+# this share of the visits' scatter is left within the clusters.
+_GOOD_ENOUGH = 0.4
+_MAX_STARTS = 5
 
 
 def visit_behaviour_clusters(
@@ -60,8 +64,8 @@ def fit_centres(mixes: DataFrame) -> DataFrame:
     try:
         found = [point["features"] for point in points.take(CLUSTERS + 1)]
         if len(found) > CLUSTERS:
-            k_means = KMeans(k=CLUSTERS, weightCol="visits", maxIter=100, seed=1, solver="row")
-            found = k_means.fit(points).clusterCenters()
+            scatter = mixes.agg(F.count("*") * sum(map(F.var_pop, SHARES))).first()[0]
+            found = _k_means(points, _GOOD_ENOUGH * scatter).clusterCenters()
     finally:
         points.unpersist()
     if not found:
@@ -82,3 +86,13 @@ def assign_clusters(mixes: DataFrame, centres: DataFrame) -> DataFrame:
     ]
     nearest = F.array_min(F.array(*choices))["cluster_no"] if choices else F.lit(None)
     return mixes.withColumn("cluster_no", nearest.cast("long"))
+
+
+def _k_means(points: DataFrame, acceptable_cost: float) -> KMeansModel:
+    k_means = KMeans(k=CLUSTERS, weightCol="visits", maxIter=100, solver="row")
+    models = []
+    for seed in range(_MAX_STARTS):
+        models.append(k_means.setSeed(seed).fit(points))
+        if models[-1].summary.trainingCost <= acceptable_cost:
+            break
+    return min(models, key=lambda model: model.summary.trainingCost)

@@ -1,4 +1,7 @@
-"""What the entrance animation rules do to the captured pages."""
+"""What the entrance animation rules do to the captured pages.
+
+Lists gathered per element hold at most one entry per rule or path, so they do not grow with pages.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F

@@ -24,7 +24,7 @@ def page_script_failures(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(F.array_compact(F.array(*lacks)).alias("lacking"))
         .where(F.size("lacking") > 0)
     )
-    layouts = read_table(spark, data_dir, "layouts").join(failing, "page_id", "left_semi")
+    layouts = lookup(read_table(spark, data_dir, "layouts"), failing, ["page_id"])
     views = read_table(spark, data_dir, "interactions").select("layout_id", *VISIT).distinct()
     traffic = (
         lookup(views, layouts, ["layout_id"])
@@ -96,7 +96,7 @@ def broken_anchor_audit(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count("*").alias("targets"), F.min("elem_ord").alias("first_target_ord")
     )
     broken = (
-        anchors.join(targets, ["page_id", "fragment"], "left")
+        lookup(anchors, targets, ["page_id", "fragment"], "left")
         .fillna(0, ["targets"])
         .where(F.col("targets") != 1)
     )

@@ -3,23 +3,27 @@
 The page tests every section of the layout at every scroll. Doing the same here would multiply the
 log by the number of sections, so the work is split at *runs*: consecutive scrolls of a visit on
 one layout. Inside a run only the sections under the old and the new position can change, and a
-range join finds them. All sections are tested just once per run, at its ends.
+range join finds them. Other sections are tested just once per run, at its ends.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pagetrail.functions.columns import holds
+from pagetrail.functions.columns import holds, rows_for
 from pagetrail.operators.intervals import covers, interval_match
 from pagetrail.operators.log import visit_events
 from pagetrail.page import HOME_SECTION
 from pagetrail.plans.folds import following, latest, previous
 from pagetrail.plans.joins import lookup
 from pagetrail.plans.timeline import Timeline
-from pagetrail.sources.schemas import EVENT_ORDER, VISIT
+from pagetrail.sources.schemas import EVENT_ORDER, SECTION, VISIT
+from pagetrail.sources.scratch import materialize
 
 EDGE_COLUMNS = ("event_id", "section_ord", *VISIT, "section_id", "edge")
 
+# A run tests this many of its layout's first sections outright; usual layouts have no more.
+_ALWAYS_TESTED = 16
+
 
 def interval_edges(
     scrolls: DataFrame,
@@ -42,7 +46,7 @@ def interval_edges(
 
     inside = covers("first_y")
     at_starts = (
-        _tests_at_run_ends(runs, spans)
+        _tests_at_run_ends(runs, spans, initial)
         .where(F.col("is_new") & (inside != F.coalesce("inside_before", holds(initial))))
         .withColumn("edge", F.when(inside, "enter").otherwise("leave"))
     )
@@ -84,23 +88,46 @@ def _edges_inside_runs(scrolls: DataFrame, spans: DataFrame) -> DataFrame:
         "event_id",
         *VISIT,
         "layout_id",
-        F.inline(F.array(probe("enter", new, old), probe("leave", old, new))),
+        rows_for(probe("enter", new, old), probe("leave", old, new)),
     )
     return interval_match(probes, spans, "in_y").where(~covers("out_y")).select(*EDGE_COLUMNS)
 
 
-def _tests_at_run_ends(runs: Timeline, spans: DataFrame) -> DataFrame:
-    """One row per run and section of its layout, under the id and time of the run's first scroll.
+def _tests_at_run_ends(runs: Timeline, spans: DataFrame, initial: Column) -> DataFrame:
+    """One row per run and section that it tests, under the id and time of its first scroll.
 
     ``inside_before`` is how the visit's earlier runs left that ``section_ord``, if any tested it.
     """
+    is_early = F.col("section_ord").between(0, _ALWAYS_TESTED - 1)
+    has_long_layouts = not spans.where(~is_early).isEmpty()
+
+    def tests(ends: DataFrame) -> DataFrame:
+        whole_runs = ends.select(*VISIT, "layout_id", "first.*", F.col("scroll_y").alias("last_y"))
+        if not has_long_layouts:
+            return lookup(whole_runs, spans, ["layout_id"])
+        whole_runs = materialize(whole_runs)
+        return lookup(whole_runs, spans.where(is_early), ["layout_id"]).unionByName(
+            _tests_that_can_matter(whole_runs, spans.where(~is_early), initial)
+        )
+
     first_scroll = F.struct(*EVENT_ORDER, "is_new", F.col("scroll_y").alias("first_y"))
-    run = (*VISIT, "layout_id", "first.*", F.col("scroll_y").alias("last_y"))
     return (
         runs.where(F.col("starts_run") | F.col("ends_run"))
         .scan(first=latest(F.when(F.col("starts_run"), first_scroll)))
         .where(F.col("ends_run"))
-        .transform(lambda ends: lookup(ends.select(*run), spans, ["layout_id"]))
+        .transform(tests)
         .scan("section_ord", inside_before=previous(covers("last_y")))
         .rows
     )
+
+
+def _tests_that_can_matter(runs: DataFrame, spans: DataFrame, initial: Column) -> DataFrame:
+    """Pair each run with only the ordinals that its visit starts in, or is in at some run's end.
+
+    Every test of any other ordinal finds the visit outside, as it was before, and gives no edge.
+    """
+    ends = runs.withColumn("y", F.explode(F.array("first_y", "last_y")))
+    views = runs.select(*VISIT, "layout_id").distinct()
+    hit = interval_match(ends, spans, "y").select(*VISIT, "section_ord")
+    started_in = lookup(views, spans.where(initial), ["layout_id"]).select(*VISIT, "section_ord")
+    return lookup(lookup(runs, hit.union(started_in).distinct(), VISIT), spans, SECTION)

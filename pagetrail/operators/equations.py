@@ -14,13 +14,18 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pagetrail.functions.columns import holds
+from pagetrail.plans.folds import ordinal
 from pagetrail.plans.joins import lookup
+from pagetrail.plans.timeline import Timeline
 from pagetrail.sources.parts import overlay
 from pagetrail.sources.schemas import SECTION
 from pagetrail.sources.scratch import materialize
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+_OTHER = ("layout_id", "other_ord")
+
 
 class NoConvergence(RuntimeError):
     """The values of a layout of several blocks were still moving after the last allowed pass."""
@@ -39,46 +44,64 @@ def solve_per_layout(
     ``layout_id, section_ord, other_ord, weight``. Neither number may be negative, and the weights
     must leak, as those of a Markov chain that ends do, so that the solution is unique.
     """
+    terms = weights.select(*SECTION, "other_ord", "weight").union(_as_terms(constants))
+    by_ordinal = terms.withColumn("block", F.floor(F.col("section_ord") / block_size)).withColumn(
+        "other_block", F.floor(F.col("other_ord") / block_size)
+    )
+    solution = _solve_blocks(by_ordinal.where(~_crosses()))
+    crossing = by_ordinal.where(_crosses())
+    if crossing.isEmpty():
+        return solution
+    unsettled = _packed(lookup(terms, crossing, ["layout_id"], "left_semi"), block_size)
+    return overlay(solution, _iterate(unsettled, tolerance, max_passes), SECTION)
 
-    def block(name: str) -> Column:
-        return F.floor(F.col(name) / block_size)
 
-    def solve_blocks(terms: DataFrame) -> DataFrame:
-        system = F.collect_list(F.struct("section_ord", "other_ord", "weight"))
-        solve = F.arrow_udf(_solve_systems, "array<struct<section_ord int, value double>>")
-        blocks = terms.groupBy("layout_id", block("section_ord")).agg(system.alias("system"))
-        return materialize(blocks.select("layout_id", F.inline(solve("system"))))
+def _as_terms(constants: DataFrame, *columns: str) -> DataFrame:
+    """A constant is a term without an ``other_ord``."""
+    no_other = F.lit(None).cast("int").alias("other_ord")
+    return constants.select(*SECTION, no_other, F.col("constant").alias("weight"), *columns)
 
-    def constant_terms(rows: DataFrame, amount: Column) -> DataFrame:
-        no_other = F.lit(None).cast("int").alias("other_ord")
-        return rows.select(*SECTION, no_other, amount.alias("weight"))
 
-    weights = weights.select(*SECTION, "other_ord", "weight")
-    crosses = block("section_ord") != block("other_ord")
-    inner = weights.where(~crosses).unionByName(constant_terms(constants, F.col("constant")))
-    solution = solve_blocks(inner)
-    crossing = weights.where(crosses)
-    if crossing.isEmpty():
-        return solution
+def _crosses() -> Column:
+    return holds(F.col("block") != F.col("other_block"))
+
 
-    crossing = materialize(crossing)
-    inner = materialize(lookup(inner, crossing, ["layout_id"], "left_semi"))
-    values = solution
+def _packed(terms: DataFrame, block_size: int) -> DataFrame:
+    """Block the terms anew, by only the sections that have a weight. Often one block holds all."""
+    ends = terms.where(F.col("other_ord").isNotNull()).select(
+        "layout_id", F.explode(F.array("section_ord", "other_ord")).alias("section_ord")
+    )
+    block = ordinal().then(lambda place: F.floor(place / block_size))
+    linked = Timeline.of(ends, ["layout_id"], ["section_ord"]).once("section_ord")
+    blocks = materialize(linked.scan(block=block).rows)
+    others = blocks.withColumnsRenamed({"section_ord": "other_ord", "block": "other_block"})
+    return materialize(lookup(lookup(terms, blocks, SECTION), others, _OTHER, "left"))
+
+
+def _iterate(terms: DataFrame, tolerance: float, max_passes: int) -> DataFrame:
+    inner = terms.where(~_crosses()).drop("other_block")
+    moved = F.abs(F.col("value") - F.col("earlier")) > tolerance * F.greatest("value", F.lit(1))
+    values = _solve_blocks(inner)
     for _ in range(max_passes):
-        others = values.withColumnRenamed("section_ord", "other_ord")
+        earlier = values.withColumnRenamed("value", "earlier")
         inflow = (
-            crossing.join(others, ["layout_id", "other_ord"])
-            .groupBy(*SECTION)
-            .agg(F.sum(F.col("weight") * F.col("value")).alias("inflow"))
+            lookup(terms.where(_crosses()), earlier.toDF(*_OTHER, "earlier"), _OTHER)
+            .groupBy(*SECTION, "block")
+            .agg(F.sum(F.col("weight") * F.col("earlier")).alias("constant"))
         )
-        earlier = values.withColumnRenamed("value", "earlier")
-        values = solve_blocks(inner.unionByName(constant_terms(inflow, F.col("inflow"))))
-        moved = F.abs(F.col("value") - F.col("earlier")) > tolerance * F.greatest("value", F.lit(1))
+        values = _solve_blocks(inner.unionByName(_as_terms(inflow, "block")))
         if values.join(earlier, list(SECTION)).where(moved).isEmpty():
-            return overlay(solution, values, SECTION)
+            return values
     raise NoConvergence(f"Values still moved by over {tolerance} after {max_passes} passes.")
 
 
+def _solve_blocks(terms: DataFrame) -> DataFrame:
+    system = F.collect_list(F.struct("section_ord", "other_ord", "weight"))
+    solve = F.arrow_udf(_solve_systems, "array<struct<section_ord int, value double>>")
+    blocks = terms.groupBy("layout_id", "block").agg(system.alias("system"))
+    return materialize(blocks.select("layout_id", F.inline(solve("system"))))
+
+
 def _solve_systems(systems: pa.Array) -> pa.Array:
     shape = pa.list_(pa.struct([("section_ord", pa.int32()), ("value", pa.float64())]))
     return pa.array([_solve(*system.values.flatten()) for system in systems], shape)

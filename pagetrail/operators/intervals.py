@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pagetrail.functions.columns import clamp, holds
 from pagetrail.page import SECTION_OFFSET
 from pagetrail.plans.folds import previous
+from pagetrail.plans.joins import lookup
 from pagetrail.plans.timeline import Timeline
 from pagetrail.sources.scratch import materialize
 
@@ -69,7 +70,7 @@ def with_scroll_counts(intervals: DataFrame, scrolls: DataFrame) -> DataFrame:
     interval = ["layout_id", "lo", "hi"]
     matched = interval_match(scrolls, intervals.select(*interval).distinct())
     counts = matched.groupBy(*interval).agg(F.count_distinct("event_id").alias("scrolls"))
-    return intervals.join(counts, interval, "left").fillna(0, ["scrolls"])
+    return lookup(intervals, counts, interval, "left").fillna(0, ["scrolls"])
 
 
 def stretches(spans: DataFrame) -> DataFrame:

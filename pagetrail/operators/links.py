@@ -9,6 +9,8 @@ from pagetrail.operators.intervals import covers
 from pagetrail.plans.joins import lookup
 from pagetrail.sources.scratch import materialize
 
+_TESTED_DIRECTLY = 32
+
 
 def first_contains_match(
     needles: DataFrame,
@@ -21,23 +23,22 @@ def first_contains_match(
     The text is taken literally and case matters. A null or empty needle gets nulls, as does one
     that no link contains.
 
-    Testing every needle against every link would be quadratic in a large group. Instead each
-    address is cut into its substrings of the lengths that the group's needles have, and those are
-    joined with the needles by equality.
+    A needle is tested directly against the first few links, which is all that a usual menu has.
+    Doing so with all of them would be quadratic in a large group, so the rest are found by
+    equality instead.
     """
-    sizes = needles.select(*on, F.length(needle).alias("size")).where(F.col("size") > 0).distinct()
-    every_offset = F.concat(F.lit("(?s)(?=(.{"), F.col("size").cast("string"), F.lit("}))."))
-    substrings = F.explode(F.regexp_extract_all("href", every_offset, 1))
-    first_links = (
-        links.join(sizes, list(on))
-        .where(F.length("href") >= F.col("size"))
-        .select(*on, "link_ord", substrings.alias(needle))
-        .join(needles, [*on, needle], "left_semi")
-        .groupBy(*on, needle)
-        .agg(F.min("link_ord").alias("link_ord"))
-        .join(links.select(*on, "link_ord", "href"), [*on, "link_ord"])
+    link = F.struct("link_ord", "href")
+    is_early = F.col("link_ord").between(0, _TESTED_DIRECTLY - 1)
+    menus = links.where(is_early).groupBy(*on).agg(F.collect_list(link).alias("menu"))
+    containing = F.filter("menu", lambda entry: entry["href"].contains(F.col(needle)))
+    matched = lookup(needles, menus, on, "left").withColumn(
+        "link", F.when(F.col(needle) != "", F.array_min(containing))
     )
-    return needles.join(first_links, [*on, needle], "left")
+    if not (rest := links.where(~is_early)).isEmpty():
+        found = _first_by_substring(needles, rest, needle, on).withColumn("later_link", link)
+        matched = lookup(matched, found, [*on, needle], "left")
+        matched = matched.withColumn("link", F.least("link", "later_link"))
+    return matched.select(*needles.columns, "link.*")
 
 
 def linked_spans(spans: DataFrame, links: DataFrame) -> DataFrame:
@@ -56,11 +57,9 @@ def link_destinations(links: DataFrame, spans: DataFrame) -> DataFrame:
         .groupBy("layout_id", "section_id")
         .agg(F.min(F.struct("section_ord", "lo", "hi")).alias("section"))
     )
-    return (
-        links.withColumn("section_id", F.get(F.split("href", "#", 2), 1))
-        .join(first_by_id, ["layout_id", "section_id"], "left")
-        .select("layout_id", "link_ord", "section.*")
-    )
+    named = links.withColumn("section_id", F.get(F.split("href", "#", 2), 1))
+    found = lookup(named, first_by_id, ["layout_id", "section_id"], "left")
+    return found.select("layout_id", "link_ord", "section.*")
 
 
 def link_owners(linked: DataFrame) -> DataFrame:
@@ -86,3 +85,20 @@ def active_links(scrolls: DataFrame, spans: DataFrame, links: DataFrame) -> Data
     owners = link_owners(first_contains_match(spans, links))
     lit = lookup(scrolls, owners, ["layout_id"]).withColumn("active", covers("scroll_y"))
     return lit.drop("owner_ord", "lo", "hi")
+
+
+def _first_by_substring(
+    needles: DataFrame, links: DataFrame, needle: str, on: Sequence[str]
+) -> DataFrame:
+    """Cut each address into its substrings of the needles' lengths, and join on those."""
+    sizes = needles.select(*on, F.length(needle).alias("size")).where(F.col("size") > 0).distinct()
+    every_offset = F.concat(F.lit("(?s)(?=(.{"), F.col("size").cast("string"), F.lit("}))."))
+    substrings = lookup(links, sizes, on).select(
+        *on, "link_ord", F.explode(F.regexp_extract_all("href", every_offset, 1)).alias(needle)
+    )
+    return (
+        lookup(substrings, needles, [*on, needle], "left_semi")
+        .groupBy(*on, needle)
+        .agg(F.min("link_ord").alias("link_ord"))
+        .join(links.select(*on, "link_ord", "href"), [*on, "link_ord"])
+    )

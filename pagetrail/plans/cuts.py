@@ -97,6 +97,7 @@ def find_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Cut
         return None
     place = F.struct(hot.group.alias("_group"), *order)
     places = rows.where(hot.is_hot).select(place.alias("place"))
+    # However large the table, the sample has only a few rows for each slice.
     sample = places.sample(min(1.0, _SAMPLES_PER_SLICE / hot.slice_rows), _SEED)
     chosen = F.filter(
         F.sort_array(F.collect_list("place")), lambda _, index: index % _SAMPLES_PER_SLICE == 0

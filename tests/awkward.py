@@ -85,7 +85,8 @@ def _store(random: Random) -> list[tuple]:
 def _sections(random: Random) -> list[tuple]:
     rows = [(3, 50, "endless", 1000.0, 1e15), (1, 0, "home", 0.0, 300.0)]
     for layout_id in range(1, _LAYOUTS):
-        for number in range(1, 25 if layout_id == 1 else random.randrange(2, 7)):
+        few = random.sample([0, 1, 2, 3, 15, 16, 17, 18], random.randrange(2, 8))
+        for number in range(1, 25) if layout_id == 1 else few:
             top = random.randrange(-2, 40) * 50.0
             height = random.choice([0.0, 50.0, 100.0, 100.5, 200.0, 400.0])
             rows.append((layout_id, number, random.choice(_IDS), top, height))
@@ -97,7 +98,7 @@ def _links(random: Random) -> list[tuple]:
     return [
         (layout_id, number, random.choice(hrefs))
         for layout_id in range(_LAYOUTS - 1)
-        for number in range(12)
+        for number in [0, 1, 2, 3, 10, 31, 32, 33, 40, 41, 42, 2**31 - 1]
         if random.random() < 0.8
     ]
 

@@ -12,6 +12,9 @@ from pagetrail.operators.equations import NoConvergence, solve_per_layout
 from tests.building import scroll, stored_rows, write_tables
 from tests.comparing import run_sql, tuples
 
+CONSTANTS = "layout_id long, section_ord int, constant double"
+WEIGHTS = "layout_id long, section_ord int, other_ord int, weight double"
+
 
 @pytest.fixture(params=["sample_dir", "awkward_dir"])
 def data_dir(request):
@@ -73,12 +76,10 @@ def test_contact_odds_satisfy_their_equations(spark, data_dir):
 
 def test_a_layout_of_several_blocks_converges_to_the_direct_solution(spark):
     constants = spark.createDataFrame(
-        [(1, n, float(n == 0)) for n in range(6)] + [(2, 0, 3.0)],
-        "layout_id long, section_ord int, constant double",
+        [(1, n, float(n == 0)) for n in range(6)] + [(2, 0, 3.0)], CONSTANTS
     )
     weights = spark.createDataFrame(
-        [(1, (n + 1) % 5, n, 0.1) for n in range(5)] + [(1, 3, 5, 0.5)],
-        "layout_id long, section_ord int, other_ord int, weight double",
+        [(1, (n + 1) % 5, n, 0.1) for n in range(5)] + [(1, 3, 5, 0.5)], WEIGHTS
     )
     direct = tuples(solve_per_layout(constants, weights))
     in_blocks = tuples(solve_per_layout(constants, weights, block_size=3))
@@ -88,6 +89,13 @@ def test_a_layout_of_several_blocks_converges_to_the_direct_solution(spark):
         solve_per_layout(constants, weights, block_size=3, max_passes=1)
 
 
+def test_sections_with_far_apart_ordinals_need_no_long_iteration(spark):
+    constants = spark.createDataFrame([(1, 0, 1.0), (1, 10**6, 0.0)], CONSTANTS)
+    weights = spark.createDataFrame([(1, 0, 10**6, 0.999), (1, 10**6, 0, 1.0)], WEIGHTS)
+    solution = tuples(solve_per_layout(constants, weights, max_passes=1))
+    assert np.allclose(solution, [(1, 0, 1000), (1, 10**6, 1000)])
+
+
 def test_paths_are_whole_and_counted_by_their_text(spark, tmp_path):
     sections = [(1, n, name, 100.0 * n + 50, 100.0) for n, name in enumerate(["a", "b", "a>b"])]
     walks = [[0, 1], [2], [1, 0], [0, 1] * 5000]

@@ -112,10 +112,12 @@ def test_a_visit_starts_inside_home(scrolls, spans):
     ]
 
 
-def test_a_section_keeps_its_state_across_layouts_that_lack_it(spark, spans):
+@pytest.mark.parametrize("first_ord", [0, 15, 5000])
+def test_a_section_keeps_its_state_across_layouts_that_lack_it(spark, spans, first_ord):
     layouts = [1, 2, 99, None, 1]
     log = [scroll(n, 300.0, layout_id=layout_id) for n, layout_id in enumerate(layouts)]
     sections = spans(HOME, ABOUT, (2, 0, "home", 0.0, 900.0))
+    sections = sections.withColumn("section_ord", sections["section_ord"] + first_ord)
     edges = interval_edges(frame(spark, "interactions", log), sections)
     assert tuples(edges, "event_id", "section_id", "edge") == [
         (0, "about", "enter"),
