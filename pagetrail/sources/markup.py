@@ -17,13 +17,14 @@ _NAME_ENDS = rf"(?=[{SPACE}/>])"
 _VALUE = rf"""(?>"[^"]*+"?|'[^']*+'?|[^{SPACE}>]*+)"""
 _ATTRIBUTE = rf"[^{SPACE}/>][^{SPACE}/>=]*+(?:[{SPACE}]*+=[{SPACE}]*+{_VALUE})?+"
 _ATTRIBUTES = rf"(?:[{SPACE}]++|/(?!>)|{_ATTRIBUTE})*+"
-_TAG = rf"</?[a-z][^{SPACE}/>]*+{_ATTRIBUTES}/?>"
-_RAW_TEXT = rf"<(script|style){_NAME_ENDS}{_ATTRIBUTES}>.*?(?=</\2{_NAME_ENDS}|\z)"
+_TAG = rf"</?[a-zA-Z][^{SPACE}/>]*+{_ATTRIBUTES}/?>"
+_RAW_TEXT = rf"(?i:<(script|style){_NAME_ENDS}{_ATTRIBUTES}>.*?(?=</\2{_NAME_ENDS}|\z))"
 _COMMENT = r"<!--(?:-?>|.*?(?:--!?>|\z))"
-_CUT_OFF_TAG = r"</?[a-z].*+"
+_CUT_OFF_TAG = r"</?[a-zA-Z].*+"
 _DECLARATION = r"<[!?/][^>]*+"
-# Group 1 is the tag; it is empty for the kinds of markup that are only skipped.
-_MARKUP = rf"(?is)(?=<)(?:(?=({_TAG}))(?:{_RAW_TEXT}|\1)|{_COMMENT}|{_CUT_OFF_TAG}|{_DECLARATION})"
+# Group 1 is the tag; it is empty for the kinds of markup that are only skipped. It must be matched
+# again with case, because Java 17 miscounts emoji in a back-match that ignores case.
+_MARKUP = rf"(?s)(?=<)(?:(?=({_TAG}))(?:{_RAW_TEXT}|\1)|{_COMMENT}|{_CUT_OFF_TAG}|{_DECLARATION})"
 
 _REPAIRS = """
     page_id bigint, element_count bigint, unclosed bigint, stray_end_tags bigint, max_depth bigint

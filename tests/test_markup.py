@@ -3,6 +3,7 @@
 import re
 from dataclasses import dataclass
 from html.parser import HTMLParser
+from random import Random
 
 import pytest
 
@@ -11,7 +12,8 @@ from pagetrail.jobs import pages as jobs
 from pagetrail.page import DIALOG_FAMILIES, REVEAL_DEFAULTS
 from pagetrail.sources.markup import element_scan, nesting_repairs
 from pagetrail.sources.tables import read_table
-from tests.building import frame, stored_rows
+from tests import awkward
+from tests.building import frame, stored_rows, write_tables
 from tests.comparing import tuples
 
 
@@ -64,6 +66,8 @@ class Tree(HTMLParser):
 
 
 def path_matches(path, element):
+    if not path:
+        return False
     *outer, step = path
     return (
         step["tag"] in (None, element.tag)
@@ -73,33 +77,67 @@ def path_matches(path, element):
     )
 
 
+def tag_soup(random):
+    """A made-up page of complete tags in no sensible order."""
+    names = ["div", "P", "p", "li", "ul", "ol", "nav", "a", "br", "section"]
+    attributes = [
+        "",
+        " hidden",
+        " href=#a",
+        " HREF='a&amp;😀' href=b",
+        ' title="a > b <i>"',
+        ' class="img-card\tframe img-card"',
+        "\nclass = 'porfolio-model learn&#45;more-btn'",
+        " class=service-modal",
+    ]
+    other = ["text 😀 1 < 2 ", "<!-- <p> -->", "<script>'<li>😀'</script>", "<style><a></style>"]
+
+    def piece():
+        name, attribute = random.choice(names), random.choice(attributes)
+        start = f"<{name}{attribute}{random.choice(['>', '>', '>', ' />'])}"
+        return random.choice([start, start, start, f"</{name}>", random.choice(other)])
+
+    return "".join(piece() for _ in range(random.randrange(60)))
+
+
+@pytest.fixture(scope="module", params=["ordinary", "soup"])
+def data_dir(request, spark, sample_dir, tmp_path_factory):
+    if request.param == "ordinary":
+        return sample_dir
+    random = Random(11)
+    pages = [(0, "url", None), *((n, "url", tag_soup(random)) for n in range(1, 200))]
+    rules = awkward.tables(seed=1)["reveal_rules"]
+    folder = tmp_path_factory.mktemp("soup")
+    return write_tables(folder, site_pages=pages, pages=pages, reveal_rules=rules)
+
+
 @pytest.fixture(scope="module")
-def trees(sample_dir):
-    return {page["page_id"]: Tree(page["html"]) for page in stored_rows(sample_dir, "site_pages")}
+def trees(data_dir):
+    return {page["page_id"]: Tree(page["html"]) for page in stored_rows(data_dir, "site_pages")}
 
 
-def test_element_scan(spark, sample_dir, trees, tmp_path):
+def test_element_scan(spark, data_dir, trees, tmp_path):
     expected = [
         (page_id, e.ord, e.end_ord, e.tag, " ".join(e.classes))
         for page_id, tree in trees.items()
         for e in tree.elements
     ]
-    assert tuples(jobs.element_scan(spark, sample_dir, tmp_path)) == sorted(expected)
+    assert tuples(jobs.element_scan(spark, data_dir, tmp_path)) == sorted(expected)
     written = read_table(spark, str(tmp_path), "page_elements").collect()
     assert all(row.attrs == trees[row.page_id].elements[row.elem_ord].attrs for row in written)
 
 
-def test_element_attribute_scan(spark, sample_dir, trees):
+def test_element_attribute_scan(spark, data_dir, trees):
     expected = [
         (page_id, element.ord, name, value)
         for page_id, tree in trees.items()
         for element in tree.elements
         for name, value in element.attrs.items()
     ]
-    assert tuples(jobs.element_attribute_scan(spark, sample_dir)) == sorted(expected)
+    assert tuples(jobs.element_attribute_scan(spark, data_dir)) == sorted(expected)
 
 
-def test_markup_repair_report(spark, sample_dir, trees):
+def test_markup_repair_report(spark, data_dir, trees):
     expected = [
         (
             page_id,
@@ -110,12 +148,12 @@ def test_markup_repair_report(spark, sample_dir, trees):
         )
         for page_id, tree in trees.items()
     ]
-    assert tuples(jobs.markup_repair_report(spark, sample_dir)) == sorted(expected)
+    assert tuples(jobs.markup_repair_report(spark, data_dir)) == sorted(expected)
 
 
-def test_page_load_reveal_plan(spark, sample_dir, trees):
+def test_page_load_reveal_plan(spark, data_dir, trees):
     expected = []
-    for stored in stored_rows(sample_dir, "reveal_rules"):
+    for stored in stored_rows(data_dir, "reveal_rules"):
         rule = stored | {k: default for k, default in REVEAL_DEFAULTS.items() if stored[k] is None}
         options = [rule[name] for name in ("duration_ms", "origin", "distance", "resets")]
         for page_id, tree in trees.items():
@@ -123,10 +161,10 @@ def test_page_load_reveal_plan(spark, sample_dir, trees):
             for place, element in enumerate(chosen):
                 start = rule["delay_ms"] + place * rule["interval_ms"]
                 expected.append((page_id, element.ord, rule["rule_id"], start, *options))
-    assert tuples(jobs.page_load_reveal_plan(spark, sample_dir)) == sorted(expected)
+    assert tuples(jobs.page_load_reveal_plan(spark, data_dir)) == sorted(expected)
 
 
-def test_page_load_dialog_wiring(spark, sample_dir, trees):
+def test_page_load_dialog_wiring(spark, data_dir, trees):
     expected = []
     for page_id, tree in trees.items():
         for family in DIALOG_FAMILIES:
@@ -134,16 +172,16 @@ def test_page_load_dialog_wiring(spark, sample_dir, trees):
             triggers = (e.ord for e in tree.elements if family.trigger_class in e.classes)
             for position, trigger in enumerate(triggers):
                 expected.append((page_id, family.name, position, trigger, next(dialogs, None)))
-    assert tuples(jobs.page_load_dialog_wiring(spark, sample_dir)) == sorted(expected)
+    assert tuples(jobs.page_load_dialog_wiring(spark, data_dir)) == sorted(expected)
 
 
-def test_crawl_menu_links(spark, sample_dir):
+def test_crawl_menu_links(spark, data_dir):
     expected = []
-    for page in stored_rows(sample_dir, "pages"):
+    for page in stored_rows(data_dir, "pages"):
         anchors = [element for element in Tree(page["html"]).elements if element.tag == "a"]
         links = [a for a in anchors if any(outer.tag == "nav" for outer in a.ancestors)]
         expected += [(page["page_id"], n, a.ord, a.attrs.get("href")) for n, a in enumerate(links)]
-    assert tuples(jobs.crawl_menu_links(spark, sample_dir)) == sorted(expected)
+    assert tuples(jobs.crawl_menu_links(spark, data_dir)) == sorted(expected)
 
 
 # Made-up markup, broken on purpose, with the "tag:end_ord" of each element it should give.
