@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from pagetrail.functions.columns import rows_for
 from pagetrail.functions.events import is_action
-from pagetrail.operators.log import distinct_events
+from pagetrail.operators.log import visit_events
 from pagetrail.page import DIALOG_ACTIONS, MENU_ACTIONS, SLIDE_ACTIONS
 from pagetrail.sources.runs import Run
 from pagetrail.sources.schemas import VISIT
@@ -44,7 +44,7 @@ def visit_behaviour_clusters(
 def visit_mixes(log: DataFrame) -> DataFrame:
     """One row per visit with the ``SHARES`` of its events."""
     shares = [F.avg(is_action(*kinds).cast("int")).alias(name) for name, kinds in SHARES.items()]
-    return distinct_events(log, *VISIT, "action").groupBy(*VISIT).agg(*shares)
+    return visit_events(log, "action").rows.groupBy(*VISIT).agg(*shares)
 
 
 def fit_centres(mixes: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from pagetrail.functions.columns import nan_to_null, rows_for
 from pagetrail.functions.events import asks_for_dialog, is_action
 from pagetrail.operators.intervals import interval_match, section_spans
-from pagetrail.operators.log import distinct_events, scrolls_of
+from pagetrail.operators.log import scrolls_of, visit_events
 from pagetrail.plans.folds import running_count
 from pagetrail.plans.joins import lookup
 from pagetrail.plans.timeline import Timeline
@@ -31,8 +31,8 @@ def visit_summary(spark: SparkSession, data_dir: str, out_dir: str | None = None
         "deepest_y": F.max(F.when(is_action("scroll"), nan_to_null("scroll_y"))),
     }
     facts = (
-        distinct_events(log, "ts", *VISIT, "layout_id", "action", "scroll_y")
-        .groupBy(*VISIT)
+        visit_events(log, "layout_id", "action", "scroll_y")
+        .rows.groupBy(*VISIT)
         .agg(
             F.min(F.struct(*EVENT_ORDER, "layout_id")).alias("first"),
             F.max("ts").alias("ended_at"),

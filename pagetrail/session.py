@@ -20,6 +20,8 @@ SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # One micro-batch compiles more classes than the default cache holds, and the next reuses them.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column triples the time it takes to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
