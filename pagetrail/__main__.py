@@ -18,7 +18,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     parser = _parser()
     options = parser.parse_args(arguments)
     if options.command == "list":
-        _print_jobs()
+        sys.stdout.write(_job_list())
         return 0
     if options.job not in JOBS:
         parser.error(f"there is no job {options.job}; see the command list")
@@ -74,12 +74,12 @@ def _instant(text: str) -> datetime:
     return parsed if parsed.tzinfo else parsed.replace(tzinfo=UTC)
 
 
-def _print_jobs() -> None:
-    width = max(map(len, JOBS))
+def _job_list() -> str:
+    width, lines = max(map(len, JOBS)), []
     for area in AREAS:
-        print(area.__name__)
-        for name in area.__all__:
-            print(f"  {name:{width}}  {summary(JOBS[name])}")
+        lines.append(f"{area.__name__}\n")
+        lines += [f"  {name:{width}}  {summary(JOBS[name])}\n" for name in area.__all__]
+    return "".join(lines)
 
 
 if __name__ == "__main__":
