@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import logging
 import sys
 from collections.abc import Sequence
 from datetime import UTC, datetime
@@ -27,6 +28,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
     parameters = _job_parameters(options)
     if unknown := sorted(parameters.keys() - inspect.signature(job).parameters.keys()):
         parser.error(f"{options.job} takes no {' or '.join(unknown)} option")
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("pagetrail").setLevel(logging.INFO)
     spark = open_session(f"pagetrail {options.job}", options.master)
     try:
         with scratch_scope():

@@ -1,7 +1,6 @@
 """Groups visits by what they spend their events on."""
 
 from pyspark.ml.clustering import KMeans, KMeansModel
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -53,24 +52,21 @@ def fit_centres(mixes: DataFrame) -> DataFrame:
     Shares lie between 0 and 1, so the grid bounds the number of points that k-means iterates over,
     however many visits there are.
     """
-    points = (
+    points = materialize(
         mixes.groupBy(*(F.floor(F.col(name) * _GRID_STEPS) for name in SHARES))
         .agg(F.array(*map(F.avg, SHARES)).alias("mix"), F.count("*").alias("visits"))
+        .select("mix", "visits")
         # A fixed order makes the seeded choice of starting centres repeatable.
         .orderBy("mix")
-        .select(array_to_vector(F.col("mix")).alias("features"), "visits")
-        .persist()
     )
-    try:
-        found = [point["features"] for point in points.take(CLUSTERS + 1)]
-        if len(found) > CLUSTERS:
-            scatter = mixes.agg(F.count("*") * sum(map(F.var_pop, SHARES))).first()[0]
-            found = _k_means(points, _GOOD_ENOUGH * scatter).clusterCenters()
-    finally:
-        points.unpersist()
+    found = [point["mix"] for point in points.take(CLUSTERS + 1)]
     if not found:
         return mixes.select(F.lit(0).cast("long").alias("cluster_no"), *SHARES)
-    found = sorted((centre.tolist() for centre in found), reverse=True)
+    if len(found) > CLUSTERS:
+        scatter = mixes.agg(F.count("*") * sum(map(F.var_pop, SHARES))).first()[0]
+        model = _k_means(points, _GOOD_ENOUGH * scatter)
+        found = [centre.tolist() for centre in model.clusterCenters()]
+    found.sort(reverse=True)
     rows = [F.struct(F.lit(no).cast("long"), *map(F.lit, mix)) for no, mix in enumerate(found)]
     return mixes.sparkSession.range(1).select(rows_for(*rows)).toDF("cluster_no", *SHARES)
 
@@ -89,7 +85,7 @@ def assign_clusters(mixes: DataFrame, centres: DataFrame) -> DataFrame:
 
 
 def _k_means(points: DataFrame, acceptable_cost: float) -> KMeansModel:
-    k_means = KMeans(k=CLUSTERS, weightCol="visits", maxIter=100, solver="row")
+    k_means = KMeans(k=CLUSTERS, featuresCol="mix", weightCol="visits", maxIter=100, solver="row")
     models = []
     for seed in range(_MAX_STARTS):
         models.append(k_means.setSeed(seed).fit(points))

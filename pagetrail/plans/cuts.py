@@ -4,14 +4,19 @@ Both come from a sample, but any choice gives the same results: it decides only
 is spread. It is fixed in the plan as constants, so a retried task treats its rows the same way.
 """
 
+import json
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pagetrail.plans.sizes import estimated_bytes
 
+_log = logging.getLogger(__name__)
+
 SLICE = "_slice"
 
 # Groups of up to this many rows are never cut: sorting them costs less than stitching slices.
@@ -104,9 +109,9 @@ def find_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Cut
     )
     # One JSON constant reaches the plan far faster than thousands of separate literals.
     exact = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXXXX"}
-    text, count, distinct = sample.agg(
-        F.to_json(chosen, exact), F.size(chosen), F.size(F.array_distinct(chosen))
-    ).first()
+    text = sample.agg(F.to_json(chosen, exact)).first()[0]
     shape = f"array<{places.schema['place'].dataType.simpleString()}>"
-    cuts = F.sort_array(F.from_json(F.lit(text), shape, exact))
-    return Cuts(hot.is_hot, place, cuts, count, has_pile=distinct < count)
+    cuts, listed = F.sort_array(F.from_json(F.lit(text), shape, exact)), json.loads(text)
+    has_pile = any(earlier == later for earlier, later in pairwise(listed))
+    _log.info("Cutting %d hot groups of %s at %d places", len(hot.sizes), list(keys), len(listed))
+    return Cuts(hot.is_hot, place, cuts, len(listed), has_pile)

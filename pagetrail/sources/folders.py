@@ -6,6 +6,7 @@ streaming checkpoints, this needs a file system with an atomic rename.
 """
 
 import json
+import logging
 import re
 import uuid
 from collections.abc import Callable
@@ -15,6 +16,8 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+_log = logging.getLogger(__name__)
+
 # Spark's readers skip names that start with an underscore.
 _NOTE = "_note.json"
 _STAGING_PREFIX = "_staging-"
@@ -62,6 +65,7 @@ class Folder:
         """Create this folder, all at once, from what ``fill`` writes, unless it exists."""
         system, path = self.hadoop()
         if system.exists(path):
+            _log.info("Keeping %s from an earlier run", self.path)
             return
         parent = Folder(self.spark, path.getParent().toString())
         staging = parent / f"{_STAGING_PREFIX}{uuid.uuid4().hex}"
@@ -71,6 +75,7 @@ class Folder:
             staging._write_note(note)
         if system.exists(path) or not system.rename(staging.hadoop()[1], path):
             raise OSError(f"Could not publish {self.path}. Is another run writing to it?")
+        _log.info("Published %s", self.path)
 
     def write(self, rows: DataFrame, note: dict[str, Any] | None = None) -> DataFrame:
         """Publish ``rows`` as this folder's Parquet table, and return the stored rows."""
