@@ -1,6 +1,7 @@
 """Groups visits by what they spend their events on."""
 
 from pyspark.ml.clustering import KMeans, KMeansModel
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -85,10 +86,11 @@ def assign_clusters(mixes: DataFrame, centres: DataFrame) -> DataFrame:
 
 
 def _k_means(points: DataFrame, acceptable_cost: float) -> KMeansModel:
-    k_means = KMeans(k=CLUSTERS, featuresCol="mix", weightCol="visits", maxIter=100, solver="row")
+    vectors = points.withColumn("features", array_to_vector(F.col("mix")))
+    k_means = KMeans(k=CLUSTERS, weightCol="visits", maxIter=100, solver="row")
     models = []
     for seed in range(_MAX_STARTS):
-        models.append(k_means.setSeed(seed).fit(points))
+        models.append(k_means.setSeed(seed).fit(vectors))
         if models[-1].summary.trainingCost <= acceptable_cost:
             break
     return min(models, key=lambda model: model.summary.trainingCost)
