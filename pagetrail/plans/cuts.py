@@ -22,8 +22,8 @@ SLICE = "_slice"
 # Groups of up to this many rows are never cut: sorting them costs less than stitching slices.
 HOT_ROWS_SETTING = "spark.pagetrail.hotGroupRows"
 DEFAULT_HOT_ROWS = 1_000_000
-# An input that is hardly larger than one such group is not even sampled.
-_STORED_BYTES_PER_ROW = 40
+# An input too small to hold one such group, even compressed this tightly, is not sampled at all.
+_STORED_BYTES_PER_ROW = 8
 
 # Slices are hashed to tasks, so each task needs several for their loads to even out.
 _SLICES_PER_TASK = 16
