@@ -2,10 +2,10 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pagetrail.plans.cuts import HotGroups
+from pagetrail.plans.cuts import HotGroups, find_hot_groups
 
 SALT = "_salt"
 
@@ -26,7 +26,7 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inn
 
 
 def salted(
-    rows: DataFrame, table: DataFrame, hot: HotGroups | None, by: str
+    rows: DataFrame, table: DataFrame, hot: HotGroups | None, by: Column | str
 ) -> tuple[DataFrame, DataFrame]:
     """Add ``SALT`` to both sides, as a further join key where there is no adaptive execution.
 
@@ -39,3 +39,16 @@ def salted(
         rows.withColumn(SALT, F.pmod(F.hash(by), salts)),
         table.withColumn(SALT, F.explode(F.sequence(F.lit(0), salts - 1))),
     )
+
+
+def salted_lookup(
+    rows: DataFrame, table: DataFrame, on: Sequence[str], by: Column | str, how: str = "inner"
+) -> DataFrame:
+    """A :func:`lookup` that finds the hot keys of ``rows`` and deals their rows out by ``by``.
+
+    It samples ``rows`` first, so give it a stored table rather than a long computation.
+    """
+    hot = find_hot_groups(rows, on)
+    if hot is None:
+        return lookup(rows, table, on, how)
+    return lookup(*salted(rows, table, hot, by), [*on, SALT], how).drop(SALT)
