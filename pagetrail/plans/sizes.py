@@ -14,8 +14,10 @@ def estimated_bytes(rows: DataFrame) -> int:
 
 
 def spread(rows: DataFrame) -> DataFrame:
-    """Share out a small input before costly per-row parsing. A large one is not shuffled."""
+    """Share out an input before costly per-row work, if it is in too few pieces for the cores."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
     size = estimated_bytes(rows)
     tasks = min(cores, size // _LEAST_BYTES_PER_TASK)
-    return rows.repartition(tasks) if tasks > 1 and size < cores * _ROW_GROUP_BYTES else rows
+    if size >= cores * _ROW_GROUP_BYTES or tasks <= max(1, len(rows.inputFiles())):
+        return rows
+    return rows.repartition(tasks)
