@@ -1,6 +1,9 @@
 """Tokenises documents and cuts them into pieces that fit a context window."""
 
-from collections.abc import Iterable, Iterator
+import re
+from collections.abc import Callable, Iterable, Iterator
+from itertools import pairwise
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
@@ -15,9 +18,12 @@ from pagetrail.plans.sizes import spread
 ID_BYTES = 4
 
 _PIECES = "doc_id bigint, start bigint, length bigint, doc_tokens bigint, ids binary"
-_TEXT_BYTES_AT_ONCE = 4 << 20
+_TEXT_BYTES_AT_ONCE = 12 << 20
 _MOST_REMEMBERED_WORDS = 1_000_000
-_SPACED_SAMPLE = "  Two  words,\tthen\nit's 12 more! "
+_WORDS_PER_CALL = 256
+# Unicode normalisation leaves these as they are, so a word of them can be taken apart safely.
+_LETTER, _MARK = "[A-Za-zÀ-ÖØ-öø-ÿ]", "[.,;:!?#$%&*]"
+_PROBE = "  TWO  Wörds,\tthen\nit's 12 more!! Été... a;: b?# c$% d&* "
 
 
 def tokenised_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, window: int) -> DataFrame:
@@ -28,23 +34,23 @@ def tokenised_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, window:
     numbers. A null or empty text is just ``end_id``. Every row is a document, even a repeated one
     or one with a null id. Other columns are ignored, and an empty table gives an empty table.
 
-    ``tokenizer_path`` is a ``tokenizers`` JSON file, which executors need not have.
+    ``tokenizer_path`` is a ``tokenizers`` JSON file, which executors need not have. If it encodes
+    lower-cased words one by one, each word is encoded once and then remembered. That gives the
+    same ids several times faster.
     """
     tokenizer = Tokenizer.from_file(tokenizer_path)
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    by_word = _ignores_spacing(tokenizer)
-    # Its size is that of the vocabulary, whatever the corpus.
-    shared = docs.sparkSession.sparkContext.broadcast(tokenizer)
+    encode = _encode_by_word if _works_by_word(tokenizer) else _encode_whole
+    # Its size is that of the vocabulary, whatever the corpus. A worker process keeps its copy
+    # from task to task, and with it the words that it has encoded so far.
+    shared = docs.sparkSession.sparkContext.broadcast(_encoder(tokenizer))
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, end = {}, end_id.to_bytes(ID_BYTES, "little")
+        end = end_id.to_bytes(ID_BYTES, "little")
         for batch in _bounded(batches):
-            if by_word:
-                encoded = _encode_by_word(shared.value, batch["text"], known)
-            else:
-                encoded = _encode(shared.value, batch["text"].to_pylist())
-            yield _pieces(batch["doc_id"], [ids + end for ids in encoded], window)
+            documents = [ids.as_py() + end for ids in encode(shared.value, batch["text"])]
+            yield _pieces(batch["doc_id"], documents, window)
 
     texts = docs.select(F.col("doc_id").cast("long"), readable_text().alias("text"))
     return spread(texts).mapInArrow(cut, _PIECES)
@@ -57,31 +63,63 @@ def _bounded(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from map(batch.slice, starts, sizes)
 
 
-def _encode(tokenizer: Tokenizer, texts: list[str]) -> list[bytes]:
-    return [
-        np.array(tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
-        for text in texts
-    ]
+def _encoder(tokenizer: Tokenizer) -> SimpleNamespace:
+    """A tokenizer with an empty memory of ``words`` and their ``ids``."""
+    words, ids = pa.array([], pa.string()), pa.array([], pa.binary())
+    return SimpleNamespace(tokenizer=tokenizer, words=words, ids=ids)
 
 
-def _ignores_spacing(tokenizer: Tokenizer) -> bool:
-    """Whether the tokenizer splits at white space and drops it, so words can be encoded alone."""
-    whole, *words = _encode(tokenizer, [_SPACED_SAMPLE, *_SPACED_SAMPLE.split()])
-    added = tokenizer.get_added_tokens_decoder().values()
-    return whole == b"".join(words) and all(len(token.content.split()) == 1 for token in added)
+def _works_by_word(tokenizer: Tokenizer) -> bool:
+    added = (token.content for token in tokenizer.get_added_tokens_decoder().values())
+    if any(re.search(rf"\s|^{_LETTER}*{_MARK}*$", content) for content in added):
+        return False
+    encoder, probe = _encoder(tokenizer), pa.array([_PROBE])
+    return _encode_by_word(encoder, probe) == _encode_whole(encoder, probe)
 
 
-def _encode_by_word(tokenizer: Tokenizer, texts: pa.Array, known: dict[str, bytes]) -> list[bytes]:
-    """Like :func:`_encode`, but only words that are not ``known`` yet reach the tokenizer."""
+def _encode_whole(encoder: SimpleNamespace, texts: pa.Array) -> pa.Array:
+    encodings = (encoder.tokenizer.encode(text.as_py(), add_special_tokens=False) for text in texts)
+    return pa.array([np.array(one.ids, "<u4").tobytes() for one in encodings], pa.binary())
+
+
+def _encode_by_word(encoder: SimpleNamespace, texts: pa.Array) -> pa.Array:
+    def by_parts(words: pa.Array) -> pa.Array:
+        # "Word," is remembered as "word" and ",", which leaves far fewer to encode.
+        is_plain = pc.match_substring_regex(words, f"^{_LETTER}+{_MARK}*$")
+        apart = pc.replace_substring_regex(pc.utf8_lower(words), f"{_MARK}+$", r" \0")
+        return _word_by_word(pc.if_else(is_plain, apart, words), remembered)
+
+    def remembered(words: pa.Array) -> pa.Array:
+        places = pc.index_in(words, encoder.words).fill_null(-1).to_numpy().copy()
+        new = words.filter(places < 0)
+        places[places < 0] = len(encoder.words) + np.arange(len(new))
+        ids = pa.concat_arrays([encoder.ids, *_encode_words(encoder.tokenizer, new)])
+        # A full memory keeps what it has, since the common words are those that came first.
+        if len(ids) <= _MOST_REMEMBERED_WORDS:
+            encoder.words, encoder.ids = pa.concat_arrays([encoder.words, new]), ids
+        return ids.take(places)
+
+    return _word_by_word(texts.cast(pa.string()), by_parts)
+
+
+def _word_by_word(texts: pa.Array, encode: Callable[[pa.Array], pa.Array]) -> pa.Array:
+    """Encode the texts' distinct words, and join up each text's ids from them."""
     split = pc.ascii_split_whitespace(texts)
     words = split.flatten().dictionary_encode()
-    distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()
-    if len(known) > _MOST_REMEMBERED_WORDS:
-        known.clear()
-    new = [word for word in distinct if word not in known]
-    known.update(zip(new, _encode(tokenizer, new), strict=True))
-    ids = pa.array([known[word] for word in distinct], pa.binary()).take(words.indices)
-    return pc.binary_join(pa.ListArray.from_arrays(split.offsets, ids), b"").to_pylist()
+    in_order = encode(words.dictionary).take(words.indices)
+    return pc.binary_join(pa.ListArray.from_arrays(split.offsets, in_order), b"")
+
+
+def _encode_words(tokenizer: Tokenizer, words: pa.Array) -> Iterator[pa.Array]:
+    """Each word's ids. A call costs as much as a word does, so a line of words shares one."""
+    for first in range(0, len(words), _WORDS_PER_CALL):
+        line = words[first : first + _WORDS_PER_CALL].to_numpy(zero_copy_only=False).tolist()
+        encoding = tokenizer.encode(" ".join(line), add_special_tokens=False)
+        word_bounds = np.cumsum([0, *(len(word) + 1 for word in line)])
+        id_bounds = np.searchsorted([start for start, _ in encoding.offsets], word_bounds)
+        ids = np.array(encoding.ids, "<u4").tobytes()
+        cuts = pairwise((ID_BYTES * id_bounds).tolist())
+        yield pa.array([ids[start:end] for start, end in cuts], pa.binary())
 
 
 def _pieces(doc_ids: pa.Array, documents: list[bytes], window: int) -> pa.RecordBatch:
