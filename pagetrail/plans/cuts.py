@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pagetrail.plans.sizes import estimated_bytes
+from pagetrail.sources.scratch import shared_folder
 
 _log = logging.getLogger(__name__)
 
@@ -27,8 +28,8 @@ _STORED_BYTES_PER_ROW = 8
 
 # Slices are hashed to tasks, so each task needs several for their loads to even out.
 _SLICES_PER_TASK = 16
-# Bounds the hot groups and cuts held in a plan, whatever the size of the table.
-_MAX_SLICES = 32_768
+# Beyond this many, slices grow, up to half a task. So a plan holds this many cuts or two per task.
+_MOST_FINE_SLICES = 32_768
 _SAMPLES_PER_HOT_GROUP = 100
 _SAMPLES_PER_SLICE = 16
 _SEED = 17
@@ -75,43 +76,69 @@ class Cuts:
 
 def find_hot_groups(rows: DataFrame, keys: Sequence[Column | str]) -> HotGroups | None:
     """The hot groups of ``rows`` with their estimated sizes; ``None`` if there is none."""
-    conf = rows.sparkSession.conf
-    floor = int(conf.get(HOT_ROWS_SETTING, str(DEFAULT_HOT_ROWS)))
-    if estimated_bytes(rows) <= floor * _STORED_BYTES_PER_ROW:
+    if (rate := _sampling_rate(rows)) is None:
         return None
-    tasks = min(int(conf.get("spark.sql.shuffle.partitions")), _MAX_SLICES // _SLICES_PER_TASK)
-    group, rate = F.xxhash64(*keys), min(1.0, _SAMPLES_PER_HOT_GROUP / floor)
+    group = F.xxhash64(*keys)
+    return _hot_groups(rows.select(group.alias("group")).sample(rate, _SEED), group, rate)
+
+
+def find_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Cuts | None:
+    """Evenly spaced cuts through the hot groups of ``rows``; ``None`` if there is none.
+
+    One sample, from one pass over ``rows``, shows both the groups and where to cut them.
+    """
+    # Slices are stitched through the shared folder. Ask for it now, not when a group turns hot.
+    shared_folder(rows.sparkSession)
+    if (rate := _sampling_rate(rows)) is None:
+        return None
+    group = F.xxhash64(*keys)
+    place = F.struct(group.alias("_group"), *order)
+    sample = rows.select(group.alias("group"), place.alias("place")).sample(rate, _SEED).persist()
+    try:
+        hot = _hot_groups(sample, group, rate)
+        return None if hot is None else _cuts(sample, rate, hot, place)
+    finally:
+        sample.unpersist()
+
+
+def _hot_rows(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get(HOT_ROWS_SETTING, str(DEFAULT_HOT_ROWS)))
+
+
+def _sampling_rate(rows: DataFrame) -> float | None:
+    if estimated_bytes(rows) <= _hot_rows(rows) * _STORED_BYTES_PER_ROW:
+        return None
+    return min(1.0, _SAMPLES_PER_HOT_GROUP / _hot_rows(rows))
+
+
+def _hot_groups(sample: DataFrame, group: Column, rate: float) -> HotGroups | None:
+    tasks = int(sample.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     # The rollup's grand total comes first, followed by as many groups as can be hot.
     largest = (
-        rows.select(group.alias("group"))
-        .sample(rate, _SEED)
-        .rollup("group")
+        sample.rollup("group")
         .agg((F.count("*") / rate).alias("size"))
+        .where(F.col("size") > _hot_rows(sample))
         .orderBy(F.desc("size"), F.asc_nulls_first("group"))
         .take(1 + 2 * tasks)
     )
     per_task = largest[0]["size"] / tasks if largest else 0
-    sizes = {key: size for key, size in largest[1:] if size > max(floor, per_task / 2)}
-    return HotGroups(group, sizes, per_task / _SLICES_PER_TASK) if sizes else None
+    sizes = {key: size for key, size in largest[1:] if size > per_task / 2}
+    fine = max(per_task / _SLICES_PER_TASK, sum(sizes.values()) / _MOST_FINE_SLICES)
+    return HotGroups(group, sizes, min(fine, per_task / 2)) if sizes else None
 
 
-def find_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Cuts | None:
-    """Evenly spaced cuts through the hot groups of ``rows``; ``None`` if there is none."""
-    hot = find_hot_groups(rows, keys)
-    if hot is None:
-        return None
-    place = F.struct(hot.group.alias("_group"), *order)
-    places = rows.where(hot.is_hot).select(place.alias("place"))
-    # However large the table, the sample has only a few rows for each slice.
-    sample = places.sample(min(1.0, _SAMPLES_PER_SLICE / hot.slice_rows), _SEED)
+def _cuts(sample: DataFrame, rate: float, hot: HotGroups, place: Column) -> Cuts:
+    # However large the table, only a few sampled rows for each slice are sorted.
+    thinning = min(1.0, _SAMPLES_PER_SLICE / (hot.slice_rows * rate))
+    sample = sample.where(F.col("group").isin(*hot.sizes)).sample(thinning, _SEED + 1)
     chosen = F.filter(
         F.sort_array(F.collect_list("place")), lambda _, index: index % _SAMPLES_PER_SLICE == 0
     )
     # One JSON constant reaches the plan far faster than thousands of separate literals.
     exact = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXXXX"}
     text = sample.agg(F.to_json(chosen, exact)).first()[0]
-    shape = f"array<{places.schema['place'].dataType.simpleString()}>"
+    shape = f"array<{sample.schema['place'].dataType.simpleString()}>"
     cuts, listed = F.sort_array(F.from_json(F.lit(text), shape, exact)), json.loads(text)
     has_pile = any(earlier == later for earlier, later in pairwise(listed))
-    _log.info("Cutting %d hot groups of %s at %d places", len(hot.sizes), list(keys), len(listed))
+    _log.info("Cutting %d hot groups at %d places", len(hot.sizes), len(listed))
     return Cuts(hot.is_hot, place, cuts, len(listed), has_pile)

@@ -5,10 +5,15 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pagetrail.functions.columns import any_of
 from pagetrail.plans.cuts import HotGroups, find_hot_groups
 
 SALT = "_salt"
 
+# Keys are one or two integers, so this many take some tens of megabytes.
+_MOST_BROADCAST_KEYS = 2_000_000
+_KEY_RANGES = 64
+
 
 def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
     """Like ``rows.join(table, on, how)``, in a shape that adaptive execution can always split.
@@ -52,3 +57,22 @@ def salted_lookup(
     if hot is None:
         return lookup(rows, table, on, how)
     return lookup(*salted(rows, table, hot, by), [*on, SALT], how).drop(SALT)
+
+
+def rows_with_keys(stored: DataFrame, wanted: DataFrame, on: Sequence[str]) -> DataFrame:
+    """A semi-join for a large ``stored`` table that is sorted by the integer columns ``on``.
+
+    A few tight ranges around the wanted keys reach the scan, so Parquet skips what lies between
+    them; one stray key adds a range rather than widening one. The keys are counted and, unless
+    there are millions, broadcast, so that the stored rows are not shuffled.
+    """
+    keys, leading = wanted.select(*on).dropna().distinct(), F.col(on[0])
+    count, lowest, highest = keys.agg(F.count("*"), F.min(leading), F.max(leading)).first()
+    if not count:
+        return stored.limit(0)
+    band = F.floor((leading - float(lowest)) / ((highest - lowest + 1) / _KEY_RANGES))
+    ranges = keys.groupBy(band).agg(F.min(leading), F.max(leading)).collect()
+    nearby = stored.where(any_of(leading.between(low, high) for _, low, high in ranges))
+    if count <= _MOST_BROADCAST_KEYS:
+        keys = F.broadcast(keys)
+    return nearby.join(keys, list(on), "left_semi").select(*stored.columns)

@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from pagetrail.catalog import JOBS
 from pagetrail.operators.replay import Snapshot, replay
-from pagetrail.plans.cuts import find_hot_groups
-from pagetrail.plans.joins import SALT, lookup, salted
+from pagetrail.plans.cuts import find_cuts, find_hot_groups
+from pagetrail.plans.joins import SALT, lookup, rows_with_keys, salted, salted_lookup
+from pagetrail.sources.scratch import materialize
 from pagetrail.sources.tables import read_table
-from tests.building import settings
+from tests.building import event, settings, write_tables
 from tests.comparing import assert_same_rows, tuples
 
 EAGER_SKEW_SPLITTING = {
@@ -85,3 +86,50 @@ def test_salt_spreads_only_the_hot_key(spark, as_if_huge, lopsided):
     assert tuples(rows.where(F.col(SALT) > 0).select("key").distinct()) == [(0,)]
     assert repeated.count() == 100 + int(spark.conf.get("spark.sql.shuffle.partitions"))
     assert_same_rows(rows.join(repeated, ["key", SALT]).drop(SALT), lopsided.join(table, "key"))
+
+
+def test_a_salted_lookup_keeps_rows_without_a_match(spark, as_if_huge, lopsided):
+    table = spark.range(50).selectExpr("id AS key", "-id AS value")
+    found = salted_lookup(lopsided, table, ["key"], by="id", how="left")
+    assert_same_rows(found, lopsided.join(table, "key", "left").select(*found.columns))
+
+
+def test_stored_state_is_pruned_by_key_and_never_shuffled(spark, as_if_huge, plan_of):
+    wanted = spark.sql("SELECT explode(array(3L, 99000L, 99002L, NULL)) AS id")
+    found = rows_with_keys(materialize(spark.range(100_000)), wanted, ["id"])
+    plan = plan_of(found)
+    assert "LessThanOrEqual(id,3)" in plan and "GreaterThanOrEqual(id,99000)" in plan
+    assert steps(plan, "BroadcastHashJoin") == 1
+    assert tuples(found) == [(3,), (99_000,), (99_002,)]
+
+
+def test_hot_groups_and_their_cuts_take_one_pass(spark, as_if_huge, lopsided):
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    assert find_cuts(lopsided.mapInArrow(counting, "id long, key long"), ["key"], ["id"]).count > 1
+    assert rows_read.value == 40_000
+
+
+def test_the_more_tasks_there_are_the_smaller_a_hot_group_is(spark, as_if_huge):
+    rows = spark.range(500_000).withColumn("key", F.greatest("id", F.lit(49)))
+    with settings(spark, {"spark.sql.shuffle.partitions": "2048"}):
+        assert find_hot_groups(rows, ["key"]) is None
+    with settings(spark, {"spark.sql.shuffle.partitions": "8192"}):
+        assert list(find_hot_groups(rows, ["key"]).sizes.values()) == [50]
+
+
+def test_section_reach_does_not_go_back_to_the_log(spark, sample_dir, plan_of):
+    assert "interactions" not in plan_of(JOBS["section_reach"](spark, sample_dir))
+
+
+def test_a_visit_with_very_many_dialogs_is_paired_without_gathering_them(spark, tmp_path, plan_of):
+    log = [event(number, "service_open", target=number) for number in range(300)]
+    data_dir = write_tables(tmp_path, interactions=log, layouts=[(1, 1, 800)])
+    pairs = JOBS["dialog_co_opens"](spark, data_dir)
+    assert "collect_" not in plan_of(pairs)
+    assert tuples(pairs.groupBy("both_visits", "jaccard").count()) == [(1, 1.0, 300 * 299 // 2)]
