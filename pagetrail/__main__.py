@@ -9,11 +9,14 @@ from datetime import UTC, datetime
 
 from pagetrail.catalog import AREAS, JOBS, summary
 from pagetrail.session import open_session
+from pagetrail.sources.folders import IncompleteFolder
 from pagetrail.sources.runs import OutputConflict
 from pagetrail.sources.scratch import scratch_scope
 from pagetrail.sources.tables import SchemaMismatch
 from pagetrail.streaming.feed import Feed, FeedError
 
+_USER_ERRORS = (FileNotFoundError, SchemaMismatch, IncompleteFolder, OutputConflict, FeedError)
+
 
 def main(arguments: Sequence[str] | None = None) -> int:
     parser = _parser()
@@ -38,7 +41,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
                 result.show(truncate=60)
             else:
                 result.write.parquet(options.result)
-    except (FileNotFoundError, SchemaMismatch, OutputConflict, FeedError) as error:
+    except _USER_ERRORS as error:
         print(f"{options.job}: {error}", file=sys.stderr)
         return 1
     return 0

@@ -19,8 +19,8 @@ def beacon_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None
     payload and reason as ``quarantine``.
     """
     run = Run(spark, data_dir, out_dir)
-    parsed = materialize(beacons.parse_beacons(run.read("beacons")))
-    accepted = beacons.first_arrivals(parsed)
+    parsed = beacons.parse_beacons(run.read("beacons"))
+    accepted = materialize(beacons.first_arrivals(parsed))
     run.write("interactions.parquet", accepted.drop("line_id"))
     run.write("quarantine", beacons.rejected_lines(parsed))
 
@@ -43,7 +43,7 @@ def beacon_log_merge(spark: SparkSession, data_dir: str, out_dir: str | None = N
     log = AppendTable(run.publish("log"), SCHEMAS["interactions"])
     log.append(0, original.distinct())
 
-    parsed = materialize(beacons.parse_beacons(read_table(spark, data_dir, "beacons")))
+    parsed = beacons.parse_beacons(read_table(spark, data_dir, "beacons"))
     log.append(log.numbers()[-1] + 1, beacons.new_events(parsed, log.read()))
 
     is_new = (F.col(PART) > 0).alias("is_new")

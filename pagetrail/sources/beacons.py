@@ -1,15 +1,19 @@
-"""Parses raw event lines against the log's schema, entirely inside the JVM.
+"""Parses raw event lines against the log's schema, inside the JVM.
 
 Spark's JSON reader is strict about numbers but forgiving otherwise: it turns ``7`` into ``"7"``,
 takes a bare date for a timestamp and ignores whatever follows the first object. So text fields are
 read as variants, which keep their JSON type, and the payload is fenced in by markers.
 """
 
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from pagetrail.functions.columns import evaluated_once, holds
+from pagetrail.functions.payloads import plain_object
+from pagetrail.plans.joins import rows_with_keys
 from pagetrail.plans.sizes import spread
+from pagetrail.sources.scratch import materialize
 from pagetrail.sources.tables import table_schema
 
 EVENT_FIELDS = (
@@ -31,26 +35,33 @@ _STRICT_JSON = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "corrupt",
 }
-# ISO 8601 in its extended form, with a zone.
-_INSTANT = r"^\d{4}-\d\d-\d\dT\d\d:\d\d(:\d\d([.,]\d+)?)?(Z|[+-]\d\d(:?\d\d)?)\z"
+# ISO 8601 with a zone, in its extended form or, without the dashes and colons, its basic one.
+_INSTANT = (
+    r"^(?=\d{8}T|\d{4}-\d\d-)(\d{4})-?(\d\d)-?(\d\d)"
+    r"T(\d\d)(:?)(\d\d)(?:\5(\d\d(?:[.,]\d+)?))?(Z|[+-]\d\d(?::?\d\d)?)\z"
+)
+_NOT_AN_OBJECT = "not one JSON object"
 
 
 def parse_beacons(lines: DataFrame) -> DataFrame:
-    """Add the event's columns to each line, or the ``reason`` why it is invalid.
+    """A stored table of the lines with their event's columns, or the ``reason`` they are invalid.
 
-    On an invalid line all event columns are null; only such a line keeps its ``payload``.
+    On an invalid line all event columns are null; only such a line keeps its ``payload``. A line
+    that may have failed only on a limit of Spark's reader is shrunk in Python and read again.
     """
-    fields = {name: _fenced(1)[name] for name in EVENT_FIELDS}
-    fields |= {"action": _text(fields["action"]), "ts": _instant(_text(fields["ts"]))}
-    checked = (
-        spread(lines)
-        .withColumn("json", evaluated_once(_parsed_payload()))
-        .withColumns(fields)
-        .withColumn("reason", evaluated_once(_first_problem()))
-    )
-    events = [F.when(is_valid(), F.col(name)).alias(name) for name in EVENT_FIELDS]
-    payload = F.when(~is_valid(), F.col("payload")).alias("payload")
-    return checked.select("line_id", "received_at", payload, "reason", *events)
+    suspects = Observation()
+    parsed = _parse(spread(lines).withColumn("received", F.col("payload")))
+    parsed = materialize(parsed.observe(suspects, F.count_if(_may_exceed_limits()).alias("lines")))
+    if not suspects.get.get("lines"):
+        return parsed
+
+    @F.arrow_udf("string")
+    def shrink(payloads: pa.Array) -> pa.Array:
+        return pa.array([plain_object(line, EVENT_FIELDS) for line in payloads.to_pylist()])
+
+    again = parsed.where(_may_exceed_limits()).withColumnRenamed("payload", "received")
+    reread = materialize(_parse(again.withColumn("payload", shrink("received"))))
+    return parsed.where(~_may_exceed_limits()).union(reread)
 
 
 def is_valid() -> Column:
@@ -74,11 +85,31 @@ def rejected_lines(parsed: DataFrame) -> DataFrame:
 def new_events(parsed: DataFrame, log: DataFrame) -> DataFrame:
     """The :func:`first_arrivals` of the events that ``log`` does not have.
 
-    The range of their ids reaches the scan, so Parquet skips the row groups of older events.
+    The ranges of their ids reach the scan, so Parquet skips the row groups of other events.
     """
-    lowest, highest = parsed.agg(F.min("event_id"), F.max("event_id")).first()
-    nearby = log.where(F.col("event_id").between(F.lit(lowest), F.lit(highest)))
-    return first_arrivals(parsed).join(nearby, "event_id", "left_anti")
+    seen = rows_with_keys(log.select("event_id"), parsed, ["event_id"])
+    return first_arrivals(parsed).join(seen, "event_id", "left_anti")
+
+
+def _parse(lines: DataFrame) -> DataFrame:
+    """Read each ``payload``. An invalid line is returned as it was ``received``."""
+    fields = {name: _fenced(1)[name] for name in EVENT_FIELDS}
+    fields |= {"action": _text(fields["action"]), "ts": _instant(_text(fields["ts"]))}
+    checked = (
+        lines.withColumn("json", evaluated_once(_parsed_payload()))
+        .withColumns(fields)
+        .withColumn("reason", evaluated_once(_first_problem()))
+    )
+    events = [F.when(is_valid(), F.col(name)).alias(name) for name in EVENT_FIELDS]
+    payload = F.when(~is_valid(), F.col("received")).alias("payload")
+    return checked.select("line_id", "received_at", payload, "reason", *events)
+
+
+def _may_exceed_limits() -> Column:
+    """The reader takes 1,000 levels, numbers of 1,000 digits and names of 50,000 characters."""
+    is_deep = F.regexp_count("payload", F.lit(r"[\[{]")) > 900
+    is_long = (F.octet_length("payload") > 50_000) | F.col("payload").rlike(r"\d{300}")
+    return holds((F.col("reason") == _NOT_AN_OBJECT) & (is_deep | is_long))
 
 
 def _marker() -> Column:
@@ -106,7 +137,8 @@ def _text(value: Column) -> Column:
 
 
 def _instant(text: Column) -> Column:
-    with_seconds = F.regexp_replace(text, r"(T\d\d:\d\d)(?!:)", "$1:00")
+    extended = F.regexp_replace(text, _INSTANT, "$1-$2-$3T$4:$6:$7$8")
+    with_seconds = F.regexp_replace(extended, ":(?=[Z+-])", ":00")
     return F.when(text.rlike(_INSTANT), F.translate(with_seconds, ",", ".").try_cast("timestamp"))
 
 
@@ -114,7 +146,7 @@ def _first_problem() -> Column:
     # Both markers stand in their places only if exactly one complete value lies between them.
     is_fenced = holds((_fenced(0)["_marker"] == _marker()) & (_fenced(2)["_marker"] == _marker()))
     problem = F.when(F.isnull("payload"), "no payload").when(
-        ~is_fenced | _fenced(1).isNull(), "not one JSON object"
+        ~is_fenced | _fenced(1).isNull(), _NOT_AN_OBJECT
     )
     is_corrupt = F.isnotnull("json.corrupt")
     for name in EVENT_FIELDS:

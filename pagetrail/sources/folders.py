@@ -1,8 +1,9 @@
-"""Folders on any file system that Spark can reach, and tables that appear in them atomically.
+"""Folders on any file system that Spark can reach, and tables that are read only when whole.
 
-Nothing here overwrites or deletes. A table is written beside its final place and renamed into it,
-so a folder that exists is complete, and writing it a second time is a no-op. Like Spark's own
-streaming checkpoints, this needs a file system with an atomic rename.
+Nothing here overwrites. A table is written beside its final place, sealed with a marker that states
+its size, and renamed into place; writing it a second time is a no-op. Where a rename is not atomic,
+as on object stores, a stop can leave half a folder. The marker is then missing or promises more
+than is there, and the folder is refused.
 """
 
 import json
@@ -11,7 +12,8 @@ import re
 import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
-from typing import Any
+from functools import cached_property
+from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -19,10 +21,21 @@ from pyspark.sql.types import StructType
 _log = logging.getLogger(__name__)
 
 # Spark's readers skip names that start with an underscore.
-_NOTE = "_note.json"
+MARKER = "_complete.json"
 _STAGING_PREFIX = "_staging-"
 
 
+class IncompleteFolder(OSError):
+    """A folder is there, but no job finished writing it."""
+
+
+class Seal(NamedTuple):
+    """What a folder's marker says: the bytes that it was published with, and the writer's note."""
+
+    size: int
+    note: dict[str, Any]
+
+
 @dataclass(frozen=True)
 class Folder:
     """A path, with the few file operations that the jobs need."""
@@ -34,12 +47,16 @@ class Folder:
         return Folder(self.spark, f"{self.path}/{name}")
 
     def exists(self) -> bool:
-        system, path = self.hadoop()
+        system, path = self._hadoop
         return system.exists(path)
 
+    def modified(self) -> int:
+        system, path = self._hadoop
+        return system.getFileStatus(path).getModificationTime()
+
     def numbered(self, prefix: str) -> list[int]:
         """The numbers, ascending, of the entries named ``<prefix><number>``."""
-        system, path = self.hadoop()
+        system, path = self._hadoop
         if not system.exists(path):
             return []
         # Printed in the JVM as "{a,b}", a long listing costs one call, not several per entry.
@@ -48,64 +65,67 @@ class Folder:
         listing = apache.commons.lang3.ArrayUtils.toString(entries)
         return sorted(map(int, re.findall(rf"/{re.escape(prefix)}(\d+)[,}}]", listing)))
 
-    def fingerprint(self) -> dict[str, Any]:
-        """A cheap description that changes when files are added, removed or replaced."""
-        system, path = self.hadoop()
-        content = system.getContentSummary(path)
-        return {
-            "path": system.makeQualified(path).toString(),
-            "files": content.getFileCount(),
-            "bytes": content.getLength(),
-            "modified": system.getFileStatus(path).getModificationTime(),
-        }
-
     def publish(
         self, fill: Callable[["Folder"], None] | None = None, note: dict[str, Any] | None = None
     ) -> None:
-        """Create this folder, all at once, from what ``fill`` writes, unless it exists."""
-        system, path = self.hadoop()
+        """Create this folder from what ``fill`` writes, unless it is there and complete."""
+        system, path = self._hadoop
         if system.exists(path):
+            self.seal()
             _log.info("Keeping %s from an earlier run", self.path)
             return
         parent = Folder(self.spark, path.getParent().toString())
         staging = parent / f"{_STAGING_PREFIX}{uuid.uuid4().hex}"
         if fill is not None:
             fill(staging)
-        if note is not None:
-            staging._write_note(note)
-        if system.exists(path) or not system.rename(staging.hadoop()[1], path):
+        staging._write_marker(Seal(staging._size() if staging.exists() else 0, note or {}))
+        if system.exists(path) or not system.rename(staging._hadoop[1], path):
             raise OSError(f"Could not publish {self.path}. Is another run writing to it?")
         _log.info("Published %s", self.path)
 
     def write(self, rows: DataFrame, note: dict[str, Any] | None = None) -> DataFrame:
         """Publish ``rows`` as this folder's Parquet table, and return the stored rows."""
         self.publish(lambda staging: rows.write.parquet(staging.path), note)
-        return self.read(rows.schema)
+        return self.spark.read.schema(rows.schema).parquet(self.path)
 
-    def read(self, schema: StructType | str | None = None) -> DataFrame:
-        reader = self.spark.read if schema is None else self.spark.read.schema(schema)
-        return reader.parquet(self.path)
+    def read(self, schema: StructType | str) -> DataFrame:
+        """The table that was published here."""
+        self.seal()
+        return self.spark.read.schema(schema).parquet(self.path)
 
-    def note(self) -> dict[str, Any] | None:
-        """The note that the folder was published with, if any."""
-        system, path = (self / _NOTE).hadoop()
-        if not system.exists(path):
-            return None
-        stream = system.open(path)
-        try:
-            return json.loads(bytes(stream.readAllBytes()))
-        finally:
-            stream.close()
-
-    def _write_note(self, note: dict[str, Any]) -> None:
-        system, path = (self / _NOTE).hadoop()
+    def seal(self) -> Seal:
+        """The folder's marker, once it has shown the folder to be complete."""
+        system, path = (self / MARKER)._hadoop
+        if system.exists(path):
+            stream = system.open(path)
+            try:
+                text = bytes(stream.readAllBytes())
+            finally:
+                stream.close()
+            seal = Seal(**json.loads(text))
+            if self._size() >= seal.size + len(text):
+                return seal
+        raise IncompleteFolder(f"{self.path} is not a finished output. Move it away and rerun.")
+
+    def remove(self) -> None:
+        """Only for a folder that the caller made itself, earlier in this run."""
+        system, path = self._hadoop
+        system.delete(path, True)
+
+    def _size(self) -> int:
+        system, path = self._hadoop
+        return system.getContentSummary(path).getLength()
+
+    def _write_marker(self, seal: Seal) -> None:
+        system, path = (self / MARKER)._hadoop
         stream = system.create(path, False)
         try:
-            stream.write(bytearray(json.dumps(note), "utf-8"))
+            stream.write(bytearray(json.dumps(seal._asdict()), "utf-8"))
         finally:
             stream.close()
 
-    def hadoop(self):
+    @cached_property
+    def _hadoop(self):
         """The Hadoop file system and path objects."""
         path = self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path

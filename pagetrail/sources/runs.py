@@ -1,10 +1,12 @@
 """The inputs and the output folder of one run of a batch job."""
 
+import zlib
 from collections.abc import Callable
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pagetrail.plans.sizes import estimated_bytes
 from pagetrail.sources.folders import Folder
 from pagetrail.sources.scratch import output_folder
 from pagetrail.sources.tables import read_table, table_path
@@ -32,7 +34,11 @@ class Run:
 
     def read(self, name: str) -> DataFrame:
         rows = read_table(self.spark, self.data_dir, name)
-        self._origin[name] = Folder(self.spark, table_path(self.data_dir, name)).fingerprint()
+        self._origin[name] = {
+            "files": zlib.crc32("\n".join(sorted(rows.inputFiles())).encode()),
+            "bytes": estimated_bytes(rows),
+            "modified": Folder(self.spark, table_path(self.data_dir, name)).modified(),
+        }
         return rows
 
     def write(self, name: str, rows: DataFrame) -> DataFrame:
@@ -47,7 +53,7 @@ class Run:
 
     def _claim(self, name: str) -> Folder:
         target = self.folder / name
-        if target.exists() and target.note() != self._origin:
+        if target.exists() and target.seal().note != self._origin:
             raise OutputConflict(
                 f"{target.path} was made from other inputs or parameters. Use a new output folder."
             )

@@ -6,11 +6,15 @@ VISIT = ("visitor_id", "visit_id")
 EVENT_ORDER = ("ts", "event_id")
 SECTION = ("layout_id", "section_ord")
 
+_LOG = """
+    event_id bigint, ts timestamp, visitor_id bigint, visit_id bigint, layout_id bigint,
+    action string, target int, scroll_y double, viewport_w int, received_at timestamp
+"""
+
 SCHEMAS = {
-    "interactions": """
-        event_id bigint, ts timestamp, visitor_id bigint, visit_id bigint, layout_id bigint,
-        action string, target int, scroll_y double, viewport_w int, received_at timestamp
-    """,
+    "interactions": _LOG,
+    "screened_events": _LOG,
+    "visit_checks": "visitor_id bigint, visit_id bigint, checked_at timestamp, passed boolean",
     "beacons": "line_id bigint, received_at timestamp, payload string",
     "saved_state": "visitor_id bigint, key string, value string",
     "layouts": "layout_id bigint, page_id bigint, measured_w int",

@@ -5,6 +5,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,16 +16,26 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 _made_in_scope: ContextVar[list[Folder] | None] = ContextVar("scratch_tables", default=None)
 
 
-def scratch_folder(spark: SparkSession) -> Folder:
-    """An unused path that every executor can reach, under ``pagetrail/<application id>``."""
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that every executor can reach. Only a local session may leave it unset."""
     context = spark.sparkContext
-    shared = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
-    if shared is None:
-        if context.master.partition("[")[0] != "local":
-            raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share.")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="pagetrail-"))
-        shared = context.getCheckpointDir()
-    return Folder(spark, shared) / "pagetrail" / context.applicationId / uuid.uuid4().hex
+    if shared := spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir():
+        return shared
+    if context.master.partition("[")[0] != "local":
+        raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share.")
+    return _folder_of_this_process().name
+
+
+@cache
+def _folder_of_this_process() -> tempfile.TemporaryDirectory:
+    """Made on first use, and gone when the process ends."""
+    return tempfile.TemporaryDirectory(prefix="pagetrail-", ignore_cleanup_errors=True)
+
+
+def scratch_folder(spark: SparkSession) -> Folder:
+    """An unused path in the shared folder, under ``pagetrail/<application id>``."""
+    own = Folder(spark, shared_folder(spark)) / "pagetrail" / spark.sparkContext.applicationId
+    return own / uuid.uuid4().hex
 
 
 def output_folder(spark: SparkSession, out_dir: str | None) -> Folder:
@@ -42,7 +53,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     rows.write.parquet(folder.path)
     if (made := _made_in_scope.get()) is not None:
         made.append(folder)
-    return folder.read(rows.schema)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
 
 
 @contextmanager
@@ -58,5 +69,4 @@ def scratch_scope() -> Iterator[None]:
     finally:
         _made_in_scope.reset(outer)
         for folder in made:
-            system, path = folder.hadoop()
-            system.delete(path, True)
+            folder.remove()

@@ -3,18 +3,31 @@
 Table ``name`` is ``<data_dir>/<name>.parquet``: one Parquet file or a folder of them.
 """
 
+from collections.abc import Collection
+from concurrent.futures import ThreadPoolExecutor
+from urllib.parse import unquote
+
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from pagetrail.plans.sizes import estimated_bytes
 from pagetrail.sources.folders import Folder
 from pagetrail.sources.schemas import SCHEMAS
 
-# The fingerprint with which each path last passed the schema check.
-_passed: dict[str, dict] = {}
+# Spark would silently skip files that are a week older than the newest one it has seen.
+_ANY_FILE_AGE = "3650000d"
+_BYTES_PER_BATCH = 64 * 2**30
+_FILES_AT_ONCE = 16
+
+# For each table, the files that last passed the schema check, and their total size.
+_passed: dict[str, tuple[frozenset[str], int]] = {}
 
 
 class SchemaMismatch(ValueError):
-    """A stored table lacks a declared column or holds it with another type."""
+    """A stored file lacks a declared column or holds it with another type."""
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -25,38 +38,72 @@ def table_schema(name: str) -> StructType:
     return StructType.fromDDL(SCHEMAS[name])
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The table with exactly its declared columns. Further stored columns are ignored."""
-    return spark.read.schema(_checked_schema(spark, data_dir, name)).parquet(
-        table_path(data_dir, name)
-    )
+def read_table(spark: SparkSession, data_dir: str, name: str, nested: bool = False) -> DataFrame:
+    """The table with exactly its declared columns. Further stored columns are ignored.
+
+    Every file is checked once. Spark alone would read a missing column as nulls, and notice a
+    wrong type only inside a task. With ``nested``, files in all subfolders count.
+    """
+    path = table_path(data_dir, name)
+    if not Folder(spark, path).exists():
+        raise FileNotFoundError(f"Table {name} is not at {path}")
+    rows = spark.read.schema(table_schema(name)).parquet(path, recursiveFileLookup=nested)
+
+    files, size = frozenset(rows.inputFiles()), estimated_bytes(rows)
+    known_files, known_size = _passed.get(path, (frozenset(), 0))
+    if (files, size) != (known_files, known_size):
+        # With no new file, an old one has been replaced or removed.
+        _check_files(spark, name, path, files - known_files or files)
+        _passed[path] = files, size
+    return rows
 
 
 def stream_table(
     spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """The table's files as a stream, oldest first, including those that arrive later."""
-    reader = spark.readStream.schema(_checked_schema(spark, data_dir, name))
-    if files_per_batch is not None:
+    """The table's files as a stream, oldest first, including those that arrive later.
+
+    No file is too old to be read. By default a batch takes files until it holds 64 GB.
+    """
+    schema = read_table(spark, data_dir, name, nested=True).schema
+    reader = spark.readStream.schema(schema).option("maxFileAge", _ANY_FILE_AGE)
+    if files_per_batch is None:
+        reader = reader.option("maxBytesPerTrigger", _BYTES_PER_BATCH)
+    else:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # The file source refuses the plain path of a single file, but takes a pattern for either kind.
     return reader.option("recursiveFileLookup", True).parquet(f"{data_dir}/{{{name}.parquet}}")
 
 
-def _checked_schema(spark: SparkSession, data_dir: str, name: str) -> StructType:
-    """Compare the stored schema with the declared one, unless the same files passed before.
+def _check_files(spark: SparkSession, name: str, path: str, files: Collection[str]) -> None:
+    def stored_types(file: str) -> dict[str, str]:
+        # With the table's own path as the base, partition folders count as columns.
+        options = {"basePath": path} if "=" in file.rpartition(f"/{name}.parquet")[2] else {}
+        return dict(spark.read.options(**options).parquet(unquote(file)).dtypes)
 
-    Spark alone would read a missing column as nulls, and notice a wrong type only inside a task.
-    """
-    table = Folder(spark, table_path(data_dir, name))
-    if not table.exists():
-        raise FileNotFoundError(f"Table {name} is not at {table.path}")
-    declared, state = table_schema(name), table.fingerprint()
-    if state["files"] > 0 and _passed.get(table.path) != state:
-        if problems := _problems(declared, stored=dict(table.read().dtypes)):
-            raise SchemaMismatch(f"Table {name} at {table.path}: {'; '.join(problems)}")
-        _passed[table.path] = state
-    return declared
+    examples = sorted(files if len(files) <= _FILES_AT_ONCE else _one_of_each_schema(spark, files))
+    with ThreadPoolExecutor(_FILES_AT_ONCE) as threads:
+        for file, stored in zip(examples, threads.map(stored_types, examples), strict=True):
+            if problems := _problems(table_schema(name), stored):
+                raise SchemaMismatch(f"Table {name}, file {file}: {'; '.join(problems)}")
+
+
+def _one_of_each_schema(spark: SparkSession, files: Collection[str]) -> list[str]:
+    """Executors read all the footers. A file that PyArrow cannot reach stands for itself."""
+
+    def footer(file: str) -> str:
+        try:
+            return repr(pq.read_schema(file.replace("s3a://", "s3://", 1)).remove_metadata())
+        except (OSError, pa.ArrowException):
+            return file
+
+    @F.arrow_udf("string")
+    def footers(paths: pa.Array) -> pa.Array:
+        return pa.array(map(footer, paths.to_pylist()), pa.string())
+
+    listed = spark.createDataFrame(pa.table({"file": list(files)}))
+    kinds = listed.repartition(spark.sparkContext.defaultParallelism).groupBy(footers("file"))
+    return [file for _, file in kinds.agg(F.min("file")).collect()]
 
 
 def _problems(declared: StructType, stored: dict[str, str]) -> list[str]:

@@ -35,6 +35,7 @@ def stream_activity_sessions(
 
     def advance(release: Release) -> None:
         number = release.number
+        shares.retire(keep=[number - 1])
         still_open = shares.read_latest(before=number).join(
             finished.read_latest(before=number), list(sessions.SESSION), "left_anti"
         )
@@ -45,7 +46,7 @@ def stream_activity_sessions(
             current = current.where(shifted("ended_at", IDLE_LIMIT) < release.frontier)
         finished.append(number, current)
 
-    run_in_order(feed, feed.read(spark, data_dir, "interactions"), folder, advance)
+    run_in_order(feed.read(spark, data_dir, "interactions"), folder, advance)
     return finished.read()
 
 
@@ -66,6 +67,7 @@ def stream_nav_followups(
         names = {"scrolls": F.col("followers"), "last_scroll_id": F.col("last_follower_id")}
         follow_ups.append(release.number, followed.withColumns(names))
 
-    log = feed.read(spark, data_dir, "interactions").where(is_action("nav_click", "scroll"))
-    run_in_order(feed, log, folder, advance, look_ahead=FOLLOW_UP_WINDOW)
+    log = feed.read(spark, data_dir, "interactions")
+    relevant = log.transform(lambda rows: rows.where(is_action("nav_click", "scroll")))
+    run_in_order(relevant, folder, advance, look_ahead=FOLLOW_UP_WINDOW)
     return follow_ups.read()

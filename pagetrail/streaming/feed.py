@@ -1,7 +1,7 @@
 """How a live job takes in its files, and the running of its streaming query."""
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pagetrail.sources.folders import Folder
 from pagetrail.sources.parts import no_rows
 from pagetrail.sources.scratch import scratch_scope
-from pagetrail.sources.tables import stream_table
+from pagetrail.sources.tables import read_table, stream_table
 
 BatchHandler = Callable[[DataFrame, int], object]
 
@@ -20,43 +20,66 @@ class FeedError(RuntimeError):
 
 @dataclass(frozen=True)
 class Feed:
-    """Files are taken oldest first, and must hold the rows in order of ``received_at``.
+    """Files are taken oldest first, and should hold the rows in order of ``received_at``.
 
-    The order within one batch does not matter. ``files_per_batch`` bounds a batch; by default all
-    waiting files make one. ``complete`` says that no more files will come, so the events that are
-    held back for reordering can be let out at the end. With ``poll_seconds`` the job keeps looking
-    for files instead of ending when it has caught up.
+    The order within one batch does not matter. ``files_per_batch`` bounds a batch, in place of the
+    default bound on its bytes. ``complete`` says that no more files will come, so the events that
+    are held back for reordering can be let out at the end. With ``poll_seconds`` the job keeps
+    looking for files instead of ending when it has caught up.
     """
 
     files_per_batch: int | None = None
     complete: bool = True
     poll_seconds: int | None = None
 
-    def read(self, spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-        return stream_table(spark, data_dir, table, self.files_per_batch)
+    def read(self, spark: SparkSession, data_dir: str, table: str) -> "Stream":
+        rows = stream_table(spark, data_dir, table, self.files_per_batch)
+        return Stream(self, rows, lambda: read_table(spark, data_dir, table, nested=True))
 
-    def run(
-        self, stream: DataFrame, folder: Folder, handle: BatchHandler, mode: str = "append"
-    ) -> None:
+    @property
+    def ends(self) -> bool:
+        """Whether the input is over once the query has ended."""
+        return self.complete and self.poll_seconds is None
+
+
+@dataclass(frozen=True)
+class Stream:
+    """A table's arriving rows, and the check that new files have its declared columns."""
+
+    feed: Feed
+    rows: DataFrame
+    check_files: Callable[[], object]
+
+    def transform(self, change: Callable[[DataFrame], DataFrame]) -> "Stream":
+        return replace(self, rows=change(self.rows))
+
+    def run(self, folder: Folder, handle: BatchHandler, mode: str = "append") -> None:
         """Call ``handle`` with each batch and its number from 1; after a stop, maybe again.
 
-        Progress is kept in ``folder``. An error in ``handle`` ends the run and is raised as it is.
+        Progress is kept in ``folder``. An error in ``handle`` ends the run before the batch is
+        committed, and is raised as it is.
         """
-        errors = []
+        errors, polls = [], self.feed.poll_seconds is not None
+        unchecked = True
 
         def on_batch(batch: DataFrame, batch_id: int) -> None:
+            nonlocal unchecked
             try:
+                if unchecked:
+                    self.check_files()
+                    # Unless it polls, a query settles on its files before the first batch.
+                    unchecked = polls
                 with scratch_scope():
                     handle(_in_session_of(folder, batch), batch_id + 1)
             except Exception as error:
                 errors.append(error)
                 raise
 
-        writer = stream.writeStream.outputMode(mode).foreachBatch(on_batch)
-        if self.poll_seconds is None:
-            writer = writer.trigger(availableNow=True)
+        writer = self.rows.writeStream.outputMode(mode).foreachBatch(on_batch)
+        if polls:
+            writer = writer.trigger(processingTime=f"{self.feed.poll_seconds} seconds")
         else:
-            writer = writer.trigger(processingTime=f"{self.poll_seconds} seconds")
+            writer = writer.trigger(availableNow=True)
         query = writer.option("checkpointLocation", (folder / "checkpoint").path).start()
         try:
             query.awaitTermination()
@@ -67,11 +90,8 @@ class Feed:
             query.stop()
         if errors:
             raise errors[0]
-        operators = [state for batch in query.recentProgress for state in batch.stateOperators]
-        if any(state.numRowsDroppedByWatermark for state in operators):
-            raise FeedError("Rows were dropped because files came out of their order of arrival.")
 
-    def run_stateful(self, stream: DataFrame, folder: Folder, handle: BatchHandler) -> None:
+    def run_stateful(self, folder: Folder, handle: BatchHandler) -> None:
         """Like :meth:`run` after a stateful step; a batch is the new or changed rows."""
 
         def on_changes(changes: DataFrame, number: int) -> None:
@@ -84,12 +104,7 @@ class Feed:
             finally:
                 changes.unpersist()
 
-        self.run(stream, folder, on_changes, "update")
-
-    @property
-    def ends(self) -> bool:
-        """Whether the input is over once the query has ended."""
-        return self.complete and self.poll_seconds is None
+        self.run(folder, on_changes, "update")
 
 
 def _in_session_of(folder: Folder, batch: DataFrame) -> DataFrame:

@@ -4,11 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pagetrail.functions.columns import report
 from pagetrail.sources import beacons
-from pagetrail.sources.parts import AppendTable
+from pagetrail.sources.parts import AppendTable, KeyedTable
 from pagetrail.sources.schemas import SCHEMAS
-from pagetrail.sources.scratch import materialize, output_folder
+from pagetrail.sources.scratch import output_folder
 from pagetrail.streaming.feed import Feed
 
+_ACCEPTED = "event_id bigint, line_id bigint"
+
 
 def stream_beacon_ingest(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, feed: Feed = Feed()
@@ -21,15 +23,17 @@ def stream_beacon_ingest(
     """
     folder = output_folder(spark, out_dir)
     events = AppendTable(folder / "events", SCHEMAS["interactions"])
-    accepted = AppendTable(folder / "accepted_lines", "event_id bigint, line_id bigint")
+    accepted = KeyedTable(folder / "accepted_lines", _ACCEPTED, ["event_id"])
     quarantine = AppendTable(folder / "quarantine", f"{SCHEMAS['beacons']}, reason string")
 
     def load(lines: DataFrame, number: int) -> None:
-        parsed = materialize(beacons.parse_beacons(lines))
+        parsed = beacons.parse_beacons(lines)
         quarantine.append(number, beacons.rejected_lines(parsed))
-        new = accepted.append(number, beacons.new_events(parsed, accepted.read(before=number)))
+        seen = accepted.read(before=number, matching=parsed)
+        unseen = beacons.first_arrivals(parsed).join(seen, "event_id", "left_anti")
+        new = accepted.upsert(number, unseen)
         events.append(number, parsed.join(new, "line_id", "left_semi"))
 
-    feed.run(feed.read(spark, data_dir, "beacons"), folder, load)
+    feed.read(spark, data_dir, "beacons").run(folder, load)
     loaded = accepted.read().join(events.read(), "event_id").drop("received_at")
     return report(loaded, "*")

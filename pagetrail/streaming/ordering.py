@@ -20,7 +20,7 @@ from pagetrail.sources.folders import Folder
 from pagetrail.sources.parts import AppendTable
 from pagetrail.sources.schemas import SCHEMAS
 from pagetrail.sources.scratch import scratch_scope
-from pagetrail.streaming.feed import Feed, FeedError
+from pagetrail.streaming.feed import FeedError, Stream
 
 
 @dataclass(frozen=True)
@@ -42,8 +42,7 @@ class Release:
 
 
 def run_in_order(
-    feed: Feed,
-    log: DataFrame,
+    log: Stream,
     folder: Folder,
     handle: Callable[[Release], None],
     look_ahead: timedelta = timedelta(0),
@@ -56,8 +55,8 @@ def run_in_order(
     ``late_events`` in ``folder``.
     """
     buffer = _Buffer(folder, ALLOWED_LATENESS + look_ahead)
-    feed.run(log, folder, lambda batch, number: handle(buffer.admit(batch, number)))
-    if feed.ends:
+    log.run(folder, lambda batch, number: handle(buffer.admit(batch, number)))
+    if log.feed.ends:
         with scratch_scope():
             handle(buffer.drain())
 
@@ -74,15 +73,16 @@ class _Buffer:
     def admit(self, batch: DataFrame, number: int) -> Release:
         if self._end.exists():
             raise FeedError("More files arrived after the input was declared complete.")
-        old_frontier = self._waiting.part(number - 1).note()["frontier"] if number > 1 else None
+        self._waiting.retire(keep=[number - 1])
+        note = self._waiting.part(number - 1).seal().note if number > 1 else {}
+        old_frontier = note.get("frontier")
         reached = F.unix_micros(F.max("received_at")) - micros(self._delay)
         frontier = batch.agg(F.greatest(reached, F.lit(old_frontier))).first()[0]
 
         missed = is_late() | _before(old_frontier)
         self._late.append(number, batch.where(missed))
         known = self._left_by(number - 1).unionByName(batch.where(~missed))
-        part = self._waiting.part(number)
-        waiting = part.write(known.where(~_before(frontier)), {"frontier": frontier})
+        waiting = self._waiting.append(number, known.where(~_before(frontier)), frontier=frontier)
         return Release(number, known.where(_before(frontier)), waiting, _instant(frontier))
 
     def drain(self) -> Release:

@@ -41,7 +41,7 @@ def stream_replay(
         if not release.is_last:
             themes.upsert(number, last_themes(visits.upsert(number, last_states(replayed))))
 
-    run_in_order(feed, feed.read(spark, data_dir, "interactions"), folder, advance)
+    run_in_order(feed.read(spark, data_dir, "interactions"), folder, advance)
     return states.read().drop("ts")
 
 
@@ -57,16 +57,14 @@ def stream_theme_store(
     folder = output_folder(spark, out_dir)
     store = KeyedTable(folder / "store", SCHEMAS["saved_state"], ["visitor_id", "key"])
     store.create(read_table(spark, data_dir, "saved_state"))
-    totals = (
-        theme.toggles_of(feed.read(spark, data_dir, "interactions"))
-        .select("event_id", "visitor_id")
-        .dropDuplicates(["event_id"])
-        .groupBy("visitor_id")
-        .agg(F.count("*").alias("toggles"))
-    )
+
+    def totals(log: DataFrame) -> DataFrame:
+        toggles = theme.toggles_of(log).select("event_id", "visitor_id")
+        once = toggles.dropDuplicates(["event_id"])
+        return once.groupBy("visitor_id").agg(F.count("*").alias("toggles"))
 
     def save(changes: DataFrame, number: int) -> None:
         store.upsert(number, theme.store_rows(theme.flags_after(changes, store.read(before=1))))
 
-    feed.run_stateful(totals, folder, save)
+    feed.read(spark, data_dir, "interactions").transform(totals).run_stateful(folder, save)
     return store.read()

@@ -10,9 +10,7 @@ from pagetrail.operators.edges import interval_edges, last_scrolls
 from pagetrail.operators.flags import threshold_flags
 from pagetrail.operators.intervals import interval_match, section_or_none, section_spans
 from pagetrail.operators.log import scrolls_of
-from pagetrail.plans.cuts import find_hot_groups
-from pagetrail.plans.joins import SALT, salted
-from pagetrail.sources.parts import AppendTable, KeyedTable
+from pagetrail.sources.parts import AppendTable, KeyedTable, TimedTable
 from pagetrail.sources.schemas import VISIT
 from pagetrail.sources.scratch import output_folder
 from pagetrail.sources.tables import read_table
@@ -21,7 +19,7 @@ from pagetrail.streaming.ordering import Release, run_in_order
 
 _SCROLL_SECTIONS = """
     event_id bigint, section_ord bigint, visitor_id bigint, section_id string,
-    sticky boolean, show_top boolean
+    sticky boolean, show_top boolean, received_at timestamp
 """
 _EDGES = """
     event_id bigint, section_ord bigint, visitor_id bigint, visit_id bigint,
@@ -31,6 +29,8 @@ _LAST_SCROLLS = """
     visitor_id bigint, visit_id bigint, layout_id bigint,
     ts timestamp, event_id bigint, scroll_y double
 """
+_HOUR_AND_SECTION = ("hour_start", "section_id")
+_TOKENS = "hour_start timestamp, section_id string, kind string, id bigint"
 _TRAFFIC = "hour_start timestamp, section_id string, scrolls bigint, visitors bigint"
 
 
@@ -39,25 +39,21 @@ def stream_interval_match(
 ) -> DataFrame:
     """Tags each scroll with its sections and flags as it arrives, appending to ``scroll_sections``.
 
-    Copies of an event share their time of arrival, so the memory of seen events expires by the
-    collector's clock and no event is dropped for being old.
+    Copies of an event share their time of arrival, so they are recognised from the few parts of the
+    output around that time. Files may come in any order, and no event is dropped for being old.
     """
     folder = output_folder(spark, out_dir)
-    scrolls = (
-        scrolls_of(feed.read(spark, data_dir, "interactions"))
-        .select("event_id", "received_at", "visitor_id", "layout_id", "scroll_y")
-        .withWatermark("received_at", "1 hour")
-        .dropDuplicates(["event_id", "received_at"])
-    )
     spans = section_spans(read_table(spark, data_dir, "sections"))
-    results = AppendTable(folder / "scroll_sections", _SCROLL_SECTIONS)
+    results = TimedTable(folder / "scroll_sections", _SCROLL_SECTIONS)
 
     def tag(batch: DataFrame, number: int) -> None:
-        tagged = interval_match(threshold_flags(batch), spans, how="left")
-        results.append(number, tagged.withColumn("section_ord", section_or_none()))
+        scrolls = batch.select("event_id", "received_at", "visitor_id", "layout_id", "scroll_y")
+        tagged = interval_match(threshold_flags(scrolls), spans, how="left")
+        tagged = tagged.withColumn("section_ord", section_or_none())
+        results.append_unseen(number, tagged, ["event_id"], time="received_at")
 
-    feed.run_stateful(scrolls, folder, tag)
-    return results.read()
+    feed.read(spark, data_dir, "interactions").transform(scrolls_of).run(folder, tag)
+    return results.read().drop("received_at")
 
 
 def stream_interval_edges(
@@ -75,7 +71,7 @@ def stream_interval_edges(
         if not release.is_last:
             kept.upsert(release.number, last_scrolls(release.events))
 
-    run_in_order(feed, scrolls_of(feed.read(spark, data_dir, "interactions")), folder, advance)
+    run_in_order(feed.read(spark, data_dir, "interactions").transform(scrolls_of), folder, advance)
     return edges.read()
 
 
@@ -84,35 +80,32 @@ def stream_section_traffic(
 ) -> DataFrame:
     """Keeps the on-time scrolls and visitors per hour and section id in ``hourly_traffic``.
 
-    Streams have no distinct count. Instead each hit yields one token for its event and one for its
-    visitor, repeated tokens are dropped, and the rest are counted, so the busiest section's state
-    is spread over all partitions. An hour's counts are upserted whenever they change.
+    Each hit yields one token for its event and one for its visitor. The tokens that an hour has not
+    had before are kept, and added to its counts. So the busiest section's work is spread over all
+    partitions, and a delayed file still counts in full.
     """
     folder = output_folder(spark, out_dir)
-    # Stateful queries run without adaptive execution, so the layouts busiest so far are salted.
-    scrolls, spans = salted(
-        scrolls_of(feed.read(spark, data_dir, "interactions")).where(~is_late()),
-        section_spans(read_table(spark, data_dir, "sections")).where(F.isnotnull("section_id")),
-        find_hot_groups(read_table(spark, data_dir, "interactions"), ["layout_id"]),
-        by="event_id",
-    )
+    spans = section_spans(read_table(spark, data_dir, "sections")).where(F.isnotnull("section_id"))
+    counted = TimedTable(folder / "state" / "tokens", _TOKENS)
+    traffic = KeyedTable(folder / "hourly_traffic", _TRAFFIC, _HOUR_AND_SECTION)
 
     def token(kind: str) -> Column:
         return F.struct(F.lit(kind).alias("kind"), F.col(kind).alias("id"))
 
-    totals = (
-        interval_match(scrolls, spans, on=["layout_id", SALT])
-        .withColumn("hour_start", utc_hour("ts"))
-        .select("hour_start", "section_id", rows_for(token("event_id"), token("visitor_id")))
-        # On-time events can still add to the hour before the newest, but to none before that.
-        .withWatermark("hour_start", "2 hours")
-        .dropDuplicates()
-        .groupBy("hour_start", "section_id")
-        .agg(
+    def count(batch: DataFrame, number: int) -> None:
+        tokens = (
+            interval_match(batch.where(~is_late()), spans)
+            .withColumn("hour_start", utc_hour("ts"))
+            .select(*_HOUR_AND_SECTION, rows_for(token("event_id"), token("visitor_id")))
+        )
+        new = counted.append_unseen(number, tokens, tokens.columns, time="hour_start")
+        gains = new.groupBy(*_HOUR_AND_SECTION).agg(
             F.count_if(F.col("kind") == "event_id").alias("scrolls"),
             F.count_if(F.col("kind") == "visitor_id").alias("visitors"),
         )
-    )
-    traffic = KeyedTable(folder / "hourly_traffic", _TRAFFIC, ["hour_start", "section_id"])
-    feed.run_stateful(totals, folder, lambda changes, number: traffic.upsert(number, changes))
+        recent = traffic.read(before=number).where(counted.in_span_of(number, "hour_start"))
+        totals = (F.sum(name).alias(name) for name in ("scrolls", "visitors"))
+        traffic.upsert(number, gains.union(recent).groupBy(*_HOUR_AND_SECTION).agg(*totals))
+
+    feed.read(spark, data_dir, "interactions").transform(scrolls_of).run(folder, count)
     return traffic.read()

@@ -62,14 +62,14 @@ def write_tables(folder: Path, **tables: Rows) -> str:
     return str(folder)
 
 
-def deliver(folder: Path | str, name: str, rows: Rows) -> None:
-    """Add a file to a table, stamped as newer than those before it."""
+def deliver(folder: Path | str, name: str, rows: Rows, days_back: int = 0) -> None:
+    """Add a file to a table, by default stamped as newer than those before it."""
     table = Path(folder) / f"{name}.parquet"
     table.mkdir(parents=True, exist_ok=True)
     number = len(list(table.iterdir()))
     file = table / f"{number:04}.parquet"
     pq.write_table(arrow_table(name, rows), file)
-    os.utime(file, (START.timestamp() + number,) * 2)
+    os.utime(file, (at(number - 86_400 * days_back).timestamp(),) * 2)
 
 
 def stored_rows(data_dir: Path | str, name: str) -> list[dict]:

@@ -31,6 +31,12 @@ VALID = [
     payload(3, ts='"2024-02-29T23:59-0530"', scroll_y=10**30),
     payload(4, extra='{"action": 1, "k": 1, "k": [2]}', Target='"x"', _marker="[1]"),
     f" {payload(5)}\n",
+    payload(6, ts='"20250303T091500Z"'),
+    payload(7, ts='"20250303T0915+02"'),
+    payload(8, ts='"20250303T091500,5-0130"'),
+    payload(9, extra='[{"k":' * 600 + '"]"' + "}]" * 600, action=r'"a\"\u00e9"'),
+    payload(10, extra="9" * 1500, scroll_y="0." + "3" * 1500),
+    payload(11, **{"n" * 60_000: 1}),
     payload(1, action='"resent"'),
 ]
 INVALID = {
@@ -62,6 +68,13 @@ INVALID = {
     payload(ts='"2025-03-03T09:15:00"'): "ts is invalid",
     payload(ts='"2025-02-30T09:15:00Z"'): "ts is invalid",
     payload(ts=1741000000): "ts is invalid",
+    payload(ts='"2025-0303T091500Z"'): "ts is invalid",
+    payload(ts='"20250303T09:1500Z"'): "ts is invalid",
+    payload(extra="[" * 1200 + "]" * 1199): "not one JSON object",
+    payload(extra="[" * 1200 + "1," + "]" * 1200): "not one JSON object",
+    payload(extra="9" * 1500) + "{}": "not one JSON object",
+    payload(target="9" * 1500): "target is invalid",
+    payload(target="[" * 1200 + "]" * 1200): "target is invalid",
 }
 
 

@@ -2,13 +2,17 @@
 
 from itertools import pairwise
 
+import pyarrow.parquet as pq
 import pytest
 
 from pagetrail import streaming
+from pagetrail.sources.folders import Folder
+from pagetrail.sources.tables import SchemaMismatch
 from pagetrail.streaming.feed import Feed, FeedError
-from tests.building import at, deliver, event, scroll, stored_rows
+from tests.building import arrow_table, at, deliver, event, scroll, stored_rows, write_tables
 from tests.comparing import assert_matches_sql, tuples
 from tests.stopping import Stopped, stop_before_publishing
+from tests.test_beacons import payload
 
 ONE_BY_ONE = Feed(files_per_batch=1)
 MORE_TO_COME = Feed(files_per_batch=1, complete=False)
@@ -86,16 +90,52 @@ def test_a_job_can_start_before_the_first_file(spark, tmp_path):
     assert tuples(streaming.stream_nav_followups(*arguments)) == [(1, 1, 2, 0, None)]
 
 
-def test_files_out_of_order_do_not_lose_rows_silently(spark, tmp_path):
-    deliver(tmp_path, "sections", [])
+@pytest.mark.parametrize("name", ["stream_interval_match", "stream_section_traffic"])
+def test_files_out_of_order_give_the_same_rows_in_one_batch_or_many(spark, tmp_path, name):
+    job = getattr(streaming, name)
+    data_dir = write_tables(tmp_path / "in", sections=[(1, 0, "home", 0.0, 99.0)])
+    for event_ids in [[2], [90_000], [90_001, 90_000], [1, 2], [90_001, 3]]:
+        deliver(data_dir, "interactions", [scroll(event_id, 5.0) for event_id in event_ids])
+    assert_matches_sql(job(spark, data_dir), job, data_dir)
+    for _ in range(2):
+        assert_matches_sql(job(spark, data_dir, tmp_path / "out", ONE_BY_ONE), job, data_dir)
+
+
+def test_an_event_whose_turn_has_passed_is_set_aside(spark, tmp_path):
     for event_id in (90_000, 90_001, 1):
         deliver(tmp_path, "interactions", [scroll(event_id, 5.0)])
-    with pytest.raises(FeedError, match="out of their order"):
-        streaming.stream_interval_match(spark, str(tmp_path), feed=ONE_BY_ONE)
     streaming.stream_nav_followups(spark, str(tmp_path), tmp_path / "out", ONE_BY_ONE)
     assert tuples(spark.read.parquet(str(tmp_path / "out" / "late_events")), "event_id") == [(1,)]
 
 
+@pytest.mark.parametrize("name", streaming.__all__)
+def test_a_file_stamped_a_month_back_is_read(spark, tmp_path, name):
+    job = getattr(streaming, name)
+    data_dir = write_tables(tmp_path / "in", sections=[(1, 0, "about", 0.0, 99.0)])
+    assert job(spark, data_dir, tmp_path / "out", MORE_TO_COME).isEmpty()
+    log = [event(1, "theme_toggle"), event(2, "nav_click"), scroll(3, 5.0)]
+    deliver(data_dir, "interactions", log, days_back=30)
+    deliver(data_dir, "beacons", [(1, at(0), payload())], days_back=30)
+    assert not job(spark, data_dir, tmp_path / "out").isEmpty()
+
+
+def test_a_file_that_arrives_without_a_column_stops_every_run_before_its_batch(spark, tmp_path):
+    data_dir, handled = write_tables(tmp_path / "in"), []
+    stream = Feed(poll_seconds=1).read(spark, data_dir, "interactions")
+
+    def handle(batch, number):
+        handled.append(number)
+        assert number == 1
+        broken = arrow_table("interactions", [scroll(1, 5.0)]).drop_columns("scroll_y")
+        pq.write_table(broken, f"{data_dir}/interactions.parquet/broken.parquet")
+
+    with pytest.raises(SchemaMismatch, match="broken.parquet: column scroll_y is missing"):
+        stream.run(Folder(spark, str(tmp_path / "out")), handle)
+    assert handled == [1]
+    with pytest.raises(SchemaMismatch, match="broken.parquet"):
+        streaming.stream_interval_match(spark, data_dir)
+
+
 def test_exactly_thirty_minutes_of_silence_continues_a_session(spark, tmp_path):
     deliver(tmp_path, "interactions", [])
     deliver(tmp_path, "interactions", [event(1, "x", 0), event(2, "x", 2400, visitor_id=2)])
