@@ -4,7 +4,6 @@ They run on Arrow batches of ``page_id, tags``. The module is pickled by value,
 not have the package installed.
 """
 
-import html
 import re
 import sys
 from collections import defaultdict
@@ -30,7 +29,7 @@ _ATTRIBUTE = re.compile(
     rf"""([^{SPACE}/>][^{SPACE}/>=]*)(?:[{SPACE}]*=[{SPACE}]*("[^"]*"|'[^']*'|[^{SPACE}>]*))?"""
 )
 _CLASS = re.compile(rf"[^{SPACE}]+")
-_ENTITY = re.compile(r"&(?:#[0-9]{1,32};?|#[xX][0-9a-fA-F]{1,32};?|([a-zA-Z][a-zA-Z0-9]*[;=]?))")
+_ENTITY = re.compile(r"&(?:#([0-9]+);?|#[xX]([0-9a-fA-F]+);?|([a-zA-Z][a-zA-Z0-9]*[;=]?))")
 
 
 class _Tag(NamedTuple):
@@ -105,7 +104,16 @@ def _decode_tag(source: str) -> _Tag:
 
 def _decode_entity(entity: re.Match) -> str:
     """As in a browser, ``?a=1&copy=2`` keeps its ``&copy``: only a whole entity name counts."""
-    return html.unescape(entity[0]) if entity[1] is None or entity[1] in html5 else entity[0]
+    decimal, hexadecimal, name = entity.groups()
+    if name is not None:
+        return html5.get(name, entity[0])
+    # In either base, eight significant digits are already beyond the last character.
+    digits = (decimal or hexadecimal).lstrip("0")
+    code = int(digits, 10 if decimal else 16) if 0 < len(digits) < 8 else 0
+    if not 0 < code <= sys.maxunicode or 0xD800 <= code <= 0xDFFF:
+        return "\N{REPLACEMENT CHARACTER}"
+    # The standard reads this range of control codes as Windows-1252, where that has a character.
+    return (bytes([code]).decode("cp1252", "ignore") if 0x80 <= code <= 0x9F else "") or chr(code)
 
 
 def _nest(tags: Iterable[_Tag]) -> _Nesting:

@@ -258,3 +258,15 @@ def test_hostile_pages_take_linear_time_and_no_recursion(spark):
         (4, 1, 1, 0, 1),
         (5, 0, 0, 0, 0),
     ]
+
+
+def test_numeric_references_of_any_length_are_decoded_as_the_standard_says(spark):
+    decoded = {
+        f"&#{'0' * 40}65;": "A",
+        f"&#x{'0' * 5000}1F600": "😀",
+        "&#1;&#x81;&#128;&#xFFFF;": "\x01\x81€\uffff",
+        f"&#0;&#xD800;&#x110000;&#{'9' * 5000};": "\ufffd" * 4,
+    }
+    html = "".join(f'<a title="{source}">' for source in decoded)
+    elements = element_scan(frame(spark, "site_pages", [(1, "url", html)])).orderBy("elem_ord")
+    assert [row.attrs["title"] for row in elements.collect()] == list(decoded.values())
