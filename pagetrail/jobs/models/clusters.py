@@ -21,8 +21,6 @@ SHARES = {
     "slide_share": SLIDE_ACTIONS,
 }
 
-# Visits whose shares agree to within one such step are merged into one weighted point.
-_GRID_STEPS = 50
 # A start among outliers can strand k-means. It starts afresh, a few times at most, while more than
 # this share of the visits' scatter is left within the clusters.
 _GOOD_ENOUGH = 0.4
@@ -50,13 +48,12 @@ def visit_mixes(log: DataFrame) -> DataFrame:
 def fit_centres(mixes: DataFrame) -> DataFrame:
     """``cluster_no`` and the ``SHARES`` of each centre, numbered from the most scrolling down.
 
-    Shares lie between 0 and 1, so the grid bounds the number of points that k-means iterates over,
-    however many visits there are.
+    Visits with exactly the same mix are one weighted point, which changes no result. With no more
+    such points than clusters, each is a centre.
     """
     points = materialize(
-        mixes.groupBy(*(F.floor(F.col(name) * _GRID_STEPS) for name in SHARES))
-        .agg(F.array(*map(F.avg, SHARES)).alias("mix"), F.count("*").alias("visits"))
-        .select("mix", "visits")
+        mixes.groupBy(F.array(*SHARES).alias("mix"))
+        .agg(F.count("*").alias("visits"))
         # A fixed order makes the seeded choice of starting centres repeatable.
         .orderBy("mix")
     )
@@ -87,7 +84,7 @@ def assign_clusters(mixes: DataFrame, centres: DataFrame) -> DataFrame:
 
 def _k_means(points: DataFrame, acceptable_cost: float) -> KMeansModel:
     vectors = points.withColumn("features", array_to_vector(F.col("mix")))
-    k_means = KMeans(k=CLUSTERS, weightCol="visits", maxIter=100, solver="row")
+    k_means = KMeans(k=CLUSTERS, weightCol="visits", maxIter=100, tol=0.0, solver="row")
     models = []
     for seed in range(_MAX_STARTS):
         models.append(k_means.setSeed(seed).fit(vectors))
