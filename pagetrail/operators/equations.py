@@ -1,125 +1,168 @@
 """Solves one linear system per layout: ``value(s) = constant(s) + sum(weight(s, t) * value(t))``.
 
-A layout's sections are cut into blocks of bounded size, and each block is solved exactly inside a
-task. That settles any ordinary layout in a single pass. A layout of several blocks is passed
-through again, each block taking the others' latest values, until the values stop moving: block
-Jacobi iteration.
+Unknowns are eliminated by substituting their equations into the others. That is exact, and its cost
+does not depend on how slowly a chain leaks. Spark does it by joins until a layout's unknowns fit
+one task, which usual layouts do from the start. The task carries on while it is cheap. What it is
+left with is well connected, so GMRES brings its residual down to rounding error in few steps.
 """
 
+import heapq
 import sys
+from collections import defaultdict
 
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pagetrail.functions.columns import holds
-from pagetrail.plans.folds import ordinal
 from pagetrail.plans.joins import lookup
-from pagetrail.plans.timeline import Timeline
-from pagetrail.sources.parts import overlay
 from pagetrail.sources.schemas import SECTION
 from pagetrail.sources.scratch import materialize
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-_OTHER = ("layout_id", "other_ord")
+UNKNOWNS_PER_TASK = 65_536
 
+_OTHER = ("layout_id", "other_ord")
+# A task eliminates an unknown if that makes at most this many terms.
+_MOST_NEW_TERMS = 100
+_RESIDUAL = 1e-14
 
-class NoConvergence(RuntimeError):
-    """The values of a layout of several blocks were still moving after the last allowed pass."""
+# An unknown's weights by the other unknown. Its constant stands under ``None``.
+Equations = dict[int, dict[int | None, float]]
 
 
 def solve_per_layout(
-    constants: DataFrame,
-    weights: DataFrame,
-    block_size: int = 2048,
-    tolerance: float = 1e-12,
-    max_passes: int = 10_000,
+    constants: DataFrame, weights: DataFrame, unknowns_per_task: int = UNKNOWNS_PER_TASK
 ) -> DataFrame:
     """``layout_id, section_ord, value`` for each row of ``constants``.
 
     ``constants`` has ``layout_id, section_ord, constant`` for every unknown, and ``weights`` has
     ``layout_id, section_ord, other_ord, weight``. Neither number may be negative, and the weights
-    must leak, as those of a Markov chain that ends do, so that the solution is unique.
+    must leak, as those of a Markov chain that ends do, so that the solution is unique. An unknown
+    that no constant flows into is exactly 0.
     """
-    terms = weights.select(*SECTION, "other_ord", "weight").union(_as_terms(constants))
-    by_ordinal = terms.withColumn("block", F.floor(F.col("section_ord") / block_size)).withColumn(
-        "other_block", F.floor(F.col("other_ord") / block_size)
-    )
-    solution = _solve_blocks(by_ordinal.where(~_crosses()))
-    crossing = by_ordinal.where(_crosses())
-    if crossing.isEmpty():
-        return solution
-    unsettled = _packed(lookup(terms, crossing, ["layout_id"], "left_semi"), block_size)
-    return overlay(solution, _iterate(unsettled, tolerance, max_passes), SECTION)
+    # A constant is a term without an other_ord.
+    as_terms = constants.select(*SECTION, F.lit(None).cast("int"), "constant")
+    terms = materialize(weights.select(*SECTION, "other_ord", "weight").union(as_terms))
+    ready, eliminated = terms.limit(0), []
+    while not (crowded := _crowded(terms, unknowns_per_task)).isEmpty():
+        ready = ready.union(lookup(terms, crowded, ["layout_id"], "left_anti"))
+        large = lookup(terms, crowded, ["layout_id"], "left_semi")
+        definitions, terms = _eliminate_some(large, seed=len(eliminated))
+        eliminated.append(definitions)
+
+    system = F.collect_list(F.struct("section_ord", "other_ord", "weight")).alias("system")
+    solve = F.arrow_udf(_solve_systems, "array<struct<section_ord int, value double>>")
+    systems = ready.union(terms).groupBy("layout_id").agg(system)
+    values = materialize(systems.select("layout_id", F.inline(solve("system"))))
+    for definitions in reversed(eliminated):
+        filled = lookup(definitions, values.toDF(*_OTHER, "known"), _OTHER, "left")
+        value = F.sum(F.col("weight") * F.coalesce("known", F.lit(1.0))).alias("value")
+        values = values.union(materialize(filled.groupBy(*SECTION).agg(value)))
+    return values
 
 
-def _as_terms(constants: DataFrame, *columns: str) -> DataFrame:
-    """A constant is a term without an ``other_ord``."""
-    no_other = F.lit(None).cast("int").alias("other_ord")
-    return constants.select(*SECTION, no_other, F.col("constant").alias("weight"), *columns)
+def _crowded(terms: DataFrame, most_unknowns: int) -> DataFrame:
+    sizes = terms.where(F.isnull("other_ord")).groupBy("layout_id").count()
+    return sizes.where(F.col("count") > most_unknowns)
 
 
-def _crosses() -> Column:
-    return holds(F.col("block") != F.col("other_block"))
+def _eliminate_some(terms: DataFrame, seed: int) -> tuple[DataFrame, DataFrame]:
+    """The equations of unknowns that do not name each other, and the others' without those.
 
+    An unknown is chosen if it draws a lower lot than all its neighbours: a third of a chain.
+    """
+    own, other = F.col("section_ord"), F.col("other_ord")
+    lots = (F.struct(F.xxhash64(end, F.lit(seed)), end.alias("end")) for end in (own, other))
+    higher = F.greatest(*lots)["end"].alias("section_ord")
+    outdrawn = terms.where(own != other).select("layout_id", higher)
+    loops = terms.where(own == other).groupBy(*SECTION).agg(F.sum("weight").alias("loop"))
+    chosen = lookup(terms.where(~own.eqNullSafe(other)), outdrawn, SECTION, "left_anti")
+    without_loop = (F.col("weight") / (1 - F.coalesce("loop", F.lit(0.0)))).alias("weight")
+    definitions = materialize(
+        lookup(chosen, loops, SECTION, "left").select(*SECTION, other, without_loop)
+    )
 
-def _packed(terms: DataFrame, block_size: int) -> DataFrame:
-    """Block the terms anew, by only the sections that have a weight. Often one block holds all."""
-    ends = terms.where(F.col("other_ord").isNotNull()).select(
-        "layout_id", F.explode(F.array("section_ord", "other_ord")).alias("section_ord")
+    rest = lookup(terms, definitions, SECTION, "left_anti")
+    onward = F.when(F.isnull("factor"), other).otherwise(F.col("further")).alias("other_ord")
+    substituted = (
+        lookup(rest, definitions.toDF(*_OTHER, "further", "factor"), _OTHER, "left")
+        .groupBy(*SECTION, onward)
+        .agg(F.sum(F.col("weight") * F.coalesce("factor", F.lit(1.0))).alias("weight"))
     )
-    block = ordinal().then(lambda place: F.floor(place / block_size))
-    linked = Timeline.of(ends, ["layout_id"], ["section_ord"]).once("section_ord")
-    blocks = materialize(linked.scan(block=block).rows)
-    others = blocks.withColumnsRenamed({"section_ord": "other_ord", "block": "other_block"})
-    return materialize(lookup(lookup(terms, blocks, SECTION), others, _OTHER, "left"))
-
-
-def _iterate(terms: DataFrame, tolerance: float, max_passes: int) -> DataFrame:
-    inner = terms.where(~_crosses()).drop("other_block")
-    moved = F.abs(F.col("value") - F.col("earlier")) > tolerance * F.greatest("value", F.lit(1))
-    values = _solve_blocks(inner)
-    for _ in range(max_passes):
-        earlier = values.withColumnRenamed("value", "earlier")
-        inflow = (
-            lookup(terms.where(_crosses()), earlier.toDF(*_OTHER, "earlier"), _OTHER)
-            .groupBy(*SECTION, "block")
-            .agg(F.sum(F.col("weight") * F.col("earlier")).alias("constant"))
-        )
-        values = _solve_blocks(inner.unionByName(_as_terms(inflow, "block")))
-        if values.join(earlier, list(SECTION)).where(moved).isEmpty():
-            return values
-    raise NoConvergence(f"Values still moved by over {tolerance} after {max_passes} passes.")
-
-
-def _solve_blocks(terms: DataFrame) -> DataFrame:
-    system = F.collect_list(F.struct("section_ord", "other_ord", "weight"))
-    solve = F.arrow_udf(_solve_systems, "array<struct<section_ord int, value double>>")
-    blocks = terms.groupBy("layout_id", "block").agg(system.alias("system"))
-    return materialize(blocks.select("layout_id", F.inline(solve("system"))))
+    return definitions, materialize(substituted)
 
 
 def _solve_systems(systems: pa.Array) -> pa.Array:
+    def solve(system: pa.StructArray) -> list[tuple[int, float]]:
+        equations = defaultdict(lambda: defaultdict(float))
+        columns = (column.to_pylist() for column in system.flatten())
+        for unknown, other, weight in zip(*columns, strict=True):
+            equations[unknown][other] += weight
+        definitions = _eliminate_cheap(equations)
+        values = _gmres(equations) if equations else {}
+        for unknown, terms in reversed(definitions.items()):
+            values[unknown] = sum(weight * values.get(other, 1) for other, weight in terms.items())
+        return list(values.items())
+
     shape = pa.list_(pa.struct([("section_ord", pa.int32()), ("value", pa.float64())]))
-    return pa.array([_solve(*system.values.flatten()) for system in systems], shape)
-
-
-def _solve(sections: pa.Array, others: pa.Array, weights: pa.Array) -> list[tuple[int, float]]:
-    """One block, given as terms; a term without an ``other`` is a constant."""
-    unknowns, rows = np.unique(sections.to_numpy(), return_inverse=True)
-    columns = np.searchsorted(unknowns, others.drop_null().to_numpy())
-    is_constant, amounts = others.is_null().to_numpy(zero_copy_only=False), weights.to_numpy()
-    constants = np.bincount(rows[is_constant], amounts[is_constant], len(unknowns))
-    matrix = np.zeros((len(unknowns), len(unknowns)))
-    np.add.at(matrix, (rows[~is_constant], columns), amounts[~is_constant])
-
-    # What no constant flows into is exactly 0, which elimination would blur.
-    fed = newly_fed = constants > 0
-    while newly_fed.any():
-        newly_fed = matrix[:, newly_fed].any(axis=1) & ~fed
-        fed = fed | newly_fed
-    values = np.linalg.solve(np.eye(len(unknowns)) - matrix, constants)
-    return list(zip(unknowns.tolist(), np.where(fed, values, 0.0).tolist(), strict=True))
+    return pa.array([solve(system.values) for system in systems], shape)
+
+
+def _eliminate_cheap(equations: Equations) -> Equations:
+    """Take unknowns out of ``equations``, cheapest first, and return their own in that order."""
+    users, definitions = defaultdict(set), {}
+    for unknown, terms in equations.items():
+        for other in terms:
+            users[other].add(unknown)
+
+    def cost(unknown: int) -> int:
+        return len(users[unknown]) * len(equations[unknown])
+
+    queue = sorted((cost(unknown), unknown) for unknown in equations)
+    while queue and queue[0][0] <= _MOST_NEW_TERMS:
+        queued_cost, unknown = heapq.heappop(queue)
+        if unknown in definitions or queued_cost != cost(unknown):
+            continue
+        terms, referrers = equations.pop(unknown), users.pop(unknown) - {unknown}
+        leaving = 1 - terms.pop(unknown, 0)
+        terms = definitions[unknown] = {other: weight / leaving for other, weight in terms.items()}
+        for user in referrers:
+            factor = equations[user].pop(unknown)
+            for other, weight in terms.items():
+                equations[user][other] += factor * weight
+        for other in terms:
+            users[other] |= referrers
+            users[other].discard(unknown)
+        for changed in (referrers | terms.keys()) - {None}:
+            heapq.heappush(queue, (cost(changed), changed))
+    return definitions
+
+
+def _gmres(equations: Equations) -> dict[int, float]:
+    """GMRES without restarts, so it needs no more steps than there are unknowns."""
+    place = {unknown: number for number, unknown in enumerate(equations)}
+    constants = np.array([terms.pop(None, 0.0) for terms in equations.values()])
+    rows = np.repeat(np.arange(len(place)), [len(terms) for terms in equations.values()])
+    columns = np.array([place[other] for terms in equations.values() for other in terms])
+    weights = np.array([weight for terms in equations.values() for weight in terms.values()])
+    if not (size := np.linalg.norm(constants)):
+        return dict.fromkeys(place, 0.0)
+
+    # The relative residual is one over the length of the vector normal to the Hessenberg columns.
+    basis, hessenberg, normal = constants[None] / size, np.zeros((1, 0)), np.ones(1)
+    while True:
+        image = basis[-1] - np.bincount(rows, weights * basis[-1][columns], len(place))
+        hessenberg = np.pad(hessenberg, (0, 1))
+        for _ in range(2):
+            hessenberg[:-1, -1] += (overlap := basis @ image)
+            image -= overlap @ basis
+        hessenberg[-1, -1] = rest = np.linalg.norm(image)
+        reach = normal @ hessenberg[:-1, -1]
+        if rest <= _RESIDUAL * abs(reach) or len(basis) == len(place):
+            break
+        basis, normal = np.vstack([basis, image / rest]), np.append(normal, -reach / rest)
+    mixture = np.linalg.lstsq(hessenberg, size * np.eye(len(hessenberg))[0], rcond=0)[0]
+    return dict(zip(place, (mixture @ basis).tolist(), strict=True))

@@ -8,7 +8,7 @@ import pytest
 
 from pagetrail.catalog import with_definitions
 from pagetrail.jobs.scrolls import contact_reach_odds, section_flow_rank, top_section_paths
-from pagetrail.operators.equations import NoConvergence, solve_per_layout
+from pagetrail.operators.equations import solve_per_layout
 from tests.building import scroll, stored_rows, write_tables
 from tests.comparing import run_sql, tuples
 
@@ -74,28 +74,58 @@ def test_contact_odds_satisfy_their_equations(spark, data_dir):
         assert (chance > 0) == any(ids[layout_id][s] == "contact" for s in reachable)
 
 
-def test_a_layout_of_several_blocks_converges_to_the_direct_solution(spark):
-    constants = spark.createDataFrame(
-        [(1, n, float(n == 0)) for n in range(6)] + [(2, 0, 3.0)], CONSTANTS
-    )
-    weights = spark.createDataFrame(
-        [(1, (n + 1) % 5, n, 0.1) for n in range(5)] + [(1, 3, 5, 0.5)], WEIGHTS
-    )
-    direct = tuples(solve_per_layout(constants, weights))
-    in_blocks = tuples(solve_per_layout(constants, weights, block_size=3))
-    assert np.allclose(in_blocks, direct, rtol=0, atol=1e-11)
-    assert in_blocks[-2:] == [(1, 5, 0.0), (2, 0, 3.0)]
-    with pytest.raises(NoConvergence):
-        solve_per_layout(constants, weights, block_size=3, max_passes=1)
-
-
-def test_sections_with_far_apart_ordinals_need_no_long_iteration(spark):
+@pytest.mark.parametrize(
+    ("size", "degree", "per_task"), [(40, 1, 9), (40, 3, 20), (600, 4, 600), (30, 30, 30)]
+)
+def test_any_share_of_the_work_between_joins_and_tasks_gives_the_direct_solution(
+    spark, size, degree, per_task
+):
+    random, matrix = np.random.default_rng(1), np.zeros((size + 2, size + 2))
+    for _ in range(degree):
+        matrix[np.arange(size), random.permutation(size)] += 0.9999 / degree
+    # The last two unknowns feed the others, but nothing feeds them.
+    matrix[[0, size, size + 1], [size, size + 1, size]] = 1e-5, 0.5, 0.5
+    constants = [(1, n, float(n == 0)) for n in range(size + 2)] + [(2, 0, 3.0)]
+    weights = [(1, s, t, float(matrix[s, t])) for s, t in np.argwhere(matrix).tolist()]
+    tables = spark.createDataFrame(constants, CONSTANTS), spark.createDataFrame(weights, WEIGHTS)
+    solution = tuples(solve_per_layout(*tables, unknowns_per_task=per_task + 2))
+    direct = np.linalg.solve(np.eye(size + 2) - matrix, np.eye(size + 2)[0])
+    assert [value for _, _, value in solution[:-1]] == pytest.approx(direct, rel=1e-10, abs=1e-11)
+    assert solution[-3:] == [(1, size, 0.0), (1, size + 1, 0.0), (2, 0, 3.0)]
+
+
+def test_sections_may_have_far_apart_ordinals(spark):
     constants = spark.createDataFrame([(1, 0, 1.0), (1, 10**6, 0.0)], CONSTANTS)
     weights = spark.createDataFrame([(1, 0, 10**6, 0.999), (1, 10**6, 0, 1.0)], WEIGHTS)
-    solution = tuples(solve_per_layout(constants, weights, max_passes=1))
+    solution = tuples(solve_per_layout(constants, weights))
     assert np.allclose(solution, [(1, 0, 1000), (1, 10**6, 1000)])
 
 
+def test_long_rings_that_leak_slowly_are_solved_exactly(spark, tmp_path):
+    # Two visits go twice round each ring. One then leaves, and the other goes to contact.
+    sizes, sections, log = (2048, 2049, 10_000), [], []
+    for size in sizes:
+        names = [None] * size + ["contact"]
+        sections += [(size, n, name, 100.0 * n + 50, 100.0) for n, name in enumerate(names)]
+        for visit, ending in enumerate([[], [size]]):
+            ids = {"layout_id": size, "visitor_id": size, "visit_id": visit}
+            for section in [*range(size), *range(size), *ending]:
+                log.append(scroll(len(log), 100.0 * section + 1, **ids))
+    data_dir = write_tables(tmp_path, interactions=log, sections=sections)
+
+    chances = [row[-1] for row in tuples(contact_reach_odds(spark, data_dir))]
+    assert chances == pytest.approx([chance for n in sizes for chance in [0.5] * n + [1]])
+    expected = []
+    for size in sizes:
+        # Before scaling, a score is 1 plus 0.85 of what flows in, so it settles at 1 / 0.15.
+        settled = 1 / 0.15
+        ring = settled - settled / 3 * 0.85 ** np.arange(1, size + 1)
+        scores = np.append(ring, 1 + 0.85 * settled / 3)
+        expected += list(scores / scores.sum())
+    found = [row[-1] for row in tuples(section_flow_rank(spark, data_dir))]
+    assert found == pytest.approx(expected, rel=1e-10)
+
+
 def test_paths_are_whole_and_counted_by_their_text(spark, tmp_path):
     sections = [(1, n, name, 100.0 * n + 50, 100.0) for n, name in enumerate(["a", "b", "a>b"])]
     walks = [[0, 1], [2], [1, 0], [0, 1] * 5000]
