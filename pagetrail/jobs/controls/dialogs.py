@@ -18,6 +18,8 @@ from pagetrail.sources.tables import read_table
 
 TOP_DIALOGS = 3
 
+_DIALOGS_PER_BLOCK = 128
+
 
 def dialog_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each time a dialog was open: until which close, for how long, and on top of how many others.
@@ -97,28 +99,26 @@ def dead_trigger_clicks(spark: SparkSession, data_dir: str) -> DataFrame:
 def dialog_co_opens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of a page's dialogs that were opened in the same visit, with their Jaccard index.
 
-    Visits are never paired up or expanded. They are first counted per distinct combination of
-    dialogs, and only the combinations are unfolded, each into pairs that are rows of the result.
+    A visit's dialogs stay rows, and meet in a join. Those of a visit with very many are dealt into
+    blocks, so that its pairs are made by many tasks. Every such pair is a row of the result.
     """
-    name = F.concat_ws(":", "family", "target")
-    combinations = materialize(
-        _requests(spark, data_dir)
-        .where(F.col("target").isNotNull())
-        .groupBy("page_id", *VISIT)
-        .agg(F.sort_array(F.collect_set(name)).alias("dialogs"))
-        .groupBy("page_id", "dialogs")
-        .agg(F.count("*").alias("visits"))
-    )
-    members = combinations.select("*", F.posexplode("dialogs").alias("index", "dialog"))
-    later = F.slice("dialogs", F.col("index") + 2, F.size("dialogs"))
+    opened = ["page_id", *VISIT]
+    requests = _requests(spark, data_dir).where(F.col("target").isNotNull())
+    name = F.concat_ws(":", "family", "target").alias("dialog")
+    members = materialize(requests.select(*opened, name).distinct())
+    several = members.groupBy(*opened).count().where(F.col("count") > 1)
+    blocks = F.ceil(F.col("count") / _DIALOGS_PER_BLOCK)
+    sized = lookup(members, several, opened)
+    once = sized.select(*opened, F.pmod(F.hash("dialog"), blocks), "dialog")
+    everywhere = sized.select(*opened, F.explode(F.sequence(F.lit(0), blocks - 1)), "dialog")
     pairs = (
-        # Even one very large combination is unfolded by many tasks.
-        members.repartition("page_id", "dialogs", "dialog")
-        .withColumn("dialog_b", F.explode(later))
-        .groupBy("page_id", F.col("dialog").alias("dialog_a"), "dialog_b")
-        .agg(F.sum("visits").alias("both_visits"))
+        once.toDF(*opened, "block", "dialog_a")
+        .join(everywhere.toDF(*opened, "block", "dialog_b"), [*opened, "block"])
+        .where(F.col("dialog_a") < F.col("dialog_b"))
+        .groupBy("page_id", "dialog_a", "dialog_b")
+        .agg(F.count("*").alias("both_visits"))
     )
-    audiences = members.groupBy("page_id", "dialog").agg(F.sum("visits").alias("visits"))
+    audiences = members.groupBy("page_id", "dialog").count()
     for side in "ab":
         named = audiences.toDF("page_id", f"dialog_{side}", f"visits_{side}")
         pairs = pairs.join(named, ["page_id", f"dialog_{side}"])

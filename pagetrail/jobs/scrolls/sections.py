@@ -14,6 +14,7 @@ from pagetrail.plans.folds import following
 from pagetrail.plans.joins import lookup
 from pagetrail.sources.runs import Run
 from pagetrail.sources.schemas import EVENT_ORDER, SECTION, VISIT
+from pagetrail.sources.scratch import materialize
 from pagetrail.sources.tables import read_table
 
 # 2**14 registers: at most 16 kB per summary, for a standard error of 0.8%.
@@ -50,19 +51,27 @@ def section_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     log = read_table(spark, data_dir, "interactions")
     spans = section_spans(read_table(spark, data_dir, "sections"))
-    visits = F.count_distinct(*VISIT)
 
-    audiences = log.groupBy("layout_id").agg(visits.alias("layout_visits"))
-    reached = interval_match(scrolls_of(log), spans).groupBy(*SECTION).agg(visits.alias("reached"))
-    last = F.max(F.struct(*EVENT_ORDER, "layout_id", "scroll_y")).alias("last")
-    last_scrolls = scrolls_of(log).groupBy(*VISIT).agg(last).select("last.*")
-    exits = interval_match(last_scrolls, spans).groupBy(*SECTION).agg(F.count("*").alias("exits"))
+    # One pass over the log leaves a row per visit and section, and one for the layout's remainder.
+    is_scroll = is_action("scroll")
+    probes = log.withColumn("scroll_y", F.when(is_scroll, F.col("scroll_y")))
+    touched = materialize(
+        interval_match(probes, spans, how="left")
+        .groupBy(*VISIT, *SECTION)
+        .agg(F.max(F.when(is_scroll, F.struct(*EVENT_ORDER))).alias("last_here"))
+    )
+    audiences = touched.groupBy("layout_id").agg(F.count_distinct(*VISIT).alias("layout_visits"))
+    ends = touched.groupBy(*VISIT).agg(F.max("last_here").alias("last"))
+    reached = (
+        lookup(touched, ends, VISIT)
+        .groupBy(*SECTION)
+        .agg(F.count("*").alias("reached"), F.count_if(F.expr("last_here = last")).alias("exits"))
+    )
 
     counts = ["layout_visits", "reached", "exits"]
     every_section = (
         lookup(spans, audiences, ["layout_id"], "left")
         .join(reached, list(SECTION), "left")
-        .join(exits, list(SECTION), "left")
         .fillna(0, counts)
     )
     share = F.try_divide("reached", "layout_visits").alias("reach_share")

@@ -5,10 +5,13 @@ the store with that, whatever other tabs did meanwhile. So a visit inherits from
 toggled last before it began, and a visitor's visits form a tree rather than one sequence.
 """
 
-from pyspark.sql import DataFrame
+import operator
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pagetrail.operators.theme import toggles_of
+from pagetrail.plans.chains import fold_from_roots
 from pagetrail.plans.folds import latest, running_count
 from pagetrail.plans.joins import lookup
 from pagetrail.plans.timeline import Timeline
@@ -43,16 +46,17 @@ def flips_before_load(log: DataFrame) -> DataFrame:
 def _add_up_to_roots(visits: DataFrame) -> DataFrame:
     """Add the ``flips`` of each visit's ancestors to its own.
 
-    Every pass skips from parent to grandparent, so a chain of n visits takes log2(n) passes.
+    Only the visits that others inherit from take part in the passes; the rest look up their parent.
     """
     visits = materialize(visits)
-    while not visits.where(F.col("parent_id").isNotNull()).isEmpty():
-        above = F.struct("parent_id", "flips").alias("above")
-        parents = visits.select("visitor_id", above, F.col("visit_id").alias("parent_id"))
-        skipped = {
-            "parent_id": F.col("above.parent_id"),
-            "flips": F.col("flips") + F.coalesce("above.flips", F.lit(0)),
-        }
-        joined = lookup(visits, parents, ["visitor_id", "parent_id"], "left")
-        visits = materialize(joined.withColumns(skipped).drop("above"))
-    return visits.drop("parent_id")
+
+    def node(visit_id: str) -> Column:
+        return F.when(F.isnotnull(visit_id), F.struct("visitor_id", F.col(visit_id).alias("id")))
+
+    tree = visits.withColumns({"node": node("visit_id"), "parent": node("parent_id")})
+    parents = lookup(tree, tree.select(F.col("parent").alias("node")), ["node"], "left_semi")
+    inherited = fold_from_roots(parents.withColumnRenamed("flips", "value"), operator.add)
+    flips = (F.col("flips") + F.coalesce("inherited", F.lit(0))).alias("flips")
+    return lookup(tree, inherited.toDF("parent", "inherited"), ["parent"], "left").select(
+        *VISIT, "earlier_toggles", flips
+    )
