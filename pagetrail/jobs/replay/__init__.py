@@ -7,7 +7,12 @@ from pagetrail.jobs.replay.pieces import (
     open_set,
     toggle_state,
 )
-from pagetrail.jobs.replay.states import click_state_replay, late_event_repair, replay_from_snapshot
+from pagetrail.jobs.replay.states import (
+    click_state_replay,
+    late_event_repair,
+    page_aware_replay,
+    replay_from_snapshot,
+)
 from pagetrail.jobs.replay.themes import (
     daily_theme_share,
     saved_state_audit,
@@ -27,6 +32,7 @@ __all__ = [
     "latch_state",
     "late_event_repair",
     "open_set",
+    "page_aware_replay",
     "replay_from_snapshot",
     "saved_state_audit",
     "state_labels",

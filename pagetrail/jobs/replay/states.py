@@ -6,10 +6,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagetrail.functions.events import is_late
-from pagetrail.operators.replay import STATE, STATES_SCHEMA, Snapshot, corrections, replay
+from pagetrail.operators.handlers import mark_blocked
+from pagetrail.operators.replay import (
+    STATE,
+    STATES_SCHEMA,
+    Snapshot,
+    corrections,
+    replay,
+    replay_without,
+)
+from pagetrail.page import LIGHT, MOON
+from pagetrail.plans.joins import lookup
 from pagetrail.sources.parts import KeyedTable
 from pagetrail.sources.runs import Run
 from pagetrail.sources.schemas import VISIT
+from pagetrail.sources.scratch import materialize
 
 DEFAULT_CUT = datetime(2025, 2, 17, 16, tzinfo=UTC)
 
@@ -25,6 +36,28 @@ def click_state_replay(spark: SparkSession, data_dir: str, out_dir: str | None =
     return run.write("event_states", states.drop("ts"))
 
 
+def page_aware_replay(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The state after every event as the real page had it, and whether the plain replay differs.
+
+    A click is ``blocked``, and changes nothing, if its page lacks the dialog or a control that its
+    handler needs. A page without a theme button shows the light theme, while the visitor's own
+    lives on for other pages. Writes the result as ``event_states``.
+    """
+    run = Run(spark, data_dir, out_dir)
+    log, start = run.read("interactions"), Snapshot.from_store(run.read("saved_state"))
+    layouts, elements = run.read("layouts"), run.read("page_elements")
+    states = replay_without(
+        log, start, lambda events: mark_blocked(events, layouts, elements), ignored="blocked"
+    )
+    shown = {
+        name: F.when(F.col("themeless"), unset).otherwise(F.col(name))
+        for name, unset in {"theme": LIGHT, "icon": MOON}.items()
+    }
+    differs = (F.struct(*STATE) != F.col("in_full")).alias("differs")
+    compared = states.withColumns(shown).select("event_id", "blocked", *STATE, differs)
+    return run.write("event_states", compared)
+
+
 def replay_from_snapshot(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, cut: datetime = DEFAULT_CUT
 ) -> DataFrame:
@@ -54,6 +87,10 @@ def late_event_repair(spark: SparkSession, data_dir: str, out_dir: str | None =
     log, start = run.read("interactions"), Snapshot.from_store(run.read("saved_state"))
     states = KeyedTable(run.publish("states"), STATES_SCHEMA, ["event_id"])
     states.create(replay(log.where(~is_late()), start))
-    fixes = run.write("corrections", corrections(states.read(before=1), replay(log, start)))
+
+    # Only a visitor with a late event can have a wrong state.
+    affected = materialize(log.where(is_late()).select("visitor_id").distinct())
+    stored, events = (lookup(t, affected, ["visitor_id"]) for t in (states.read(before=1), log))
+    fixes = run.write("corrections", corrections(stored, replay(materialize(events), start)))
     states.upsert(1, fixes)
     return fixes.select("event_id", "repair", *STATE)

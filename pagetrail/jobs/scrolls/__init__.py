@@ -28,6 +28,7 @@ from pagetrail.jobs.scrolls.tracking import (
     interval_edges,
     interval_match,
     scroll_active_links,
+    scroll_highlight_replay,
     scroll_section_tracking,
     threshold_flags,
 )
@@ -47,6 +48,7 @@ __all__ = [
     "scroll_depth_by_width",
     "scroll_handler_failures",
     "scroll_heatmap",
+    "scroll_highlight_replay",
     "scroll_section_tracking",
     "section_dwell",
     "section_flow_rank",

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from pagetrail.functions.columns import nan_to_null, report
-from pagetrail.operators import edges, flags, intervals, links
+from pagetrail.operators import edges, flags, highlights, intervals, links
 from pagetrail.operators.intervals import section_or_none, section_spans
 from pagetrail.operators.log import distinct_events, scrolls_of
 from pagetrail.sources.tables import read_table
@@ -66,6 +66,20 @@ def scroll_active_links(spark: SparkSession, data_dir: str) -> DataFrame:
     return report(lit, "event_id", "link_ord", "href", "active")
 
 
+def scroll_highlight_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The menu links that were really lit after every scroll, as the page's handler leaves them.
+
+    The handler stops at the first section without a link, ``stopped_at``, so later links keep
+    their old state. ``differs`` marks the scrolls at which that showed.
+    """
+    lit = highlights.highlight_replay(
+        scrolls_of(read_table(spark, data_dir, "interactions")),
+        section_spans(read_table(spark, data_dir, "sections")),
+        read_table(spark, data_dir, "links"),
+    )
+    return report(lit, *lit.columns)
+
+
 def active_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each menu link that stands for a section, how many scrolls left it highlighted."""
     scrolls = scrolls_of(read_table(spark, data_dir, "interactions"))

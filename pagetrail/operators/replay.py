@@ -5,13 +5,14 @@ state. A snapshot's effects have no time, so they sort before their visitor's ev
 state up. That takes the place of a join, and the whole replay is one shuffle by visitor.
 """
 
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pagetrail.functions import events
-from pagetrail.functions.columns import comma_joined
+from pagetrail.functions.columns import comma_joined, holds
 from pagetrail.operators.flags import state_labels
 from pagetrail.operators.state import (
     carried_position,
@@ -22,6 +23,7 @@ from pagetrail.operators.state import (
 )
 from pagetrail.operators.theme import stored_flags
 from pagetrail.page import CAROUSEL_SLIDES, DARK, PORTFOLIO, SERVICE, SUN
+from pagetrail.plans.folds import Fold
 from pagetrail.plans.timeline import Timeline
 from pagetrail.sources.folders import Folder
 from pagetrail.sources.parts import overlay
@@ -72,30 +74,28 @@ def replay(log: DataFrame, start: Snapshot) -> DataFrame:
 
     The events must all come after those that ``start`` covers.
     """
-    effects = _event_effects(log)
-    effects = effects.unionByName(_theme_effects(start.themes), allowMissingColumns=True)
-    if start.visits is not None:
-        effects = effects.unionByName(_visit_effects(start.visits), allowMissingColumns=True)
+    states = _effects(log, start).scan(**_state_folds(F.col)).rows.where(F.isnotnull("event_id"))
+    return state_labels(states).select("event_id", "ts", *VISIT, *STATE)
 
-    in_visit = {
-        "menu_open": latch_state(F.col("set_menu"), ~F.col("set_menu")),
-        "position": carried_position(F.col("set_position")),
-        "slide": cyclic_cursor(F.col("move_slide"), F.col("set_slide"), CAROUSEL_SLIDES),
-    }
-    for name in _DIALOG_SETS:
-        in_visit[name] = open_set(F.col(f"add_{name}"), F.col(f"clear_{name}")).then(comma_joined)
-    states = (
-        Timeline.of(log, ["visitor_id"], EVENT_ORDER)
-        .over(effects)
-        .once("event_id")
-        .scan(
-            dark=toggle_state(F.col("flip_dark")),
-            sun=toggle_state(F.col("flip_sun")),
-            **{name: fold.per("visit_id") for name, fold in in_visit.items()},
-        )
-        .rows.where(F.col("event_id").isNotNull())
+
+def replay_without(
+    log: DataFrame, start: Snapshot, mark: Callable[[DataFrame], DataFrame], ignored: str
+) -> DataFrame:
+    """Like :func:`replay`, if the events flagged in the column ``ignored`` changed nothing.
+
+    ``mark`` adds that column to the log; all that it adds is passed on. ``in_full`` is a struct of
+    the ``STATE`` with every event counted. Both replays share one shuffle.
+    """
+    marked = mark(log)
+    marks = [name for name in marked.columns if name not in log.columns]
+    counting = _state_folds(lambda effect: F.when(~holds(F.col(ignored)), F.col(effect)))
+    both = _effects(log, start, marked, marks).scan(
+        **_state_folds(F.col), **{f"own_{name}": fold for name, fold in counting.items()}
     )
-    return state_labels(states).select("event_id", "ts", *VISIT, *STATE)
+    full = state_labels(both.rows.where(F.isnotnull("event_id")))
+    own = {name: F.col(f"own_{name}") for name in counting}
+    states = state_labels(full.withColumn("in_full", F.struct(*STATE)).withColumns(own))
+    return states.select("event_id", "ts", *VISIT, *marks, *STATE, "in_full")
 
 
 def last_states(states: DataFrame, keys: tuple[str, ...] = VISIT) -> DataFrame:
@@ -119,7 +119,33 @@ def corrections(stored: DataFrame, right: DataFrame) -> DataFrame:
     return compared.where(F.col("repair").isNotNull()).drop("old")
 
 
-def _event_effects(log: DataFrame) -> DataFrame:
+def _effects(
+    log: DataFrame, start: Snapshot, marked: DataFrame | None = None, marks: Sequence[str] = ()
+) -> Timeline:
+    """Each visitor's effects in order: those that set up ``start``, then each event's once."""
+    effects = _event_effects(log if marked is None else marked, marks)
+    effects = effects.unionByName(_theme_effects(start.themes), allowMissingColumns=True)
+    if start.visits is not None:
+        effects = effects.unionByName(_visit_effects(start.visits), allowMissingColumns=True)
+    return Timeline.of(log, ["visitor_id"], EVENT_ORDER).over(effects).once("event_id")
+
+
+def _state_folds(effect: Callable[[str], Column]) -> dict[str, Fold]:
+    in_visit = {
+        "menu_open": latch_state(effect("set_menu"), ~effect("set_menu")),
+        "position": carried_position(effect("set_position")),
+        "slide": cyclic_cursor(effect("move_slide"), effect("set_slide"), CAROUSEL_SLIDES),
+    }
+    for name in _DIALOG_SETS:
+        in_visit[name] = open_set(effect(f"add_{name}"), effect(f"clear_{name}")).then(comma_joined)
+    return {
+        "dark": toggle_state(effect("flip_dark")),
+        "sun": toggle_state(effect("flip_sun")),
+        **{name: fold.per("visit_id") for name, fold in in_visit.items()},
+    }
+
+
+def _event_effects(log: DataFrame, marks: Sequence[str]) -> DataFrame:
     effects = {
         "flip_dark": events.is_action("theme_toggle"),
         "flip_sun": events.is_action("theme_toggle"),
@@ -132,7 +158,7 @@ def _event_effects(log: DataFrame) -> DataFrame:
         opens = events.is_action(family.open_action) & F.col("target").isNotNull()
         effects[f"add_{name}"] = F.when(opens, F.array("target"))
         effects[f"clear_{name}"] = events.is_action(family.close_action)
-    return log.withColumns(effects).select(*VISIT, *EVENT_ORDER, *effects)
+    return log.withColumns(effects).select(*VISIT, *EVENT_ORDER, *marks, *effects)
 
 
 def _theme_effects(themes: DataFrame) -> DataFrame:

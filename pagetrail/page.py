@@ -52,6 +52,23 @@ SCRIPT_CLASSES = (
 # The controls without which the script stops while loading, in the order it binds them.
 REQUIRED_CONTROLS = ("theme-btn", "scrollToTop-btn", "nav-menu-btn", "nav-close-btn")
 
+# The classes that a page needs for a click to have a handler. A missing control stops the script,
+# so a handler also needs the controls that are bound before it.
+_MENU_NEEDS = ("theme-btn", "scrollToTop-btn", "nav-menu-btn", "navigation")
+ACTION_NEEDS = {
+    "service_close": ("modal-close-btn",),
+    "portfolio_close": ("portfolio-close-btn",),
+    "theme_toggle": ("theme-btn",),
+    "scroll_top": ("theme-btn", "scrollToTop-btn"),
+    "menu_open": _MENU_NEEDS,
+    "menu_close": (*_MENU_NEEDS, "nav-close-btn"),
+    "nav_click": (*_MENU_NEEDS, "nav-close-btn"),
+}
+
+# What the addresses of the carousel's and the animations' library files contain.
+CAROUSEL_LIBRARY = "swiper"
+REVEAL_LIBRARY = "scrollreveal"
+
 # The actions that the log records besides "scroll".
 CLICK_ACTIONS = (
     "scroll_top",
