@@ -2,6 +2,7 @@
 
 from pagetrail.jobs.pages.animations import (
     reveal_finish_times,
+    reveal_play_counts,
     reveal_rule_conflicts,
     rule_assign,
     selector_coverage,
@@ -12,6 +13,7 @@ from pagetrail.jobs.pages.audits import (
     class_typo_candidates,
     dialog_pairing_audit,
     page_script_failures,
+    script_dependency_audit,
     unusable_dialog_audit,
 )
 from pagetrail.jobs.pages.loading import (
@@ -45,8 +47,10 @@ __all__ = [
     "page_script_failures",
     "positional_pair",
     "reveal_finish_times",
+    "reveal_play_counts",
     "reveal_rule_conflicts",
     "rule_assign",
+    "script_dependency_audit",
     "selector_coverage",
     "stagger_schedule",
     "unusable_dialog_audit",

@@ -7,9 +7,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagetrail.functions.columns import comma_joined, report
+from pagetrail.functions.elements import has_tag
 from pagetrail.operators import rules
+from pagetrail.operators.ancestry import nearest_ancestors
+from pagetrail.operators.edges import interval_edges
+from pagetrail.operators.intervals import section_spans
+from pagetrail.operators.log import scrolls_of
 from pagetrail.operators.selectors import in_document_order
+from pagetrail.plans.folds import running_count
+from pagetrail.plans.joins import lookup
 from pagetrail.plans.timeline import Timeline
+from pagetrail.sources.schemas import EVENT_ORDER, VISIT
+from pagetrail.sources.scratch import materialize
 from pagetrail.sources.tables import read_table
 
 
@@ -33,9 +42,8 @@ def selector_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     that is dead or redundant.
     """
     reveal_rules = read_table(spark, data_dir, "reveal_rules")
-    pages = in_document_order(read_table(spark, data_dir, "page_elements"))
     reach = (
-        rules.path_matches(pages, reveal_rules)
+        rules.path_matches(read_table(spark, data_dir, "page_elements"), reveal_rules)
         .rows.groupBy("page_id", "elem_ord", "rule_id")
         .agg(F.collect_list("path_no").alias("paths"))
         .withColumn("path_no", F.explode("paths"))
@@ -69,9 +77,11 @@ def reveal_rule_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def reveal_finish_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """When each page's last animation ends and by which rule, to find pages that animate too long.
 
-    A rule's last element ends last, so counting its elements is enough.
+    A rule's last element ends last, or its first if the interval is negative, so counting its
+    elements is enough.
     """
-    finish = F.col("delay_ms") + (F.col("count") - 1) * F.col("interval_ms") + F.col("duration_ms")
+    stagger = F.greatest(F.lit(0), (F.col("count") - 1) * F.col("interval_ms"))
+    finish = F.col("delay_ms") + stagger + F.col("duration_ms")
     finishes = (
         _assigned(spark, data_dir)
         .rows.groupBy("page_id", "rule_id", "delay_ms", "interval_ms", "duration_ms")
@@ -87,6 +97,65 @@ def reveal_finish_times(spark: SparkSession, data_dir: str) -> DataFrame:
     return pages.join(finishes, "page_id", "left").fillna(0, ["animations"])
 
 
+def reveal_play_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each rule's animations played and replayed on each page, and how many never did.
+
+    An animation plays whenever a visit scrolls into the innermost section around its element, or
+    only the first time if its rule does not reset. Animations outside all sections are left out.
+    Animations and entries are each counted per section and then multiplied, never paired.
+    """
+    section = ["page_id", "section_ord"]
+    animations = (
+        _assigned(spark, data_dir)
+        .rows.join(_enclosing_sections(spark, data_dir), ["page_id", "elem_ord"])
+        .groupBy(*section, "rule_id", "resets")
+        .count()
+    )
+    count, visits = F.col("count"), F.col("visits")
+    plays = F.when(F.col("resets"), F.col("entries")).otherwise(visits)
+    return (
+        animations.join(_section_entries(spark, data_dir), section, "left")
+        .fillna(0, ["entries", "visits"])
+        .groupBy("page_id", "rule_id")
+        .agg(
+            F.sum(count).alias("animations"),
+            F.sum(count * plays).alias("plays"),
+            F.sum(count * (plays - visits)).alias("replays"),
+            F.sum(F.when(visits == 0, count).otherwise(0)).alias("unplayed"),
+        )
+    )
+
+
 def _assigned(spark: SparkSession, data_dir: str) -> Timeline:
-    pages = in_document_order(read_table(spark, data_dir, "page_elements"))
-    return rules.rule_assign(pages, read_table(spark, data_dir, "reveal_rules"))
+    elements = read_table(spark, data_dir, "page_elements")
+    return rules.rule_assign(elements, read_table(spark, data_dir, "reveal_rules"))
+
+
+def _enclosing_sections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``page_id, elem_ord, section_ord`` of each element that is a section or lies inside one."""
+    elements = read_table(spark, data_dir, "page_elements").drop("classes", "attrs")
+    is_section = has_tag("section")
+    own = running_count(is_section).then(lambda sections: F.when(is_section, sections - 1))
+    placed = nearest_ancestors(in_document_order(elements).scan(own=own), outer=F.col("own")).rows
+    innermost = F.coalesce("own", "outer").alias("section_ord")
+    return placed.select("page_id", "elem_ord", innermost).dropna()
+
+
+def _section_entries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``page_id, section_ord, entries, visits``. A visit keeps a separate state for each page."""
+    layouts = read_table(spark, data_dir, "layouts").where(F.isnotnull("page_id"))
+    scrolls = scrolls_of(read_table(spark, data_dir, "interactions"))
+    page_views = lookup(scrolls, layouts, ["layout_id"]).select(
+        "visitor_id",
+        F.struct("visit_id", "page_id").alias("visit_id"),
+        *EVENT_ORDER,
+        "layout_id",
+        "scroll_y",
+    )
+    spans = section_spans(read_table(spark, data_dir, "sections"))
+    return (
+        interval_edges(materialize(page_views), spans, initial=F.lit(False))
+        .where(F.col("edge") == "enter")
+        .groupBy(F.col("visit_id.page_id").alias("page_id"), "section_ord")
+        .agg(F.count("*").alias("entries"), F.count_distinct(*VISIT).alias("visits"))
+    )

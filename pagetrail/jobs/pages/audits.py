@@ -3,12 +3,19 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pagetrail.functions.columns import any_of, report, rows_for
+from pagetrail.functions.columns import any_of, holds, report, rows_for
 from pagetrail.functions.elements import attribute, has_class, has_tag
 from pagetrail.operators.ancestry import first_descendant, nearest_ancestors
 from pagetrail.operators.pairing import dialog_parts, dialog_wiring, positional_pair
 from pagetrail.operators.selectors import in_document_order
-from pagetrail.page import DIALOG_FAMILIES, REQUIRED_CONTROLS, SCRIPT_CLASSES, DialogFamily
+from pagetrail.page import (
+    CAROUSEL_LIBRARY,
+    DIALOG_FAMILIES,
+    REQUIRED_CONTROLS,
+    REVEAL_LIBRARY,
+    SCRIPT_CLASSES,
+    DialogFamily,
+)
 from pagetrail.plans.joins import lookup
 from pagetrail.sources.schemas import VISIT
 from pagetrail.sources.scratch import materialize
@@ -24,16 +31,7 @@ def page_script_failures(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(F.array_compact(F.array(*lacks)).alias("lacking"))
         .where(F.size("lacking") > 0)
     )
-    layouts = lookup(read_table(spark, data_dir, "layouts"), failing, ["page_id"])
-    views = read_table(spark, data_dir, "interactions").select("layout_id", *VISIT).distinct()
-    traffic = (
-        lookup(views, layouts, ["layout_id"])
-        .groupBy("page_id")
-        .agg(
-            F.count_distinct(*VISIT).alias("visits"),
-            F.count_distinct("visitor_id").alias("visitors"),
-        )
-    )
+    traffic = _page_traffic(spark, data_dir)
     return report(
         failing.join(traffic, "page_id", "left").fillna(0, ["visits", "visitors"]),
         "page_id",
@@ -44,6 +42,46 @@ def page_script_failures(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def script_dependency_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each page's two libraries and two stylesheets are ``ok``, ``missing`` or ``late``.
+
+    A library is late if it loads after the page's own script, ``main_ord``: the last external
+    script that is neither library. ``visits`` is the page's traffic, whatever the status.
+    """
+
+    def matches(name: str, pattern: str) -> Column:
+        # Without further flags, Java ignores the case of ASCII letters only.
+        return holds(attribute(name).rlike(f"(?is){pattern}"))
+
+    is_script = has_tag("script") & matches("src", ".")
+    is_style = has_tag("link") & matches("rel", r"^stylesheet\z") & matches("href", ".")
+    scripts = {
+        "carousel_script": is_script & matches("src", CAROUSEL_LIBRARY),
+        "reveal_script": is_script & matches("src", REVEAL_LIBRARY),
+    }
+    providers = scripts | {
+        "carousel_style": is_style & matches("href", CAROUSEL_LIBRARY),
+        "page_style": is_style & ~matches("href", CAROUSEL_LIBRARY),
+    }
+    place = F.col("elem_ord")
+    pages = (
+        read_table(spark, data_dir, "page_elements")
+        .groupBy("page_id")
+        .agg(
+            F.max(F.when(is_script & ~any_of(scripts.values()), place)).alias("main_ord"),
+            *(F.min(F.when(provides, place)).alias(name) for name, provides in providers.items()),
+        )
+        .join(_page_traffic(spark, data_dir), "page_id", "left")
+        .fillna(0, ["visits"])
+        .unpivot(["page_id", "main_ord", "visits"], list(providers), "dependency", "provider_ord")
+    )
+    is_late = F.col("dependency").isin(*scripts) & (F.col("provider_ord") > F.col("main_ord"))
+    status = F.when(F.isnull("provider_ord"), "missing").when(is_late, "late").otherwise("ok")
+    return report(
+        pages, "page_id", "dependency", "provider_ord", "main_ord", status.alias("status"), "visits"
+    )
+
+
 def dialog_pairing_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each trigger opens the dialog placed beside it: the first one inside its parent.
 
@@ -137,6 +175,19 @@ def class_typo_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _page_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``page_id, visits, visitors`` for the pages that have any."""
+    views = read_table(spark, data_dir, "interactions").select("layout_id", *VISIT).distinct()
+    return (
+        lookup(views, read_table(spark, data_dir, "layouts"), ["layout_id"])
+        .groupBy("page_id")
+        .agg(
+            F.count_distinct(*VISIT).alias("visits"),
+            F.count_distinct("visitor_id").alias("visitors"),
+        )
+    )
+
+
 def _dialogs_beside_triggers(elements: DataFrame) -> DataFrame:
     """``page_id, family, trigger_ord, beside_ord`` for each trigger.
 

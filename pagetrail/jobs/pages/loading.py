@@ -47,8 +47,8 @@ def page_load_reveal_plan(
     Writes the result as ``reveal_plan``.
     """
     run = Run(spark, data_dir, out_dir)
-    pages = in_document_order(materialize(markup.element_scan(run.read("site_pages"))))
-    schedule = stagger_schedule(rule_assign(pages, run.read("reveal_rules")))
+    elements = markup.element_scan(run.read("site_pages"))
+    schedule = stagger_schedule(rule_assign(elements, run.read("reveal_rules"), read_once=True))
     options = ("start_ms", "duration_ms", "origin", "distance", "resets")
     return run.write("reveal_plan", report(schedule, "page_id", "elem_ord", "rule_id", *options))
 

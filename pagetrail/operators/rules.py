@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pagetrail.functions.elements import attribute_contains, has_class, has_tag
+from pagetrail.operators.selectors import in_document_order
 from pagetrail.page import REVEAL_DEFAULTS
 from pagetrail.plans.folds import ordinal, running_max
 from pagetrail.plans.timeline import Timeline
@@ -24,18 +25,24 @@ def rule_paths(rules: DataFrame) -> DataFrame:
     return rules.select("rule_id", F.posexplode("paths").alias("path_no", "path"))
 
 
-def path_matches(pages: Timeline, rules: DataFrame) -> Timeline:
+def path_matches(elements: DataFrame, rules: DataFrame, read_once: bool = False) -> Timeline:
     """A row with ``page_id, elem_ord, rule_id, path_no`` for each path and element it matches.
 
-    ``pages`` is the elements in document order. A step stays a candidate only inside a surviving
-    candidate for the step before it, which a running maximum of ``end_ord`` tells.
+    A step stays a candidate only inside a surviving candidate for the step before it, which a
+    running maximum of ``end_ord`` tells. Set ``read_once`` if the elements are costly to compute;
+    the candidates, which are few and narrow, are then stored.
     """
     paths = rule_paths(rules).withColumn("length", F.size("path"))
     longest = paths.agg(F.max("length")).first()[0] or 0
     steps = paths.select("*", F.posexplode("path").alias("depth", "step")).drop("path")
 
     # An element's inner steps sort before its outer ones, so it is never its own ancestor.
-    candidates = pages.transform(lambda rows: _step_candidates(rows, steps), ["steps_left"])
+    if read_once:
+        stored = materialize(_step_candidates(elements, steps))
+        candidates = Timeline.of(stored, ["page_id"], ["elem_ord", "steps_left"])
+    else:
+        pages = in_document_order(elements)
+        candidates = pages.transform(lambda rows: _step_candidates(rows, steps), ["steps_left"])
     own_depth, is_last = F.col("depth"), F.col("steps_left") == 0
     for depth in range(1, longest):
         outer_end = F.when(own_depth == depth - 1, F.col("end_ord"))
@@ -50,7 +57,10 @@ def path_matches(pages: Timeline, rules: DataFrame) -> Timeline:
 
 
 def rule_assign(
-    pages: Timeline, rules: DataFrame, defaults: Mapping[str, object] = REVEAL_DEFAULTS
+    elements: DataFrame,
+    rules: DataFrame,
+    defaults: Mapping[str, object] = REVEAL_DEFAULTS,
+    read_once: bool = False,
 ) -> Timeline:
     """One row per element and rule that claims it, with the rule's options.
 
@@ -59,7 +69,7 @@ def rule_assign(
     options = rules.drop("paths").withColumns(
         {name: F.coalesce(name, F.lit(default)) for name, default in defaults.items()}
     )
-    matches = path_matches(pages, rules)
+    matches = path_matches(elements, rules, read_once)
     claim = (*matches.keys, *matches.order, "rule_id")
     return matches.transform(lambda rows: rows.select(*claim).distinct().join(options, "rule_id"))
 

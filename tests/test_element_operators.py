@@ -60,8 +60,8 @@ def test_rules_fall_back_to_defaults_and_stagger_their_elements(spark, page):
         {"rule_id": 3, "paths": [[{"class_name": "li"}]]},
         {"rule_id": 4, "paths": []},
     ]
-    pages = in_document_order(page("<ul><li><li><li></ul>"))
-    schedule = stagger_schedule(rule_assign(pages, frame(spark, "reveal_rules", rules)))
+    elements = page("<ul><li><li><li></ul>")
+    schedule = stagger_schedule(rule_assign(elements, frame(spark, "reveal_rules", rules)))
     assert tuples(schedule, "elem_ord", "rule_id", "start_ms", "duration_ms", "resets") == [
         (0, 2, 100, 0, False),
         (1, 1, 500, 2500, True),
@@ -72,7 +72,7 @@ def test_rules_fall_back_to_defaults_and_stagger_their_elements(spark, page):
 
 def test_a_path_can_be_very_long(spark, page):
     rules = frame(spark, "reveal_rules", [{"rule_id": 1, "paths": [[{"tag": "div"}] * 40]}])
-    assert ordinals(path_matches(in_document_order(page("<div>" * 42)), rules).rows) == [39, 40, 41]
+    assert ordinals(path_matches(page("<div>" * 42), rules).rows) == [39, 40, 41]
 
 
 def test_the_nearest_ancestor_is_found_after_a_nearer_one_has_closed(page):
