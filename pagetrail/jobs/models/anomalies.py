@@ -39,7 +39,10 @@ SIGNS = {
     "odd_order": Sign("mean_surprise", 1, 0.1),
     "fixed_stride": Sign("same_stride_share", 1, 0.1),
     "off_page": Sign("off_page_share", 1, 0.1),
+    "jumpy": Sign("mean_stride_share", 1, 0.1),
+    "rehearsed": Sign("repeated_move_share", 1, 0.1),
 }
+TRAITS = tuple(sign.trait for sign in SIGNS.values())
 
 # A visit with this many events gets half its score; a handful of events prove little.
 _HALF_EVIDENCE_EVENTS = 10
@@ -58,8 +61,7 @@ def unusual_visit_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     log = read_table(spark, data_dir, "interactions")
     visits = materialize(visit_traits(log, section_spans(read_table(spark, data_dir, "sections"))))
-    traits = [sign.trait for sign in SIGNS.values()]
-    quartiles = (F.percentile_approx(trait, [0.25, 0.5, 0.75]).alias(trait) for trait in traits)
+    quartiles = (F.percentile_approx(trait, [0.25, 0.5, 0.75]).alias(trait) for trait in TRAITS)
     norms = visits.agg(*quartiles).first()
 
     def excess(sign: Sign) -> Column:
@@ -74,7 +76,7 @@ def unusual_visit_scores(spark: SparkSession, data_dir: str) -> DataFrame:
         .withColumn("score", evidence * F.sqrt(sum(F.col(name) ** 2 for name in SIGNS)))
         .withColumn("unusual", F.col("score") >= UNUSUAL_SCORE)
         .withColumn("reason", F.when(F.col("score") > 0, strongest["name"]))
-        .select(*VISIT, "events", "score", "unusual", "reason", *traits)
+        .select(*VISIT, "events", "score", "unusual", "reason", *TRAITS)
     )
 
 
@@ -93,7 +95,23 @@ def visit_traits(log: DataFrame, spans: DataFrame) -> DataFrame:
             F.avg("surprise").alias("mean_surprise"),
             F.avg(F.col("same_stride").cast("int")).alias("same_stride_share"),
             F.avg(F.col("off_page").cast("int")).alias("off_page_share"),
+            F.avg("stride_share").alias("mean_stride_share"),
         )
+        .join(_repeated_moves(steps), list(VISIT), "left")
+    )
+
+
+def _repeated_moves(steps: DataFrame) -> DataFrame:
+    """The share of a visit's moves between exact positions that its visitor made in another visit.
+
+    A replayed recording looks human until it is seen twice.
+    """
+    moves = steps.where(F.isnotnull("move")).select(*VISIT, "move").distinct()
+    uses = moves.groupBy("visitor_id", "move").count()
+    return (
+        lookup(moves, uses, ["visitor_id", "move"])
+        .groupBy(*VISIT)
+        .agg(F.avg((F.col("count") > 1).cast("int")).alias("repeated_move_share"))
     )
 
 
@@ -110,10 +128,12 @@ def _steps(log: DataFrame, spans: DataFrame) -> DataFrame:
         .scan(
             ts_before=previous("ts"),
             last_action=previous("action").otherwise("start"),
-            stride=previous(y).then(lambda before: F.nullif(F.abs(y - before), F.lit(0.0))),
+            y_before=previous(y),
         )
+        .with_columns(stride=F.nullif(F.abs(y - F.col("y_before")), F.lit(0.0)))
         .scan(same_stride=previous("stride").then(lambda before: before == F.col("stride")))
     )
+    stride, height = F.col("stride"), F.col("hi") - F.col("lo")
     return lookup(compared.rows, extents, ["layout_id"], "left").select(
         *VISIT,
         "last_action",
@@ -121,6 +141,8 @@ def _steps(log: DataFrame, spans: DataFrame) -> DataFrame:
         "same_stride",
         F.when(gap <= micros(IDLE_LIMIT), F.log1p(gap / 1000)).alias("log_gap"),
         (~y.between(F.col("lo") - _OVERSCROLL, F.col("hi") + _OVERSCROLL)).alias("off_page"),
+        F.when(stride <= height, stride / height).alias("stride_share"),
+        F.when(y.isNotNull(), F.struct("y_before", "y")).alias("move"),
     )
 
 

@@ -10,7 +10,7 @@ from pagetrail.catalog import with_definitions
 from pagetrail.jobs import models
 from pagetrail.jobs.models.clusters import SHARES, assign_clusters
 from pagetrail.jobs.models.prediction import DEFAULT_SPLIT
-from tests.building import event, scroll, stored_rows, write_tables
+from tests.building import at, event, scroll, stored_rows, write_tables
 from tests.comparing import assert_same_rows, assert_same_table, run_sql, tuples
 
 AFTER_THE_SPLIT = 10 * 86_400
@@ -90,6 +90,33 @@ def test_fewer_mixes_than_clusters(spark, tmp_path):
     assert tuples(visits) == [(1, 1, 0.5, 0.5, 0.0, 0.0, 0), (1, 2, 0.0, 0.0, 0.0, 0.0, 1)]
 
 
+def test_mixes_that_differ_only_slightly_get_their_own_clusters(spark, tmp_path):
+    kinds = ["menu_open", "service_open", "slide_next"]
+    log = [
+        event(200 * visit + step, kinds[visit % 3] if step < 3 else "scroll", visit_id=visit)
+        for visit in range(120)
+        for step in range(200)
+    ]
+    visits = models.visit_behaviour_clusters(spark, write_tables(tmp_path, interactions=log))
+    pairs = {(visit % 3, cluster) for visit, cluster in tuples(visits, "visit_id", "cluster_no")}
+    assert len(pairs) == len({cluster for _, cluster in pairs}) == 3
+
+
+def test_the_script_model_predicts_the_checks_of_unseen_visitors(spark, sample_dir):
+    rows = models.scripted_visit_model(spark, sample_dir).toArrow().to_pandas()
+    log = stored_rows(sample_dir, "screened_events")
+    assert len(rows) == len({(row["visitor_id"], row["visit_id"]) for row in log})
+    unseen = rows[rows.held_out & rows.passed.notna()]
+    failed = ~unseen.passed.astype(bool)
+    assert (unseen.scripted != failed).mean() < 0.6 * failed.mean()
+
+
+def test_without_a_failed_check_no_visit_is_called_scripted(spark, tmp_path):
+    tables = {"screened_events": [scroll(1, None)], "visit_checks": [(9, 9, at(0), False)]}
+    visits = models.scripted_visit_model(spark, write_tables(tmp_path, **tables))
+    assert tuples(visits, "visit_id", "passed", "chance", "scripted") == [(1, None, 0.0, False)]
+
+
 def test_planted_scripts_are_flagged_and_few_others(spark, sample_dir, tmp_path):
     # Three made-up robots: a steady scroller, a frantic clicker and one that leaves the page.
     random = Random(5)
