@@ -3,11 +3,18 @@
 import pytest
 
 from pagetrail.catalog import JOBS, expected_sql
+from tests import awkward
+from tests.building import write_tables
 from tests.comparing import assert_matches_sql
 
 STATED = [name for name, job in JOBS.items() if expected_sql(job)]
 
 
+@pytest.fixture(scope="module", params=[2, 3])
+def further_awkward_dir(request, spark, tmp_path_factory) -> str:
+    return write_tables(tmp_path_factory.mktemp("awkward"), **awkward.tables(request.param))
+
+
 @pytest.mark.parametrize("name", STATED)
 def test_on_ordinary_traffic(spark, sample_dir, name):
     assert_matches_sql(JOBS[name](spark, sample_dir), JOBS[name], sample_dir)
@@ -16,3 +23,8 @@ def test_on_ordinary_traffic(spark, sample_dir, name):
 @pytest.mark.parametrize("name", STATED)
 def test_on_awkward_rows_with_hot_groups_cut(spark, awkward_dir, as_if_huge, name):
     assert_matches_sql(JOBS[name](spark, awkward_dir), JOBS[name], awkward_dir)
+
+
+@pytest.mark.parametrize("name", [name for name in STATED if not name.startswith("stream_")])
+def test_on_further_awkward_rows(spark, further_awkward_dir, name):
+    assert_matches_sql(JOBS[name](spark, further_awkward_dir), JOBS[name], further_awkward_dir)
