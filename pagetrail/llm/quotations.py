@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pagetrail.functions.columns import evaluated_once
+from pagetrail.plans.chains import fold_from_roots
 from pagetrail.plans.folds import previous
 from pagetrail.plans.joins import lookup, salted_lookup
 from pagetrail.plans.sizes import spread
@@ -116,19 +117,23 @@ def dialogue_turns(replies: DataFrame) -> DataFrame:
     links = stored.select("key", "answered")
     firsts = links.dropna().groupBy("answered").agg(F.min("key").alias("first_answer"))
     continues = F.col("key") == F.col("first_answer")
-    places = _chain_places(
+    step = F.isnotnull("answered").cast("long").alias("position")
+    own_place = F.struct(F.xxhash64("key").alias("dialogue_id"), step)
+    chains = materialize(
         salted_lookup(links, firsts, ["answered"], "key", "left").select(
-            "key",
-            F.when(continues, F.col("answered")).alias("back"),
-            F.col("answered").isNotNull().cast("long").alias("position"),
-            F.xxhash64("key").alias("dialogue_id"),
+            F.col("key").alias("node"),
+            F.when(continues, F.col("answered")).alias("parent"),
             F.when(~continues, F.col("answered")).alias("context"),
+            own_place.alias("value"),
         )
     )
-    contexts = places.dropna(subset=["context"]).select(
-        F.col("context").alias("key"), "dialogue_id", F.lit(0).cast("long").alias("position")
-    )
-    turns = places.select(*contexts.columns).unionByName(contexts)
+
+    def after(upper: Column, lower: Column) -> Column:
+        return upper.withField("position", upper["position"] + lower["position"])
+
+    places = fold_from_roots(chains, after).select(F.col("node").alias("key"), "value.*")
+    contexts = chains.select("context", "value.dialogue_id", F.lit(0)).dropna()
+    turns = materialize(places.union(contexts))
     return salted_lookup(turns, stored, ["key"], "dialogue_id").select(
         "conv_id",
         "dialogue_id",
@@ -190,25 +195,3 @@ def _quoted_parents(sentences: DataFrame) -> DataFrame:
         .groupBy("key")
         .agg(F.max(claim)["writer"].alias("quoted"))
     )
-
-
-def _chain_places(links: DataFrame) -> DataFrame:
-    """Follow ``back`` to each chain's head, adding up ``position`` and taking its ``dialogue_id``.
-
-    Each pass doubles the steps that a pointer spans, so a chain of n takes log n passes. Chains do
-    not fork, so no key of the join is hot.
-    """
-    places = materialize(links)
-    while not places.where("back IS NOT NULL").isEmpty():
-        ahead = places.select(
-            F.col("key").alias("back"), F.struct("back", "position", "dialogue_id").alias("ahead")
-        )
-        moved = places.join(ahead, "back").withColumns(
-            {
-                "back": F.col("ahead.back"),
-                "position": F.col("position") + F.col("ahead.position"),
-                "dialogue_id": F.col("ahead.dialogue_id"),
-            }
-        )
-        places = materialize(places.where("back IS NULL").unionByName(moved.drop("ahead")))
-    return places

@@ -1,7 +1,6 @@
 from collections import Counter
 
 import pytest
-from pyspark.sql import functions as F
 
 from pagetrail.llm import jobs, mixing
 from tests.comparing import tuples

@@ -1,7 +1,6 @@
 import math
 
 import numpy as np
-import pytest
 
 from pagetrail.llm.neighbours import RELAXATION, Search, VantageTree, nearest_neighbours
 from tests.comparing import tuples
