@@ -1,3 +1,3 @@
 """Spark jobs that replay the scrolls and clicks on one-page sites and audit their markup."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

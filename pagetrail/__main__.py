@@ -6,8 +6,9 @@ import logging
 import sys
 from collections.abc import Sequence
 from datetime import UTC, datetime
+from types import ModuleType
 
-from pagetrail.catalog import AREAS, JOBS, summary
+from pagetrail.catalog import AREAS, jobs_of, summary
 from pagetrail.session import open_session
 from pagetrail.sources.folders import IncompleteFolder
 from pagetrail.sources.runs import OutputConflict
@@ -18,16 +19,16 @@ from pagetrail.streaming.feed import Feed, FeedError
 _USER_ERRORS = (FileNotFoundError, SchemaMismatch, IncompleteFolder, OutputConflict, FeedError)
 
 
-def main(arguments: Sequence[str] | None = None) -> int:
-    parser = _parser()
+def main(arguments: Sequence[str] | None = None, areas: Sequence[ModuleType] = AREAS) -> int:
+    parser, jobs = _parser(), jobs_of(areas)
     options = parser.parse_args(arguments)
     if options.command == "list":
-        sys.stdout.write(_job_list())
+        sys.stdout.write(_job_list(areas))
         return 0
-    if options.job not in JOBS:
+    if options.job not in jobs:
         parser.error(f"there is no job {options.job}; see the command list")
 
-    job = JOBS[options.job]
+    job = jobs[options.job]
     parameters = _job_parameters(options)
     if unknown := sorted(parameters.keys() - inspect.signature(job).parameters.keys()):
         parser.error(f"{options.job} takes no {' or '.join(unknown)} option")
@@ -80,11 +81,12 @@ def _instant(text: str) -> datetime:
     return parsed if parsed.tzinfo else parsed.replace(tzinfo=UTC)
 
 
-def _job_list() -> str:
-    width, lines = max(map(len, JOBS)), []
-    for area in AREAS:
+def _job_list(areas: Sequence[ModuleType]) -> str:
+    jobs = jobs_of(areas)
+    width, lines = max(map(len, jobs)), []
+    for area in areas:
         lines.append(f"{area.__name__}\n")
-        lines += [f"  {name:{width}}  {summary(JOBS[name])}\n" for name in area.__all__]
+        lines += [f"  {name:{width}}  {summary(jobs[name])}\n" for name in area.__all__]
     return "".join(lines)
 
 

@@ -1,8 +1,9 @@
 """All jobs by name."""
 
 import inspect
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from pathlib import Path
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -11,12 +12,18 @@ from pagetrail.jobs import controls, log, models, pages, replay, scrolls, visits
 
 Job = Callable[..., DataFrame]
 
-AREAS = (scrolls, replay, controls, visits, log, pages, models, streaming)
-JOBS: dict[str, Job] = {name: getattr(area, name) for area in AREAS for name in area.__all__}
-
 _SHARED_SQL = Path(__file__).parent / "jobs" / "shared_definitions.sql"
 
 
+def jobs_of(areas: Iterable[ModuleType]) -> dict[str, Job]:
+    """What the modules export, by name."""
+    return {name: getattr(area, name) for area in areas for name in area.__all__}
+
+
+AREAS = (scrolls, replay, controls, visits, log, pages, models, streaming)
+JOBS = jobs_of(AREAS)
+
+
 def summary(job: Job) -> str:
     return inspect.getdoc(job).splitlines()[0].replace("``", "")
 
