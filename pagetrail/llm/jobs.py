@@ -31,6 +31,19 @@ from pagetrail.plans.timeline import Timeline
 from pagetrail.sources.scratch import materialize
 from pagetrail.sources.tables import table_path
 
+__all__ = [
+    "language_predictions",
+    "line_dedup",
+    "packed_documents",
+    "quality_scores",
+    "simhash_groups",
+    "source_mix",
+    "threaded_chats",
+    "toxicity_scores",
+    "vector_groups",
+    "vector_neighbours",
+]
+
 TOKENIZER_FILE = "word_bpe_49k.json"
 END_OF_DOCUMENT = 2
 # Sources get these weights in turn, in the order of their names.
