@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from pagetrail.functions.columns import any_of
 from pagetrail.plans.cuts import HotGroups, find_hot_groups
+from pagetrail.plans.sizes import is_small
 
 SALT = "_salt"
 
@@ -64,15 +65,17 @@ def rows_with_keys(stored: DataFrame, wanted: DataFrame, on: Sequence[str]) -> D
 
     A few tight ranges around the wanted keys reach the scan, so Parquet skips what lies between
     them; one stray key adds a range rather than widening one. The keys are counted and, unless
-    there are millions, broadcast, so that the stored rows are not shuffled.
+    there are millions, broadcast, so that the stored rows are not shuffled. A small table is not
+    worth the two jobs that this takes, and is joined as it is.
     """
     keys, leading = wanted.select(*on).dropna().distinct(), F.col(on[0])
-    count, lowest, highest = keys.agg(F.count("*"), F.min(leading), F.max(leading)).first()
-    if not count:
-        return stored.limit(0)
-    band = F.floor((leading - float(lowest)) / ((highest - lowest + 1) / _KEY_RANGES))
-    ranges = keys.groupBy(band).agg(F.min(leading), F.max(leading)).collect()
-    nearby = stored.where(any_of(leading.between(low, high) for _, low, high in ranges))
-    if count <= _MOST_BROADCAST_KEYS:
-        keys = F.broadcast(keys)
-    return nearby.join(keys, list(on), "left_semi").select(*stored.columns)
+    if not is_small(stored):
+        count, lowest, highest = keys.agg(F.count("*"), F.min(leading), F.max(leading)).first()
+        if not count:
+            return stored.limit(0)
+        band = F.floor((leading - float(lowest)) / ((highest - lowest + 1) / _KEY_RANGES))
+        ranges = keys.groupBy(band).agg(F.min(leading), F.max(leading)).collect()
+        stored = stored.where(any_of(leading.between(low, high) for _, low, high in ranges))
+        if count <= _MOST_BROADCAST_KEYS:
+            keys = F.broadcast(keys)
+    return stored.join(keys, list(on), "left_semi").select(*stored.columns)

@@ -13,6 +13,12 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+def is_small(rows: DataFrame) -> bool:
+    """Whether Spark would broadcast ``rows`` of its own accord."""
+    settings = rows.sparkSession._jsparkSession.sessionState().conf()
+    return estimated_bytes(rows) <= settings.autoBroadcastJoinThreshold()
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """Share out an input before costly per-row work, if it is in too few pieces for the cores."""
     cores = rows.sparkSession.sparkContext.defaultParallelism

@@ -126,9 +126,9 @@ class _Layer(NamedTuple):
 class KeyedTable:
     """One current row per key. An upsert writes only the rows that changed.
 
-    Reading lays newer parts over older ones, and opens fewer than ``max_parts`` of them. When there
-    are that many, the newest are merged into one, sorted by key. A merge stops short of a part much
-    larger than all after it, so a row is rewritten only a logarithmic number of times.
+    Files are sorted by key. Reading lays newer parts over older ones, and opens fewer than
+    ``max_parts`` of them. When there are that many, the newest are merged into one. A merge stops
+    short of a part much larger than all after it, so large parts are seldom rewritten.
 
     With ``keep_history`` off, parts written by this object are removed once neither the current
     version nor the one before needs them. Version 0 always stays.
@@ -150,14 +150,14 @@ class KeyedTable:
 
     def create(self, rows: DataFrame) -> None:
         """Store the initial rows as version 0, unless that was done before."""
-        self._merged.append(0, rows, since=0)
+        self._merged.append(0, rows.sortWithinPartitions(*self.keys), since=0)
 
     def upsert(self, version: int, rows: DataFrame) -> DataFrame:
         """Insert or replace ``rows``, all at once, and return them as stored.
 
         Versions count up from 1, and only the latest may be given again.
         """
-        stored = self._changes.append(version, rows, since=version)
+        stored = self._changes.append(version, rows.sortWithinPartitions(*self.keys), since=version)
         if len(layers := self._layers(before=version + 1)) >= self.max_parts:
             merging = layers[:2]
             for layer in layers[2:]:

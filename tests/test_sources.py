@@ -97,7 +97,7 @@ def test_a_folder_that_was_only_partly_moved_into_place_is_refused(folder, pairs
         table.append(2, pairs((2, "b")))
 
 
-def test_a_keyed_table_keeps_every_version_through_compaction(folder, pairs):
+def test_a_keyed_table_keeps_every_version_through_compaction(as_if_huge, folder, pairs):
     table = KeyedTable(folder, PAIRS, ["key"], max_parts=4, keep_history=True)
     table.create(pairs((0, "start"), (9, "untouched")))
     for version in range(1, 5):
