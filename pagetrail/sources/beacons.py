@@ -6,7 +6,7 @@ read as variants, which keep their JSON type, and the payload is fenced in by ma
 """
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pagetrail.functions.columns import evaluated_once, holds
@@ -49,17 +49,15 @@ def parse_beacons(lines: DataFrame) -> DataFrame:
     On an invalid line all event columns are null; only such a line keeps its ``payload``. A line
     that may have failed only on a limit of Spark's reader is shrunk in Python and read again.
     """
-    suspects = Observation()
-    parsed = _parse(spread(lines).withColumn("received", F.col("payload")))
-    parsed = materialize(parsed.observe(suspects, F.count_if(_may_exceed_limits()).alias("lines")))
-    if not suspects.get.get("lines"):
+    parsed = materialize(_parse(spread(lines).withColumn("received", F.col("payload"))))
+    again = parsed.where(_may_exceed_limits()).withColumnRenamed("payload", "received")
+    if again.count() == 0:
         return parsed
 
     @F.arrow_udf("string")
     def shrink(payloads: pa.Array) -> pa.Array:
         return pa.array([plain_object(line, EVENT_FIELDS) for line in payloads.to_pylist()])
 
-    again = parsed.where(_may_exceed_limits()).withColumnRenamed("payload", "received")
     reread = materialize(_parse(again.withColumn("payload", shrink("received"))))
     return parsed.where(~_may_exceed_limits()).union(reread)
 
@@ -109,7 +107,7 @@ def _may_exceed_limits() -> Column:
     """The reader takes 1,000 levels, numbers of 1,000 digits and names of 50,000 characters."""
     is_deep = F.regexp_count("payload", F.lit(r"[\[{]")) > 900
     is_long = (F.octet_length("payload") > 50_000) | F.col("payload").rlike(r"\d{300}")
-    return holds((F.col("reason") == _NOT_AN_OBJECT) & (is_deep | is_long))
+    return F.col("reason").eqNullSafe(_NOT_AN_OBJECT) & (is_deep | is_long)
 
 
 def _marker() -> Column:
