@@ -46,6 +46,8 @@ TRAITS = tuple(sign.trait for sign in SIGNS.values())
 
 # A visit with this many events gets half its score; a handful of events prove little.
 _HALF_EVIDENCE_EVENTS = 10
+# One person's visits are taken to be this alike, so many of them prove less than their number.
+_VISIT_CORRELATION = 0.3
 # The interquartile range of a normal distribution, in standard deviations.
 _NORMAL_IQR = 1.349
 # How far a touch screen may bounce past the ends of a page, in pixels.
@@ -57,7 +59,8 @@ def unusual_visit_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Every trait is measured in robust standard deviations from the median visit, counting only the
     suspect direction; the score is the length of that vector. Visits, not events, set the norm,
-    so a flood of scripted events cannot pass itself off as typical.
+    so a flood of scripted events cannot pass itself off as typical. The same is done over all of a
+    visitor's visits, where a slight but constant oddness adds up, and the higher score counts.
     """
     log = read_table(spark, data_dir, "interactions")
     visits = materialize(visit_traits(log, section_spans(read_table(spark, data_dir, "sections"))))
@@ -70,14 +73,26 @@ def unusual_visit_scores(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.greatest(sign.direction * (F.col(sign.trait) - median) / spread, F.lit(0.0))
 
     evidence = F.col("events") / (F.col("events") + _HALF_EVIDENCE_EVENTS)
-    strongest = F.greatest(*(F.struct(F.col(n).alias("z"), F.lit(n).alias("name")) for n in SIGNS))
-    return (
-        visits.withColumns({name: excess(sign) for name, sign in SIGNS.items()})
-        .withColumn("score", evidence * F.sqrt(sum(F.col(name) ** 2 for name in SIGNS)))
-        .withColumn("unusual", F.col("score") >= UNUSUAL_SCORE)
-        .withColumn("reason", F.when(F.col("score") > 0, strongest["name"]))
-        .select(*VISIT, "events", "score", "unusual", "reason", *TRAITS)
+    signs = visits.withColumns({name: evidence * excess(sign) for name, sign in SIGNS.items()})
+    count = F.count("*")
+    spread_of_sum = F.sqrt(count + _VISIT_CORRELATION * count * (count - 1))
+    habits = (
+        signs.groupBy("visitor_id")
+        .agg(*((F.sum(name) / spread_of_sum).alias(name) for name in SIGNS))
+        .select("visitor_id", _verdict().alias("habit"))
+    )
+    judged = lookup(signs, habits, ["visitor_id"]).withColumn(
+        "verdict", F.greatest(_verdict(), "habit")
     )
+    unusual = (F.col("verdict.score") >= UNUSUAL_SCORE).alias("unusual")
+    return judged.select(*VISIT, "events", "verdict.score", unusual, "verdict.reason", *TRAITS)
+
+
+def _verdict() -> Column:
+    """The ``score`` and ``reason`` that a row's signs add up to."""
+    score = F.sqrt(sum(F.col(name) ** 2 for name in SIGNS))
+    strongest = F.greatest(*(F.struct(F.col(n).alias("z"), F.lit(n).alias("name")) for n in SIGNS))
+    return F.struct(score.alias("score"), F.when(score > 0, strongest["name"]).alias("reason"))
 
 
 def visit_traits(log: DataFrame, spans: DataFrame) -> DataFrame:

@@ -43,7 +43,8 @@ def scripted_visit_model(spark: SparkSession, data_dir: str) -> DataFrame:
         forest = RandomForestClassifier(numTrees=24, maxDepth=8, minInstancesPerNode=5, seed=1)
         model = forest.fit(training.withColumn("label", (~F.col("passed")).cast("double")))
         chance = vector_to_array(F.col("probability"))[1]
-        scored = model.transform(examples).withColumn("chance", chance)
+        # The copy has no training summary, which holds the session and cannot be sent to tasks.
+        scored = model.copy().transform(examples).withColumn("chance", chance)
     scripted = (F.col("chance") >= 0.5).alias("scripted")
     return scored.select(*VISIT, "events", "passed", "held_out", "chance", scripted)
 

@@ -5,6 +5,8 @@ from random import Random
 
 import numpy as np
 import pytest
+from pyspark.sql import Observation
+from pyspark.sql import functions as F
 
 from pagetrail.catalog import with_definitions
 from pagetrail.jobs import models
@@ -103,6 +105,8 @@ def test_mixes_that_differ_only_slightly_get_their_own_clusters(spark, tmp_path)
 
 
 def test_the_script_model_predicts_the_checks_of_unseen_visitors(spark, sample_dir):
+    # A session that has had an observation cannot be serialised, so tasks must not carry it.
+    spark.range(1).observe(Observation(), F.count("*")).collect()
     rows = models.scripted_visit_model(spark, sample_dir).toArrow().to_pandas()
     log = stored_rows(sample_dir, "screened_events")
     assert len(rows) == len({(row["visitor_id"], row["visit_id"]) for row in log})
@@ -137,3 +141,5 @@ def test_planted_scripts_are_flagged_and_few_others(spark, sample_dir, tmp_path)
     assert robots.unusual.all() and len(robots) == 3
     assert robots.reason[-1] in ("metronomic", "fixed_stride") and robots.reason[-3] == "off_page"
     assert rows.score.notna().all() and rows.unusual.mean() < 0.05
+    unattended_screen = rows.groupby("visitor_id").events.sum().idxmax()
+    assert rows[rows.visitor_id == unattended_screen].unusual.all()
