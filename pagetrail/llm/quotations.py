@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pagetrail.functions.columns import evaluated_once
 from pagetrail.plans.chains import fold_from_roots
 from pagetrail.plans.folds import previous
-from pagetrail.plans.joins import lookup, salted_lookup
+from pagetrail.plans.joins import salted_lookup
 from pagetrail.plans.sizes import spread
 from pagetrail.plans.timeline import Timeline
 from pagetrail.sources.scratch import materialize
@@ -64,15 +64,18 @@ def link_replies(messages: DataFrame) -> DataFrame:
         )
         .distinct()
     )
-    threads = Timeline.of(stored, ["conv_id"], ["message"]).scan(before=previous("message")).rows
+    order = Timeline.of(stored.select("conv_id", "message"), ["conv_id"], ["message"])
+    earlier = order.scan(before=previous("message")).rows.select(_key("message"), "before")
     quoted = _quoted_parents(materialize(passages(spread(stored))))
-    linked = lookup(threads.withColumn("key", _key("message")), quoted, ["key"], "left")
+    # Parents are found on narrow rows. The texts join them once, and without their quotes.
     unquoted = F.regexp_replace(F.regexp_replace("text", _QUOTED_LINE, ""), r"\n{3,}+", "\n\n")
+    said = stored.withColumns({"key": _key("message"), "text": F.btrim(unquoted, F.lit(" \t\n"))})
+    linked = said.join(earlier.toDF("key", "before"), "key").join(quoted, "key", "left")
     return linked.select(
         "conv_id",
         "message",
         "role",
-        F.btrim(unquoted, F.lit(" \t\n")).alias("text"),
+        "text",
         F.coalesce("quoted", "before").alias("parent"),
         F.when(F.col("quoted").isNotNull(), "quote")
         .when(F.col("before").isNotNull(), "order")
