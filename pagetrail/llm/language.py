@@ -14,10 +14,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pagetrail.llm.support.batches import for_python
 from pagetrail.llm.support.characters import Characters, chunks, readable_text
 from pagetrail.llm.support.rows import packed, unpacked
 from pagetrail.llm.support.sampling import SampleBound, labelled_texts
-from pagetrail.plans.sizes import spread
 
 UNDETERMINED = "und"
 SAMPLE = SampleBound(rows=8_000, text_bytes=24 << 20)
@@ -107,7 +107,7 @@ def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
         names = pa.array([*model.languages, UNDETERMINED]).take(best)
         return pa.StructArray.from_arrays([names, scores], ["language", "score"])
 
-    guessed = packed(spread(docs), guess=guess(readable_text()))
+    guessed = packed(for_python(docs), guess=guess(readable_text()))
     return unpacked(guessed, lang_pred=F.col("guess.language"), score=F.col("guess.score"))
 
 
@@ -125,7 +125,7 @@ def inverse_document_frequencies(docs: DataFrame) -> np.ndarray:
         yield pa.record_batch({"feature": seen, "documents": counts[seen]})
 
     totals = (
-        spread(docs.select(readable_text().alias("text")))
+        for_python(docs.select(readable_text().alias("text")))
         .mapInArrow(count, "feature bigint, documents bigint")
         .groupBy("feature")
         .agg(F.sum("documents").alias("documents"))

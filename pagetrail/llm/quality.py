@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pagetrail.functions.columns import clamp
+from pagetrail.llm.support.batches import for_python
 from pagetrail.llm.support.characters import (
     NEWLINE,
     Characters,
@@ -30,7 +31,6 @@ from pagetrail.llm.support.characters import (
 from pagetrail.llm.support.rows import uniform
 from pagetrail.llm.support.sampling import balanced_labels
 from pagetrail.plans.joins import lookup
-from pagetrail.plans.sizes import spread
 
 MAX_PAIRS = 40_000
 
@@ -62,7 +62,7 @@ def quality_features(docs: DataFrame) -> DataFrame:
         offsets = np.arange(len(table) + 1, dtype=np.int32) * table.shape[1]
         return pa.ListArray.from_arrays(offsets, table.ravel())
 
-    return spread(docs.select("doc_id", "text")).select(
+    return for_python(docs.select("doc_id", "text")).select(
         "doc_id", measure(readable_text()).alias("features")
     )
 

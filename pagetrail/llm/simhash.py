@@ -23,11 +23,11 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pagetrail.llm.support.batches import for_python
 from pagetrail.llm.support.components import EDGES, connected_components, unite
 from pagetrail.llm.support.rows import ROW, packed, unpacked
 from pagetrail.llm.support.tiles import TILE, tiled
 from pagetrail.plans.joins import lookup, salted_lookup
-from pagetrail.plans.sizes import spread
 from pagetrail.sources.scratch import materialize
 
 SHINGLE_WORDS = 4
@@ -53,7 +53,7 @@ def near_duplicate_groups(
     and link like any other. Repeated rows each get their row. A row with a null ``doc_id`` links
     nothing and has a null component. An empty table gives an empty table.
     """
-    prints = spread(docs.select(F.col("doc_id").cast("long"), "text")).select(
+    prints = for_python(docs.select(F.col("doc_id").cast("long"), "text")).select(
         "doc_id", fingerprint(F.col("text"), shingle_words).alias("fingerprint")
     )
     return fingerprint_groups(materialize(prints), max_distance)

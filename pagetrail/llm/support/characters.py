@@ -50,7 +50,7 @@ class Characters:
         return np.repeat(np.arange(len(self)), np.diff(positions.searchsorted(self.bounds)))
 
 
-def chunks(texts: pa.Array, lower: bool = False) -> Iterator[Characters]:
+def chunks(texts: pa.Array | pa.ChunkedArray, lower: bool = False) -> Iterator[Characters]:
     """The texts in order, a few at a time. A text is never cut, however long it is."""
     sizes = pc.utf8_length(texts).to_numpy().astype(np.int64) + 1
     ends, first = np.cumsum(sizes), 0

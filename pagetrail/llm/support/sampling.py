@@ -64,4 +64,7 @@ def labelled_texts(docs: DataFrame, labels: DataFrame, bound: SampleBound) -> pa
         too_many = sizes["priority"].filter(np.cumsum(sizes["size"].to_numpy()) > bound.text_bytes)
         if len(too_many):
             stored = stored.where(F.col("priority") < too_many[0].as_py())
-        return stored.toArrow().sort_by("priority").select(["text", "label"])
+        sample = stored.toArrow().sort_by("priority").select(["text", "label"])
+    # Collecting and sorting made copies, which Arrow would otherwise hold on to.
+    pa.default_memory_pool().release_unused()
+    return sample

@@ -12,13 +12,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from pagetrail.llm.support.batches import for_python
 from pagetrail.llm.support.characters import readable_text
-from pagetrail.plans.sizes import spread
 
 ID_BYTES = 4
 
 _PIECES = "doc_id bigint, start bigint, length bigint, doc_tokens bigint, ids binary"
-_TEXT_BYTES_AT_ONCE = 12 << 20
+_TEXT_BYTES_AT_ONCE = 6 << 20
 _MOST_REMEMBERED_WORDS = 1_000_000
 _WORDS_PER_CALL = 256
 # Unicode normalisation leaves these as they are, so a word of them can be taken apart safely.
@@ -51,9 +51,11 @@ def tokenised_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, window:
         for batch in _bounded(batches):
             documents = [ids.as_py() + end for ids in encode(shared.value, batch["text"])]
             yield _pieces(batch["doc_id"], documents, window)
+            # Arrow would otherwise hold on to its peak for as long as the worker lives.
+            pa.default_memory_pool().release_unused()
 
     texts = docs.select(F.col("doc_id").cast("long"), readable_text().alias("text"))
-    return spread(texts).mapInArrow(cut, _PIECES)
+    return for_python(texts).mapInArrow(cut, _PIECES)
 
 
 def _bounded(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -90,7 +92,9 @@ def _encode_by_word(encoder: SimpleNamespace, texts: pa.Array) -> pa.Array:
         return _word_by_word(pc.if_else(is_plain, apart, words), remembered)
 
     def remembered(words: pa.Array) -> pa.Array:
-        places = pc.index_in(words, encoder.words).fill_null(-1).to_numpy().copy()
+        # Looked up this way round, the hash table is built on the smaller side.
+        asked, places = pc.index_in(encoder.words, words), np.full(len(words), -1)
+        places[asked.drop_null().to_numpy()] = pc.indices_nonzero(asked.is_valid()).to_numpy()
         new = words.filter(places < 0)
         places[places < 0] = len(encoder.words) + np.arange(len(new))
         ids = pa.concat_arrays([encoder.ids, *_encode_words(encoder.tokenizer, new)])

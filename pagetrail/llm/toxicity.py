@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pagetrail.llm.support.batches import for_python
 from pagetrail.llm.support.characters import (
     Characters,
     SpanHashes,
@@ -25,7 +26,6 @@ from pagetrail.llm.support.characters import (
 )
 from pagetrail.llm.support.rows import packed, unpacked
 from pagetrail.llm.support.sampling import SampleBound, labelled_texts
-from pagetrail.plans.sizes import spread
 
 SAMPLE = SampleBound(rows=20_000, text_bytes=48 << 20)
 
@@ -67,7 +67,7 @@ def train_toxicity(
     model finds nothing toxic. A larger ``l1`` penalty gives fewer features a weight.
     """
     sample = labelled_texts(docs, labels, bound)
-    texts, toxic = sample["text"].combine_chunks(), sample["label"].to_numpy() == 1
+    texts, toxic = sample["text"], sample["label"].to_numpy() == 1
     candidates = _candidate_features(texts, toxic)
     if not len(candidates):
         return ToxicityModel(candidates, np.zeros(0), 0.0)
@@ -95,7 +95,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
     score = F.col("verdict.score")
     return unpacked(
-        packed(spread(docs), verdict=judge(readable_text())),
+        packed(for_python(docs), verdict=judge(readable_text())),
         score=score,
         predicted=(score >= 0.5).cast("int"),
         offending=F.col("verdict.offending"),
@@ -153,18 +153,17 @@ def _verdicts(texts: Characters, weights: np.ndarray, bias: float) -> pa.StructA
     )
 
 
-def _candidate_features(texts: pa.Array, toxic: np.ndarray) -> np.ndarray:
-    def document_counts(group: pa.Array) -> np.ndarray:
-        counts = np.zeros(1 << _FEATURE_BITS, np.int32)
-        for some in chunks(group, lower=True):
-            sentences = _Sentences.of(some)
-            owners = sentences.owners[sentences.of_word]
-            keys = np.sort(owners << _FEATURE_BITS | sentences.features, axis=None)
-            distinct = keys[np.diff(keys, prepend=-1) != 0]
-            np.add.at(counts, distinct & (len(counts) - 1), np.int32(1))
-        return counts
+def _candidate_features(texts: pa.ChunkedArray, toxic: np.ndarray) -> np.ndarray:
+    counts, done = np.zeros((2, 1 << _FEATURE_BITS), np.int32), 0
+    for some in chunks(texts, lower=True):
+        sentences = _Sentences.of(some)
+        owners = sentences.owners[sentences.of_word]
+        keys = np.sort(owners << _FEATURE_BITS | sentences.features, axis=None)
+        owners, features = np.divmod(keys[np.diff(keys, prepend=-1) != 0], 1 << _FEATURE_BITS)
+        np.add.at(counts.ravel(), features + (toxic[done + owners] << _FEATURE_BITS), np.int32(1))
+        done += len(some)
 
-    in_toxic, in_clean = document_counts(texts.filter(toxic)), document_counts(texts.filter(~toxic))
+    in_clean, in_toxic = counts
     usual = (in_toxic.sum() + 1) / (in_toxic.sum() + in_clean.sum() + 2)
     seen = np.flatnonzero(in_toxic > 1)
     hits, misses = in_toxic[seen], in_clean[seen]
@@ -183,7 +182,7 @@ class _Bags:
     documents: np.ndarray
 
     @classmethod
-    def of(cls, texts: pa.Array, candidates: np.ndarray) -> "_Bags":
+    def of(cls, texts: pa.ChunkedArray, candidates: np.ndarray) -> "_Bags":
         numbers = np.full(1 << _FEATURE_BITS, -1, np.int32)
         numbers[candidates] = np.arange(len(candidates))
         found, texts_before, sentences_before = [], 0, 0

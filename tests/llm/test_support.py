@@ -5,6 +5,7 @@ from itertools import combinations, pairwise, product
 import numpy as np
 import pyarrow as pa
 
+from pagetrail.llm.support.batches import BATCH_BYTES, BATCH_SETTING, for_python
 from pagetrail.llm.support.characters import SpanHashes, chunks
 from pagetrail.llm.support.components import EDGES, connected_components
 from pagetrail.llm.support.sampling import SampleBound, labelled_texts
@@ -49,6 +50,15 @@ def test_the_sample_keeps_its_bounds_and_the_rare_class_however_rows_are_partiti
     assert by_bytes == by_rows.slice(0, 30)
 
 
+def test_batches_are_made_small_unless_the_session_chose_a_size(spark):
+    with settings(spark, {BATCH_SETTING: "9m"}):
+        for_python(spark.range(1))
+        assert spark.conf.get(BATCH_SETTING) == "9m"
+        spark.conf.unset(BATCH_SETTING)
+        for_python(spark.range(1))
+        assert spark.conf.get(BATCH_SETTING) == BATCH_BYTES
+
+
 def test_chunks_hold_whole_texts_and_lower_casing_keeps_positions():
     texts = ["İß😀", "", "x" * 200_000, "end"]
     parts = list(chunks(pa.array(texts), lower=True))
