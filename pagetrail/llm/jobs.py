@@ -160,19 +160,24 @@ def packed_documents(
     return packing_layout(read(spark, data_dir, "documents"), tokenizer_dir)
 
 
+def document_sizes(docs: DataFrame) -> DataFrame:
+    """``doc_id, source, size`` in words, stored so that mixing reads the texts for it only once."""
+    return materialize(spread(docs).select("doc_id", "source", mixing.word_count().alias("size")))
+
+
 def source_rates(docs: DataFrame, size: Column) -> DataFrame:
-    """The repetition rates under ``SOURCE_WEIGHTS``. The null source takes its turn last."""
+    """The rates and closest draws under ``SOURCE_WEIGHTS``. The null source takes its turn last."""
     sizes = materialize(mixing.source_sizes(docs, size))
     listed = sizes.withColumns({"everyone": F.lit(0), "unnamed": F.isnull("source")})
     ranked = Timeline.of(listed, ["everyone"], ["unnamed", "source"]).scan(place=ordinal()).rows
     weight = F.get(F.lit(list(SOURCE_WEIGHTS)), (F.col("place") % len(SOURCE_WEIGHTS)).cast("int"))
-    return mixing.repetition_rates(ranked.withColumn("weight", weight))
+    rates = mixing.repetition_rates(ranked.withColumn("weight", weight))
+    return materialize(mixing.closest_draws(docs, rates, size))
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words the mix takes of each document, beside its source's size and target."""
-    docs = spread(read(spark, data_dir, "documents"))
-    sized = materialize(docs.select("doc_id", "source", mixing.word_count().alias("size")))
+    sized = document_sizes(read(spark, data_dir, "documents"))
     taken = (F.col("copies") * F.col("size")).alias("taken")
     return mixing.with_copies(sized, source_rates(sized, F.col("size"))).select(
         "doc_id", "size", "source_size", "target", taken, "copies", "source"

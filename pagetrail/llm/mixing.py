@@ -4,18 +4,19 @@ Everything here is a built-in DataFrame operation, and the table of sources stay
 a source may be as fine as a site.
 
     sources = source_sizes(docs, size).withColumn("weight", ...)
-    mix(docs, repetition_rates(sources))
+    mix(docs, closest_draws(docs, repetition_rates(sources), size))
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pagetrail.llm.support.rows import packed, uniform, unpacked
+from pagetrail.llm.support.rows import ROW, packed, uniform, unpacked
 from pagetrail.plans.joins import salted_lookup
 from pagetrail.sources.scratch import materialize
 
 MAX_REPEATS = 3.0
 SEED = 0
+ATTEMPTS = 32
 
 
 def word_count(text: Column | str = "text") -> Column:
@@ -61,13 +62,40 @@ def repetition_rates(
     return sources.select("source", "source_size", target.alias("target"), rate.alias("rate"))
 
 
+def closest_draws(
+    docs: DataFrame, rates: DataFrame, size: Column, seed: int = SEED, attempts: int = ATTEMPTS
+) -> DataFrame:
+    """``rates`` with the ``attempt`` at drawing that brings each source nearest to its target.
+
+    One set of draws is right only on average: where a few long documents hold much of a source,
+    it can miss by half. So one aggregation adds up several independent sets, and the first of the
+    closest is used. Only documents that are a large part of their source see their chance move
+    away from the fraction. Mix with the same ``seed``. A null size counts as 0.
+    """
+    rated = _with_rates(docs.select("doc_id", "source", size.alias("size")), rates)
+    size = F.coalesce(F.col(ROW)["size"], F.lit(0))
+    taken = (F.sum(size * _copies(seed, F.lit(attempt))) for attempt in range(attempts))
+    misses = F.transform("taken", lambda tokens: F.abs(tokens - F.col("target")))
+    closest = (F.array_position(misses, F.array_min(misses)) - 1).cast("int")
+    chosen = (
+        rated.groupBy("key", "target")
+        .agg(F.array(*taken).alias("taken"))
+        .select("key", closest.alias("attempt"))
+    )
+    return unpacked(
+        packed(rates, key=_source_key()).join(chosen, "key", "left"),
+        attempt=F.coalesce("attempt", F.lit(0)),
+    )
+
+
 def with_copies(docs: DataFrame, rates: DataFrame, seed: int = SEED) -> DataFrame:
     """Every row with its ``source_size``, ``target`` and the number of ``copies`` in the mix.
 
     That is the whole part of its source's rate, plus one with the probability of the fraction. The
-    draw is a hash of ``seed`` and ``doc_id``, so reruns agree, and so do rows that share an id,
-    null included. A source without a rate gets no copies. Other columns pass through, except those
-    named like the three results. An empty table gives an empty table.
+    draw is a hash of ``seed``, ``doc_id`` and the source's ``attempt``, if ``rates`` has one. So
+    reruns agree, and so do a source's rows that share an id, null included. A source without a
+    rate gets no copies. Other columns pass through, except those named like the three results. An
+    empty table gives an empty table.
     """
     return unpacked(
         _drawn(docs, rates, seed),
@@ -85,12 +113,22 @@ def mix(docs: DataFrame, rates: DataFrame, seed: int = SEED) -> DataFrame:
 
 
 def _drawn(docs: DataFrame, rates: DataFrame, seed: int) -> DataFrame:
-    # Inside a struct, the null source equals itself.
-    key = F.struct(F.col("source").cast("string").alias("source"))
-    rows = packed(docs, key=key, draw=uniform(seed, "doc_id"))
-    table = rates.select(key.alias("key"), "source_size", "target", "rate")
+    return _with_rates(docs, rates).withColumn("copies", _copies(seed, F.col("attempt")))
+
+
+def _with_rates(docs: DataFrame, rates: DataFrame) -> DataFrame:
+    attempt = F.col("attempt") if "attempt" in rates.columns else F.lit(0).alias("attempt")
+    table = rates.select(_source_key().alias("key"), "source_size", "target", "rate", attempt)
+    rows = packed(docs, key=_source_key(), doc_id=F.col("doc_id"))
+    return salted_lookup(rows, table, ["key"], "doc_id", "left")
+
+
+def _copies(seed: int, attempt: Column) -> Column:
     rate = F.coalesce("rate", F.lit(0.0))
-    extra = F.col("draw") < rate - F.floor(rate)
-    return salted_lookup(rows, table, ["key"], "draw", "left").withColumn(
-        "copies", F.floor(rate) + extra.cast("long")
-    )
+    extra = uniform(seed, attempt, "doc_id") < rate - F.floor(rate)
+    return F.floor(rate) + extra.cast("long")
+
+
+def _source_key() -> Column:
+    """Inside a struct, the null source equals itself."""
+    return F.struct(F.col("source").cast("string").alias("source"))

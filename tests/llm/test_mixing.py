@@ -1,6 +1,7 @@
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from pagetrail.llm import jobs, mixing
 from tests.comparing import tuples
@@ -35,6 +36,24 @@ def test_copies_are_the_whole_rate_plus_a_repeatable_draw(spark, as_if_huge):
     assert tuples(mixing.mix(docs, rates, seed=1), "doc_id", "copy") != mixed
 
 
+def test_the_closest_draws_bring_sources_of_uneven_documents_near_their_targets(spark):
+    rows = [(number, str(number % 12), (number // 12 + 1) ** 4) for number in range(360)]
+    docs = spark.createDataFrame([*rows, (360, "0", None)], "doc_id long, source string, size long")
+    sources = mixing.source_sizes(docs, F.col("size")).withColumn("weight", F.lit(1))
+    rates = mixing.repetition_rates(sources, budget_share=0.5)
+
+    def misses(table) -> list[float]:
+        miss = F.abs(F.sum(F.col("copies") * F.col("size")) / F.max("target") - 1).alias("miss")
+        by_source = mixing.with_copies(docs, table).groupBy("source").agg(miss)
+        return [row[1] for row in tuples(by_source)]
+
+    single, closest = misses(rates), misses(mixing.closest_draws(docs, rates, F.col("size")))
+    assert max(closest) < 0.1 < 0.3 < max(single)
+    assert all(after <= before for before, after in zip(single, closest, strict=True))
+    assert misses(mixing.closest_draws(docs, rates, F.col("size"), attempts=1)) == single
+    assert misses(mixing.closest_draws(docs.repartition(5), rates, F.col("size"))) == closest
+
+
 def test_odd_rows(spark):
     rows = [(1, None, "a"), (2, " ", "a"), (3, "x\ty z", "b"), (3, "x\ty z", "b")]
     rows += [(4, "", "b"), (None, "w " * 100_000, None)]
