@@ -16,6 +16,8 @@ from pagetrail.sources.scratch import materialize
 
 MIN_SITES = 5
 SKETCH_BITS = 12
+# A page that has more of its text from elsewhere than of its own is a copy.
+COPY_SHARE = 0.5
 
 _BLANKS = " \t\r\x0b\x0c"
 # An estimate further than this many standard errors from the threshold is trusted.
@@ -27,6 +29,7 @@ def remove_boilerplate(
     site: Column | str = "source",
     min_sites: int = MIN_SITES,
     sketch_bits: int = SKETCH_BITS,
+    copy_share: float | None = None,
 ) -> DataFrame:
     """Every row of ``docs``, with the lines found on ``min_sites`` or more sites cut from ``text``.
 
@@ -34,18 +37,27 @@ def remove_boilerplate(
     at a line feed and are compared by a 64-bit hash, without the ASCII blanks at their two ends.
     The lines that stay keep their order and their exact bytes.
 
+    An article that many sites reprint is as widespread as a notice, and would vanish from them all.
+    With ``copy_share``, documents that have more than that share of their bytes in widespread
+    lines are taken for copies, and sites are counted again without them. Reprints then lose only
+    the lines that also surround original texts, and near-dedup can keep one of them.
+
     Blank lines always stay. A null text stays null, and a text of nothing but boilerplate becomes
     empty. Null sites together count as one site. Repeated rows add no spread and are all returned,
     as are rows whose ``doc_id`` is null or shared. An empty table gives an empty table.
     """
+
+    def widespread(lines: DataFrame, counted: DataFrame) -> DataFrame:
+        hashes = materialize(widespread_lines(counted, min_sites, sketch_bits).select("line_hash"))
+        return salted_lookup(lines, hashes, ["line_hash"], "document")
+
     docs = spread(docs)
     lines = materialize(line_occurrences(docs, site))
-    shared = materialize(widespread_lines(lines, min_sites, sketch_bits).select("line_hash"))
-    cuts = (
-        salted_lookup(lines, shared, ["line_hash"], "document")
-        .groupBy("document")
-        .agg(F.collect_set("line_number").alias("cuts"))
-    )
+    shared = widespread(lines, counted=lines)
+    if copy_share is not None:
+        shared = materialize(shared)
+        shared = widespread(shared, counted=materialize(_outside_copies(shared, copy_share)))
+    cuts = shared.groupBy("document").agg(F.collect_set("line_number").alias("cuts"))
     # The list of cuts travels to the texts, which are never taken apart and put together again.
     marked = lookup(packed(docs, document=_document()), cuts, ["document"], "left")
     text, has_cuts = F.col(ROW)["text"], F.col("cuts").isNotNull()
@@ -60,15 +72,16 @@ def remove_boilerplate(
 
 
 def line_occurrences(docs: DataFrame, site: Column | str = "source") -> DataFrame:
-    """``document, site, line_number, line_hash`` for each line that is not blank."""
+    """``document, site, line_number, line_hash, line_bytes`` for each line that is not blank."""
     site = F.col(site) if isinstance(site, str) else site
     numbered = F.posexplode(F.split("text", "\n")).alias("line_number", "line")
     content = F.btrim("line", F.lit(_BLANKS))
+    line_bytes = F.octet_length("line").alias("line_bytes")
     return (
         docs.select(_document().alias("document"), site.cast("string").alias("site"), "text")
         .select("document", "site", numbered)
         .where(content != "")
-        .select("document", "site", "line_number", F.xxhash64(content).alias("line_hash"))
+        .select("document", "site", "line_number", F.xxhash64(content).alias("line_hash"), line_bytes)
     )
 
 
@@ -103,6 +116,22 @@ def widespread_lines(
     return trusted.unionByName(recounted.withColumn("is_exact", F.lit(True)))
 
 
+def _outside_copies(shared: DataFrame, copy_share: float) -> DataFrame:
+    """The ``shared`` lines of those documents of which they make up at most ``copy_share``."""
+    originals = (
+        shared.select("document", "line_number", "line_bytes")
+        .distinct()
+        .groupBy("document")
+        .agg(F.sum("line_bytes").alias("shared_bytes"))
+        .where(F.col("shared_bytes") <= copy_share * F.col("document.text_bytes"))
+    )
+    return lookup(shared, originals.select("document"), ["document"])
+
+
 def _document() -> Column:
     """A key that also tells apart different texts under one ``doc_id``."""
-    return F.struct(F.col("doc_id").cast("long").alias("id"), F.xxhash64("text").alias("text_hash"))
+    return F.struct(
+        F.col("doc_id").cast("long").alias("id"),
+        F.xxhash64("text").alias("text_hash"),
+        F.octet_length("text").alias("text_bytes"),
+    )

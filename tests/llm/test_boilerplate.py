@@ -40,6 +40,25 @@ def test_a_coarse_sketch_errs_but_the_recount_settles_every_line_near_the_thresh
     assert any(true != sites for true, sites, is_exact in counts if not is_exact)
 
 
+def test_reprints_can_be_spared_while_the_notices_around_them_go(spark, as_if_huge):
+    article = "the first paragraph\n\nthe second paragraph"
+    originals = [(n, f"notice\ntext of {n}", site, f"text of {n}") for n, site in enumerate("ab")]
+    originals += 3 * [(2, "notice\ntext of 2", None, "text of 2")]
+    others = [
+        (3, article, "a", article),
+        (4, f"notice\n{article}", "b", article),
+        (5, f"{article}\nedited", "c", f"{article}\nedited"),
+        (6, "notice", "d", ""),
+        (7, None, "d", None),
+        (None, "", "d", ""),
+    ]
+    cases = originals + others
+    docs = with_clashing_columns(spark.createDataFrame([case[:3] for case in cases], SCHEMA))
+    spared = remove_boilerplate(docs, min_sites=3, copy_share=0.5)
+    assert tuples(spared, "doc_id", "text") == [(case[0], case[3]) for case in cases]
+    assert remove_boilerplate(docs, min_sites=3).where("text LIKE '%paragraph%'").isEmpty()
+
+
 def test_the_site_can_be_any_expression(spark):
     rows = [(1, "menu\na", "x/1"), (2, "menu\nb\nad", "x/2"), (3, "ad\nc", "y/1")]
     site = F.substring_index("source", "/", 1)
