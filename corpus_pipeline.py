@@ -21,8 +21,11 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut cross-site boilerplate from the texts and update ``n_chars``. Every row stays."""
-    cleaned = boilerplate.remove_boilerplate(_documents(docs))
+    """Cut cross-site boilerplate from the texts and update ``n_chars``. Every row stays.
+
+    Reprinted articles are left whole, for the next stage to keep one of each.
+    """
+    cleaned = boilerplate.remove_boilerplate(_documents(docs), copy_share=boilerplate.COPY_SHARE)
     size = F.when(F.col("lines_removed") > 0, F.length("text")).otherwise(F.col("n_chars"))
     return _documents(cleaned.withColumn("n_chars", size))
 
@@ -35,7 +38,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat or thin each source to its target. Copies keep their document's id."""
     docs = _documents(docs)
-    return _documents(mixing.mix(docs, jobs.source_rates(docs, mixing.word_count())))
+    return _documents(mixing.mix(docs, jobs.source_rates(jobs.document_sizes(docs), F.col("size"))))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

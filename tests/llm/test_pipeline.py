@@ -41,5 +41,18 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     assert tuples(corpus_pipeline.run(spark, str(tmp_path))) == tuples(results[-1])
 
 
+def test_one_copy_of_each_widely_reprinted_article_survives(spark, empty_dir):
+    chance = random.Random(2)
+    articles = {first: f"{prose(chance, 5)}\n{prose(chance, 5)}" for first in (100, 200)}
+    originals = {number: prose(chance, 6) for number in range(8)}
+    reprints = {first + n: text for first, text in articles.items() for n in range(8)}
+    texts = {key: f"Accept cookies\n{text}" for key, text in (originals | reprints).items()}
+    rows = [(key, text, "aa", f"site {key % 8}", len(text)) for key, text in texts.items()]
+    docs = spark.createDataFrame(rows, DOCUMENTS)
+    for stage in (corpus_pipeline.drop_shared_lines, corpus_pipeline.drop_near_duplicates):
+        docs = materialize(stage(spark, docs, empty_dir))
+    assert dict(tuples(docs, "doc_id", "text")) == originals | articles
+
+
 def test_no_documents_give_no_pieces(spark, empty_dir):
     assert corpus_pipeline.run(spark, empty_dir).collect() == []
