@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pagetrail.llm.support.components import connected_components, unite
-from pagetrail.llm.support.tiles import TILE, tiled
+from pagetrail.llm.support.tiles import TILE, Tiling
 from pagetrail.llm.support.vectors import as_matrix, checked_vectors
 from pagetrail.plans.joins import lookup, salted_lookup
 from pagetrail.sources.scratch import materialize
@@ -108,7 +108,8 @@ def embedding_groups(
     )
     placed = points.select("*", F.posexplode("cells").alias("route", "cell"))
     found = materialize(
-        tiled(placed, ["route", "cell"], "node", 2 * cell_rows)
+        Tiling.of(placed, ["route", "cell"], "node", 2 * cell_rows)
+        .tiles(placed)
         .groupBy("route", "cell", *TILE)
         .applyInArrow(lambda tile: _tile_links(tile, plan), _FOUND)
     )

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pagetrail.llm.support.batches import for_python
 from pagetrail.llm.support.components import EDGES, connected_components, unite
 from pagetrail.llm.support.rows import ROW, packed, unpacked
-from pagetrail.llm.support.tiles import TILE, tiled
+from pagetrail.llm.support.tiles import TILE, Tiling
 from pagetrail.plans.joins import lookup, salted_lookup
 from pagetrail.sources.scratch import materialize
 
@@ -125,7 +125,8 @@ def fingerprint_groups(
         "*", F.posexplode(cells).alias("grid", "cell")
     )
     tiles = (
-        tiled(placed, ["grid", "cell"], "fingerprint", block_rows)
+        Tiling.of(placed, ["grid", "cell"], "fingerprint", block_rows)
+        .tiles(placed)
         .groupBy("grid", "cell", *TILE)
         .agg(F.collect_list(F.struct("node", "counts", "fingerprint", "is_high")).alias("points"))
         .where(F.size("points") > 1)

@@ -1,8 +1,9 @@
 """Splits the comparisons inside crowded cells over many tasks, without leaving any out."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pagetrail.plans.joins import salted_lookup
@@ -11,23 +12,81 @@ from pagetrail.sources.scratch import materialize
 TILE = ("low_block", "high_block")
 
 
-def tiled(rows: DataFrame, cell: Sequence[str], identity: str, block_rows: int) -> DataFrame:
-    """Add ``TILE`` and ``is_high``, so that no group of ``cell`` and ``TILE`` is large.
+@dataclass(frozen=True)
+class Tiling:
+    """Adds ``TILE`` and ``is_high`` to rows, so that no group of ``cell`` and ``TILE`` is large.
 
-    A cell is hashed into as many blocks of about ``block_rows`` as it needs, most cells into one.
-    A tile holds one block, whose rows are to be compared with each other, or two, where the rows
-    marked ``is_high`` are to be compared with the rest. So two rows of a cell meet exactly once.
+    A cell is hashed by ``identity`` into as many blocks of about ``block_rows`` as it needs. A tile
+    holds one block, whose rows are to be compared with each other, or two, where the rows marked
+    ``is_high`` are to be compared with the rest. ``crowded`` lists the cells that need several
+    blocks, with their ``cell_rows``, and is ``None`` if there are none.
     """
-    blocks = F.ceil(F.count("*") / block_rows).cast("int").alias("blocks")
-    crowded = materialize(rows.groupBy(*cell).agg(blocks).where("blocks > 1"))
-    if crowded.isEmpty():
-        sized = rows.withColumn("blocks", F.lit(1))
-    else:
-        sized = salted_lookup(rows, crowded, cell, identity, "left").fillna({"blocks": 1})
-    own, other = F.pmod(F.hash(identity), F.col("blocks")), F.col("other")
+
+    cell: Sequence[str]
+    identity: str
+    block_rows: int
+    crowded: DataFrame | None
+
+    @classmethod
+    def of(cls, rows: DataFrame, cell: Sequence[str], identity: str, block_rows: int) -> "Tiling":
+        sizes = rows.groupBy(*cell).agg(F.count("*").alias("cell_rows"))
+        crowded = materialize(sizes.where(F.col("cell_rows") > block_rows))
+        return cls(cell, identity, block_rows, None if crowded.isEmpty() else crowded)
+
+    def tiles(self, rows: DataFrame, group: str | None = None) -> DataFrame:
+        """Tiles in which two rows of a cell meet exactly once, or at most once within a ``group``.
+
+        Rows with the same non-null ``group`` are known to belong together. Where a group overflows
+        a block, the cell's largest becomes its core, whose blocks meet only those of the other
+        rows. So a core costs in proportion to its size, not to the square of it.
+        """
+        if self.crowded is None:
+            return _in_tile(rows, F.lit(0), F.lit(0))
+        known = F.lit(None).cast("long") if group is None else F.col(group)
+        sized = salted_lookup(rows, self._layouts(rows, known), self.cell, self.identity, "left")
+        in_core, blocks, core_blocks = known == F.col("core"), F.col("blocks"), F.col("core_blocks")
+        own = F.when(in_core, blocks + self._one_of(core_blocks)).otherwise(self._one_of(blocks))
+        partners = F.when(in_core, blocks).otherwise(blocks + core_blocks)
+        paired = (
+            sized.fillna({"blocks": 1, "core_blocks": 0})
+            .where(partners > 0)
+            .withColumn("other", F.explode(F.sequence(F.lit(0), partners - 1)))
+        )
+        return _in_tile(paired, own, F.col("other")).drop("core", "blocks", "core_blocks", "other")
+
+    def single_blocks(self, rows: DataFrame) -> DataFrame:
+        """Each row of the ``crowded`` cells once, in the tile of its own block alone."""
+        own = self._one_of(self._blocks_for(F.col("cell_rows")))
+        return _in_tile(self._in_crowds(rows), own, own).drop("cell_rows")
+
+    def _layouts(self, rows: DataFrame, group: Column) -> DataFrame:
+        """Each crowded cell's ``core``, its ``core_blocks``, and the ``blocks`` of the rest."""
+        overflows = F.col("group").isNotNull() & (F.col("count") > self.block_rows)
+        core_rows = F.coalesce("largest.count", F.lit(0))
+        return materialize(
+            self._in_crowds(rows)
+            .groupBy(*self.cell, "cell_rows", group.alias("group"))
+            .count()
+            .groupBy(*self.cell, "cell_rows")
+            .agg(F.max(F.when(overflows, F.struct("count", "group"))).alias("largest"))
+            .select(
+                *self.cell,
+                F.col("largest.group").alias("core"),
+                self._blocks_for(core_rows).alias("core_blocks"),
+                self._blocks_for(F.col("cell_rows") - core_rows).alias("blocks"),
+            )
+        )
+
+    def _in_crowds(self, rows: DataFrame) -> DataFrame:
+        return salted_lookup(rows, self.crowded, self.cell, self.identity)
+
+    def _blocks_for(self, count: Column) -> Column:
+        return F.ceil(count / self.block_rows).cast("int")
+
+    def _one_of(self, blocks: Column) -> Column:
+        return F.pmod(F.hash(self.identity), blocks)
+
+
+def _in_tile(rows: DataFrame, own: Column, other: Column) -> DataFrame:
     places = dict(zip(TILE, (F.least(own, other), F.greatest(own, other)), strict=True))
-    return (
-        sized.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .withColumns({**places, "is_high": own > other})
-        .drop("blocks", "other")
-    )
+    return rows.withColumns({**places, "is_high": own > other})

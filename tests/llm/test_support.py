@@ -9,7 +9,7 @@ from pagetrail.llm.support.batches import BATCH_BYTES, BATCH_SETTING, for_python
 from pagetrail.llm.support.characters import SpanHashes, chunks
 from pagetrail.llm.support.components import EDGES, connected_components
 from pagetrail.llm.support.sampling import SampleBound, labelled_texts
-from pagetrail.llm.support.tiles import tiled
+from pagetrail.llm.support.tiles import Tiling
 from tests.building import settings
 from tests.comparing import tuples
 from tests.llm.samples import LABELS, TEXTS, smallest_reachable
@@ -27,17 +27,37 @@ def test_components_of_a_long_path_a_star_and_random_links_across_partitions(spa
     assert found == sorted((node, root) for node, root in labels.items() if node != root)
 
 
-def test_two_rows_of_a_cell_meet_in_exactly_one_small_tile(spark, as_if_huge):
-    cells = {number: min(number % 10, 2) for number in range(150)}
-    rows = spark.createDataFrame(list(cells.items()), "id bigint, cell int")
+def meetings_in(tiled) -> tuple[Counter, list[int]]:
+    """How often each pair of ids is to be compared, and the sizes of the tiles."""
     tiles, meetings = defaultdict(lambda: ([], [])), Counter()
-    for row in tiled(rows, ["cell"], "id", block_rows=20).collect():
+    for row in tiled.collect():
         tiles[row.cell, row.low_block, row.high_block][row.is_high].append(row.id)
     for (_, low_block, high_block), (low, high) in tiles.items():
         pairs = combinations(low, 2) if low_block == high_block else product(low, high)
         meetings.update(tuple(sorted(pair)) for pair in pairs)
+    return meetings, [len(low) + len(high) for low, high in tiles.values()]
+
+
+def test_two_rows_of_a_cell_meet_in_exactly_one_small_tile(spark, as_if_huge):
+    cells = {number: min(number % 10, 2) for number in range(150)}
+    rows = spark.createDataFrame(list(cells.items()), "id bigint, cell int")
+    meetings, sizes = meetings_in(Tiling.of(rows, ["cell"], "id", block_rows=20).tiles(rows))
     assert meetings == Counter((a, b) for a, b in combinations(cells, 2) if cells[a] == cells[b])
-    assert max(len(low) + len(high) for low, high in tiles.values()) < 60
+    assert max(sizes) < 60
+
+
+def test_a_known_group_meets_all_others_of_its_cell_without_being_repeated(spark, as_if_huge):
+    places = [(0, 7)] * 400 + [(0, 8)] * 5 + [(0, None)] * 10 + [(1, 7)] * 50 + [(2, None)] * 30
+    listed = [(number, *place) for number, place in enumerate(places)]
+    rows = spark.createDataFrame(listed, "id bigint, cell int, known int")
+    tiling = Tiling.of(rows, ["cell"], "id", block_rows=20)
+    meetings, sizes = meetings_in(tiling.tiles(rows, "known"))
+    assert meetings == Counter(
+        (a, b)
+        for (a, cell, group), (b, other_cell, other_group) in combinations(listed, 2)
+        if cell == other_cell and not group == other_group == 7
+    )
+    assert max(sizes) < 60 and sum(sizes) < 2 * len(listed)
 
 
 def test_the_sample_keeps_its_bounds_and_the_rare_class_however_rows_are_partitioned(spark):
