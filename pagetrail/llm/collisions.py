@@ -8,6 +8,10 @@ that is asked for.
 A window holds a fixed share of the vectors that it is laid over, so counting across a whole table
 would be quadratic. Vectors are therefore routed, several times over, to cells by the signs of
 further projections, and tasks sort and count within cells. The recall covers both steps.
+
+No projection parts a crowd of near copies. But vectors within half the linking angle of one centre
+are all linked, by the triangle inequality. The members of such a clique are counted, and their
+collisions are sought only with the vectors outside it.
 """
 
 import math
@@ -21,6 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pagetrail.llm.support.components import connected_components, unite
+from pagetrail.llm.support.rows import uniform
 from pagetrail.llm.support.tiles import TILE, Tiling
 from pagetrail.llm.support.vectors import as_matrix, checked_vectors
 from pagetrail.plans.joins import lookup, salted_lookup
@@ -34,7 +39,12 @@ CELL_ROWS = 1024
 # A window reaches this many times the largest linked distance to either side.
 _WINDOW_REACH = 1.75
 _PROBES_AT_ONCE = 128
+# This many of the largest crowds get a centre, each from about so many of its members. Both change
+# only the cost: whatever lies in no clique is compared in full.
+_MOST_CLIQUES = 256
+_ROWS_PER_CENTRE = 512
 _SEED = 9
+_CELL = ("route", "cell")
 _FOUND = "node bigint, links bigint, root bigint"
 
 
@@ -91,7 +101,8 @@ def embedding_groups(
     Other columns are ignored. An empty table gives an empty table.
 
     Copies are reduced to one weighted point, and links are counted where they are found. A large
-    group of near copies is tiled over many tasks and never leaves them as pairs.
+    group of near copies is tiled over many tasks and never leaves them as pairs. It takes linear
+    time as far as it forms a clique, and otherwise quadratic time.
     """
     vectors = materialize(checked_vectors(embeddings))
     plan = Calibration.of(vectors.count(), min_cosine, recall, projections, cell_rows)
@@ -106,12 +117,13 @@ def embedding_groups(
         .agg(F.min("vec_id").alias("node"), F.count("*").alias("copies"))
         .withColumn("cells", cells("vector"))
     )
-    placed = points.select("*", F.posexplode("cells").alias("route", "cell"))
+    tiling = Tiling.of(_on_routes(points), _CELL, "node", 2 * cell_rows)
+    points = _with_cliques(points, _crowd_centres(points, tiling), min_cosine)
     found = materialize(
-        Tiling.of(placed, ["route", "cell"], "node", 2 * cell_rows)
-        .tiles(placed)
-        .groupBy("route", "cell", *TILE)
+        tiling.tiles(_on_routes(points), group="clique")
+        .groupBy(*_CELL, *TILE)
         .applyInArrow(lambda tile: _tile_links(tile, plan), _FOUND)
+        .unionByName(_clique_links(points))
     )
     degrees = found.groupBy("node").agg(F.sum("links").alias("links"))
     summary = lookup(points, degrees, ["node"], "left").fillna({"links": 0})
@@ -176,13 +188,70 @@ def _cells(rows: pa.ListArray, plan: Calibration) -> pa.ListArray:
     return pa.ListArray.from_arrays(offsets, cells.ravel())
 
 
+def _on_routes(points: DataFrame) -> DataFrame:
+    return points.select("*", F.posexplode("cells").alias(*_CELL))
+
+
+def _crowd_centres(points: DataFrame, tiling: Tiling) -> list[list[float]]:
+    """The median directions of the first route's most crowded cells, largest first."""
+    if tiling.crowded is None:
+        return []
+
+    def centre(members: pa.Table) -> pa.Table:
+        median = np.median(_unit(as_matrix(members["vector"])), axis=0)
+        return members.select(["cell", "cell_rows"])[:1].append_column("centre", pa.array([median]))
+
+    by_size = (F.desc("cell_rows"), "cell")
+    largest = tiling.crowded.where("route = 0").orderBy(*by_size).limit(_MOST_CLIQUES)
+    centres = (
+        points.join(F.broadcast(largest), F.col("cells")[0] == F.col("cell"))
+        .where(uniform(_SEED, "node") * F.col("cell_rows") < _ROWS_PER_CENTRE)
+        .groupBy("cell")
+        .applyInArrow(centre, "cell bigint, cell_rows bigint, centre array<double>")
+    )
+    return [row.centre for row in centres.orderBy(*by_size).take(_MOST_CLIQUES)]
+
+
+def _with_cliques(points: DataFrame, centres: list[list[float]], min_cosine: float) -> DataFrame:
+    """Add ``clique``: the number of the first centre within half the linking angle, or null."""
+    if not centres:
+        return points.withColumn("clique", F.lit(None).cast("long"))
+    # The margin is far above rounding error, so that no pair in a clique falls short.
+    half_angle_cosine = math.sqrt((1 + min_cosine) / 2) + 1e-9
+
+    @F.arrow_udf("bigint")
+    def clique(rows: pa.Array) -> pa.Array:
+        lengths, centre_lengths = pc.list_value_length(rows).to_numpy(), list(map(len, centres))
+        chosen = np.full(len(rows), -1)
+        for length in np.intersect1d(lengths, centre_lengths):
+            numbers, fitting = np.flatnonzero(length == centre_lengths), lengths == length
+            axes = np.array([centres[number] for number in numbers])
+            products = _unit(as_matrix(rows.filter(fitting))) @ axes.T
+            inside = products > half_angle_cosine * np.linalg.norm(axes, axis=1)
+            chosen[fitting] = np.where(inside.any(axis=1), numbers[inside.argmax(axis=1)], -1)
+        return pa.array(chosen, mask=chosen < 0)
+
+    return materialize(points.withColumn("clique", clique("vector")))
+
+
+def _clique_links(points: DataFrame) -> DataFrame:
+    """``node, links, root`` for the links of each point within its clique."""
+    members = points.dropna(subset=["clique"])
+    cliques = members.groupBy("clique").agg(
+        F.sum("copies").alias("size"), F.min("node").alias("root")
+    )
+    links = (F.col("size") - F.col("copies")).alias("links")
+    return members.join(F.broadcast(cliques), "clique").select("node", links, "root")
+
+
 def _tile_links(tile: pa.Table, plan: Calibration) -> pa.Table:
-    """``node, links, root`` for each point that has a link in this tile."""
+    """``node, links, root`` for each point that this tile links with one outside its clique."""
     tile = tile.sort_by("node")
     nodes, copies, is_high = (tile[name].to_numpy() for name in ("node", "copies", "is_high"))
     route, low_block, high_block = (tile[name][0].as_py() for name in ("route", *TILE))
     vectors = _unit(as_matrix(tile["vector"]))
     earlier_routes = as_matrix(tile["cells"], np.int64).T[:route]
+    cliques = tile["clique"].fill_null(-1).to_numpy()
     probes = np.flatnonzero(~is_high)
     others = probes if low_block == high_block else np.flatnonzero(is_high)
 
@@ -191,6 +260,8 @@ def _tile_links(tile: pa.Table, plan: Calibration) -> pa.Table:
         left, right = probes[left], others[right]
         if low_block == high_block:
             left, right = left[left < right], right[left < right]
+        uncounted = (cliques[left] < 0) | (cliques[left] != cliques[right])
+        left, right = left[uncounted], right[uncounted]
         # A pair is counted only on the first route that brings it together.
         for cell in earlier_routes:
             new = cell[left] != cell[right]
