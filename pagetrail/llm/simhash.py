@@ -10,6 +10,8 @@ never exceeds the Hamming distance of their fingerprints. Links are found in thr
 
 No link is missed. Copies are reduced to one point first, crowded cells are tiled, and a task
 passes on only enough links to connect what it found, so a large group never becomes its pairs.
+Crowded cells also get a first pass within single blocks. It connects nearly all of a crowd of near
+copies, whose members then need comparing only with the points outside it.
 """
 
 import math
@@ -36,6 +38,7 @@ MAX_DISTANCE = 4
 SEGMENT_BITS = 2
 BLOCK_ROWS = 4096
 
+_CELL = ("grid", "cell")
 _HASH_SEED = 42
 _SHINGLES_AT_ONCE = 1 << 16
 _PROBES_AT_ONCE = 128
@@ -120,22 +123,13 @@ def fingerprint_groups(
     )
     bands = bands or cheapest_bands(points.count(), max_distance, segment_bits)
     masks = grid_masks(bands, max_distance, segment_bits)
-    cells = F.array(*(F.col("counts").bitwiseAND(F.lit(mask)) for mask in masks))
-    placed = points.withColumn("counts", segment_counts(F.col("fingerprint"), segment_bits)).select(
-        "*", F.posexplode(cells).alias("grid", "cell")
-    )
-    tiles = (
-        Tiling.of(placed, ["grid", "cell"], "fingerprint", block_rows)
-        .tiles(placed)
-        .groupBy("grid", "cell", *TILE)
-        .agg(F.collect_list(F.struct("node", "counts", "fingerprint", "is_high")).alias("points"))
-        .where(F.size("points") > 1)
-        .select("points")
-    )
-    links = tiles.mapInArrow(lambda batches: _spanning_links(batches, max_distance), EDGES)
-    components = lookup(points, connected_components(links), ["node"], "left").select(
-        "fingerprint", F.coalesce("root", "node").alias("component_id")
-    )
+    placed = _on_grids(points, masks, segment_bits)
+    tiling = Tiling.of(placed, _CELL, "fingerprint", block_rows)
+    if tiling.crowded is not None:
+        points = materialize(_contracted(points, tiling.single_blocks(placed), max_distance))
+        placed = _on_grids(points, masks, segment_bits)
+    points = _contracted(points, tiling.tiles(placed, group="node"), max_distance)
+    components = points.withColumnRenamed("node", "component_id")
     return salted_lookup(prints, components, ["fingerprint"], "doc_id", "left").withColumn(
         "component_id", F.when(F.col("doc_id").isNotNull(), F.col("component_id"))
     )
@@ -176,6 +170,26 @@ def cheapest_bands(points: int, max_distance: int, segment_bits: int) -> int:
     return min(range(max_distance + 1, axes + 1), key=cost)
 
 
+def _on_grids(points: DataFrame, masks: list[int], segment_bits: int) -> DataFrame:
+    """Each point and its embedding ``counts``, once for every ``grid``, with its ``cell``."""
+    cells = F.array(*(F.col("counts").bitwiseAND(F.lit(mask)) for mask in masks))
+    embedded = points.withColumn("counts", segment_counts(F.col("fingerprint"), segment_bits))
+    return embedded.select("*", F.posexplode(cells).alias(*_CELL))
+
+
+def _contracted(points: DataFrame, tiled: DataFrame, max_distance: int) -> DataFrame:
+    """``points``, each with the smallest ``node`` that the links within the tiles lead it to."""
+    links = (
+        tiled.groupBy(*_CELL, *TILE)
+        .agg(F.collect_list(F.struct("node", "counts", "fingerprint", "is_high")).alias("points"))
+        .where(F.size("points") > 1)
+        .select("points")
+        .mapInArrow(lambda batches: _spanning_links(batches, max_distance), EDGES)
+    )
+    rooted = salted_lookup(points, connected_components(links), ["node"], "fingerprint", "left")
+    return rooted.select("fingerprint", F.coalesce("root", "node").alias("node"))
+
+
 def _spanning_links(
     batches: Iterable[pa.RecordBatch], max_distance: int
 ) -> Iterator[pa.RecordBatch]:

@@ -79,6 +79,20 @@ def test_no_link_is_lost_in_chains_clouds_or_crowds_of_copies(spark, as_if_huge,
     assert found == sorted(plain_groups(prints, options.get("max_distance", 4)).items())
 
 
+def test_a_crowd_keeps_the_outsiders_that_only_one_of_its_members_reaches(spark):
+    chance = random.Random(3)
+    centre = chance.getrandbits(64)
+    crowd = [centre ^ low_bits for low_bits in range(512)]
+    outsiders = [
+        member ^ sum(1 << bit for bit in chance.sample(range(9, 64), chance.choice([4, 5])))
+        for member in chance.sample(crowd, 60)
+    ]
+    prints = dict(zip(chance.sample(range(5000), 572), crowd + outsiders, strict=True))
+    table = spark.createDataFrame([(key, signed(bits)) for key, bits in prints.items()], PRINTS)
+    found = tuples(simhash.fingerprint_groups(table, block_rows=32), "doc_id", "component_id")
+    assert found == sorted(plain_groups(prints).items())
+
+
 def test_the_embedding_holds_each_segments_count_in_unary(spark):
     table = spark.createDataFrame([(1, signed(0xF0A8_0000_0000_0E41))], PRINTS)
     counts = table.select(simhash.segment_counts(F.col("fingerprint"), segment_bits=4)).first()[0]
