@@ -23,7 +23,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut cross-site boilerplate from the texts and update ``n_chars``. Every row stays.
 
-    Reprinted articles are left whole, for the next stage to keep one of each.
+    Articles that SimHash shows to be reprints are spared, for the next stage to keep one of each.
     """
     cleaned = boilerplate.remove_boilerplate(_documents(docs), copy_share=boilerplate.COPY_SHARE)
     size = F.when(F.col("lines_removed") > 0, F.length("text")).otherwise(F.col("n_chars"))

@@ -9,6 +9,8 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pagetrail.functions.columns import holds
+from pagetrail.llm import simhash
 from pagetrail.llm.support.rows import ROW, packed, unpacked
 from pagetrail.plans.joins import lookup, salted_lookup
 from pagetrail.plans.sizes import spread
@@ -16,7 +18,7 @@ from pagetrail.sources.scratch import materialize
 
 MIN_SITES = 5
 SKETCH_BITS = 12
-# A page that has more of its text from elsewhere than of its own is a copy.
+# A page that has more of its text from elsewhere than of its own may be a copy.
 COPY_SHARE = 0.5
 
 _BLANKS = " \t\r\x0b\x0c"
@@ -39,35 +41,36 @@ def remove_boilerplate(
 
     An article that many sites reprint is as widespread as a notice, and would vanish from them all.
     With ``copy_share``, documents that have more than that share of their bytes in widespread
-    lines are taken for copies, and sites are counted again without them. Reprints then lose only
-    the lines that also surround original texts, and near-dedup can keep one of them.
+    lines are compared by SimHash, without their notices: the lines that are widespread among the
+    other documents alone. A SimHash group on several sites is a reprint. A widespread line that is
+    no notice stays in the most widely spread reprint that has it, so that near-dedup can keep one
+    copy. It is cut from all other documents, however little that leaves of them.
 
     Blank lines always stay. A null text stays null, and a text of nothing but boilerplate becomes
     empty. Null sites together count as one site. Repeated rows add no spread and are all returned,
     as are rows whose ``doc_id`` is null or shared. An empty table gives an empty table.
     """
 
-    def widespread(lines: DataFrame, counted: DataFrame) -> DataFrame:
-        hashes = materialize(widespread_lines(counted, min_sites, sketch_bits).select("line_hash"))
-        return salted_lookup(lines, hashes, ["line_hash"], "document")
+    def widespread(counted: DataFrame) -> DataFrame:
+        return materialize(widespread_lines(counted, min_sites, sketch_bits).select("line_hash"))
 
     docs = spread(docs)
     lines = materialize(line_occurrences(docs, site))
-    shared = widespread(lines, counted=lines)
+    shared = salted_lookup(lines, widespread(lines), ["line_hash"], "document")
     if copy_share is not None:
         shared = materialize(shared)
-        shared = widespread(shared, counted=materialize(_outside_copies(shared, copy_share)))
+        suspects = materialize(_mostly_shared(shared, copy_share))
+        in_originals = materialize(lookup(shared, suspects, ["document"], "left_anti"))
+        in_suspects = materialize(lookup(shared, suspects, ["document"]))
+        unspared = _not_reprinted(docs, in_suspects, notices=widespread(in_originals))
+        shared = in_originals.select(*unspared.columns).union(unspared)
     cuts = shared.groupBy("document").agg(F.collect_set("line_number").alias("cuts"))
     # The list of cuts travels to the texts, which are never taken apart and put together again.
     marked = lookup(packed(docs, document=_document()), cuts, ["document"], "left")
-    text, has_cuts = F.col(ROW)["text"], F.col("cuts").isNotNull()
-    marked = marked.withColumn("lines", F.when(has_cuts, F.split(text, "\n")))
-    staying = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "cuts")
-    cleaned = F.array_join(F.transform(staying, lambda number: F.get("lines", number)), "\n")
     return unpacked(
-        marked,
-        text=F.when(has_cuts, cleaned).otherwise(text),
-        lines_removed=F.when(has_cuts, F.size("cuts")).otherwise(0).cast("long"),
+        _with_cleaned(marked, F.col(ROW)["text"]),
+        text=F.col("cleaned"),
+        lines_removed=F.when(F.isnotnull("cuts"), F.size("cuts")).otherwise(0).cast("long"),
     )
 
 
@@ -116,16 +119,72 @@ def widespread_lines(
     return trusted.unionByName(recounted.withColumn("is_exact", F.lit(True)))
 
 
-def _outside_copies(shared: DataFrame, copy_share: float) -> DataFrame:
-    """The ``shared`` lines of those documents of which they make up at most ``copy_share``."""
-    originals = (
+def _with_cleaned(marked: DataFrame, text: Column) -> DataFrame:
+    """Add ``cleaned``: the ``text`` without the lines whose numbers are in ``cuts``, if any."""
+    has_cuts = F.col("cuts").isNotNull()
+    marked = marked.withColumn("lines", F.when(has_cuts, F.split(text, "\n")))
+    staying = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "cuts")
+    cleaned = F.array_join(F.transform(staying, lambda number: F.get("lines", number)), "\n")
+    return marked.withColumn("cleaned", F.when(has_cuts, cleaned).otherwise(text))
+
+
+def _mostly_shared(shared: DataFrame, copy_share: float) -> DataFrame:
+    """Each ``document`` of which the ``shared`` lines make up more than ``copy_share``."""
+    return (
         shared.select("document", "line_number", "line_bytes")
         .distinct()
         .groupBy("document")
         .agg(F.sum("line_bytes").alias("shared_bytes"))
-        .where(F.col("shared_bytes") <= copy_share * F.col("document.text_bytes"))
+        .where(F.col("shared_bytes") > copy_share * F.col("document.text_bytes"))
+        .select("document")
+    )
+
+
+def _not_reprinted(docs: DataFrame, shared: DataFrame, notices: DataFrame) -> DataFrame:
+    """``document, line_number`` of the ``shared`` lines, except where a reprint keeps them."""
+    notices = notices.withColumn("is_notice", F.lit(True))
+    shared = salted_lookup(shared, notices, ["line_hash"], "document", "left")
+    shared = materialize(shared.fillna({"is_notice": False}))
+    grouped = materialize(lookup(shared, _copy_groups(docs, shared), ["document"], "left"))
+    articles = grouped.where(~F.col("is_notice") & F.isnotnull("component_id"))
+    reprints = (
+        articles.groupBy("component_id")
+        .agg(F.count_distinct(F.struct("site")).alias("sites"))
+        .where(F.col("sites") > 1)
+    )
+    # Whole groups are ranked, so that an article is not split between two of its versions.
+    keepers = materialize(
+        lookup(articles.select("line_hash", "component_id").distinct(), reprints, ["component_id"])
+        .groupBy("line_hash")
+        .agg(F.max_by("component_id", F.struct("sites", "component_id")).alias("keeper"))
+    )
+    return (
+        salted_lookup(grouped, keepers, ["line_hash"], "document", "left")
+        .where(~holds(F.col("component_id") == F.col("keeper")))
+        .select("document", "line_number")
+    )
+
+
+def _copy_groups(docs: DataFrame, shared: DataFrame) -> DataFrame:
+    """``document, component_id`` by SimHash, for the texts that share more than notices.
+
+    Notices are cut first, since each site puts its own around a reprint.
+    """
+    cuts = (
+        shared.groupBy("document")
+        .agg(
+            F.collect_set(F.when(F.col("is_notice"), F.col("line_number"))).alias("cuts"),
+            F.bool_and("is_notice").alias("only_notices"),
+        )
+        .where(~F.col("only_notices"))
     )
-    return lookup(shared, originals.select("document"), ["document"])
+    # Near-dedup never drops a row without an id.
+    texts = docs.where(F.isnotnull("doc_id")).select(_document().alias("document"), "text")
+    bare = _with_cleaned(lookup(texts, cuts, ["document"]), F.col("text"))
+    bare = bare.select("document", F.col("cleaned").alias("text"))
+    prints = materialize(simhash.native_fingerprints(bare, "document"))
+    groups = salted_lookup(prints, simhash.native_groups(prints), ["fingerprint"], "document")
+    return groups.drop("fingerprint")
 
 
 def _document() -> Column:

@@ -18,6 +18,7 @@ import math
 from collections.abc import Iterable, Iterator
 from functools import reduce
 from itertools import combinations, islice, pairwise, repeat
+from string import ascii_lowercase, ascii_uppercase
 
 import numpy as np
 import pyarrow as pa
@@ -42,6 +43,8 @@ _CELL = ("grid", "cell")
 _HASH_SEED = 42
 _SHINGLES_AT_ONCE = 1 << 16
 _PROBES_AT_ONCE = 128
+# Array functions compare more slowly than NumPy, so they get smaller tiles.
+_NATIVE_BLOCK_ROWS = 512
 # Shuffling and grouping a point costs about as much as comparing it with this many others.
 _SHUFFLE_COST = 400
 
@@ -135,6 +138,61 @@ def fingerprint_groups(
     )
 
 
+def native_fingerprints(texts: DataFrame, key: str) -> DataFrame:
+    """``key`` and the :func:`fingerprint` of each ``text`` that has words, without Python."""
+    lowered = F.translate("text", ascii_uppercase, ascii_lowercase)
+    starts = F.sequence(F.lit(1), F.greatest(F.size("words") - SHINGLE_WORDS + 1, F.lit(1)))
+    shingle = F.array_join(F.slice("words", F.col("start"), SHINGLE_WORDS), " ")
+
+    def voted(bit: int) -> str:
+        return f"shiftleft(bigint(2 * sum(getbit(hash, {bit})) > count(*)), {bit})"
+
+    return (
+        texts.select(key, F.regexp_extract_all(lowered, F.lit(r"\S+"), 0).alias("words"))
+        .select(key, "words", F.explode(starts).alias("start"))
+        .select(key, F.xxhash64(shingle).alias("hash"))
+        .groupBy(key)
+        .agg(F.expr(" | ".join(map(voted, range(64)))).alias("fingerprint"))
+    )
+
+
+def native_groups(prints: DataFrame, block_rows: int = _NATIVE_BLOCK_ROWS) -> DataFrame:
+    """The groups of :func:`fingerprint_groups` as ``fingerprint, component_id``, without Python.
+
+    A group is named by its smallest fingerprint. Each pass hands the smaller name across every
+    link, so a long chain takes many passes.
+    """
+
+    def link(point: Column) -> Column:
+        def is_close(other: Column) -> Column:
+            differing = other["fingerprint"].bitwiseXOR(point["fingerprint"])
+            return F.bit_count(differing) <= MAX_DISTANCE
+
+        root = F.array_min(F.filter("points", is_close)["node"])
+        return F.struct(point["node"].alias("node"), root.alias("root"))
+
+    points = prints.select("fingerprint", F.col("fingerprint").alias("node"))
+    points = materialize(points.distinct())
+    bands = cheapest_bands(points.count(), MAX_DISTANCE, SEGMENT_BITS)
+    masks = grid_masks(bands, MAX_DISTANCE, SEGMENT_BITS)
+    tiling = Tiling.of(_on_grids(points, masks, SEGMENT_BITS), _CELL, "fingerprint", block_rows)
+    while True:
+        roots = materialize(
+            tiling.tiles(_on_grids(points, masks, SEGMENT_BITS), group="node")
+            .groupBy(*_CELL, *TILE)
+            .agg(F.collect_list(F.struct("node", "fingerprint")).alias("points"))
+            .where(F.array_min("points.node") < F.array_max("points.node"))
+            .select(F.inline(F.transform("points", link)))
+            .where(F.col("root") < F.col("node"))
+            .groupBy("node")
+            .agg(F.min("root").alias("root"))
+        )
+        if roots.isEmpty():
+            return points.withColumnRenamed("node", "component_id")
+        rooted = lookup(points, roots, ["node"], "left")
+        points = materialize(rooted.select("fingerprint", F.coalesce("root", "node").alias("node")))
+
+
 def segment_counts(bits: Column, segment_bits: int = SEGMENT_BITS) -> Column:
     """The embedding: each segment's bit count, written in unary in the segment's own place.
 

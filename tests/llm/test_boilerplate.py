@@ -1,8 +1,10 @@
+import random
+
 from pyspark.sql import functions as F
 
 from pagetrail.llm.boilerplate import line_occurrences, remove_boilerplate, widespread_lines
 from tests.comparing import tuples
-from tests.llm.samples import with_clashing_columns
+from tests.llm.samples import prose, with_clashing_columns
 
 SCHEMA = "doc_id bigint, text string, source string"
 
@@ -42,15 +44,21 @@ def test_a_coarse_sketch_errs_but_the_recount_settles_every_line_near_the_thresh
 
 def test_reprints_can_be_spared_while_the_notices_around_them_go(spark, as_if_huge):
     article = "the first paragraph\n\nthe second paragraph"
+    story = prose(random.Random(1), 300)
     originals = [(n, f"notice\ntext of {n}", site, f"text of {n}") for n, site in enumerate("ab")]
     originals += 3 * [(2, "notice\ntext of 2", None, "text of 2")]
     others = [
         (3, article, "a", article),
         (4, f"notice\n{article}", "b", article),
-        (5, f"{article}\nedited", "c", f"{article}\nedited"),
+        # In so short a text, one more word is too much for SimHash to call it a copy.
+        (5, f"{article}\nedited", "c", "\nedited"),
         (6, "notice", "d", ""),
         (7, None, "d", None),
+        (8, story, "a", story),
+        (9, f"notice\n{story}", "b", story),
+        (10, f"{story}\nedited", "c", f"{story}\nedited"),
         (None, "", "d", ""),
+        (None, article, "c", ""),
     ]
     cases = originals + others
     docs = with_clashing_columns(spark.createDataFrame([case[:3] for case in cases], SCHEMA))

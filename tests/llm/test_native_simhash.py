@@ -1,0 +1,22 @@
+import random
+from itertools import combinations
+
+from pyspark.sql import functions as F
+
+from pagetrail.llm.simhash import fingerprint, native_fingerprints, native_groups
+from tests.comparing import tuples
+from tests.llm.samples import TEXTS, prose, smallest_reachable
+
+
+def test_native_fingerprints_equal_those_made_in_python(spark):
+    texts = ["One", " two\x0bWORDS\r\n", "\u00c4 b\u00a0c d e f", prose(random.Random(1), 50)]
+    docs = spark.createDataFrame(list(enumerate(texts)), TEXTS)
+    expected = docs.select("doc_id", fingerprint(F.col("text")).alias("fingerprint"))
+    assert tuples(native_fingerprints(docs.union(docs), "doc_id")) == tuples(expected)
+
+
+def test_native_groups_follow_chains_across_tiles(spark):
+    prints = [0, 0xF, 0xFF, 0x1FFF, 0x3FFF, -(2**63), -1]
+    links = [(a, b) for a, b in combinations(prints, 2) if ((a ^ b) % 2**64).bit_count() <= 4]
+    table = spark.createDataFrame([(bits,) for bits in prints], "fingerprint bigint")
+    assert dict(tuples(native_groups(table, block_rows=3))) == smallest_reachable(prints, links)

@@ -5,7 +5,7 @@ import corpus_pipeline
 from pagetrail.sources.scratch import materialize
 from tests.comparing import tuples
 from tests.llm.conftest import TABLES
-from tests.llm.samples import DOCUMENTS, prose, with_clashing_columns
+from tests.llm.samples import DOCUMENTS, prose, with_clashing_columns, words
 from tests.llm.test_toxicity import insult
 
 
@@ -54,5 +54,29 @@ def test_one_copy_of_each_widely_reprinted_article_survives(spark, empty_dir):
     assert dict(tuples(docs, "doc_id", "text")) == originals | articles
 
 
+def test_a_long_passage_is_cut_from_many_short_distinct_documents(spark, empty_dir):
+    chance = random.Random(3)
+    passage = " ".join(words(chance, 60))
+    own = {key: " ".join(words(chance, 40)) for key in range(30)}
+    texts = {key: f"{text}\n{passage}" for key, text in own.items()}
+    rows = [(key, text, "aa", f"site {key % 10}", len(text)) for key, text in texts.items()]
+    docs = spark.createDataFrame(rows, DOCUMENTS)
+    trimmed = corpus_pipeline.drop_shared_lines(spark, docs, empty_dir)
+    assert dict(tuples(trimmed, "doc_id", "text")) == own
+
+
+def test_a_passage_in_many_reprints_stays_only_in_the_most_widely_spread(spark, empty_dir):
+    chance = random.Random(4)
+    passage = " ".join(words(chance, 60))
+    own = {first: " ".join(words(chance, 40)) for first in range(0, 60, 10)}
+    texts = {first + n: f"{text}\n{passage}" for first, text in own.items() for n in range(2)}
+    texts[32] = texts[30]
+    rows = [(key, text, "aa", f"site {key}", len(text)) for key, text in texts.items()]
+    docs = spark.createDataFrame(rows, DOCUMENTS)
+    for stage in (corpus_pipeline.drop_shared_lines, corpus_pipeline.drop_near_duplicates):
+        docs = materialize(stage(spark, docs, empty_dir))
+    assert dict(tuples(docs, "doc_id", "text")) == own | {30: texts[30]}
+
+
 def test_no_documents_give_no_pieces(spark, empty_dir):
     assert corpus_pipeline.run(spark, empty_dir).collect() == []
