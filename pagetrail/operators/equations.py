@@ -1,9 +1,10 @@
 """Solves one linear system per layout: ``value(s) = constant(s) + sum(weight(s, t) * value(t))``.
 
 Unknowns are eliminated by substituting their equations into the others. That is exact, and its cost
-does not depend on how slowly a chain leaks. Spark does it by joins until a layout's unknowns fit
-one task, which usual layouts do from the start. The task carries on while it is cheap. What it is
-left with is well connected, so GMRES brings its residual down to rounding error in few steps.
+does not depend on how slowly a chain leaks. Spark does it by joins until a layout's unknowns and
+terms fit one task, which usual layouts do from the start. The task carries on while it is cheap.
+What it is left with is well connected, so GMRES brings its residual down to rounding error in few
+steps.
 """
 
 import heapq
@@ -23,6 +24,7 @@ from pagetrail.sources.scratch import materialize
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 UNKNOWNS_PER_TASK = 65_536
+TERMS_PER_TASK = 524_288
 
 _OTHER = ("layout_id", "other_ord")
 # A task eliminates an unknown if that makes at most this many terms.
@@ -34,7 +36,10 @@ Equations = dict[int, dict[int | None, float]]
 
 
 def solve_per_layout(
-    constants: DataFrame, weights: DataFrame, unknowns_per_task: int = UNKNOWNS_PER_TASK
+    constants: DataFrame,
+    weights: DataFrame,
+    unknowns_per_task: int = UNKNOWNS_PER_TASK,
+    terms_per_task: int = TERMS_PER_TASK,
 ) -> DataFrame:
     """``layout_id, section_ord, value`` for each row of ``constants``.
 
@@ -47,7 +52,7 @@ def solve_per_layout(
     as_terms = constants.select(*SECTION, F.lit(None).cast("int"), "constant")
     terms = materialize(weights.select(*SECTION, "other_ord", "weight").union(as_terms))
     ready, eliminated = terms.limit(0), []
-    while not (crowded := _crowded(terms, unknowns_per_task)).isEmpty():
+    while not (crowded := _crowded(terms, unknowns_per_task, terms_per_task)).isEmpty():
         ready = ready.union(lookup(terms, crowded, ["layout_id"], "left_anti"))
         large = lookup(terms, crowded, ["layout_id"], "left_semi")
         definitions, terms = _eliminate_some(large, seed=len(eliminated))
@@ -64,9 +69,11 @@ def solve_per_layout(
     return values
 
 
-def _crowded(terms: DataFrame, most_unknowns: int) -> DataFrame:
-    sizes = terms.where(F.isnull("other_ord")).groupBy("layout_id").count()
-    return sizes.where(F.col("count") > most_unknowns)
+def _crowded(terms: DataFrame, most_unknowns: int, most_terms: int) -> DataFrame:
+    sizes = terms.groupBy("layout_id").agg(
+        F.count_if(F.isnull("other_ord")).alias("unknowns"), F.count("*").alias("terms")
+    )
+    return sizes.where((F.col("unknowns") > most_unknowns) | (F.col("terms") > most_terms))
 
 
 def _eliminate_some(terms: DataFrame, seed: int) -> tuple[DataFrame, DataFrame]:

@@ -8,6 +8,7 @@ import pytest
 
 from pagetrail.catalog import with_definitions
 from pagetrail.jobs.scrolls import contact_reach_odds, section_flow_rank, top_section_paths
+from pagetrail.operators import equations
 from pagetrail.operators.equations import solve_per_layout
 from tests.building import scroll, stored_rows, write_tables
 from tests.comparing import run_sql, tuples
@@ -94,6 +95,24 @@ def test_any_share_of_the_work_between_joins_and_tasks_gives_the_direct_solution
     assert solution[-3:] == [(1, size, 0.0), (1, size + 1, 0.0), (2, 0, 3.0)]
 
 
+def test_a_dense_layout_is_reduced_by_joins_until_its_terms_fit_a_task(spark, monkeypatch):
+    size, most_terms, solve = 12, 120, equations._solve_systems
+
+    def solve_if_small(systems):
+        if any(len(system) > most_terms for system in systems):
+            raise ValueError("A task was given too many terms.")
+        return solve(systems)
+
+    monkeypatch.setattr(equations, "_solve_systems", solve_if_small)
+    matrix = 0.999 * np.random.default_rng(2).dirichlet(np.ones(size), size)
+    constants = [(1, n, 1.0) for n in range(size)] + [(2, 0, 3.0)]
+    weights = [(1, s, t, float(matrix[s, t])) for s, t in np.argwhere(matrix).tolist()]
+    tables = spark.createDataFrame(constants, CONSTANTS), spark.createDataFrame(weights, WEIGHTS)
+    solution = tuples(solve_per_layout(*tables, terms_per_task=most_terms))
+    direct = np.linalg.solve(np.eye(size) - matrix, np.ones(size))
+    assert [value for _, _, value in solution] == pytest.approx([*direct, 3.0], rel=1e-10)
+
+
 def test_sections_may_have_far_apart_ordinals(spark):
     constants = spark.createDataFrame([(1, 0, 1.0), (1, 10**6, 0.0)], CONSTANTS)
     weights = spark.createDataFrame([(1, 0, 10**6, 0.999), (1, 10**6, 0, 1.0)], WEIGHTS)
