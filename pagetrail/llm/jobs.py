@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagetrail.llm import (
+    alignment,
     boilerplate,
     collisions,
     language,
@@ -22,6 +23,8 @@ from pagetrail.llm import (
     quality,
     quotations,
     simhash,
+    spelling,
+    substrings,
     tokens,
     toxicity,
 )
@@ -38,7 +41,10 @@ __all__ = [
     "quality_scores",
     "simhash_groups",
     "source_mix",
+    "spelling_variants",
+    "substring_dedup",
     "threaded_chats",
+    "token_alignment",
     "toxicity_scores",
     "vector_groups",
     "vector_neighbours",
@@ -46,6 +52,7 @@ __all__ = [
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 END_OF_DOCUMENT = 2
+ALIGNED_TOKENIZER_FILES = ("byte_bpe_50k.json", "piece_bpe_32k.model")
 # Sources get these weights in turn, in the order of their names.
 SOURCE_WEIGHTS = (1, 2, 3)
 # Every vector whose id is a multiple of this is a query of the neighbour search.
@@ -147,7 +154,7 @@ def packing_layout(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFra
 
     ``tokenizer_dir`` defaults to the environment variable ``TOKENIZER_DIR``.
     """
-    path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
+    path = _tokenizer_path(tokenizer_dir, TOKENIZER_FILE)
     pieces = tokens.tokenised_pieces(docs, path, END_OF_DOCUMENT, packing.WINDOW)
     checksum = F.crc32("ids").alias("ids_crc32")
     return packing.pack_pieces(pieces.select("doc_id", "start", "length", checksum, "doc_tokens"))
@@ -184,6 +191,48 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def token_alignment(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """How two tokenizers line up on each document, and how usual its links are in the corpus."""
+    paths = (_tokenizer_path(tokenizer_dir, name) for name in ALIGNED_TOKENIZER_FILES)
+    groups = F.col("groups")
+    n_groups = F.octet_length(groups) - F.octet_length(F.replace(groups, F.lit("|")))
+    digests = materialize(
+        alignment.align_tokens(read(spark, data_dir, "documents"), *paths).select(
+            "row_id",
+            "doc_id",
+            F.size("ids_a").cast("long").alias("n_a"),
+            F.size("ids_b").cast("long").alias("n_b"),
+            n_groups.cast("long").alias("n_groups"),
+            F.when(groups == "", "").otherwise(F.sha2(groups, 256)).alias("groups_sha256"),
+            "links",
+        )
+    )
+    return alignment.with_link_support(digests, alignment.link_counts(digests)).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"
+    )
+
+
+def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words each document loses to earlier ones' passages, and a digest of the rest."""
+    docs = read(spark, data_dir, "documents").select("doc_id", "text")
+    kept_words = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), r"\s\s+|[\t-\r]", " "))
+    return substrings.remove_repeated_passages(docs).select(
+        "doc_id", "n_words", "n_removed", F.sha2(kept_words, 256).alias("kept_sha256")
+    )
+
+
+def spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each longer word of the documents, with the far commoner word that it is one edit from."""
+    texts = spread(read(spark, data_dir, "documents").select("text"))
+    return spelling.spelling_groups(texts.select(F.explode(spelling.letter_runs()).alias("word")))
+
+
+def _tokenizer_path(tokenizer_dir: str | None, name: str) -> str:
+    return os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], name)
+
+
 def _training_labels(spark: SparkSession, data_dir: str, name: str, fold: HeldOut) -> DataFrame:
     labels = read(spark, data_dir, "labels").select("doc_id", F.col(name).alias("label"))
     return fold.training(labels)

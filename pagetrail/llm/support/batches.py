@@ -1,5 +1,10 @@
 """Hands texts to Python in even shares and small batches."""
 
+from collections.abc import Iterable, Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from pagetrail.plans.sizes import spread
@@ -18,3 +23,11 @@ def for_python(docs: DataFrame) -> DataFrame:
     if conf.get(BATCH_SETTING, None) is None:
         conf.set(BATCH_SETTING, BATCH_BYTES)
     return spread(docs)
+
+
+def in_slices(batches: Iterable[pa.RecordBatch], text_bytes: int) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of about so many bytes of ``text``. No row is cut."""
+    for batch in batches:
+        parts = np.cumsum(pc.binary_length(batch["text"]).to_numpy()) // text_bytes
+        _, starts, sizes = np.unique(parts, return_index=True, return_counts=True)
+        yield from map(batch.slice, starts, sizes)

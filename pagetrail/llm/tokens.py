@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from pagetrail.llm.support.batches import for_python
+from pagetrail.llm.support.batches import for_python, in_slices
 from pagetrail.llm.support.characters import readable_text
 
 ID_BYTES = 4
@@ -48,7 +48,7 @@ def tokenised_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, window:
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         end = end_id.to_bytes(ID_BYTES, "little")
-        for batch in _bounded(batches):
+        for batch in in_slices(batches, _TEXT_BYTES_AT_ONCE):
             documents = [ids.as_py() + end for ids in encode(shared.value, batch["text"])]
             yield _pieces(batch["doc_id"], documents, window)
             # Arrow would otherwise hold on to its peak for as long as the worker lives.
@@ -58,13 +58,6 @@ def tokenised_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, window:
     return for_python(texts).mapInArrow(cut, _PIECES)
 
 
-def _bounded(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        parts = np.cumsum(pc.binary_length(batch["text"]).to_numpy()) // _TEXT_BYTES_AT_ONCE
-        _, starts, sizes = np.unique(parts, return_index=True, return_counts=True)
-        yield from map(batch.slice, starts, sizes)
-
-
 def _encoder(tokenizer: Tokenizer) -> SimpleNamespace:
     """A tokenizer with an empty memory of ``words`` and their ``ids``."""
     words, ids = pa.array([], pa.string()), pa.array([], pa.binary())
