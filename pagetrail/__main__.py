@@ -57,6 +57,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("data_dir", help="the folder that holds the input tables")
     run.add_argument("--result", help="a new folder to save the result in, instead of showing it")
     run.add_argument("--out-dir", help="where a job that writes tables keeps them and resumes from")
+    run.add_argument("--store-dir", help="a bucketed theme store to restore visitors from")
     run.add_argument("--master", help="the Spark master, unless spark-submit sets it")
     run.add_argument("--cut", type=_instant, help="when a snapshot is taken, in ISO 8601")
     run.add_argument("--split", type=_instant, help="when a model's training data ends")
@@ -69,7 +70,8 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def _job_parameters(options: argparse.Namespace) -> dict[str, object]:
-    given = {name: getattr(options, name) for name in ("out_dir", "cut", "split", "share")}
+    names = ("out_dir", "store_dir", "cut", "split", "share")
+    given = {name: getattr(options, name) for name in names}
     feed = Feed(options.files_per_batch, not options.more_to_come, options.poll_seconds)
     if feed != Feed():
         given["feed"] = feed

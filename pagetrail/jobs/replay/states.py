@@ -17,7 +17,7 @@ from pagetrail.operators.replay import (
 )
 from pagetrail.page import LIGHT, MOON
 from pagetrail.plans.joins import lookup
-from pagetrail.sources.parts import KeyedTable
+from pagetrail.sources.buckets import BucketedTable
 from pagetrail.sources.runs import Run
 from pagetrail.sources.schemas import VISIT
 from pagetrail.sources.scratch import materialize
@@ -80,17 +80,17 @@ def late_event_repair(spark: SparkSession, data_dir: str, out_dir: str | None =
     """The corrections that a replay needs if it left out the late events.
 
     A late event is an ``insert``; an on-time event whose state it changes is an ``update``. The
-    on-time states are written as the keyed table ``states``, and merging the ``corrections`` into
-    it, which rewrites no other row, makes it equal to a full replay.
+    on-time states are written as the bucketed table ``states``. Merging the ``corrections`` into
+    it, which rewrites only their visits' buckets, makes it equal to a full replay.
     """
     run = Run(spark, data_dir, out_dir)
     log, start = run.read("interactions"), Snapshot.from_store(run.read("saved_state"))
-    states = KeyedTable(run.publish("states"), STATES_SCHEMA, ["event_id"])
-    states.create(replay(log.where(~is_late()), start))
+    states = BucketedTable(run.publish("states"), STATES_SCHEMA, ["event_id"], by=VISIT)
+    states.upsert(0, replay(log.where(~is_late()), start))
 
     # Only a visitor with a late event can have a wrong state.
     affected = materialize(log.where(is_late()).select("visitor_id").distinct())
-    stored, events = (lookup(t, affected, ["visitor_id"]) for t in (states.read(before=1), log))
+    stored, events = (lookup(t, affected, ["visitor_id"]) for t in (states.read(), log))
     fixes = run.write("corrections", corrections(stored, replay(materialize(events), start)))
     states.upsert(1, fixes)
     return fixes.select("event_id", "repair", *STATE)

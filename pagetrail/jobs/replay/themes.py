@@ -7,19 +7,35 @@ from pagetrail.functions.columns import holds
 from pagetrail.functions.events import is_action
 from pagetrail.functions.times import utc_day
 from pagetrail.operators import flags, theme
-from pagetrail.operators.log import visitor_events
+from pagetrail.operators.log import distinct_events, visitor_events
 from pagetrail.operators.tabs import flips_before_load
+from pagetrail.operators.theme_store import ThemeStore
 from pagetrail.page import DARK, LIGHT, MOON, SUN
 from pagetrail.plans.folds import following, ordinal
+from pagetrail.plans.joins import rows_with_keys
+from pagetrail.sources.folders import Folder
+from pagetrail.sources.parts import AppendTable
 from pagetrail.sources.runs import Run
 from pagetrail.sources.schemas import VISIT
+from pagetrail.sources.scratch import materialize, output_folder
 from pagetrail.sources.tables import read_table
 
+_TOGGLES = "event_id bigint, visitor_id bigint, action string"
 
-def state_restore(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ``dark`` and ``sun`` flags that each visitor in the log starts with."""
+
+def state_restore(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    """The ``dark`` and ``sun`` flags that each visitor in the log starts with.
+
+    They come from ``saved_state``, or else from the ``store_dir`` that :func:`state_snapshot` or
+    the live theme job keeps. Of such a store, only the buckets of the log's visitors are read.
+    """
     visitors = read_table(spark, data_dir, "interactions").select("visitor_id").distinct()
-    return theme.state_restore(visitors, read_table(spark, data_dir, "saved_state"))
+    if store_dir is None:
+        return theme.state_restore(visitors, read_table(spark, data_dir, "saved_state"))
+    store = ThemeStore(Folder(spark, str(store_dir)))
+    if store.last_update() < 0:
+        raise FileNotFoundError(f"There is no theme store at {store_dir}")
+    return store.restore(materialize(visitors))
 
 
 def state_labels(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,12 +56,28 @@ def theme_store_upsert(spark: SparkSession, data_dir: str, out_dir: str | None =
     return run.write("saved_state.parquet", theme.state_snapshot(saved_state, writes))
 
 
-def state_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored values that the log adds or changes, old beside new: a preview of the upsert."""
-    saved_state = read_table(spark, data_dir, "saved_state")
-    writes = theme.toggled_flags(read_table(spark, data_dir, "interactions"), saved_state)
+def state_snapshot(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Saves the log's toggles in a bucketed ``store``; returns what differs from ``saved_state``.
+
+    The first run loads ``saved_state``. Each run then notes the toggles that are new to it in
+    ``toggles``, and rewrites only their visitors' buckets. So one output folder can take one log
+    after another, also overlapping ones, and a log that comes again changes nothing. The result has
+    the old and new values of the visitors who toggle in this log.
+    """
+    folder, saved_state = output_folder(spark, out_dir), read_table(spark, data_dir, "saved_state")
+    store, noted = ThemeStore(folder / "store"), AppendTable(folder / "toggles", _TOGGLES)
+    store.upsert(0, saved_state)
+
+    logged = theme.toggles_of(read_table(spark, data_dir, "interactions"))
+    toggles = materialize(distinct_events(logged, "visitor_id", "action"))
+    new = toggles.join(rows_with_keys(noted.read(), toggles, ["event_id"]), "event_id", "left_anti")
+    if not new.isEmpty():
+        noted.append(len(noted.numbers()) + 1, new.sortWithinPartitions("event_id"))
+    # This includes a part that a stopped run noted but did not apply.
+    for number in noted.numbers()[store.last_update() :]:
+        store.flip(number, noted.read_parts([number]))
     return (
-        theme.state_snapshot(saved_state, writes)
+        store.matching(toggles)
         .join(saved_state.withColumnRenamed("value", "old_value"), ["visitor_id", "key"], "left")
         .where(~F.col("value").eqNullSafe(F.col("old_value")))
         .select("visitor_id", "key", "old_value", F.col("value").alias("new_value"))

@@ -72,16 +72,18 @@ def store_rows(flags: DataFrame) -> DataFrame:
     return state_labels(flags).select("visitor_id", F.explode(pair).alias("key", "value"))
 
 
+def last_writes(writes: DataFrame, order: Sequence[str] = ()) -> DataFrame:
+    """Each visitor's last flags by ``order``. Without an order there must be one per visitor."""
+    if not order:
+        return writes
+    last = F.max_by(F.struct("dark", "sun"), F.struct(*order)).alias("last")
+    return writes.groupBy("visitor_id").agg(last).select("visitor_id", "last.*")
+
+
 def state_snapshot(
     saved_state: DataFrame, writes: DataFrame, order: Sequence[str] = ()
 ) -> DataFrame:
-    """The store after saving ``writes``. Rows that no write touches stay, valid or not.
-
-    A visitor's last write by ``order`` wins. Without an order there must be one per visitor.
-    """
-    if order:
-        last = F.max_by(F.struct("dark", "sun"), F.struct(*order)).alias("last")
-        writes = writes.groupBy("visitor_id").agg(last).select("visitor_id", "last.*")
-    new = store_rows(writes).withColumnRenamed("value", "new_value")
+    """The whole store after saving the :func:`last_writes`. Other rows stay, valid or not."""
+    new = store_rows(last_writes(writes, order)).withColumnRenamed("value", "new_value")
     merged = saved_state.join(new, ["visitor_id", "key"], "full")
     return merged.select("visitor_id", "key", F.coalesce("new_value", "value").alias("value"))

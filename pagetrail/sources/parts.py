@@ -6,13 +6,12 @@ that reads only the parts ``before`` its own number sees the same input every ti
 
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass, field
-from typing import Any, NamedTuple
+from typing import Any
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from pagetrail.plans.joins import rows_with_keys
 from pagetrail.sources.folders import Folder
 
 PART = "part"
@@ -24,6 +23,11 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(1).select(*columns).limit(0)
 
 
+def conforming(rows: DataFrame, schema: str) -> DataFrame:
+    """Just the columns of ``schema``, in its order and with its types."""
+    return rows.select(*(F.col(f.name).cast(f.dataType) for f in StructType.fromDDL(schema)))
+
+
 def overlay(base: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
     """``changes``, and the rows of ``base`` whose key they do not have."""
     return changes.unionByName(base.join(changes, list(keys), "left_anti"))
@@ -46,10 +50,9 @@ class AppendTable:
 
     def append(self, number: int, rows: DataFrame, **note: Any) -> DataFrame:
         """Add part ``number`` unless it is there, and return its stored rows."""
-        columns = [F.col(f.name).cast(f.dataType) for f in StructType.fromDDL(self.schema)]
         part = self.part(number)
         is_new = not part.exists()
-        stored = part.write(rows.select(*columns), note)
+        stored = part.write(conforming(rows, self.schema), note)
         if is_new:
             self._written_here.add(number)
         return stored
@@ -78,127 +81,3 @@ class AppendTable:
             part.seal()
         reader = spark.read.schema(schema).option("basePath", self.folder.path)
         return reader.parquet(*(part.path for part in parts))
-
-
-class TimedTable(AppendTable):
-    """Parts that note their span of time, so that a step opens only those that it overlaps."""
-
-    def append_unseen(
-        self, number: int, rows: DataFrame, keys: Sequence[str], time: str
-    ) -> DataFrame:
-        """Add, once each, the ``rows`` whose ``keys`` no earlier part has, and return them.
-
-        Rows with equal keys must have an equal ``time``. While rows come in order of time, this
-        opens the last few parts. A delayed row costs a look further back, but is never dropped.
-        """
-        first, last = rows.agg(F.unix_micros(F.min(time)), F.unix_micros(F.max(time))).first()
-        overlapping, latest = [], last
-        for earlier in range(number - 1, 0, -1):
-            note = self.part(earlier).seal().note
-            latest = max((at for at in (latest, note["latest"]) if at is not None), default=None)
-            if None in (first, note["latest"]) or note["latest"] < first:
-                break
-            if note["first"] is not None and note["first"] <= last and first <= note["last"]:
-                overlapping.append(earlier)
-        seen = self.read_parts(overlapping).drop(PART).where(_between(time, first, last))
-        unseen = rows.select(*seen.columns).distinct().join(seen, list(keys), "left_anti")
-        return self.append(number, unseen, first=first, last=last, latest=latest)
-
-    def in_span_of(self, number: int, time: str) -> Column:
-        """Whether the column ``time`` lies within the span of the rows offered to this part."""
-        note = self.part(number).seal().note
-        return _between(time, note["first"], note["last"])
-
-
-def _between(time: str, *micros: int | None) -> Column:
-    return F.col(time).between(*(F.timestamp_micros(F.lit(at).cast("long")) for at in micros))
-
-
-class _Layer(NamedTuple):
-    """A part of a keyed table, with the changes of the versions from ``since`` to ``number``."""
-
-    table: AppendTable
-    number: int
-    since: int
-    size: int
-
-
-class KeyedTable:
-    """One current row per key. An upsert writes only the rows that changed.
-
-    Files are sorted by key. Reading lays newer parts over older ones, and opens fewer than
-    ``max_parts`` of them. When there are that many, the newest are merged into one. A merge stops
-    short of a part much larger than all after it, so large parts are seldom rewritten.
-
-    With ``keep_history`` off, parts written by this object are removed once neither the current
-    version nor the one before needs them. Version 0 always stays.
-    """
-
-    def __init__(
-        self,
-        folder: Folder,
-        schema: str,
-        keys: Sequence[str],
-        max_parts: int = 12,
-        keep_history: bool = False,
-    ) -> None:
-        self.keys = list(keys)
-        self.max_parts = max_parts
-        self.keep_history = keep_history
-        self._merged = AppendTable(folder / "merged", schema)
-        self._changes = AppendTable(folder / "changes", schema)
-
-    def create(self, rows: DataFrame) -> None:
-        """Store the initial rows as version 0, unless that was done before."""
-        self._merged.append(0, rows.sortWithinPartitions(*self.keys), since=0)
-
-    def upsert(self, version: int, rows: DataFrame) -> DataFrame:
-        """Insert or replace ``rows``, all at once, and return them as stored.
-
-        Versions count up from 1, and only the latest may be given again.
-        """
-        stored = self._changes.append(version, rows.sortWithinPartitions(*self.keys), since=version)
-        if len(layers := self._layers(before=version + 1)) >= self.max_parts:
-            merging = layers[:2]
-            for layer in layers[2:]:
-                if layer.size > 2 * sum(newer.size for newer in merging):
-                    break
-                merging.append(layer)
-            by_key = self._current(merging).orderBy(*self.keys)
-            self._merged.append(version, by_key, since=merging[-1].since)
-        if not self.keep_history:
-            needed = self._layers(before=version)
-            for table in (self._merged, self._changes):
-                table.retire({0, version, *(old.number for old in needed if old.table is table)})
-        return stored
-
-    def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
-        """The current rows, or those as of just ``before`` a version.
-
-        With ``matching``, only rows equal to one of its rows in the key columns that it has.
-        """
-        return self._current(self._layers(before), matching)
-
-    def _layers(self, before: int | None) -> list[_Layer]:
-        """The parts that make up a version, newest first."""
-        tables = dict.fromkeys(self._changes.numbers(before), self._changes)
-        tables |= dict.fromkeys(self._merged.numbers(before), self._merged)
-        layers = []
-        for number in sorted(tables, reverse=True):
-            if not layers or number < layers[-1].since:
-                seal = tables[number].part(number).seal()
-                layers.append(_Layer(tables[number], number, seal.note["since"], seal.size))
-        return layers
-
-    def _current(self, layers: Sequence[_Layer], matching: DataFrame | None = None) -> DataFrame:
-        merged, changes = (
-            table.read_parts([layer.number for layer in layers if layer.table is table])
-            for table in (self._merged, self._changes)
-        )
-        rows = merged.union(changes)
-        if layers and matching is not None:
-            rows = rows_with_keys(rows, matching, [k for k in self.keys if k in matching.columns])
-        if len(layers) > 1:
-            newest = F.max_by(F.struct(*rows.columns), PART).alias("row")
-            rows = rows.groupBy(*self.keys).agg(newest).select("row.*")
-        return rows.drop(PART)

@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import cache
@@ -70,3 +70,13 @@ def scratch_scope() -> Iterator[None]:
         _made_in_scope.reset(outer)
         for folder in made:
             folder.remove()
+
+
+def distil(build: Callable[[], DataFrame]) -> DataFrame:
+    """:func:`materialize` what ``build`` returns, and remove the tables that it wrote on the way."""
+    with scratch_scope():
+        result = materialize(build())
+        kept = _made_in_scope.get().pop()
+    if (made := _made_in_scope.get()) is not None:
+        made.append(kept)
+    return result

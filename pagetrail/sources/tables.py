@@ -19,7 +19,6 @@ from pagetrail.sources.schemas import SCHEMAS
 
 # Spark would silently skip files that are a week older than the newest one it has seen.
 _ANY_FILE_AGE = "3650000d"
-_BYTES_PER_BATCH = 64 * 2**30
 _FILES_AT_ONCE = 16
 
 # For each table, the files that last passed the schema check, and their total size.
@@ -63,13 +62,11 @@ def stream_table(
 ) -> DataFrame:
     """The table's files as a stream, oldest first, including those that arrive later.
 
-    No file is too old to be read. By default a batch takes files until it holds 64 GB.
+    No file is too old to be read. By default a batch takes all the files that are there.
     """
     schema = read_table(spark, data_dir, name, nested=True).schema
     reader = spark.readStream.schema(schema).option("maxFileAge", _ANY_FILE_AGE)
-    if files_per_batch is None:
-        reader = reader.option("maxBytesPerTrigger", _BYTES_PER_BATCH)
-    else:
+    if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # The file source refuses the plain path of a single file, but takes a pattern for either kind.
     return reader.option("recursiveFileLookup", True).parquet(f"{data_dir}/{{{name}.parquet}}")

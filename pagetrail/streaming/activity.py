@@ -43,7 +43,7 @@ def stream_activity_sessions(
             shares.append(number, sessions.visit_shares(release.events, still_open))
         )
         if not release.is_last:
-            current = current.where(shifted("ended_at", IDLE_LIMIT) < release.frontier)
+            current = current.where(release.has_passed(shifted("ended_at", IDLE_LIMIT)))
         finished.append(number, current)
 
     run_in_order(feed.read(spark, data_dir, "interactions"), folder, advance)

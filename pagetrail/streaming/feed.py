@@ -5,6 +5,7 @@ from dataclasses import dataclass, replace
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from pagetrail.sources.folders import Folder
 from pagetrail.sources.parts import no_rows
@@ -13,6 +14,8 @@ from pagetrail.sources.tables import read_table, stream_table
 
 BatchHandler = Callable[[DataFrame, int], object]
 
+_CHECKPOINT = "checkpoint"
+
 
 class FeedError(RuntimeError):
     """Files arrived in a way that the job cannot give a whole result for."""
@@ -20,10 +23,9 @@ class FeedError(RuntimeError):
 
 @dataclass(frozen=True)
 class Feed:
-    """Files are taken oldest first, and should hold the rows in order of ``received_at``.
+    """Files are taken oldest first. A batch takes all that are there, or ``files_per_batch``.
 
-    The order within one batch does not matter. ``files_per_batch`` bounds a batch, in place of the
-    default bound on its bytes. ``complete`` says that no more files will come, so the events that
+    That bound changes no result. ``complete`` says that no more files will come, so the events that
     are held back for reordering can be let out at the end. With ``poll_seconds`` the job keeps
     looking for files instead of ending when it has caught up.
     """
@@ -44,43 +46,57 @@ class Feed:
 
 @dataclass(frozen=True)
 class Stream:
-    """A table's arriving rows, and the check that new files have its declared columns."""
+    """A table's arriving ``rows``. ``stored`` checks and reads the files that are there by now."""
 
     feed: Feed
     rows: DataFrame
-    check_files: Callable[[], object]
+    stored: Callable[[], DataFrame]
 
     def transform(self, change: Callable[[DataFrame], DataFrame]) -> "Stream":
         return replace(self, rows=change(self.rows))
 
+    def is_one_batch(self, folder: Folder) -> bool:
+        """Whether a run that starts now in ``folder`` gets all its input in its first batch."""
+        is_unbounded = self.feed.files_per_batch is None
+        return self.feed.ends and is_unbounded and not (folder / _CHECKPOINT).exists()
+
+    def append_to(self, folder: Folder, table: str) -> DataFrame:
+        """Append each row once to ``table`` through Spark's file sink, and return that table.
+
+        The sink logs the files of each committed batch, and Spark's readers see only those. It
+        offers no step before a commit, so a polling run checks new files beside the query.
+        """
+        path = (folder / table).path
+        query = self._start(self.rows.writeStream.format("parquet").option("path", path), folder)
+        try:
+            while query.awaitTermination(self.feed.poll_seconds) is False:
+                self.stored()
+        finally:
+            query.stop()
+        return folder.spark.read.schema(self.rows.schema).parquet(path)
+
     def run(self, folder: Folder, handle: BatchHandler, mode: str = "append") -> None:
         """Call ``handle`` with each batch and its number from 1; after a stop, maybe again.
 
         Progress is kept in ``folder``. An error in ``handle`` ends the run before the batch is
         committed, and is raised as it is.
         """
-        errors, polls = [], self.feed.poll_seconds is not None
-        unchecked = True
+        errors, unchecked = [], True
 
         def on_batch(batch: DataFrame, batch_id: int) -> None:
             nonlocal unchecked
             try:
                 if unchecked:
-                    self.check_files()
+                    self.stored()
                     # Unless it polls, a query settles on its files before the first batch.
-                    unchecked = polls
+                    unchecked = self.feed.poll_seconds is not None
                 with scratch_scope():
                     handle(_in_session_of(folder, batch), batch_id + 1)
             except Exception as error:
                 errors.append(error)
                 raise
 
-        writer = self.rows.writeStream.outputMode(mode).foreachBatch(on_batch)
-        if polls:
-            writer = writer.trigger(processingTime=f"{self.feed.poll_seconds} seconds")
-        else:
-            writer = writer.trigger(availableNow=True)
-        query = writer.option("checkpointLocation", (folder / "checkpoint").path).start()
+        query = self._start(self.rows.writeStream.outputMode(mode).foreachBatch(on_batch), folder)
         try:
             query.awaitTermination()
         except StreamingQueryException:
@@ -106,6 +122,13 @@ class Stream:
 
         self.run(folder, on_changes, "update")
 
+    def _start(self, writer: DataStreamWriter, folder: Folder) -> StreamingQuery:
+        if self.feed.poll_seconds is None:
+            writer = writer.trigger(availableNow=True)
+        else:
+            writer = writer.trigger(processingTime=f"{self.feed.poll_seconds} seconds")
+        return writer.option("checkpointLocation", (folder / _CHECKPOINT).path).start()
+
 
 def _in_session_of(folder: Folder, batch: DataFrame) -> DataFrame:
     """Move a batch out of the query's own session, where adaptive skew handling may be off."""

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pagetrail.functions.columns import report
 from pagetrail.sources import beacons
-from pagetrail.sources.parts import AppendTable, KeyedTable
+from pagetrail.sources.parts import AppendTable
 from pagetrail.sources.schemas import SCHEMAS
 from pagetrail.sources.scratch import output_folder
 from pagetrail.streaming.feed import Feed
@@ -23,15 +23,14 @@ def stream_beacon_ingest(
     """
     folder = output_folder(spark, out_dir)
     events = AppendTable(folder / "events", SCHEMAS["interactions"])
-    accepted = KeyedTable(folder / "accepted_lines", _ACCEPTED, ["event_id"])
+    accepted = AppendTable(folder / "accepted_lines", _ACCEPTED)
     quarantine = AppendTable(folder / "quarantine", f"{SCHEMAS['beacons']}, reason string")
 
     def load(lines: DataFrame, number: int) -> None:
         parsed = beacons.parse_beacons(lines)
         quarantine.append(number, beacons.rejected_lines(parsed))
-        seen = accepted.read(before=number, matching=parsed)
-        unseen = beacons.first_arrivals(parsed).join(seen, "event_id", "left_anti")
-        new = accepted.upsert(number, unseen)
+        unseen = beacons.new_events(parsed, accepted.read(before=number))
+        new = accepted.append(number, unseen.sortWithinPartitions("event_id"))
         events.append(number, parsed.join(new, "line_id", "left_semi"))
 
     feed.read(spark, data_dir, "beacons").run(folder, load)

@@ -1,10 +1,11 @@
 """Puts a stream of events back into the order in which they happened.
 
-An on-time event arrives within ten minutes of its own time. So once arrivals have reached time t,
-every on-time event before t minus ten minutes is in, and can be *released*; the rest wait.
+An on-time event arrives within ten minutes of its own time. So once all arrivals up to time t are
+read, every on-time event before t minus ten minutes is in, and can be *released*; the rest wait.
 
 Released events are handed to the batch operators. A per-key state function would have to push all
-of a busy visitor's events through one Python task, and would restate every rule a second time.
+of a busy visitor's events through one task, and Spark's watermark would silently drop the rows of
+a file that is read out of turn.
 """
 
 from collections.abc import Callable
@@ -20,25 +21,31 @@ from pagetrail.sources.folders import Folder
 from pagetrail.sources.parts import AppendTable
 from pagetrail.sources.schemas import SCHEMAS
 from pagetrail.sources.scratch import scratch_scope
+from pagetrail.streaming.backlog import FILE, Backlog, with_file
 from pagetrail.streaming.feed import FeedError, Stream
 
+# Frontiers, in microseconds, before and after every event.
+_START, _END = -(2**63), 2**63 - 1
+
 
 @dataclass(frozen=True)
 class Release:
     """The on-time events before ``frontier`` that no earlier release held, with all their copies.
 
-    ``waiting`` is the on-time events received so far from ``frontier`` on. The last release, at
-    the end of the input, has no frontier.
+    ``waiting`` is the on-time events received so far from ``frontier`` on.
     """
 
     number: int
     events: DataFrame
     waiting: DataFrame
-    frontier: Column | None
+    frontier: int
 
     @property
     def is_last(self) -> bool:
-        return self.frontier is None
+        return self.frontier == _END
+
+    def has_passed(self, instant: Column) -> Column:
+        return F.unix_micros(instant) < self.frontier
 
 
 def run_in_order(
@@ -51,54 +58,61 @@ def run_in_order(
 
     After a stop, a release can come again with the same number and events, so ``handle`` should
     write numbered parts. ``look_ahead`` holds events back until that much of what follows them is
-    in as well. Late events, and any that turn up after their time was released, go to the table
-    ``late_events`` in ``folder``.
-    """
-    buffer = _Buffer(folder, ALLOWED_LATENESS + look_ahead)
-    log.run(folder, lambda batch, number: handle(buffer.admit(batch, number)))
-    if log.feed.ends:
-        with scratch_scope():
-            handle(buffer.drain())
-
+    in as well. Late events go to the table ``late_events`` in ``folder``.
 
-class _Buffer:
-    """The waiting events. Part n holds those left after batch n, and notes its frontier."""
+    The files that are there may be in any order. A file that turns up after its events' time was
+    released raises :class:`FeedError` before its batch is committed, and so on every rerun.
+    """
+    waiting = AppendTable(folder / "state" / "waiting", SCHEMAS["interactions"])
+    late, end = AppendTable(folder / "late_events", waiting.schema), folder / "state" / "end"
+    backlog, is_one_batch = Backlog(log), log.is_one_batch(folder)
 
-    def __init__(self, folder: Folder, delay: timedelta) -> None:
-        self._delay = delay
-        self._waiting = AppendTable(folder / "state" / "waiting", SCHEMAS["interactions"])
-        self._late = AppendTable(folder / "late_events", SCHEMAS["interactions"])
-        self._end = folder / "state" / "end"
+    def frontier_of(number: int) -> int:
+        """Part n of ``waiting`` holds the events left after batch n, and notes its frontier."""
+        return waiting.part(number).seal().note["frontier"] if number else _START
 
-    def admit(self, batch: DataFrame, number: int) -> Release:
-        if self._end.exists():
+    def admit(batch: DataFrame, number: int) -> None:
+        old, on_time = frontier_of(number - 1), batch.where(~is_late())
+        if old == _END or end.exists():
             raise FeedError("More files arrived after the input was declared complete.")
-        self._waiting.retire(keep=[number - 1])
-        note = self._waiting.part(number - 1).seal().note if number > 1 else {}
-        old_frontier = note.get("frontier")
-        reached = F.unix_micros(F.max("received_at")) - micros(self._delay)
-        frontier = batch.agg(F.greatest(reached, F.lit(old_frontier))).first()[0]
-
-        missed = is_late() | _before(old_frontier)
-        self._late.append(number, batch.where(missed))
-        known = self._left_by(number - 1).unionByName(batch.where(~missed))
-        waiting = self._waiting.append(number, known.where(~_before(frontier)), frontier=frontier)
-        return Release(number, known.where(_before(frontier)), waiting, _instant(frontier))
-
-    def drain(self) -> Release:
-        last_batch = max(self._waiting.numbers(), default=0)
-        self._end.publish(note={"last_batch": last_batch})
-        rest = self._left_by(last_batch)
-        return Release(last_batch + 1, rest, rest.limit(0), None)
-
-    def _left_by(self, number: int) -> DataFrame:
-        return self._waiting.read_latest(before=number + 1)
+        if waiting.part(number).exists():
+            frontier = frontier_of(number)
+        elif is_one_batch:
+            frontier = _END
+        else:
+            delay = ALLOWED_LATENESS + look_ahead
+            frontier = _advanced(old, on_time, backlog.first_arrival(batch), delay)
+        waiting.retire(keep=[number - 1])
+        late.append(number, batch.where(is_late()))
+        known = waiting.read_latest(before=number).unionByName(on_time.drop(FILE))
+        left = waiting.append(number, known.where(~_before(frontier)), frontier=frontier)
+        handle(Release(number, known.where(_before(frontier)), left, frontier))
+
+    try:
+        log.transform(with_file).run(folder, admit)
+    finally:
+        backlog.forget()
+    last = max(waiting.numbers(), default=0)
+    if log.feed.ends and frontier_of(last) != _END:
+        end.publish()
+        rest = waiting.read_latest(before=last + 1)
+        with scratch_scope():
+            handle(Release(last + 1, rest, rest.limit(0), _END))
 
 
-def _instant(since_epoch: int | None) -> Column:
-    return F.timestamp_micros(F.lit(since_epoch).cast("long"))
+def _advanced(frontier: int, on_time: DataFrame, unread_from: int | None, delay: timedelta) -> int:
+    """The frontier after a batch. It stays behind what the unread files can still bring."""
+    reached, overdue = on_time.agg(
+        F.max(F.unix_micros("received_at")),
+        F.min(F.when(_before(frontier), F.col(f"{FILE}.file_path"))),
+    ).first()
+    if overdue is not None:
+        raise FeedError(f"{overdue} came after its events' turn. Rerun with a new output folder.")
+    if reached is None:
+        return frontier
+    read_to = reached if unread_from is None else min(reached, unread_from)
+    return max(frontier, read_to - micros(delay))
 
 
-def _before(frontier: int | None) -> Column:
-    """There is no frontier until a row has arrived, and nothing lies before it."""
-    return F.lit(False) if frontier is None else F.col("ts") < _instant(frontier)
+def _before(frontier: int) -> Column:
+    return F.lit(True) if frontier == _END else F.unix_micros("ts") < frontier

@@ -1,20 +1,14 @@
 """Live page state."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from pagetrail.operators import theme
-from pagetrail.operators.replay import (
-    STATES_SCHEMA,
-    THEMES_SCHEMA,
-    Snapshot,
-    last_states,
-    last_themes,
-    replay,
-)
-from pagetrail.sources.parts import AppendTable, KeyedTable
-from pagetrail.sources.schemas import SCHEMAS, VISIT
-from pagetrail.sources.scratch import output_folder
+from pagetrail.operators.replay import STATES_SCHEMA, Snapshot, last_states, replay
+from pagetrail.operators.theme_store import ThemeStore
+from pagetrail.sources.buckets import BucketedTable
+from pagetrail.sources.parts import AppendTable
+from pagetrail.sources.schemas import VISIT
+from pagetrail.sources.scratch import materialize, output_folder
 from pagetrail.sources.tables import read_table
 from pagetrail.streaming.feed import Feed
 from pagetrail.streaming.ordering import Release, run_in_order
@@ -25,21 +19,28 @@ def stream_replay(
 ) -> DataFrame:
     """Appends to ``event_states`` the page's state after each on-time event.
 
-    Each release is replayed from the stored state of just the visitors and visits in it. Late
-    events go to ``late_events``; one missed toggle inverts the theme until it is repaired.
+    Each release is replayed from the stored state of just the visitors and visits in it, and
+    rewrites just the buckets of its visits and of the visitors who toggled. Late events go to
+    ``late_events``; one missed toggle inverts the theme until it is repaired.
     """
-    folder = output_folder(spark, out_dir)
+    folder, saved_state = output_folder(spark, out_dir), read_table(spark, data_dir, "saved_state")
     states = AppendTable(folder / "event_states", STATES_SCHEMA)
-    visits = KeyedTable(folder / "state" / "visits", STATES_SCHEMA, VISIT)
-    themes = KeyedTable(folder / "state" / "themes", THEMES_SCHEMA, ["visitor_id"])
-    themes.create(theme.stored_flags(read_table(spark, data_dir, "saved_state")))
+    visits = BucketedTable(folder / "state" / "visits", STATES_SCHEMA, VISIT, by=VISIT)
+    themes = ThemeStore(folder / "state" / "themes")
+
+    def state_before(release: Release) -> Snapshot:
+        if release.number == 1:
+            return Snapshot.from_store(saved_state)
+        flags = theme.stored_flags(themes.matching(release.events))
+        return Snapshot(flags, visits.matching(release.events))
 
     def advance(release: Release) -> None:
-        number, events = release.number, release.events
-        start = Snapshot(themes.read(number, matching=events), visits.read(number, matching=events))
-        replayed = states.append(number, replay(events, start))
+        # The states come first: once they are stored, a repeat no longer needs the old state.
+        replayed = states.append(release.number, replay(release.events, state_before(release)))
         if not release.is_last:
-            themes.upsert(number, last_themes(visits.upsert(number, last_states(replayed))))
+            visits.upsert(release.number, materialize(last_states(replayed)))
+            themes.upsert(0, saved_state)
+            themes.flip(release.number, theme.toggles_of(release.events))
 
     run_in_order(feed.read(spark, data_dir, "interactions"), folder, advance)
     return states.read().drop("ts")
@@ -48,23 +49,20 @@ def stream_replay(
 def stream_theme_store(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, feed: Feed = Feed()
 ) -> DataFrame:
-    """Keeps the keyed table ``store`` of theme settings current, however late toggles arrive.
+    """Keeps the bucketed table ``store`` of theme settings current, however late toggles arrive.
 
-    A visitor's two rows are always worked out from their starting flags and their total number of
-    toggles, and are written in one part, so a batch that comes again flips nothing twice. Toggle
-    ids are remembered for good, which makes the result independent of the order of arrival.
+    Spark's state store remembers toggle ids for good, so each toggle is in one batch only, in
+    whatever order they come. A batch reads and rewrites the buckets of its own visitors as one
+    numbered update, so one that comes again flips nothing twice.
     """
     folder = output_folder(spark, out_dir)
-    store = KeyedTable(folder / "store", SCHEMAS["saved_state"], ["visitor_id", "key"])
-    store.create(read_table(spark, data_dir, "saved_state"))
-
-    def totals(log: DataFrame) -> DataFrame:
-        toggles = theme.toggles_of(log).select("event_id", "visitor_id")
-        once = toggles.dropDuplicates(["event_id"])
-        return once.groupBy("visitor_id").agg(F.count("*").alias("toggles"))
+    store = ThemeStore(folder / "store")
+    store.upsert(0, read_table(spark, data_dir, "saved_state"))
 
-    def save(changes: DataFrame, number: int) -> None:
-        store.upsert(number, theme.store_rows(theme.flags_after(changes, store.read(before=1))))
+    def new_toggles(log: DataFrame) -> DataFrame:
+        toggles = theme.toggles_of(log).select("event_id", "visitor_id", "action")
+        return toggles.dropDuplicates(["event_id"])
 
-    feed.read(spark, data_dir, "interactions").transform(totals).run_stateful(folder, save)
+    toggles = feed.read(spark, data_dir, "interactions").transform(new_toggles)
+    toggles.run_stateful(folder, lambda batch, number: store.flip(number, batch))
     return store.read()

@@ -3,24 +3,24 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pagetrail.functions.columns import rows_for
+from pagetrail.functions.columns import report, rows_for
 from pagetrail.functions.events import is_late
 from pagetrail.functions.times import utc_hour
 from pagetrail.operators.edges import interval_edges, last_scrolls
 from pagetrail.operators.flags import threshold_flags
 from pagetrail.operators.intervals import interval_match, section_or_none, section_spans
 from pagetrail.operators.log import scrolls_of
-from pagetrail.sources.parts import AppendTable, KeyedTable, TimedTable
+from pagetrail.plans.cuts import find_hot_groups
+from pagetrail.plans.joins import SALT, salted
+from pagetrail.plans.sizes import is_small
+from pagetrail.sources.buckets import BucketedTable
+from pagetrail.sources.parts import AppendTable
 from pagetrail.sources.schemas import VISIT
-from pagetrail.sources.scratch import output_folder
+from pagetrail.sources.scratch import materialize, output_folder
 from pagetrail.sources.tables import read_table
-from pagetrail.streaming.feed import Feed
+from pagetrail.streaming.feed import Feed, Stream
 from pagetrail.streaming.ordering import Release, run_in_order
 
-_SCROLL_SECTIONS = """
-    event_id bigint, section_ord bigint, visitor_id bigint, section_id string,
-    sticky boolean, show_top boolean, received_at timestamp
-"""
 _EDGES = """
     event_id bigint, section_ord bigint, visitor_id bigint, visit_id bigint,
     section_id string, edge string
@@ -30,7 +30,6 @@ _LAST_SCROLLS = """
     ts timestamp, event_id bigint, scroll_y double
 """
 _HOUR_AND_SECTION = ("hour_start", "section_id")
-_TOKENS = "hour_start timestamp, section_id string, kind string, id bigint"
 _TRAFFIC = "hour_start timestamp, section_id string, scrolls bigint, visitors bigint"
 
 
@@ -39,21 +38,26 @@ def stream_interval_match(
 ) -> DataFrame:
     """Tags each scroll with its sections and flags as it arrives, appending to ``scroll_sections``.
 
-    Copies of an event share their time of arrival, so they are recognised from the few parts of the
-    output around that time. Files may come in any order, and no event is dropped for being old.
+    Files may come in any order, and no event is dropped for being old.
     """
-    folder = output_folder(spark, out_dir)
     spans = section_spans(read_table(spark, data_dir, "sections"))
-    results = TimedTable(folder / "scroll_sections", _SCROLL_SECTIONS)
+    tagged = tag_scrolls(feed.read(spark, data_dir, "interactions"), spans)
+    return tagged.append_to(output_folder(spark, out_dir), "scroll_sections")
 
-    def tag(batch: DataFrame, number: int) -> None:
-        scrolls = batch.select("event_id", "received_at", "visitor_id", "layout_id", "scroll_y")
-        tagged = interval_match(threshold_flags(scrolls), spans, how="left")
-        tagged = tagged.withColumn("section_ord", section_or_none())
-        results.append_unseen(number, tagged, ["event_id"], time="received_at")
 
-    feed.read(spark, data_dir, "interactions").transform(scrolls_of).run(folder, tag)
-    return results.read().drop("received_at")
+def tag_scrolls(log: Stream, spans: DataFrame) -> Stream:
+    """A streaming plan that gives each distinct scroll a row per section, or one for none.
+
+    Spark's state store remembers the ids. It has no watermark, which would drop a delayed file.
+    """
+
+    def distinct_scrolls(rows: DataFrame) -> DataFrame:
+        scrolls = scrolls_of(rows).select("event_id", "visitor_id", "layout_id", "scroll_y")
+        return threshold_flags(scrolls.dropDuplicates(["event_id"]))
+
+    columns = ["event_id", section_or_none(), "visitor_id", "section_id", "sticky", "show_top"]
+    matched = _in_sections(log.transform(distinct_scrolls), spans, "left")
+    return matched.transform(lambda rows: report(rows, *columns))
 
 
 def stream_interval_edges(
@@ -63,13 +67,14 @@ def stream_interval_edges(
     folder = output_folder(spark, out_dir)
     spans = section_spans(read_table(spark, data_dir, "sections"))
     edges = AppendTable(folder / "edges", _EDGES)
-    kept = KeyedTable(folder / "state" / "last_scrolls", _LAST_SCROLLS, [*VISIT, "layout_id"])
+    view = [*VISIT, "layout_id"]
+    kept = BucketedTable(folder / "state" / "last_scrolls", _LAST_SCROLLS, view, by=VISIT)
 
     def advance(release: Release) -> None:
-        earlier = kept.read(before=release.number, matching=release.events.select(*VISIT))
+        earlier = kept.matching(release.events)
         edges.append(release.number, interval_edges(release.events, spans, earlier=earlier))
         if not release.is_last:
-            kept.upsert(release.number, last_scrolls(release.events))
+            kept.upsert(release.number, materialize(last_scrolls(release.events)))
 
     run_in_order(feed.read(spark, data_dir, "interactions").transform(scrolls_of), folder, advance)
     return edges.read()
@@ -80,32 +85,47 @@ def stream_section_traffic(
 ) -> DataFrame:
     """Keeps the on-time scrolls and visitors per hour and section id in ``hourly_traffic``.
 
-    Each hit yields one token for its event and one for its visitor. The tokens that an hour has not
-    had before are kept, and added to its counts. So the busiest section's work is spread over all
-    partitions, and a delayed file still counts in full.
+    Each hit yields one token for its event and one for its visitor. Spark's state store keeps the
+    tokens and counts the new ones, so the busiest section's work is spread over all partitions, and
+    a delayed file still counts in full. A batch rewrites the buckets of the hours that it changed.
     """
     folder = output_folder(spark, out_dir)
     spans = section_spans(read_table(spark, data_dir, "sections")).where(F.isnotnull("section_id"))
-    counted = TimedTable(folder / "state" / "tokens", _TOKENS)
-    traffic = KeyedTable(folder / "hourly_traffic", _TRAFFIC, _HOUR_AND_SECTION)
+    traffic = BucketedTable(folder / "hourly_traffic", _TRAFFIC, _HOUR_AND_SECTION, ["hour_start"])
 
     def token(kind: str) -> Column:
         return F.struct(F.lit(kind).alias("kind"), F.col(kind).alias("id"))
 
-    def count(batch: DataFrame, number: int) -> None:
-        tokens = (
-            interval_match(batch.where(~is_late()), spans)
-            .withColumn("hour_start", utc_hour("ts"))
+    def totals(hits: DataFrame) -> DataFrame:
+        return (
+            hits.withColumn("hour_start", utc_hour("ts"))
             .select(*_HOUR_AND_SECTION, rows_for(token("event_id"), token("visitor_id")))
+            .dropDuplicates()
+            .groupBy(*_HOUR_AND_SECTION)
+            .agg(
+                F.count_if(F.col("kind") == "event_id").alias("scrolls"),
+                F.count_if(F.col("kind") == "visitor_id").alias("visitors"),
+            )
         )
-        new = counted.append_unseen(number, tokens, tokens.columns, time="hour_start")
-        gains = new.groupBy(*_HOUR_AND_SECTION).agg(
-            F.count_if(F.col("kind") == "event_id").alias("scrolls"),
-            F.count_if(F.col("kind") == "visitor_id").alias("visitors"),
-        )
-        recent = traffic.read(before=number).where(counted.in_span_of(number, "hour_start"))
-        totals = (F.sum(name).alias(name) for name in ("scrolls", "visitors"))
-        traffic.upsert(number, gains.union(recent).groupBy(*_HOUR_AND_SECTION).agg(*totals))
 
-    feed.read(spark, data_dir, "interactions").transform(scrolls_of).run(folder, count)
+    log = feed.read(spark, data_dir, "interactions")
+    hits = _in_sections(log.transform(lambda rows: scrolls_of(rows).where(~is_late())), spans)
+    hits.transform(totals).run_stateful(folder, lambda rows, number: traffic.upsert(number, rows))
     return traffic.read()
+
+
+def _in_sections(scrolls: Stream, spans: DataFrame, how: str = "inner") -> Stream:
+    """A stream-static :func:`interval_match`.
+
+    A stateful plan has no adaptive execution to split a hot key. So if the sections are too many to
+    broadcast, the layouts that are hot in the files so far are salted.
+    """
+    hot = None if is_small(spans) else find_hot_groups(scrolls_of(scrolls.stored()), ["layout_id"])
+
+    def match(points: DataFrame) -> DataFrame:
+        if hot is None:
+            return interval_match(points, spans, how=how)
+        sides = salted(points, spans, hot, by="event_id")
+        return interval_match(*sides, on=["layout_id", SALT], how=how)
+
+    return scrolls.transform(match)

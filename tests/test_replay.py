@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from pagetrail.jobs import replay as jobs
 from pagetrail.operators.replay import STATE, STATES_SCHEMA, Snapshot, replay
 from pagetrail.operators.theme import state_restore, state_snapshot
+from pagetrail.sources.buckets import BucketedTable
 from pagetrail.sources.folders import Folder
-from pagetrail.sources.parts import KeyedTable
 from pagetrail.sources.schemas import VISIT
 from pagetrail.sources.tables import read_table
 from tests.building import at, event, frame, scroll, stored_rows, write_tables
@@ -178,7 +178,7 @@ def test_snapshots_can_be_chained(spark, awkward_dir, tmp_path):
 
 
 def test_repaired_states_equal_a_full_replay_however_often_merged(spark, awkward_dir, tmp_path):
-    table = KeyedTable(Folder(spark, str(tmp_path / "states")), STATES_SCHEMA, ["event_id"])
+    table = BucketedTable(Folder(spark, f"{tmp_path}/states"), STATES_SCHEMA, ["event_id"], VISIT)
     for _ in range(2):
         fixes = jobs.late_event_repair(spark, awkward_dir, tmp_path)
         assert_matches_sql(fixes, jobs.late_event_repair, awkward_dir)

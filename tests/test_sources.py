@@ -11,9 +11,9 @@ import pytest
 from pagetrail.jobs.scrolls import scroll_section_tracking
 from pagetrail.plans.timeline import Timeline
 from pagetrail.sources.folders import MARKER, Folder, IncompleteFolder
-from pagetrail.sources.parts import AppendTable, KeyedTable, TimedTable
+from pagetrail.sources.parts import AppendTable
 from pagetrail.sources.runs import OutputConflict, Run
-from pagetrail.sources.scratch import materialize, scratch_folder, scratch_scope
+from pagetrail.sources.scratch import distil, materialize, scratch_folder, scratch_scope
 from pagetrail.sources.tables import SchemaMismatch, read_table
 from tests.building import arrow_table, deliver, scroll, write_tables
 from tests.comparing import tuples
@@ -97,60 +97,6 @@ def test_a_folder_that_was_only_partly_moved_into_place_is_refused(folder, pairs
         table.append(2, pairs((2, "b")))
 
 
-def test_a_keyed_table_keeps_every_version_through_compaction(as_if_huge, folder, pairs):
-    table = KeyedTable(folder, PAIRS, ["key"], max_parts=4, keep_history=True)
-    table.create(pairs((0, "start"), (9, "untouched")))
-    for version in range(1, 5):
-        table.upsert(version, pairs((0, f"v{version}"), (version % 2 + 1, f"v{version}")))
-    assert (folder / "merged" / "part=3").exists()
-    assert tuples(table.read(before=3)) == [(0, "v2"), (1, "v2"), (2, "v1"), (9, "untouched")]
-    assert tuples(table.read()) == [(0, "v4"), (1, "v4"), (2, "v3"), (9, "untouched")]
-    assert tuples(table.read(matching=pairs((1, "x"), (9, "x")))) == [(1, "v4"), (9, "untouched")]
-
-
-def test_forty_small_upserts_leave_few_parts_and_never_rewrite_the_large_one(spark, folder):
-    table = KeyedTable(folder, PAIRS, ["key"], max_parts=6)
-    table.create(spark.range(50_000).selectExpr("id AS key", "md5(string(id)) AS value"))
-    for version in range(1, 41):
-        table.upsert(version, spark.sql(f"SELECT {version % 30} AS key, 'v{version}' AS value"))
-        assert len({Path(file).parent for file in table.read().inputFiles()}) < 6
-        assert len(list(Path(folder.path).glob("*/part=*"))) <= 7
-    assert any("merged/part=0" in file for file in table.read().inputFiles())
-    expected = sorted((version % 30, f"v{version}") for version in range(11, 41))
-    assert tuples(table.read().where("key < 30")) == expected and table.read().count() == 50_000
-
-
-def test_an_upsert_can_stop_in_its_merge_and_parts_of_earlier_runs_stay(folder, pairs):
-    first_run = KeyedTable(folder, PAIRS, ["key"], max_parts=3)
-    for version in (1, 2):
-        first_run.upsert(version, pairs((version, "old")))
-    with stop_before_publishing("merged/part=3"), pytest.raises(Stopped):
-        first_run.upsert(3, pairs((1, "v3")))
-
-    second_run = KeyedTable(folder, PAIRS, ["key"], max_parts=3)
-    assert tuples(second_run.read(before=3)) == [(1, "old"), (2, "old")]
-    for version in (3, 3, 4, 5, 5, 6):
-        second_run.upsert(version, pairs((1, f"v{version}")))
-    assert tuples(second_run.read(before=6)) == [(1, "v5"), (2, "old")]
-    assert (folder / "changes").numbered("part=") == [1, 2, 3, 6]
-
-
-def test_a_timed_table_opens_only_the_parts_that_a_batch_overlaps(spark, folder):
-    table, opened = TimedTable(folder, "id bigint, at timestamp"), []
-
-    def add(number, *ids):
-        rows = spark.sql(f"SELECT col id, timestamp_seconds(col) at FROM explode(array{ids})")
-        with patch.object(TimedTable, "read_parts", wraps=table.read_parts) as reading:
-            new = table.append_unseen(number, rows, ["id"], time="at")
-        opened.append(reading.call_args.args[0])
-        return [row[0] for row in tuples(new)]
-
-    batches = [(1, 5), (5, 9), (10, 19), (20, 29), (6, 9), (29, 30)]
-    added = [add(number, *ids) for number, ids in enumerate(batches, 1)]
-    assert added == [[1, 5], [9], [10, 19], [20, 29], [6], [30]]
-    assert opened == [[], [1], [], [], [2], [4]]
-
-
 def test_an_output_folder_refuses_other_inputs_and_parameters(spark, tmp_path):
     data_dir = write_tables(tmp_path / "in", links=[(1, 0, "#a")])
 
@@ -177,6 +123,14 @@ def test_a_scope_removes_its_own_scratch_tables_only(spark):
     assert outside.exists() and not inside.exists()
 
 
+def test_distilling_keeps_only_the_result(spark, tmp_path):
+    with patch("pagetrail.sources.scratch.shared_folder", return_value=str(tmp_path)):
+        with scratch_scope():
+            result = distil(lambda: materialize(materialize(spark.range(3))).where("id > 1"))
+            assert tuples(result) == [(2,)] and len(list(tmp_path.glob("*/*/*"))) == 1
+    assert not list(tmp_path.glob("*/*/*"))
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     session = SimpleNamespace(sparkContext=context, conf={})

@@ -1,29 +1,51 @@
 """Live jobs must give their SQL's result however the input is cut, stopped and resumed."""
 
 from itertools import pairwise
+from threading import Timer
+from unittest.mock import patch
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from pagetrail import streaming
+from pagetrail.operators.intervals import section_spans
+from pagetrail.plans.joins import SALT
+from pagetrail.sources.buckets import BUCKETS_SETTING
 from pagetrail.sources.folders import Folder
-from pagetrail.sources.tables import SchemaMismatch
+from pagetrail.sources.tables import SchemaMismatch, read_table
+from pagetrail.streaming import scrolls
 from pagetrail.streaming.feed import Feed, FeedError
-from tests.building import arrow_table, at, deliver, event, scroll, stored_rows, write_tables
+from tests.building import (
+    arrow_table,
+    at,
+    deliver,
+    event,
+    scroll,
+    settings,
+    stored_rows,
+    write_tables,
+)
 from tests.comparing import assert_matches_sql, tuples
 from tests.stopping import Stopped, stop_before_publishing
 from tests.test_beacons import payload
 
 ONE_BY_ONE = Feed(files_per_batch=1)
 MORE_TO_COME = Feed(files_per_batch=1, complete=False)
+IN_ORDER = [
+    "stream_replay",
+    "stream_interval_edges",
+    "stream_activity_sessions",
+    "stream_nav_followups",
+]
 
 # For each job, a write in the middle of its second batch.
 STOPS = {
-    "stream_interval_match": "scroll_sections/part=2",
-    "stream_replay": "themes/changes/part=2",
-    "stream_theme_store": "store/changes/part=2",
-    "stream_interval_edges": "last_scrolls/changes/part=2",
-    "stream_section_traffic": "hourly_traffic/changes/part=2",
+    "stream_replay": "themes/part=2",
+    "stream_theme_store": "store/part=2",
+    "stream_interval_edges": "last_scrolls/part=2",
+    "stream_section_traffic": "hourly_traffic/part=2",
     "stream_activity_sessions": "sessions/part=2",
     "stream_nav_followups": "follow_ups/part=2",
 }
@@ -62,6 +84,66 @@ def test_batches_stops_and_later_files_change_nothing(
     assert_matches_sql(job(spark, data_dir, out_dir, ONE_BY_ONE), job, awkward_dir)
 
 
+@pytest.mark.parametrize("lost", [["checkpoint/commits"], ["checkpoint/commits", "*/_spark_metadata"]])
+def test_the_file_sink_doubles_nothing_wherever_a_batch_stopped(
+    spark, awkward_dir, deliveries, tmp_path, lost
+):
+    job, data_dir, out_dir = streaming.stream_interval_match, str(tmp_path / "in"), tmp_path / "out"
+    deliver(data_dir, "sections", stored_rows(awkward_dir, "sections"))
+    for rows in deliveries[:2]:
+        deliver(data_dir, "interactions", rows)
+    failing = F.raise_error(F.lit("stopped in a task")).cast("int").alias("section_ord")
+    with patch.object(scrolls, "section_or_none", lambda: failing):
+        with pytest.raises(StreamingQueryException, match="stopped in a task"):
+            job(spark, data_dir, out_dir, ONE_BY_ONE)
+    job(spark, data_dir, out_dir, ONE_BY_ONE)
+    # Without these entries, it is as if the run had stopped just before writing them.
+    for log in lost:
+        for entry in [*out_dir.glob(f"{log}/1"), *out_dir.glob(f"{log}/.1.crc")]:
+            entry.unlink()
+    deliver(data_dir, "interactions", deliveries[2])
+    assert_matches_sql(job(spark, data_dir, out_dir, ONE_BY_ONE), job, awkward_dir)
+
+    remembered = spark.read.format("statestore").load(str(out_dir / "checkpoint"))
+    log = read_table(spark, awkward_dir, "interactions").where("action = 'scroll'")
+    assert tuples(remembered, "key.event_id") == tuples(log.select("event_id").distinct())
+
+
+def test_the_join_is_part_of_the_stream_and_salts_a_hot_layout(spark, awkward_dir, as_if_huge):
+    spans = section_spans(read_table(spark, awkward_dir, "sections"))
+    tagged = scrolls.tag_scrolls(Feed().read(spark, awkward_dir, "interactions"), spans).rows
+    plan = tagged._jdf.queryExecution().analyzed().toString()
+    assert tagged.isStreaming and "Deduplicate" in plan and "Watermark" not in plan
+    assert any("Join LeftOuter" in line and SALT in line for line in plan.splitlines())
+
+
+def test_a_polling_file_sink_stops_at_a_file_without_a_column(spark, tmp_path):
+    data_dir = write_tables(tmp_path / "in")
+    stream = Feed(poll_seconds=1).read(spark, data_dir, "interactions")
+    broken = arrow_table("interactions", [scroll(1, 5.0)]).drop_columns("scroll_y")
+    pq.write_table(broken, tmp_path / "broken.parquet")
+    arrival = f"{data_dir}/interactions.parquet/broken.parquet"
+    Timer(2, (tmp_path / "broken.parquet").rename, [arrival]).start()
+    with pytest.raises(SchemaMismatch, match="broken.parquet: column scroll_y is missing"):
+        stream.append_to(Folder(spark, str(tmp_path / "out")), "copy")
+
+
+def test_a_batch_of_one_visit_rewrites_one_bucket_of_each_state(spark, tmp_path):
+    first = [event(n, "menu_open", 0, visitor_id=n) for n in range(200)]
+    saved_state = [(n, "saved-theme", "dark") for n in range(200)]
+    data_dir = write_tables(tmp_path / "in", interactions=first, saved_state=saved_state)
+    for number, action in [(1000, "theme_toggle"), (2000, "x"), (3000, "x")]:
+        deliver(data_dir, "interactions", [event(number, action, visitor_id=7)])
+    with settings(spark, {BUCKETS_SETTING: "16"}):
+        states = streaming.stream_replay(spark, data_dir, tmp_path / "out", ONE_BY_ONE)
+    assert_matches_sql(states, streaming.stream_replay, data_dir)
+    written = {
+        f"{part.parent.name}/{part.name}": len(list(part.glob("bucket=*")))
+        for part in (tmp_path / "out" / "state").glob("[tv]*/part=[34]")
+    }
+    assert written == {"themes/part=3": 1, "themes/part=4": 0, "visits/part=3": 1, "visits/part=4": 1}
+
+
 def test_events_wait_for_earlier_ones_and_late_ones_are_set_aside(spark, tmp_path):
     data_dir, out_dir = str(tmp_path / "in"), tmp_path / "out"
     deliver(data_dir, "saved_state", [])
@@ -101,11 +183,38 @@ def test_files_out_of_order_give_the_same_rows_in_one_batch_or_many(spark, tmp_p
         assert_matches_sql(job(spark, data_dir, tmp_path / "out", ONE_BY_ONE), job, data_dir)
 
 
-def test_an_event_whose_turn_has_passed_is_set_aside(spark, tmp_path):
-    for event_id in (90_000, 90_001, 1):
-        deliver(tmp_path, "interactions", [scroll(event_id, 5.0)])
-    streaming.stream_nav_followups(spark, str(tmp_path), tmp_path / "out", ONE_BY_ONE)
-    assert tuples(spark.read.parquet(str(tmp_path / "out" / "late_events")), "event_id") == [(1,)]
+@pytest.mark.parametrize("name", IN_ORDER)
+def test_a_backlog_dealt_over_files_is_replayed_whole_in_small_batches(
+    spark, awkward_dir, tmp_path, name
+):
+    job, log = getattr(streaming, name), stored_rows(awkward_dir, "interactions")
+    for table in ("sections", "saved_state"):
+        deliver(tmp_path, table, stored_rows(awkward_dir, table))
+    for rows in (log[::2], log[1::2]):
+        deliver(tmp_path, "interactions", rows)
+    assert_matches_sql(job(spark, str(tmp_path), feed=ONE_BY_ONE), job, awkward_dir)
+
+
+def test_a_file_that_comes_after_its_turn_stops_every_run(spark, tmp_path):
+    arguments = (spark, str(tmp_path), tmp_path / "out")
+    deliver(tmp_path, "interactions", [scroll(90_000, 5.0)])
+    streaming.stream_nav_followups(*arguments, MORE_TO_COME)
+    deliver(tmp_path, "interactions", [scroll(1, 5.0)])
+    for feed in (MORE_TO_COME, Feed()):
+        with pytest.raises(FeedError, match="0001.parquet came after its events' turn"):
+            streaming.stream_nav_followups(*arguments, feed)
+
+
+def test_a_period_read_in_one_batch_resumes_and_then_takes_no_more(spark, tmp_path):
+    data_dir = write_tables(tmp_path / "in", interactions=[event(1, "menu_open")])
+    arguments = (spark, data_dir, tmp_path / "out")
+    with stop_before_publishing("event_states/part=1"), pytest.raises(Stopped):
+        streaming.stream_replay(*arguments)
+    for _ in range(2):
+        assert tuples(streaming.stream_replay(*arguments), "event_id", "menu_open") == [(1, True)]
+    deliver(data_dir, "interactions", [event(9000, "menu_open")])
+    with pytest.raises(FeedError, match="declared complete"):
+        streaming.stream_replay(*arguments)
 
 
 @pytest.mark.parametrize("name", streaming.__all__)
