@@ -2,8 +2,14 @@
 
 An interval is a row with ``lo`` and ``hi``, and holds the positions ``lo < y <= hi``. Null and NaN
 are in none.
+
+A position meets only the intervals near it, because the join also matches on *cells* of the page,
+``2**level`` pixels high. That also spreads a busy layout over several join keys. Intervals of any
+usual height share one level. A far taller or shorter one goes to the level of its own height, where
+it lies in two cells, and a position looks at each level that its layout uses.
 """
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -11,18 +17,19 @@ from pyspark.sql import functions as F
 
 from pagetrail.functions.columns import clamp, holds
 from pagetrail.page import SECTION_OFFSET
-from pagetrail.plans.folds import previous
+from pagetrail.plans.blocks import BLOCK, enclosing_blocks, levels_up_to, tiling_blocks
+from pagetrail.plans.folds import previous, running_count, running_max
 from pagetrail.plans.joins import lookup
 from pagetrail.plans.timeline import Timeline
 from pagetrail.sources.scratch import materialize
 
 NO_SECTION = -1
 
-# Joins match on bands of the page as well as on the layout, so a position meets only the
-# intervals near it and a busy layout spreads over several join keys.
-_BAND_PIXELS = 2048
-# Browsers draw no taller page. Whatever lies beyond shares the last band and still matches.
-_BANDED_PIXELS = 2**25
+_USUAL_LEVEL = 11
+# From one pixel to 64 cells.
+_USUAL_HEIGHTS = (1, 2 ** (_USUAL_LEVEL + 6))
+# Whatever lies beyond the cells of the top level shares the outermost ones, and still matches.
+_TOP_LEVEL = 60
 
 
 def section_spans(sections: DataFrame, offset: float = SECTION_OFFSET) -> DataFrame:
@@ -49,15 +56,30 @@ def interval_match(
     stream. Spark broadcasts the intervals while they are under its size limit; beyond it, the join
     is a shuffle whose oversized partitions adaptive execution splits.
     """
-    keys = {name: f"_interval_{name}" for name in on}
-    banded = (
-        intervals.where(F.col("hi") > F.col("lo"))
-        .withColumnsRenamed(keys)
-        .withColumn("_band", F.explode(F.sequence(_band("lo"), _band("hi"))))
+    if how not in ("inner", "left"):
+        raise ValueError("An interval match is either inner or left.")
+    intervals = intervals.where(F.col("hi") > F.col("lo"))
+    unusual = intervals.where(~_is_usual()).select(*on)
+    if unusual.isEmpty():
+        return _join_by_cell(points, intervals, position, F.lit(_USUAL_LEVEL), on, how)
+
+    mixed = lookup(intervals, unusual, on, "left_semi").select(*on, "lo", "hi")
+    # A point cannot tell that it missed on all its levels, but it can match a gap on one of them.
+    gaps = materialize(_gaps(mixed, on)) if how == "left" else mixed.limit(0)
+    levels = mixed.union(gaps).groupBy(*on).agg(F.collect_set(_level()).alias("_levels"))
+    is_somewhere = (F.col(position) > -math.inf) & (F.col(position) <= math.inf)
+    probes = (
+        lookup(points, materialize(levels), on, "left")
+        .withColumn("_levels", F.when(is_somewhere, F.col("_levels")))
+        .withColumn("_probe", F.explode(F.coalesce("_levels", F.lit([_USUAL_LEVEL]))))
+    )
+    filed = intervals.withColumn("_real", F.lit(True)).unionByName(gaps, allowMissingColumns=True)
+    return (
+        _join_by_cell(probes, filed, position, F.col("_probe"), on, how)
+        .where(F.isnull("_levels") | F.isnotnull("lo"))
+        .withColumns({end: F.when(F.col("_real"), F.col(end)) for end in ("lo", "hi")})
+        .drop("_levels", "_probe", "_real")
     )
-    conditions = [F.col(name) == F.col(renamed) for name, renamed in keys.items()]
-    conditions += [_band(position) == F.col("_band"), covers(position)]
-    return points.join(banded, conditions, how).drop("_band", *keys.values())
 
 
 def section_or_none() -> Column:
@@ -79,19 +101,73 @@ def stretches(spans: DataFrame) -> DataFrame:
     A stretch names the last section, in document order, that covers it. ``cover`` is the part of
     the page that all its sections share, and identifies them: two stretches have the same
     ``cover`` exactly when the same sections cover them. Gaps give no row.
+
+    A sweep numbers a layout's stretches, so that a section is a range of numbers and thus a few
+    blocks of them. The sections of a block are summed up before any stretch meets them, which takes
+    n log n rows even if all of them overlap.
     """
-    edges = spans.select("layout_id", F.explode(F.array("lo", "hi")).alias("end"))
-    pieces = Timeline.of(edges, ["layout_id"], ["end"]).once("end").scan(start=previous("end")).rows
-    last = F.max(F.struct("section_ord", "section_id"))
-    cover = F.struct(F.max("lo").alias("lo"), F.min("hi").alias("hi"))
+    section = F.struct("section_ord", "section_id").alias("section")
+    edges = spans.select("layout_id", section, F.posexplode(F.array("lo", "hi")).alias("side", "end"))
+    is_new = holds(F.col("start") < F.col("end"))
+    swept = (
+        Timeline.of(edges, ["layout_id"], ["end", "section", "side"])
+        .scan(start=previous("end"))
+        .scan(number=running_count(is_new))
+        .rows
+    )
+    summary = [F.max("section").alias("section"), F.max("lo").alias("lo"), F.min("hi").alias("hi")]
+    blocks = (
+        swept.groupBy("layout_id", "section")
+        .agg(F.min("end"), F.max("end"), F.min("number") + 1, F.max("number"))
+        .toDF("layout_id", "section", "lo", "hi", "first", "last")
+        .select("*", tiling_blocks(F.col("first"), F.col("last")))
+        .groupBy("layout_id", *BLOCK)
+        .agg(*summary)
+    )
+    # Numbers start at 1, so no block that holds one is larger than it.
+    around = enclosing_blocks(F.col("number"), levels_up_to(F.col("number")))
+    pieces = swept.where(is_new).select("layout_id", "start", "end", around)
     return materialize(
-        interval_match(pieces, spans, position="end")
+        lookup(pieces, blocks, ["layout_id", *BLOCK])
         .groupBy("layout_id", "start", "end")
-        .agg(last.alias("last"), cover.alias("cover"))
+        .agg(*summary)
+        .select("layout_id", "start", "end", "section.*", F.struct("lo", "hi").alias("cover"))
         .withColumnsRenamed({"start": "lo", "end": "hi"})
-        .select("layout_id", "lo", "hi", "last.*", "cover")
     )
 
 
-def _band(position: str) -> Column:
-    return F.floor(clamp(F.col(position), 0, _BANDED_PIXELS) / _BAND_PIXELS)
+def _join_by_cell(
+    points: DataFrame, intervals: DataFrame, position: str, level: Column, on: Sequence[str], how: str
+) -> DataFrame:
+    """Match each point with the intervals of one ``level``."""
+    keys, own = {name: f"_interval_{name}" for name in on}, F.col("_level")
+    filed = (
+        intervals.withColumnsRenamed(keys)
+        .withColumn("_level", _level())
+        .withColumn("_cell", F.explode(F.sequence(_cell("lo", own), _cell("hi", own))))
+    )
+    conditions = [F.col(name) == F.col(renamed) for name, renamed in keys.items()]
+    conditions += [level == own, _cell(position, level) == F.col("_cell"), covers(position)]
+    return points.join(filed, conditions, how).drop("_level", "_cell", *keys.values())
+
+
+def _gaps(intervals: DataFrame, on: Sequence[str]) -> DataFrame:
+    """The intervals that hold whatever these do not, including one above and one below them all."""
+    bottom = intervals.select(*on, F.lit(math.inf), F.lit(math.inf))
+    swept = Timeline.of(intervals, on, ["lo", "hi"]).over(intervals.union(bottom).distinct())
+    reach = running_max("hi").before().otherwise(-math.inf)
+    gaps = swept.scan(reach=reach).rows.where(F.col("reach") < F.col("lo"))
+    return gaps.select(*on, "reach", "lo").toDF(*intervals.columns)
+
+
+def _is_usual() -> Column:
+    return (F.col("hi") - F.col("lo")).between(*_USUAL_HEIGHTS)
+
+
+def _level() -> Column:
+    own = F.ceil(clamp(F.log2(F.col("hi") - F.col("lo")), -_TOP_LEVEL, _TOP_LEVEL))
+    return F.when(_is_usual(), _USUAL_LEVEL).otherwise(own.cast("int"))
+
+
+def _cell(position: str, level: Column) -> Column:
+    return F.floor(clamp(F.col(position), -(2.0**_TOP_LEVEL), 2.0**_TOP_LEVEL) / F.pow(2, level))
