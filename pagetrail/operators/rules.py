@@ -1,23 +1,25 @@
 """Applies a table of animation rules to a table of elements.
 
 Rules stay data: their selector steps are joined with the elements, so there may be any number of
-them. Only the length of the longest path shapes the plan.
+them, with paths of any length, and the plan is always the same.
 """
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pagetrail.functions.elements import attribute_contains, has_class, has_tag
 from pagetrail.operators.selectors import in_document_order
 from pagetrail.page import REVEAL_DEFAULTS
-from pagetrail.plans.folds import ordinal, running_max
+from pagetrail.plans.folds import ordinal
 from pagetrail.plans.timeline import Timeline
 from pagetrail.sources.scratch import materialize
 
-# Longer paths are matched in stages, so that no plan grows too deep.
-_STEPS_PER_PLAN = 16
+# A larger page is matched in parts of this many elements, each with the ancestors that it needs.
+PART_ELEMENTS = 16_384
+# Appending copies an array, so matches pile up in short arrays that are joined at the end.
+_MATCHES_PER_ARRAY = 128
 
 
 def rule_paths(rules: DataFrame) -> DataFrame:
@@ -28,32 +30,18 @@ def rule_paths(rules: DataFrame) -> DataFrame:
 def path_matches(elements: DataFrame, rules: DataFrame, read_once: bool = False) -> Timeline:
     """A row with ``page_id, elem_ord, rule_id, path_no`` for each path and element it matches.
 
-    A step stays a candidate only inside a surviving candidate for the step before it, which a
-    running maximum of ``end_ord`` tells. Set ``read_once`` if the elements are costly to compute;
-    the candidates, which are few and narrow, are then stored.
+    The elements that some step of a path holds for are its candidates, and one pass over them in
+    document order finds the matches. Set ``read_once`` if the elements are costly to compute; the
+    candidates, which are few and narrow, are then stored.
     """
     paths = rule_paths(rules).withColumn("length", F.size("path"))
-    longest = paths.agg(F.max("length")).first()[0] or 0
     steps = paths.select("*", F.posexplode("path").alias("depth", "step")).drop("path")
-
-    # An element's inner steps sort before its outer ones, so it is never its own ancestor.
     if read_once:
-        stored = materialize(_step_candidates(elements, steps))
-        candidates = Timeline.of(stored, ["page_id"], ["elem_ord", "steps_left"])
+        candidates = in_document_order(materialize(_step_candidates(elements, steps)))
     else:
         pages = in_document_order(elements)
-        candidates = pages.transform(lambda rows: _step_candidates(rows, steps), ["steps_left"])
-    own_depth, is_last = F.col("depth"), F.col("steps_left") == 0
-    for depth in range(1, longest):
-        outer_end = F.when(own_depth == depth - 1, F.col("end_ord"))
-        candidates = (
-            candidates.scan("rule_id", "path_no", reach=running_max(outer_end))
-            .where((own_depth != depth) | (F.col("reach") >= F.col("elem_ord")))
-            .where((own_depth >= depth) | is_last)
-        )
-        if depth % _STEPS_PER_PLAN == 0:
-            candidates = candidates.transform(materialize)
-    return candidates.where(is_last)
+        candidates = pages.transform(lambda rows: _step_candidates(rows, steps))
+    return candidates.regroup(_whole_matches)
 
 
 def rule_assign(
@@ -80,6 +68,48 @@ def stagger_schedule(assigned: Timeline) -> DataFrame:
     return assigned.scan("rule_id", start_ms=start).rows
 
 
+def _whole_matches(candidates: DataFrame) -> DataFrame:
+    """``page_id, rule_id, path_no, elem_ord`` of the last steps that lie inside all the others."""
+    matters_to = F.when(F.col("steps_left") > 0, F.col("end_ord")).otherwise(F.col("elem_ord"))
+    parts = F.sequence(*(F.floor(at / PART_ELEMENTS) for at in (F.col("elem_ord"), matters_to)))
+    # An element's inner steps sort before its outer ones, so it is never its own ancestor.
+    in_order = F.sort_array(F.collect_list(F.struct("elem_ord", "steps_left", "depth", "end_ord")))
+    path = ["page_id", "rule_id", "path_no"]
+    return (
+        candidates.withColumn("part", F.explode(parts))
+        .groupBy(*path, "part")
+        .agg(in_order.alias("candidates"))
+        .select(*path, F.explode(_stack_join(F.col("candidates"))).alias("elem_ord"))
+    )
+
+
+def _stack_join(candidates: Column) -> Column:
+    """The ordinals that one path matches, from its candidates in document order.
+
+    The stack ``open`` has, for each step taken so far, the ``end_ord`` of the outermost ancestor
+    that could take it. A candidate counts only if its step is the next one.
+    """
+    nothing = F.array().cast("array<int>")
+
+    def state(open_ends: Column, recent: Column, older: Column) -> Column:
+        return F.struct(open_ends.alias("open"), recent.alias("recent"), older.alias("older"))
+
+    def meet(known: Column, one: Column) -> Column:
+        around = F.filter(known["open"], lambda end: end >= one["elem_ord"])
+        recent, older, own = known["recent"], known["older"], F.array(one["elem_ord"])
+        return (
+            F.when(F.size(around) != one["depth"], known)
+            .when(one["steps_left"] > 0, state(F.array_append(around, one["end_ord"]), recent, older))
+            .when(F.size(recent) < _MATCHES_PER_ARRAY, state(around, F.concat(recent, own), older))
+            .otherwise(state(around, own, F.array_append(older, recent)))
+        )
+
+    def found(known: Column) -> Column:
+        return F.concat(F.flatten(known["older"]), known["recent"])
+
+    return F.aggregate(candidates, state(nothing, nothing, F.array(nothing)), meet, found)
+
+
 def _step_candidates(elements: DataFrame, steps: DataFrame) -> DataFrame:
     """One row per element and step that holds for it, ancestors aside.
 

@@ -64,6 +64,13 @@ class Timeline:
         sliced = self.cuts.slice(change(self._sliced.drop(SLICE)))
         return replace(self, order=order, _ordinary=change(self._ordinary), _sliced=sliced)
 
+    def regroup(self, change: Callable[[DataFrame], DataFrame]) -> "Timeline":
+        """A :meth:`transform` that aggregates by the keys and further columns.
+
+        For ordinary groups it shares one shuffle with the scans that follow.
+        """
+        return replace(self, _ordinary=self._ordinary.repartition(*self.keys)).transform(change)
+
     def where(self, condition: Column) -> "Timeline":
         return self._each(lambda frame, _: frame.where(condition))
 
