@@ -3,7 +3,8 @@
 The page tests every section of the layout at every scroll. Doing the same here would multiply the
 log by the number of sections, so the work is split at *runs*: consecutive scrolls of a visit on
 one layout. Inside a run only the sections under the old and the new position can change, and a
-range join finds them. Other sections are tested just once per run, at its ends.
+range join finds them. Other sections are tested at most once per run, at its ends; beyond the first
+few of a layout, only by the runs that are in them and the next run after each that has them.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -13,7 +14,8 @@ from pagetrail.functions.columns import holds, rows_for
 from pagetrail.operators.intervals import covers, interval_match
 from pagetrail.operators.log import visit_events
 from pagetrail.page import HOME_SECTION
-from pagetrail.plans.folds import following, latest, previous
+from pagetrail.plans.blocks import BLOCK, enclosing_blocks, tiling_blocks
+from pagetrail.plans.folds import following, latest, ordinal, previous
 from pagetrail.plans.joins import lookup
 from pagetrail.plans.timeline import Timeline
 from pagetrail.sources.schemas import EVENT_ORDER, SECTION, VISIT
@@ -122,12 +124,50 @@ def _tests_at_run_ends(runs: Timeline, spans: DataFrame, initial: Column) -> Dat
 
 
 def _tests_that_can_matter(runs: DataFrame, spans: DataFrame, initial: Column) -> DataFrame:
-    """Pair each run with only the ordinals that its visit starts in, or is in at some run's end.
+    """The tests that find a visit inside a section, and the next test of that ordinal after each.
 
-    Every test of any other ordinal finds the visit outside, as it was before, and gives no edge.
+    A visit that may start inside an ordinal also gets its first test. Every other test finds the
+    visit outside, as it was before, and gives no edge.
     """
-    ends = runs.withColumn("y", F.explode(F.array("first_y", "last_y")))
+    ends = runs.withColumn("y", F.explode(F.array_distinct(F.array("first_y", "last_y"))))
+    hits = materialize(interval_match(ends, spans, "y").select(*VISIT, *EVENT_ORDER, "section_ord"))
     views = runs.select(*VISIT, "layout_id").distinct()
-    hit = interval_match(ends, spans, "y").select(*VISIT, "section_ord")
-    started_in = lookup(views, spans.where(initial), ["layout_id"]).select(*VISIT, "section_ord")
-    return lookup(lookup(runs, hit.union(started_in).distinct(), VISIT), spans, SECTION)
+    # These have no time, and so come before all runs.
+    starts = lookup(views, spans.where(initial), ["layout_id"]).select(*VISIT, "section_ord")
+    after = _next_tests(hits.unionByName(starts.distinct(), allowMissingColumns=True), runs, spans)
+    tests = after.union(hits.select(*after.columns)).distinct()
+    return lookup(lookup(runs, tests, [*VISIT, "event_id"]), spans, SECTION)
+
+
+def _next_tests(moments: DataFrame, runs: DataFrame, spans: DataFrame) -> DataFrame:
+    """For each moment of a visit, its next run on a layout that has the moment's ``section_ord``.
+
+    Runs are indexed by the few blocks that their layout's ordinals make up, not by each ordinal.
+    """
+    blocks = materialize(_ordinal_blocks(spans))
+    levels = F.lit(blocks.agg(F.collect_set("level")).first()[0])
+    index = lookup(runs.select(*VISIT, *EVENT_ORDER, "layout_id"), blocks, ["layout_id"])
+    asking = moments.select("*", enclosing_blocks(F.col("section_ord"), levels))
+    marks = materialize(asking.unionByName(index.drop("layout_id"), allowMissingColumns=True))
+
+    # A run has no ordinal here, so it sorts before the moments of its own.
+    is_run = F.isnull("section_ord")
+    return (
+        Timeline.of(marks, [*VISIT, *BLOCK], [*EVENT_ORDER, "section_ord"])
+        .scan(run=following(F.when(is_run, F.struct(*EVENT_ORDER))))
+        .rows.where(~is_run & F.isnotnull("run"))
+        .groupBy(*VISIT, "event_id", "section_ord")
+        .agg(F.min("run").alias("run"))
+        .select(*VISIT, "run.event_id", "section_ord")
+    )
+
+
+def _ordinal_blocks(spans: DataFrame) -> DataFrame:
+    """``layout_id, level, block`` for the blocks that tile each unbroken range of ordinals."""
+    numbered = Timeline.of(spans.select(*SECTION), ["layout_id"], ["section_ord"])
+    return (
+        numbered.scan(place=ordinal())
+        .rows.groupBy("layout_id", F.col("section_ord") - F.col("place"))
+        .agg(F.min("section_ord").alias("first"), F.max("section_ord").alias("last"))
+        .select("layout_id", tiling_blocks(F.col("first"), F.col("last")))
+    )
