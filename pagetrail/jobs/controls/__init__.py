@@ -1,6 +1,6 @@
 """How the menu, the dialogs, the carousel and the buttons are used."""
 
-from pagetrail.jobs.controls.clicks import carousel_slide_exposure, no_effect_clicks
+from pagetrail.jobs.controls.clicks import carousel_slide_exposure, carousel_tours, no_effect_clicks
 from pagetrail.jobs.controls.dialogs import (
     dead_trigger_clicks,
     dialog_co_opens,
@@ -19,6 +19,7 @@ __all__ = [
     "breakpoint_crossings",
     "breakpoint_flags",
     "carousel_slide_exposure",
+    "carousel_tours",
     "dead_trigger_clicks",
     "dialog_co_opens",
     "dialog_spells",

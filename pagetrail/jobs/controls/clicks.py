@@ -5,10 +5,13 @@ from pyspark.sql import functions as F
 
 from pagetrail.functions import events
 from pagetrail.functions.events import is_action
-from pagetrail.operators.log import visit_events
-from pagetrail.operators.state import carousel_slide, latch_state, menu_state
+from pagetrail.operators.carousel import slide_counts
+from pagetrail.operators.log import visit_events, visit_rows
+from pagetrail.operators.state import carousel_slide, latch_state, menu_state, steady_cursor
 from pagetrail.page import DIALOG_ACTIONS, MENU_ACTIONS, SLIDE_ACTIONS
 from pagetrail.plans.folds import following, ordinal, running_count
+from pagetrail.plans.joins import lookup
+from pagetrail.sources.schemas import EVENT_ORDER, VISIT
 from pagetrail.sources.tables import read_table
 
 
@@ -35,6 +38,36 @@ def carousel_slide_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def carousel_tours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each visit got through its page's carousel, whatever its number of slides.
+
+    A tour starts with slide 0 in view. ``completed_by`` is the first click after which every slide
+    had been shown, or null. Jumps without a target, and pages without a slide, are left out.
+    """
+    log, layouts, elements = (
+        read_table(spark, data_dir, name) for name in ("interactions", "layouts", "page_elements")
+    )
+    sizes, tour = slide_counts(layouts, elements), [*VISIT, "page_id", "slides"]
+    step, jump, click = events.slide_step(), events.slide_jump(), F.struct(*EVENT_ORDER)
+    shown = (
+        visit_rows(log.where(step.isNotNull() | jump.isNotNull()), "layout_id", "action", "target")
+        .transform(lambda clicks: lookup(clicks, sizes, ["layout_id"]))
+        .once("event_id")
+        .scan("page_id", slide=steady_cursor(step, jump, F.col("slides")))
+        .rows.groupBy(*tour, "slide")
+        .agg(F.count("*").alias("clicks"), F.min(click).alias("first"), F.max(click).alias("last"))
+    )
+    is_new = F.col("slide") != 0
+    seen = F.count_if(is_new) + 1
+    last_discovery = F.coalesce(F.max(F.when(is_new, F.col("first"))), F.min("first"))
+    return shown.groupBy(*tour).agg(
+        F.sum("clicks").alias("click_count"),
+        F.max_by("slide", "last").alias("final_slide"),
+        seen.alias("slides_seen"),
+        F.when(seen == F.col("slides"), last_discovery["event_id"]).alias("completed_by"),
+    )
+
+
 def no_effect_clicks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per layout and action, the clicks that changed nothing: a sign of a confusing control.
 

@@ -10,9 +10,12 @@ from pyspark.sql import functions as F
 from pagetrail.functions import events
 from pagetrail.functions.columns import comma_joined
 from pagetrail.operators import state
-from pagetrail.operators.log import visit_events, visitor_events
+from pagetrail.operators.carousel import slide_counts
+from pagetrail.operators.log import visit_events, visit_rows, visitor_events
 from pagetrail.operators.theme import state_restore, toggles_of
-from pagetrail.page import DIALOG_ACTIONS, MENU_ACTIONS, SLIDE_ACTIONS
+from pagetrail.page import CAROUSEL_SLIDES, DIALOG_ACTIONS, MENU_ACTIONS, SLIDE_ACTIONS
+from pagetrail.plans.folds import previous
+from pagetrail.plans.joins import lookup
 from pagetrail.plans.timeline import Timeline
 from pagetrail.sources.schemas import VISIT
 from pagetrail.sources.tables import read_table
@@ -54,11 +57,22 @@ def carried_position(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cyclic_cursor(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which slide each carousel click turned from and to."""
-    slide = state.carousel_slide()
+    """Which slide each carousel click turned from and to, among the slides that its page has.
+
+    A page whose slides are unknown has the usual three. If a visit goes on to a page with another
+    number of them, the slide carries over and wraps into that number.
+    """
+    log, layouts, elements = (
+        read_table(spark, data_dir, name) for name in ("interactions", "layouts", "page_elements")
+    )
+    sizes, size = slide_counts(layouts, elements), F.coalesce("slides", F.lit(CAROUSEL_SLIDES))
+    slide = state.cyclic_cursor(events.slide_step(), events.slide_jump(), size)
     return (
-        _events(spark, data_dir, SLIDE_ACTIONS)
-        .scan(from_slide=slide.before(), to_slide=slide)
+        visit_rows(log.where(events.is_action(*SLIDE_ACTIONS)), "layout_id", "action", "target")
+        .transform(lambda clicks: lookup(clicks, sizes, ["layout_id"], "left"))
+        .once("event_id")
+        .scan(to_slide=slide)
+        .scan(from_slide=previous("to_slide").otherwise(0))
         .rows.select("event_id", *VISIT, "from_slide", "to_slide")
     )
 

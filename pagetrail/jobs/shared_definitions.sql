@@ -145,6 +145,16 @@ lineage AS (
     FROM page_elements d JOIN page_elements a
         ON a.page_id = d.page_id AND a.elem_ord < d.elem_ord AND d.elem_ord <= a.end_ord
 ),
+slide_counts AS (
+    SELECT layout_id, page_id, count(*) AS slides
+    FROM (
+        SELECT * FROM page_elements WHERE list_has_any(classes, ['client-swiper', 'quote-reel'])
+        QUALIFY row_number() OVER (PARTITION BY page_id ORDER BY elem_ord) = 1
+    ) c JOIN page_elements s USING (page_id) JOIN layouts USING (page_id)
+    WHERE c.elem_ord < s.elem_ord AND s.elem_ord <= c.end_ord
+      AND list_has_any(s.classes, ['swiper-slide', 'quote'])
+    GROUP BY ALL
+),
 rule_paths AS (
     SELECT rule_id, generate_subscripts(paths, 1) - 1 AS path_no, unnest(paths) AS path
     FROM reveal_rules

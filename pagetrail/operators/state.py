@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pagetrail.functions.columns import holds
 from pagetrail.functions.events import closes_menu, new_position, opens_menu, slide_jump, slide_step
 from pagetrail.page import CAROUSEL_SLIDES
-from pagetrail.plans.folds import Fold, Ordering, latest, running_count
+from pagetrail.plans.folds import Fold, Ordering, composition, latest, running_count
 
 
 def toggle_state(flip: Column, initial: Column | bool = False) -> Fold:
@@ -57,11 +57,22 @@ def open_set(items: Column, clear_when: Column) -> Fold:
     return Fold(_change(clear_when, items), over, _restarting(union)).then(members)
 
 
-def cyclic_cursor(step: Column, jump: Column, size: int) -> Fold:
+def cyclic_cursor(step: Column, jump: Column, size: Column | int) -> Fold:
     """An index that starts at 0, jumps to ``jump`` or else moves by ``step``, and wraps both ways.
 
-    Where both are null it stays.
+    Where both are null it stays. ``size`` may change from row to row, and the index then wraps into
+    each row's own. A row whose size is null or below 1 changes nothing.
     """
+    if isinstance(size, int):
+        return steady_cursor(step, jump, size)
+    turn = _transition(size, F.coalesce(step, F.lit(0)))
+    leap = _transition(F.lit(1), F.lit(0), F.array(F.pmod(jump.cast("long"), size)))
+    move = F.when(size > 0, F.when(jump.isNull(), turn).otherwise(leap))
+    return composition(move, _chained).then(lambda total: _moved(F.lit(0), total)).otherwise(0)
+
+
+def steady_cursor(step: Column, jump: Column, size: Column | int) -> Fold:
+    """A :func:`cyclic_cursor` whose size is the same throughout a group, which takes only sums."""
 
     def over(change: Column, rows: Ordering) -> Column:
         # Taking off what had piled up before the last jump saves a second sort by jump.
@@ -89,6 +100,28 @@ def carousel_slide() -> Fold:
     return cyclic_cursor(slide_step(), slide_jump(), CAROUSEL_SLIDES)
 
 
+def _transition(size: Column, shift: Column, table: Column | None = None) -> Column:
+    """Moves an index by ``shift``, wraps it into ``size`` and looks it up in ``table``, if any."""
+    size, table = size.cast("long"), F.lit(table).cast("array<long>")
+    return F.struct(size.alias("size"), F.pmod(shift, size).alias("shift"), table.alias("table"))
+
+
+def _moved(index: Column, by: Column) -> Column:
+    wrapped = F.pmod(index + by["shift"], by["size"])
+    return F.coalesce(F.get(by["table"], wrapped.cast("int")), wrapped)
+
+
+def _chained(far: Column, near: Column) -> Column:
+    """Two transitions as one. Only a change of size with no jump before it needs a full table."""
+    adds_up = far["table"].isNull() & (far["size"] == near["size"])
+    results = F.coalesce(far["table"], F.sequence(F.lit(0), far["size"] - 1))
+    return (
+        F.when(near["size"] == 1, near)
+        .when(adds_up, _transition(far["size"], far["shift"] + near["shift"], near["table"]))
+        .otherwise(far.withField("table", F.transform(results, lambda index: _moved(index, near))))
+    )
+
+
 def _change(restarts: Column, value: Column) -> Column:
     """What some rows do to a state: add ``value`` to it, or start afresh from ``value``."""
     return F.struct(holds(restarts).alias("restarts"), value.alias("value"))

@@ -15,7 +15,10 @@ MEDIUM_WIDTH = 1070
 HOME_SECTION = "home"
 CONTACT_SECTION = "contact"
 
+# The usual number of slides, and the classes that mark a carousel and each slide in it.
 CAROUSEL_SLIDES = 3
+CAROUSEL_CLASSES = ("client-swiper", "quote-reel")
+SLIDE_CLASSES = ("swiper-slide", "quote")
 
 # The browser's two stored settings: their keys, and their values for a set and an unset flag.
 THEME_KEY = "saved-theme"
@@ -90,6 +93,26 @@ SLIDE_ACTIONS = ("slide_next", "slide_prev", "slide_goto")
 TARGETED_ACTIONS = ("service_open", "portfolio_open", "slide_goto", "nav_click")
 
 
+class Feature(NamedTuple):
+    """A part of the script. It throws, and so ends the script, if the page lacks its ``need``."""
+
+    name: str
+    need: str | None
+    actions: tuple[str, ...]
+
+
+# In the order in which the script sets them up. A need is a library's script or a control's class.
+FEATURES = (
+    Feature("carousel", "carousel_script", SLIDE_ACTIONS),
+    Feature("theme", "theme-btn", ("theme_toggle",)),
+    Feature("back_to_top", "scrollToTop-btn", ("scroll_top",)),
+    Feature("highlight", None, ("scroll",)),
+    Feature("menu_open", "nav-menu-btn", ("menu_open",)),
+    Feature("menu_close", "nav-close-btn", ("menu_close", "nav_click")),
+    Feature("reveal", "reveal_script", ()),
+)
+
+
 class DialogFamily(NamedTuple):
     """Dialogs that close together. A page's n-th trigger opens its n-th dialog."""
 

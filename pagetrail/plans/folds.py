@@ -15,6 +15,9 @@ from pyspark.sql import functions as F
 
 ColumnOrName = Column | str
 
+# A composition works within blocks of this many rows, then within blocks of as many blocks.
+_COMPOSED_BLOCK = 64
+
 
 @dataclass(frozen=True)
 class Ordering:
@@ -34,6 +37,10 @@ class Ordering:
     def so_far(self) -> WindowSpec:
         return self.window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
+    @property
+    def earlier(self) -> WindowSpec:
+        return self.window.rowsBetween(Window.unboundedPreceding, -1)
+
 
 class Reach(Enum):
     """Which rows a fold covers, seen from the current one."""
@@ -129,6 +136,29 @@ def running_min(value: ColumnOrName) -> Fold:
     return Fold(_column(value), lambda v, rows: F.min(v).over(rows.so_far), F.least)
 
 
+def composition(value: Column, compose: Callable[[Column, Column], Column]) -> Fold:
+    """The non-null values up to the row, joined by any associative ``compose(earlier, later)``.
+
+    Spark has no such window function, and gathering all earlier values at each row is quadratic.
+    So a row gathers those of its own small block, and only the totals of the blocks before it.
+    """
+
+    def total(values: Column) -> Column:
+        return F.aggregate(F.slice(values, 2, F.size(values)), F.get(values, 0), compose)
+
+    def over(own: Column, rows: Ordering) -> Column:
+        count = F.row_number().over(rows.window)
+        sizes = (_COMPOSED_BLOCK, _COMPOSED_BLOCK**2)
+        small, large = (rows.within(F.ceil(count / size)) for size in sizes)
+        gathered = F.collect_list(own).over(small.so_far)
+        for size, around in zip(sizes, (large, rows), strict=True):
+            totals = F.collect_list(F.when(count % size == 0, total(gathered)))
+            gathered = F.concat(totals.over(around.earlier), gathered)
+        return total(gathered)
+
+    return Fold(value, over, compose)
+
+
 def _column(value: ColumnOrName) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
