@@ -4,11 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagetrail.functions.columns import report
-from pagetrail.functions.elements import attribute, has_tag
+from pagetrail.functions.elements import attribute, has_class, has_tag
+from pagetrail.operators.links import selector_wiring
 from pagetrail.operators.pairing import dialog_parts, dialog_wiring
 from pagetrail.operators.rules import rule_assign, stagger_schedule
 from pagetrail.operators.selectors import element_select, in_document_order
-from pagetrail.plans.folds import ordinal
+from pagetrail.plans.folds import ordinal, running_count
 from pagetrail.sources import markup
 from pagetrail.sources.runs import Run
 from pagetrail.sources.scratch import materialize
@@ -66,6 +67,35 @@ def page_load_dialog_wiring(
     return run.write("dialog_wiring", report(wiring, *wiring.columns))
 
 
+def page_load_menu_wiring(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """The menu link that each section of the fetched pages highlights, or why the lookup throws.
+
+    The scroll handler breaks off at a page's first section that is not ``ok``, so only those up to
+    it are ``reached``. Writes the result as ``menu_wiring``.
+    """
+    run = Run(spark, data_dir, out_dir)
+    is_section, is_link, is_menu = has_tag("section"), has_tag("a"), has_class("nav-items")
+    parts = materialize(
+        markup.element_scan(run.read("site_pages"))
+        .where(is_section | is_link | is_menu)
+        .withColumns({"section_id": attribute("id"), "href": attribute("href")})
+        .drop("attrs")
+    )
+    pages = in_document_order(parts)
+    links = pages.over(element_select(parts, [is_menu, is_link])).scan(link_ord=ordinal()).rows
+    sections = parts.where(is_section).select("page_id", "elem_ord", "section_id")
+    menus = materialize(links.select("page_id", "link_ord", "href"))
+
+    faults_before = running_count(F.col("status") != "ok").before()
+    wiring = pages.over(selector_wiring(sections, menus, ["page_id"])).scan(
+        section_ord=ordinal(), reached=faults_before.then(lambda faults: faults == 0)
+    )
+    columns = ("page_id", "section_ord", "section_id", "status", "link_ord", "href", "reached")
+    return run.write("menu_wiring", report(wiring.rows, *columns))
+
+
 def crawl_menu_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """The links inside ``nav`` elements of arbitrary crawled pages, numbered in document order."""
     elements = markup.element_scan(read_table(spark, data_dir, "pages"))

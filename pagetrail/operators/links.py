@@ -2,14 +2,21 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pagetrail.operators.intervals import covers
 from pagetrail.plans.joins import lookup
 from pagetrail.sources.scratch import materialize
 
+_CSS_SPACE = " \t\n\f\r"
+_CSS_IDENTIFIER = r"^(?!-?\d|-\z)[-\w\P{ASCII}]+\z"
+
 _TESTED_DIRECTLY = 32
+# A needle is looked up by its grams of the largest of these sizes that it has.
+_GRAM_SIZES = (1, 2, 3, 4, 8, 16)
+# Any gram of a needle finds all its links. The rarest of this many, spread over it, finds few more.
+_GRAMS_COMPARED = 16
 
 
 def first_contains_match(
@@ -24,8 +31,8 @@ def first_contains_match(
     that no link contains.
 
     A needle is tested directly against the first few links, which is all that a usual menu has.
-    Doing so with all of them would be quadratic in a large group, so the rest are found by
-    equality instead.
+    Doing so with all of them would be quadratic in a large group, so the rest are found through
+    an index of their q-grams.
     """
     link = F.struct("link_ord", "href")
     is_early = F.col("link_ord").between(0, _TESTED_DIRECTLY - 1)
@@ -35,12 +42,26 @@ def first_contains_match(
         "link", F.when(F.col(needle) != "", F.array_min(containing))
     )
     if not (rest := links.where(~is_early)).isEmpty():
-        found = _first_by_substring(needles, rest, needle, on).withColumn("later_link", link)
+        found = _first_by_grams(needles, rest, needle, on).withColumn("later_link", link)
         matched = lookup(matched, found, [*on, needle], "left")
         matched = matched.withColumn("link", F.least("link", "later_link"))
     return matched.select(*needles.columns, "link.*")
 
 
+def selector_wiring(sections: DataFrame, links: DataFrame, on: Sequence[str]) -> DataFrame:
+    """Add ``status``, ``link_ord`` and ``href`` to sections, as the script's own lookup has them.
+
+    It pastes a ``section_id`` into a selector without quotes, and a missing one as ``null``. So an
+    id that is no CSS identifier is a ``bad_selector`` even if its link exists. The others are
+    ``ok`` or have ``no_link``.
+    """
+    name = F.coalesce(F.btrim("section_id", F.lit(_CSS_SPACE)), F.lit("null"))
+    named = sections.withColumn("_name", F.when(name.rlike(_CSS_IDENTIFIER), name))
+    status = F.when(F.isnull("_name"), "bad_selector").when(F.isnull("link_ord"), "no_link")
+    linked = first_contains_match(named, links, "_name", on)
+    return linked.select(*sections.columns, status.otherwise("ok").alias("status"), "link_ord", "href")
+
+
 def linked_spans(spans: DataFrame, links: DataFrame) -> DataFrame:
     """Section spans with their links, stored for jobs that look at them more than once."""
     return materialize(first_contains_match(spans, links))
@@ -87,18 +108,43 @@ def active_links(scrolls: DataFrame, spans: DataFrame, links: DataFrame) -> Data
     return lit.drop("owner_ord", "lo", "hi")
 
 
-def _first_by_substring(
+def gram_index(links: DataFrame, sizes: DataFrame, on: Sequence[str]) -> DataFrame:
+    """``link_ord, gram`` for the distinct substrings of each address, of its group's ``size``s."""
+    every_offset = F.concat(F.lit("(?s)(?=(.{"), F.col("size").cast("string"), F.lit("}))."))
+    grams = F.array_distinct(F.regexp_extract_all("href", every_offset, 1))
+    sized = lookup(links.select(*on, "link_ord", "href"), sizes.select(*on, "size").distinct(), on)
+    return sized.select(*on, "link_ord", F.explode(grams).alias("gram"))
+
+
+def _first_by_grams(
     needles: DataFrame, links: DataFrame, needle: str, on: Sequence[str]
 ) -> DataFrame:
-    """Cut each address into its substrings of the needles' lengths, and join on those."""
-    sizes = needles.select(*on, F.length(needle).alias("size")).where(F.col("size") > 0).distinct()
-    every_offset = F.concat(F.lit("(?s)(?=(.{"), F.col("size").cast("string"), F.lit("}))."))
-    substrings = lookup(links, sizes, on).select(
-        *on, "link_ord", F.explode(F.regexp_extract_all("href", every_offset, 1)).alias(needle)
+    """Test each distinct needle against only the links that have its rarest gram."""
+    size = F.array_max(F.filter(F.lit(list(_GRAM_SIZES)), lambda size: size <= F.length(needle)))
+    asked = lookup(needles.select(*on, needle).where(F.col(needle) != ""), links, on, "left_semi")
+    wanted = materialize(asked.distinct().withColumn("size", size))
+    index = materialize(gram_index(links, wanted, on))
+
+    grams = wanted.withColumn("gram", F.explode(_spread_grams(F.col(needle), F.col("size"))))
+    # A gram that no link has counts null, which sorts first and then finds no candidate.
+    rarest = (
+        lookup(grams, index.groupBy(*on, "gram").count(), [*on, "gram"], "left")
+        .groupBy(*on, needle)
+        .agg(F.min(F.struct("count", "gram"))["gram"].alias("gram"))
     )
+    addresses = links.select(*on, "link_ord", "href")
     return (
-        lookup(substrings, needles, [*on, needle], "left_semi")
+        lookup(lookup(rarest, index, [*on, "gram"]), addresses, [*on, "link_ord"])
+        .where(F.col("href").contains(F.col(needle)))
         .groupBy(*on, needle)
-        .agg(F.min("link_ord").alias("link_ord"))
-        .join(links.select(*on, "link_ord", "href"), [*on, "link_ord"])
+        .agg(F.min(F.struct("link_ord", "href")).alias("first"))
+        .select(*on, needle, "first.*")
     )
+
+
+def _spread_grams(text: Column, size: Column) -> Column:
+    def gram(number: Column) -> Column:
+        offset = F.floor((F.length(text) - size) * (number / (_GRAMS_COMPARED - 1)))
+        return F.substring(text, offset.cast("int") + 1, size)
+
+    return F.array_distinct(F.transform(F.lit(list(range(_GRAMS_COMPARED))), gram))
