@@ -14,6 +14,7 @@ from pagetrail.jobs.pages.audits import (
     dialog_pairing_audit,
     page_script_failures,
     script_dependency_audit,
+    unbound_handler_losses,
     unusable_dialog_audit,
 )
 from pagetrail.jobs.pages.loading import (
@@ -22,6 +23,7 @@ from pagetrail.jobs.pages.loading import (
     element_scan,
     markup_repair_report,
     page_load_dialog_wiring,
+    page_load_menu_wiring,
     page_load_reveal_plan,
 )
 from pagetrail.jobs.pages.structure import (
@@ -43,6 +45,7 @@ __all__ = [
     "element_select_first",
     "markup_repair_report",
     "page_load_dialog_wiring",
+    "page_load_menu_wiring",
     "page_load_reveal_plan",
     "page_script_failures",
     "positional_pair",
@@ -53,5 +56,6 @@ __all__ = [
     "script_dependency_audit",
     "selector_coverage",
     "stagger_schedule",
+    "unbound_handler_losses",
     "unusable_dialog_audit",
 ]

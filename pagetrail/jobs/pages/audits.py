@@ -3,16 +3,17 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pagetrail.functions.columns import any_of, holds, report, rows_for
+from pagetrail.functions.columns import any_of, report, rows_for
 from pagetrail.functions.elements import attribute, has_class, has_tag
+from pagetrail.functions.events import is_action
 from pagetrail.operators.ancestry import first_descendant, nearest_ancestors
+from pagetrail.operators.handlers import dependencies, feature_blockers
 from pagetrail.operators.pairing import dialog_parts, dialog_wiring, positional_pair
 from pagetrail.operators.selectors import in_document_order
 from pagetrail.page import (
-    CAROUSEL_LIBRARY,
     DIALOG_FAMILIES,
+    FEATURES,
     REQUIRED_CONTROLS,
-    REVEAL_LIBRARY,
     SCRIPT_CLASSES,
     DialogFamily,
 )
@@ -48,37 +49,43 @@ def script_dependency_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     A library is late if it loads after the page's own script, ``main_ord``: the last external
     script that is neither library. ``visits`` is the page's traffic, whatever the status.
     """
-
-    def matches(name: str, pattern: str) -> Column:
-        # Without further flags, Java ignores the case of ASCII letters only.
-        return holds(attribute(name).rlike(f"(?is){pattern}"))
-
-    is_script = has_tag("script") & matches("src", ".")
-    is_style = has_tag("link") & matches("rel", r"^stylesheet\z") & matches("href", ".")
-    scripts = {
-        "carousel_script": is_script & matches("src", CAROUSEL_LIBRARY),
-        "reveal_script": is_script & matches("src", REVEAL_LIBRARY),
-    }
-    providers = scripts | {
-        "carousel_style": is_style & matches("href", CAROUSEL_LIBRARY),
-        "page_style": is_style & ~matches("href", CAROUSEL_LIBRARY),
-    }
-    place = F.col("elem_ord")
     pages = (
         read_table(spark, data_dir, "page_elements")
         .groupBy("page_id")
-        .agg(
-            F.max(F.when(is_script & ~any_of(scripts.values()), place)).alias("main_ord"),
-            *(F.min(F.when(provides, place)).alias(name) for name, provides in providers.items()),
-        )
+        .agg(F.array(*dependencies().values()).alias("dependencies"))
         .join(_page_traffic(spark, data_dir), "page_id", "left")
         .fillna(0, ["visits"])
-        .unpivot(["page_id", "main_ord", "visits"], list(providers), "dependency", "provider_ord")
     )
-    is_late = F.col("dependency").isin(*scripts) & (F.col("provider_ord") > F.col("main_ord"))
-    status = F.when(F.isnull("provider_ord"), "missing").when(is_late, "late").otherwise("ok")
-    return report(
-        pages, "page_id", "dependency", "provider_ord", "main_ord", status.alias("status"), "visits"
+    return report(pages, "page_id", F.inline("dependencies"), "visits")
+
+
+def unbound_handler_losses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per page and feature of the script, whether it is ever set up, and the events lost if not.
+
+    A missing library or control ends the script, so it also blocks every later feature. ``blockers``
+    lists all that would have to be mended, in the script's order.
+    """
+    feature = F.coalesce(*(F.when(is_action(*f.actions), f.name) for f in FEATURES if f.actions))
+    uses = (
+        read_table(spark, data_dir, "interactions")
+        .where(feature.isNotNull())
+        .groupBy("layout_id", feature.alias("feature"), *VISIT)
+        .agg(F.count_distinct("event_id").alias("events"))
+    )
+    demand = (
+        lookup(uses, read_table(spark, data_dir, "layouts"), ["layout_id"])
+        .groupBy("page_id", "feature")
+        .agg(F.sum("events").alias("events"), F.count_distinct(*VISIT).alias("visits"))
+    )
+    set_up = F.col("blockers") == ""
+    losses = (
+        F.coalesce(F.when(~set_up, F.col(name)), F.lit(0)).alias(f"lost_{name}")
+        for name in ("events", "visits")
+    )
+    return (
+        feature_blockers(read_table(spark, data_dir, "page_elements"))
+        .join(demand, ["page_id", "feature"], "left")
+        .select("page_id", "feature", "blockers", set_up.alias("set_up"), *losses)
     )
 
 

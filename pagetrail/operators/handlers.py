@@ -1,12 +1,12 @@
-"""Which clicks a page can answer at all, given the controls and dialogs that it has."""
+"""Which clicks a page can answer at all, given the libraries, controls and dialogs that it has."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pagetrail.functions.columns import all_of, any_of, holds
-from pagetrail.functions.elements import has_class
+from pagetrail.functions.elements import attribute, has_class, has_tag
 from pagetrail.functions.events import is_action
-from pagetrail.page import ACTION_NEEDS, DIALOG_FAMILIES
+from pagetrail.page import ACTION_NEEDS, CAROUSEL_LIBRARY, DIALOG_FAMILIES, FEATURES, REVEAL_LIBRARY
 from pagetrail.plans.joins import lookup
 
 
@@ -44,3 +44,51 @@ def mark_blocked(log: DataFrame, layouts: DataFrame, elements: DataFrame) -> Dat
         (F.isnotnull("page_id") & (no_handler | no_dialog)).alias("blocked"),
         holds(F.array_contains("unhandled", "theme_toggle")).alias("themeless"),
     )
+
+
+def dependencies() -> dict[str, Column]:
+    """Aggregates over a page's elements: ``dependency, provider_ord, main_ord, status`` of each.
+
+    A library is ``late`` if it loads after ``main_ord``, the last script that is neither library.
+    """
+
+    def matches(name: str, pattern: str) -> Column:
+        # Without further flags, Java ignores the case of ASCII letters only.
+        return holds(attribute(name).rlike(f"(?is){pattern}"))
+
+    is_script = has_tag("script") & matches("src", ".")
+    is_style = has_tag("link") & matches("rel", r"^stylesheet\z") & matches("href", ".")
+    scripts = {
+        "carousel_script": is_script & matches("src", CAROUSEL_LIBRARY),
+        "reveal_script": is_script & matches("src", REVEAL_LIBRARY),
+    }
+    styles = {
+        "carousel_style": is_style & matches("href", CAROUSEL_LIBRARY),
+        "page_style": is_style & ~matches("href", CAROUSEL_LIBRARY),
+    }
+    main = F.max(F.when(is_script & ~any_of(scripts.values()), F.col("elem_ord")))
+
+    def finding(name: str, provides: Column) -> Column:
+        provider = F.min(F.when(provides, F.col("elem_ord")))
+        is_late = F.lit(name in scripts) & (provider > main)
+        status = F.when(provider.isNull(), "missing").when(is_late, "late").otherwise("ok")
+        places = provider.alias("provider_ord"), main.alias("main_ord")
+        return F.struct(F.lit(name).alias("dependency"), *places, status.alias("status"))
+
+    return {name: finding(name, provides) for name, provides in (scripts | styles).items()}
+
+
+def feature_blockers(elements: DataFrame) -> DataFrame:
+    """``page_id, feature, blockers``: the unmet needs of each feature and of those before it."""
+    needs, libraries = [feature.need for feature in FEATURES if feature.need], dependencies()
+
+    def is_met(need: str) -> Column:
+        return libraries[need]["status"] == "ok" if need in libraries else F.bool_or(has_class(need))
+
+    def judged(place: int) -> Column:
+        unmet = (F.when(~F.col(f.need), f.need) for f in FEATURES[: place + 1] if f.need)
+        name = F.lit(FEATURES[place].name)
+        return F.struct(name.alias("feature"), F.concat_ws(",", *unmet).alias("blockers"))
+
+    pages = elements.groupBy("page_id").agg(*(is_met(need).alias(need) for need in needs))
+    return pages.select("page_id", rows_for(*map(judged, range(len(FEATURES)))))

@@ -164,6 +164,40 @@ def test_page_load_reveal_plan(spark, data_dir, trees):
     assert tuples(jobs.page_load_reveal_plan(spark, data_dir)) == sorted(expected)
 
 
+def test_page_load_menu_wiring(spark, data_dir, trees):
+    expected = []
+    for page_id, tree in trees.items():
+        links = [
+            e.attrs.get("href")
+            for e in tree.elements
+            if e.tag == "a" and any("nav-items" in outer.classes for outer in e.ancestors)
+        ]
+        reached = True
+        for number, section in enumerate(e for e in tree.elements if e.tag == "section"):
+            name = section.attrs.get("id", "null").strip(" \t\n\f\r")
+            is_valid = all(c.isalnum() or c in "-_" for c in name if c.isascii())
+            is_valid &= name.removeprefix("-")[:1] not in "0123456789"
+            link = next((pair for pair in enumerate(links) if name in (pair[1] or "")), None)
+            status = "bad_selector" if not is_valid else "ok" if link else "no_link"
+            link = link if status == "ok" else (None, None)
+            expected.append((page_id, number, section.attrs.get("id"), status, *link, reached))
+            reached &= status == "ok"
+    assert tuples(jobs.page_load_menu_wiring(spark, data_dir)) == sorted(expected)
+
+
+def test_an_id_that_is_no_css_identifier_breaks_the_menu(spark, as_if_huge, tmp_path):
+    statuses = dict.fromkeys([" top\t", "--", "-a", "_1", "é😀"], "ok") | {"Top": "no_link"}
+    statuses |= dict.fromkeys(["2nd", "-2", "-", "", "a.b", "a b", "top\x0b"], "bad_selector")
+    sections = "".join(f"<section id='{name}'></section>" for name in statuses) + "<section>"
+    menu = f"<a href=#Top></a><p class=nav-items><a></a><a href='null{''.join(statuses)}'>"
+    data_dir = write_tables(tmp_path, site_pages=[(1, "url", sections + menu), (2, "url", None)])
+    wiring = jobs.page_load_menu_wiring(spark, data_dir)
+    assert tuples(wiring, "section_ord", "section_id", "status", "link_ord", "reached") == [
+        (number, name, status, 1 if status == "ok" else None, number <= 5)
+        for number, (name, status) in enumerate([*statuses.items(), (None, "ok")])
+    ]
+
+
 def test_page_load_dialog_wiring(spark, data_dir, trees):
     expected = []
     for page_id, tree in trees.items():

@@ -75,9 +75,26 @@ RULES = [
     {"rule_id": 2, "paths": [[{"tag": "p"}], [{"tag": "nav"}]], "resets": False},
 ]
 
+MENU_BLOCKERS = "carousel_script,scrollToTop-btn,nav-menu-btn"
+
 # Where a job has many columns, a first item names those that are compared.
 ANSWERS = {
     "active_links": [(1, 0, "#home", 0, 2), (1, 1, "#about-team", 2, 1)],
+    "unbound_handler_losses": [
+        "feature blockers lost_events lost_visits",
+        ("back_to_top", "carousel_script,scrollToTop-btn", 2, 2),
+        ("carousel", "carousel_script", 2, 1),
+        ("highlight", "carousel_script,scrollToTop-btn", 6, 2),
+        ("menu_close", f"{MENU_BLOCKERS},nav-close-btn", 3, 2),
+        ("menu_open", MENU_BLOCKERS, 2, 1),
+        ("reveal", f"{MENU_BLOCKERS},nav-close-btn,reveal_script", 0, 0),
+        ("theme", "carousel_script", 1, 1),
+    ],
+    "carried_position": [
+        "event_id from_y to_y",
+        *[(4, 0, 100), (5, 100, 90), (6, 90, 250), (7, 250, 700), (14, 700, 0), (16, 0, 150)],
+        *[(30, 0, 500), (31, 500, 0), (33, 0, 0)],
+    ],
     "breakpoint_crossings": [(2, 1, 1, "narrow", "medium", True)],
     "broken_anchor_audit": [(7, 2, "about", 0, None)],
     "carousel_slide_exposure": [(1, 2, 1, 0, 4 * SECOND)],
