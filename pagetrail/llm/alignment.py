@@ -23,9 +23,10 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from pagetrail.llm.support.batches import for_python, in_slices
+from pagetrail.llm.support.batches import in_slices
 from pagetrail.llm.support.characters import readable_text
 from pagetrail.plans.joins import lookup
+from pagetrail.plans.sizes import spread
 from pagetrail.sources.scratch import materialize
 
 # The counts of this many of the commonest links are broadcast, in some tens of megabytes.
@@ -80,7 +81,7 @@ def align_tokens(docs: DataFrame, path_a: str, path_b: str) -> DataFrame:
             )
 
     texts = docs.select(F.col("doc_id").cast("long"), readable_text().alias("text"))
-    aligned = for_python(texts).mapInArrow(align, _ALIGNED)
+    aligned = spread(texts).mapInArrow(align, _ALIGNED)
     return aligned.select(F.monotonically_increasing_id().alias("row_id"), "*")
 
 

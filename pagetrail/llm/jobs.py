@@ -28,9 +28,11 @@ from pagetrail.llm import (
     tokens,
     toxicity,
 )
+from pagetrail.llm.support.batches import use_small_batches
 from pagetrail.plans.folds import ordinal
 from pagetrail.plans.sizes import spread
 from pagetrail.plans.timeline import Timeline
+from pagetrail.sources.folders import Folder
 from pagetrail.sources.scratch import materialize
 from pagetrail.sources.tables import table_path
 
@@ -52,6 +54,7 @@ __all__ = [
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 END_OF_DOCUMENT = 2
+PADDING = 0
 ALIGNED_TOKENIZER_FILES = ("byte_bpe_50k.json", "piece_bpe_32k.model")
 # Sources get these weights in turn, in the order of their names.
 SOURCE_WEIGHTS = (1, 2, 3)
@@ -81,6 +84,8 @@ QUALITY_FOLD = HeldOut(3, 1)
 
 
 def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A table of the folder, in a session that is ready to hand its texts to Python."""
+    use_small_batches(spark)
     return spark.read.parquet(table_path(data_dir, name))
 
 
@@ -154,10 +159,14 @@ def packing_layout(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFra
 
     ``tokenizer_dir`` defaults to the environment variable ``TOKENIZER_DIR``.
     """
-    path = _tokenizer_path(tokenizer_dir, TOKENIZER_FILE)
-    pieces = tokens.tokenised_pieces(docs, path, END_OF_DOCUMENT, packing.WINDOW)
-    checksum = F.crc32("ids").alias("ids_crc32")
-    return packing.pack_pieces(pieces.select("doc_id", "start", "length", checksum, "doc_tokens"))
+    return packing.pack_pieces(_pieces(docs, tokenizer_dir).drop("ids"))
+
+
+def write_sequences(docs: DataFrame, folder: Folder, tokenizer_dir: str | None = None) -> None:
+    """Write the padded token ``sequences`` of ``docs``, and their layout as the table ``pieces``."""
+    placed = materialize(packing.pack_pieces(_pieces(docs, tokenizer_dir)))
+    (folder / "sequences").write(packing.assemble_sequences(placed, PADDING))
+    (folder / "pieces").write(packing.number_copies(placed.drop("ids")))
 
 
 def packed_documents(
@@ -229,6 +238,13 @@ def spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     return spelling.spelling_groups(texts.select(F.explode(spelling.letter_runs()).alias("word")))
 
 
+def _pieces(docs: DataFrame, tokenizer_dir: str | None) -> DataFrame:
+    path = _tokenizer_path(tokenizer_dir, TOKENIZER_FILE)
+    pieces = tokens.tokenised_pieces(docs, path, END_OF_DOCUMENT, packing.WINDOW)
+    checksum = F.crc32("ids").alias("ids_crc32")
+    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "ids")
+
+
 def _tokenizer_path(tokenizer_dir: str | None, name: str) -> str:
     return os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], name)
 

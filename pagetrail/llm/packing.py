@@ -22,6 +22,8 @@ from pyspark.sql import functions as F
 
 from pagetrail.llm.support.rows import packed, unpacked
 from pagetrail.llm.tokens import ID_BYTES
+from pagetrail.plans.folds import ordinal
+from pagetrail.plans.timeline import Timeline
 from pagetrail.sources.scratch import materialize
 
 WINDOW = 4096
@@ -93,11 +95,18 @@ def pack_pieces(
     return unpacked(placed, sequence_id=F.col("sequence_id"), offset=F.col("offset"))
 
 
+def number_copies(placed: DataFrame) -> DataFrame:
+    """Add ``copy``, from 0, to tell apart the placed pieces that share ``doc_id`` and ``start``."""
+    pieces = Timeline.of(materialize(placed), ["doc_id", "start"], ["sequence_id", "offset"])
+    return pieces.scan(copy=ordinal()).rows
+
+
 def assemble_sequences(placed: DataFrame, pad_id: int, window: int = WINDOW) -> DataFrame:
     """``sequence_id, tokens, offsets, ids`` from placed pieces that still have their ``ids``.
 
     ``offsets`` are where the pieces start, for attention masks. ``ids`` is padded to ``window``
-    with ``pad_id``, unless its number of ``tokens`` is a power of two.
+    with ``pad_id``, unless its number of ``tokens`` is a power of two. A sequence with a piece whose
+    ``ids`` are null has null ``ids``. Other columns are ignored, and no pieces give no sequences.
     """
     pieces = F.sort_array(F.collect_list(F.struct("offset", "ids"))).alias("pieces")
     tokens = F.col("tokens")

@@ -17,8 +17,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pagetrail.functions.columns import clamp
-from pagetrail.llm.support.batches import for_python
 from pagetrail.llm.support.characters import (
     NEWLINE,
     Characters,
@@ -31,6 +29,7 @@ from pagetrail.llm.support.characters import (
 from pagetrail.llm.support.rows import uniform
 from pagetrail.llm.support.sampling import balanced_labels
 from pagetrail.plans.joins import lookup
+from pagetrail.plans.sizes import spread
 
 MAX_PAIRS = 40_000
 
@@ -38,10 +37,9 @@ _PAIRS_PER_DOCUMENT = 4
 # Each statistic's curve may bend at these quantiles of the training documents.
 _KNOT_QUANTILES = (0, 0.02, 0.1, 0.3, 0.5, 0.7, 0.8, 0.9, 0.98, 1)
 _NEWTON_STEPS = 12
-# Strengths are multiples of a hundredth within these bounds, so their histogram is small and
-# gives exact quantiles.
-_MAX_STRENGTH = 200
+# Histograms of strengths locate a cut. The labels' one has steps of about a hundredth near 0.
 _STEPS_PER_UNIT = 100
+_QUANTILE_BINS = 16_384
 _SEED = 5
 
 
@@ -62,7 +60,7 @@ def quality_features(docs: DataFrame) -> DataFrame:
         offsets = np.arange(len(table) + 1, dtype=np.int32) * table.shape[1]
         return pa.ListArray.from_arrays(offsets, table.ravel())
 
-    return for_python(docs.select("doc_id", "text")).select(
+    return spread(docs.select("doc_id", "text")).select(
         "doc_id", measure(readable_text()).alias("features")
     )
 
@@ -140,8 +138,7 @@ def with_strength(features: DataFrame, ranker: Ranker) -> DataFrame:
         curves = map(np.interp, _columns(rows), ranker.knots, ranker.heights)
         return pa.array(sum(curves, np.zeros(len(rows))))
 
-    steps = F.round(clamp(strength("features"), -_MAX_STRENGTH, _MAX_STRENGTH) * _STEPS_PER_UNIT)
-    return features.select("doc_id", (steps / _STEPS_PER_UNIT).alias("strength"))
+    return features.select("doc_id", strength("features").alias("strength"))
 
 
 def best_reject_share(ranked: DataFrame, labels: DataFrame) -> float:
@@ -152,12 +149,14 @@ def best_reject_share(ranked: DataFrame, labels: DataFrame) -> float:
     marks = labels.groupBy("doc_id").agg(F.max("label").alias("label"))
     levels = (
         lookup(ranked.select("doc_id", "strength"), marks, ["doc_id"], "left")
-        .groupBy("strength")
+        .groupBy(F.round(F.asinh(F.col("strength") / 10) * 10 * _STEPS_PER_UNIT).alias("step"))
         .agg(
+            F.min("strength").alias("strength"),
             F.count("*").alias("documents"),
             F.count_if(F.col("label") == 0).alias("bad"),
             F.count_if(F.col("label") == 1).alias("good"),
         )
+        .drop("step")
         .toArrow()
         .sort_by("strength")
     )
@@ -175,25 +174,37 @@ def best_reject_share(ranked: DataFrame, labels: DataFrame) -> float:
 def keep_strongest(ranked: DataFrame, reject_share: float) -> DataFrame:
     """``doc_id, strength, score, predicted``, with the weakest ``reject_share`` predicted 0.
 
-    ``ranked`` comes from :func:`with_strength` and is read twice, so store it first. ``score`` is
+    ``ranked`` comes from :func:`with_strength` and is read often, so store it first. ``score`` is
     the chance of being preferred to a document at the threshold, and ``predicted`` is 1 from 0.5
     up. Documents that tie at the threshold are all kept. Repeated rows and rows with a null id
     count, and are returned, like any other. An empty table gives an empty table.
     """
     if not 0 <= reject_share < 1:
         raise ValueError("reject_share must be at least 0 and below 1.")
-    levels = ranked.groupBy("strength").count().toArrow().sort_by("strength")
-    strengths, through = levels["strength"].to_numpy(), np.cumsum(levels["count"].to_numpy())
-    threshold = 0.0
-    if len(levels):
-        kept = through[:-1].searchsorted(round(reject_share * through[-1]), side="right")
-        threshold = float(strengths[max(kept - 1, 0)] + strengths[kept]) / 2
-    score = 1 / (1 + F.exp(threshold - F.col("strength")))
+    score = 1 / (1 + F.exp(_threshold(ranked, reject_share) - F.col("strength")))
     return ranked.select(
         "doc_id", "strength", score.alias("score"), (score >= 0.5).cast("int").alias("predicted")
     )
 
 
+def _threshold(ranked: DataFrame, reject_share: float) -> float:
+    """Halfway from the exact quantile down to the next strength, by ever finer histograms."""
+    strength = F.col("strength")
+    summary = F.count(strength), F.min(strength).alias("low"), F.max(strength)
+    total, low, high = ranked.agg(*summary).first()
+    if not total:
+        return 0.0
+    rank, below = min(round(reject_share * total), total - 1), low
+    while low < high:
+        step = F.floor((strength - low) / (high - low) * _QUANTILE_BINS)
+        bins = ranked.where(strength.between(low, high)).groupBy(step).agg(*summary)
+        _, counts, lows, highs = map(np.asarray, bins.toArrow().sort_by("low").columns)
+        at = counts.cumsum().searchsorted(rank, side="right")
+        rank, below = rank - counts[:at].sum(), highs[at - 1] if at else below
+        low, high = float(lows[at]), float(highs[at])
+    return float(below + low) / 2
+
+
 def _columns(rows: pa.ListArray) -> np.ndarray:
     return rows.flatten().to_numpy().reshape(len(rows), -1).T.astype(np.float64)
 

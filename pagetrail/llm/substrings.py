@@ -21,10 +21,11 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pagetrail.llm.support.batches import for_python, in_slices
+from pagetrail.llm.support.batches import in_slices
 from pagetrail.llm.support.characters import SpanHashes, readable_text
 from pagetrail.llm.support.rows import packed, unpacked
 from pagetrail.plans.joins import lookup, salted_lookup
+from pagetrail.plans.sizes import spread
 from pagetrail.sources.scratch import materialize
 
 WINDOW_WORDS = 50
@@ -53,7 +54,7 @@ def remove_repeated_passages(
     if window < 2 or doublings < 1:
         raise ValueError("It takes a window of two words or more, and at least one doubling.")
     rows = packed(
-        for_python(docs), id=F.col("doc_id").cast("long"), version=F.hash("text"), text=F.col("text")
+        spread(docs), id=F.col("doc_id").cast("long"), version=F.hash("text"), text=F.col("text")
     )
     spans = _repeated_spans(rows.select(*_DOCUMENT, "text"), window_lengths(window, doublings))
     in_order = F.sort_array(F.collect_set(F.struct("start", "end")))

@@ -1,28 +1,24 @@
-"""Hands texts to Python in even shares and small batches."""
+"""Hands texts to Python in small batches."""
 
 from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
-
-from pagetrail.plans.sizes import spread
+from pyspark.sql import SparkSession
 
 BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 BATCH_BYTES = "4m"
 
 
-def for_python(docs: DataFrame) -> DataFrame:
-    """``docs`` spread over the cores. Also sets ``BATCH_SETTING``, unless the session has done so.
+def use_small_batches(spark: SparkSession) -> None:
+    """Set ``BATCH_SETTING``, unless the session has done so. Jobs do this, and operators never.
 
     A batch is copied several times outside the executor's heap. At Spark's default size, batches
     of whole documents would take a large part of a small executor's memory overhead.
     """
-    conf = docs.sparkSession.conf
-    if conf.get(BATCH_SETTING, None) is None:
-        conf.set(BATCH_SETTING, BATCH_BYTES)
-    return spread(docs)
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
 
 
 def in_slices(batches: Iterable[pa.RecordBatch], text_bytes: int) -> Iterator[pa.RecordBatch]:

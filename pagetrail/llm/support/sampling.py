@@ -2,17 +2,15 @@
 
 from dataclasses import dataclass
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pagetrail.llm.support.characters import readable_text
 from pagetrail.llm.support.rows import uniform
+from pagetrail.plans.joins import lookup
 from pagetrail.sources.scratch import materialize, scratch_scope
 
-MAX_CLASSES = 256
-
 _SEED = 11
 
 
@@ -20,8 +18,7 @@ _SEED = 11
 class SampleBound:
     """The most that fitting may collect, however many rows are labelled.
 
-    Texts are sampled whole. One that alone takes over a tenth of ``text_bytes`` is not learnt
-    from, though it is scored like any other.
+    Texts are sampled whole, and each is taken in its turn if ``text_bytes`` still has room for it.
     """
 
     rows: int
@@ -35,14 +32,10 @@ def balanced_labels(labels: DataFrame, max_rows: int) -> DataFrame:
     Rows with a null are left out, and a document with several labels counts under each.
     """
     known = labels.select("doc_id", "label").dropna()
-    classes = known.groupBy("label").count().take(MAX_CLASSES + 1)
-    if len(classes) > MAX_CLASSES:
-        raise ValueError(f"The labels have more than {MAX_CLASSES} distinct values.")
-    class_size = F.coalesce(
-        *(F.when(F.col("label") == label, size) for label, size in classes), F.lit(0)
-    )
+    sized = lookup(known, materialize(known.groupBy("label").count()), ["label"])
     # A row's priority is its expected rank in its class, so few rows pass the filter.
-    drawn = known.withColumn("priority", uniform(_SEED, "doc_id", "label") * class_size)
+    priority = uniform(_SEED, "doc_id", "label") * F.col("count")
+    drawn = sized.select("doc_id", "label", priority.alias("priority"))
     likely = drawn.where(F.col("priority") < 2 * max_rows).distinct()
     return likely.orderBy("priority", "doc_id", "label").limit(max_rows)
 
@@ -54,17 +47,26 @@ def labelled_texts(docs: DataFrame, labels: DataFrame, bound: SampleBound) -> pa
     size = F.octet_length("text")
     found = (
         texts.join(F.broadcast(chosen), "doc_id")
-        .where(size <= bound.text_bytes // 10)
+        .where(size <= bound.text_bytes)
         .groupBy("priority", "label")
         .agg(F.min("text").alias("text"))
     )
     with scratch_scope():
         stored = materialize(found.withColumn("size", size))
         sizes = stored.select("priority", "size").toArrow().sort_by("priority")
-        too_many = sizes["priority"].filter(np.cumsum(sizes["size"].to_numpy()) > bound.text_bytes)
-        if len(too_many):
-            stored = stored.where(F.col("priority") < too_many[0].as_py())
+        fits = _fitting(sizes["size"].to_pylist(), bound.text_bytes)
+        if not all(fits):
+            taken = docs.sparkSession.createDataFrame(sizes.filter(fits))
+            stored = stored.join(F.broadcast(taken), ["priority", "size"], "left_semi")
         sample = stored.toArrow().sort_by("priority").select(["text", "label"])
     # Collecting and sorting made copies, which Arrow would otherwise hold on to.
     pa.default_memory_pool().release_unused()
     return sample
+
+
+def _fitting(sizes: list[int], room: int) -> list[bool]:
+    fits = []
+    for size in sizes:
+        fits.append(size <= room)
+        room -= size if size <= room else 0
+    return fits

@@ -12,8 +12,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from pagetrail.llm.support.batches import for_python, in_slices
+from pagetrail.llm.support.batches import in_slices
 from pagetrail.llm.support.characters import readable_text
+from pagetrail.plans.sizes import spread
 
 ID_BYTES = 4
 
@@ -55,7 +56,7 @@ def tokenised_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, window:
             pa.default_memory_pool().release_unused()
 
     texts = docs.select(F.col("doc_id").cast("long"), readable_text().alias("text"))
-    return for_python(texts).mapInArrow(cut, _PIECES)
+    return spread(texts).mapInArrow(cut, _PIECES)
 
 
 def _encoder(tokenizer: Tokenizer) -> SimpleNamespace:

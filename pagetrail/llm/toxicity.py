@@ -8,6 +8,7 @@ Weights are never negative, so an insult cannot be hidden in harmless text. A se
 weighted feature scores zero, so harmless text of any length adds up to nothing.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -15,7 +16,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pagetrail.llm.support.batches import for_python
 from pagetrail.llm.support.characters import (
     Characters,
     SpanHashes,
@@ -26,6 +26,7 @@ from pagetrail.llm.support.characters import (
 )
 from pagetrail.llm.support.rows import packed, unpacked
 from pagetrail.llm.support.sampling import SampleBound, labelled_texts
+from pagetrail.plans.sizes import spread
 
 SAMPLE = SampleBound(rows=20_000, text_bytes=48 << 20)
 
@@ -87,15 +88,16 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """
 
     @F.arrow_udf(_VERDICT)
-    def judge(texts: pa.Array) -> pa.Array:
+    def judge(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         weights = np.zeros(1 << _FEATURE_BITS, np.float32)
         weights[model.features] = model.weights
-        verdicts = [_verdicts(some, weights, model.bias) for some in chunks(texts, lower=True)]
-        return pa.concat_arrays(verdicts)
+        for texts in batches:
+            verdicts = [_verdicts(some, weights, model.bias) for some in chunks(texts, lower=True)]
+            yield pa.concat_arrays(verdicts)
 
     score = F.col("verdict.score")
     return unpacked(
-        packed(for_python(docs), verdict=judge(readable_text())),
+        packed(spread(docs), verdict=judge(readable_text())),
         score=score,
         predicted=(score >= 0.5).cast("int"),
         offending=F.col("verdict.offending"),

@@ -1,5 +1,8 @@
 import math
 import random
+import re
+from collections import Counter
+from dataclasses import replace
 
 import numpy as np
 import pytest
@@ -56,6 +59,52 @@ def test_odd_rows_and_a_long_text_that_changes_language(spark, model):
     assert last[:2] == (None, "cc")
 
 
+def test_three_hundred_languages_are_told_apart(spark):
+    # Each made-up language has two characters of its own.
+    rows = [
+        (3 * number + extra, chr(0x4E00 + number) * (1 + extra) + chr(0x5E00 + number), f"l{number}")
+        for number in range(300)
+        for extra in range(3)
+    ]
+    docs = spark.createDataFrame(rows, SCHEMA).coalesce(1)
+    guessed = identify_language(docs, train_language_model(docs.where("doc_id % 3 > 0")))
+    assert tuples(guessed, "doc_id", "lang_pred") == [(row[0], row[2]) for row in rows]
+
+
+def plain_features(text: str) -> Counter:
+    """How often each hashed n-gram of one to three characters occurs in the padded words."""
+    found = Counter()
+    for word in re.findall(r"[^\W\d_]+", text.lower()):
+        grams = [f" {word} "[at : at + n] for n in (1, 2, 3) for at in range(len(word) + 3 - n)]
+        for gram in filter(str.strip, grams):
+            code = 0
+            for character in gram:
+                code = ((code ^ code >> 15) + ord(character)) * 0x9E3779B1 % 2**32
+            found[code >> 16] += 1
+    return found
+
+
+def test_scores_equal_a_plain_tf_idf_and_softmax(spark, model):
+    taught = [plain_features(text) for _, text, _ in corpus(1, 200)] + 2 * [plain_features("ba ko")]
+    holders = Counter(feature for features in taught for feature in features)
+    weights = dict(zip(model.features, model.weights.T, strict=True))
+    for row in identify_language(spark.createDataFrame(corpus(4, 30), SCHEMA), model).collect():
+        values = {
+            feature: (1 + math.log(count)) * (1 + math.log(203 / (1 + holders[feature])))
+            for feature, count in plain_features(row.text).items()
+        }
+        logits = sum(value * weights.get(feature, 0) for feature, value in values.items())
+        odds = np.exp(logits / math.hypot(*values.values()) / model.temperature)
+        assert row.lang_pred == model.languages[odds.argmax()]
+        assert row.score == pytest.approx(odds.max() / odds.sum(), abs=1e-5)
+
+
+def test_a_tie_goes_to_the_language_that_sorts_first(spark, model):
+    undecided = replace(model, weights=0 * model.weights)
+    guessed = identify_language(spark.createDataFrame([(1, "жади")], TEXTS), undecided)
+    assert tuples(guessed, "lang_pred", "score") == [("aa", pytest.approx(1 / 3))]
+
+
 def test_a_score_does_not_depend_on_neighbouring_rows(spark, model):
     rows = list(enumerate(["ba", "ко", "ba", "", "ba", "ab ab", "ba"]))
     guessed = identify_language(spark.createDataFrame(rows, TEXTS).coalesce(1), model).collect()

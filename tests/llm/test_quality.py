@@ -1,4 +1,6 @@
+import math
 import random
+from itertools import pairwise
 
 import numpy as np
 import pytest
@@ -55,3 +57,49 @@ def test_the_threshold_is_a_quantile_that_keeps_ties(spark, share, rejected):
     strengths = [-3.0, -1.0, 0.5, 0.5, 0.5, 1.0, 2.0, 3.0, 4.0, 5.0]
     kept = quality.keep_strongest(spark.createDataFrame(list(enumerate(strengths)), RANKED), share)
     assert tuples(kept, "doc_id", "predicted") == [(n, int(n >= rejected)) for n in range(10)]
+
+
+def test_close_and_extreme_strengths_are_ranked_and_scored_exactly(spark):
+    strengths = [-900.0, -300.0, *(1 + n / 1e6 for n in range(6)), 250.0, 900.0]
+    kept = quality.keep_strongest(spark.createDataFrame(list(enumerate(strengths)), RANKED), 0.5)
+    assert tuples(kept, "strength", "predicted") == [(s, int(s > 1.0000025)) for s in strengths]
+    assert len({score for (score,) in tuples(kept.where("strength < 2"), "score")}) == 8
+
+
+def plain_statistics(text: str) -> list[float]:
+    """For a text whose words are one space apart, except that no pair repeats across lines."""
+    words, lines = text.split(), [line for line in text.split("\n") if line]
+    pairs, visible = list(pairwise(words)), len("".join(words))
+    letters, digits = sum(map(str.isalpha, text)), sum(map(str.isdigit, text))
+    stops, pauses = text.count("."), text.count(",")
+    per_word = [
+        stops,
+        pauses,
+        sum(not word[0].isalpha() for word in words),
+        sum(word[0].isalpha() and len(word) <= 3 for word in words),
+        len(words) - len(set(words)),
+        len(pairs) - len(set(pairs)),
+        sum(first == second for first, second in pairs),
+    ]
+    return [
+        math.log1p(len(words)),
+        letters / len(words),
+        math.log1p(len(words) / len(lines)),
+        *(part / visible for part in (letters, digits, visible - letters - digits - stops - pauses)),
+        sum(map(str.isupper, text)) / letters,
+        *(count / len(words) for count in per_word),
+        1 - len(set(lines)) / len(lines),
+        sum(line.endswith(".") for line in lines) / len(lines),
+    ]
+
+
+def test_features_and_strengths_equal_a_plain_count(spark):
+    chance = random.Random(2)
+    texts = [spoil(prose(chance, 9)) for spoil in (str, *SPOILERS[:2])] + ["a, 12 b.\n\nx\nx"]
+    features = quality.quality_features(spark.createDataFrame(list(enumerate(texts)), TEXTS))
+    rows = materialize(features).orderBy("doc_id")
+    expected = np.array([plain_statistics(text) for text in texts])
+    assert np.array([row.features for row in rows.collect()]) == pytest.approx(expected, rel=1e-6)
+    slopes = [np.array([0, 1000.0 * place]) for place in range(16)]
+    ranked = quality.with_strength(rows, quality.Ranker((np.array([0, 10]),) * 16, tuple(slopes)))
+    assert [row[1] for row in tuples(ranked)] == pytest.approx(100 * expected @ range(16), rel=1e-6)

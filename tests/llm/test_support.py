@@ -5,7 +5,7 @@ from itertools import combinations, pairwise, product
 import numpy as np
 import pyarrow as pa
 
-from pagetrail.llm.support.batches import BATCH_BYTES, BATCH_SETTING, for_python
+from pagetrail.llm.support.batches import BATCH_BYTES, BATCH_SETTING, use_small_batches
 from pagetrail.llm.support.characters import SpanHashes, chunks
 from pagetrail.llm.support.components import EDGES, connected_components
 from pagetrail.llm.support.sampling import SampleBound, labelled_texts
@@ -70,12 +70,19 @@ def test_the_sample_keeps_its_bounds_and_the_rare_class_however_rows_are_partiti
     assert by_bytes == by_rows.slice(0, 30)
 
 
+def test_a_long_text_is_learnt_from_if_the_bound_has_room_and_else_blocks_no_other(spark):
+    texts = ["x" * 900, "y" * 900, "z" * 2000, *(f"{number:02}" for number in range(40))]
+    docs = spark.createDataFrame(list(enumerate(texts)), TEXTS)
+    sample = labelled_texts(docs, docs.selectExpr("doc_id", "1 label"), SampleBound(99, 1000))
+    assert Counter(map(len, sample["text"].to_pylist())) == {900: 1, 2: 40}
+
+
 def test_batches_are_made_small_unless_the_session_chose_a_size(spark):
     with settings(spark, {BATCH_SETTING: "9m"}):
-        for_python(spark.range(1))
+        use_small_batches(spark)
         assert spark.conf.get(BATCH_SETTING) == "9m"
         spark.conf.unset(BATCH_SETTING)
-        for_python(spark.range(1))
+        use_small_batches(spark)
         assert spark.conf.get(BATCH_SETTING) == BATCH_BYTES
 
 

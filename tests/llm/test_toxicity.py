@@ -1,4 +1,6 @@
+import math
 import random
+import re
 
 import pytest
 
@@ -37,6 +39,33 @@ def test_document_labels_teach_it_to_find_the_sentences_in_unseen_texts(spark, m
         assert (row.predicted, located) == (bool(planted[row.doc_id]), planted[row.doc_id])
 
 
+def plain_features(sentence: str) -> list[int]:
+    """The hashed words, word pairs and stems of a sentence."""
+    found, before, wrap, mixer = [], 0, 2**64, 0xD6E8FEB86659FD93
+    for word in re.findall(r"[^\W_]+", sentence.lower()):
+        whole, *stems = (
+            sum(ord(c) * 0x9E3779B97F4A7C15 ** (2 + at) for at, c in enumerate(word[:size]))
+            for size in (None, 4, 5, 6, 7)
+        )
+        for kind, code in enumerate([whole, whole + before * 1_000_003, *stems]):
+            code = (code + kind) * mixer % wrap
+            found.append((code ^ code >> 32) * mixer % wrap >> 41)
+        before = whole
+    return found
+
+
+def test_scores_equal_a_plain_noisy_or_of_sentence_scores(spark, model):
+    chance, weights = random.Random(5), dict(zip(model.features, model.weights, strict=True))
+    mild = [*SYLLABLES, "grum"]
+    docs = spark.createDataFrame([(n, prose(chance, n % 4, mild)) for n in range(60)], TEXTS)
+    rows = tuples(score_toxicity(docs, model), "text", "score")
+    for text, score in rows:
+        sums = [sum(weights.get(f, 0) for f in plain_features(one)) for one in text.split(". ")]
+        harmless = math.prod(1 / (1 + math.exp(model.bias + total)) for total in sums if total)
+        assert score == pytest.approx(1 - harmless, abs=1e-5)
+    assert len({round(score, 2) for _, score in rows}) > 3
+
+
 def test_sentences_combine_by_noisy_or(spark, model):
     texts = ["Ba grum ko.", "Ba grum ko. Ba grum ko."]
     scored = score_toxicity(spark.createDataFrame(list(enumerate(texts)), TEXTS), model)
