@@ -17,10 +17,12 @@ from pagetrail.sources.scratch import materialize
 MAX_REPEATS = 3.0
 SEED = 0
 ATTEMPTS = 32
+# A set of draws is good enough if it misses its source's target by no more than this share.
+TOLERANCE = 0.01
 
 
 def word_count(text: Column | str = "text") -> Column:
-    """The number of runs of characters other than ASCII white space; 0 for a null text."""
+    """The number of runs of characters other than ASCII white space in a whole text; null is 0."""
     return F.coalesce(F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long")
 
 
@@ -63,19 +65,28 @@ def repetition_rates(
 
 
 def closest_draws(
-    docs: DataFrame, rates: DataFrame, size: Column, seed: int = SEED, attempts: int = ATTEMPTS
+    docs: DataFrame,
+    rates: DataFrame,
+    size: Column,
+    seed: int = SEED,
+    attempts: int = ATTEMPTS,
+    tolerance: float = TOLERANCE,
 ) -> DataFrame:
-    """``rates`` with the ``attempt`` at drawing that brings each source nearest to its target.
+    """``rates`` with the first ``attempt`` at drawing that brings each source near its target.
 
     One set of draws is right only on average: where a few long documents hold much of a source,
-    it can miss by half. So one aggregation adds up several independent sets, and the first of the
-    closest is used. Only documents that are a large part of their source see their chance move
-    away from the fraction. Mix with the same ``seed``. A null size counts as 0.
+    it can miss by half. So one aggregation adds up several independent sets. A source uses the first
+    that is within ``tolerance``, or else the closest. Mix with the same ``seed``.
+
+    A large source keeps its first set, and with it each document's exact chance. In a source that
+    draws again all chances move: a document that alone overshoots the target is never taken, and
+    the others are taken more often in its place. One attempt avoids that. A null size counts as 0.
     """
     rated = _with_rates(docs.select("doc_id", "source", size.alias("size")), rates)
     size = F.coalesce(F.col(ROW)["size"], F.lit(0))
     taken = (F.sum(size * _copies(seed, F.lit(attempt))) for attempt in range(attempts))
-    misses = F.transform("taken", lambda tokens: F.abs(tokens - F.col("target")))
+    target = F.col("target")
+    misses = F.transform("taken", lambda got: F.greatest(F.abs(got - target), tolerance * target))
     closest = (F.array_position(misses, F.array_min(misses)) - 1).cast("int")
     chosen = (
         rated.groupBy("key", "target")

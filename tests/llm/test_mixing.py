@@ -1,6 +1,8 @@
+import struct
 from collections import Counter
 
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from pagetrail.llm import jobs, mixing
@@ -54,6 +56,36 @@ def test_the_closest_draws_bring_sources_of_uneven_documents_near_their_targets(
     assert misses(mixing.closest_draws(docs.repartition(5), rates, F.col("size"))) == closest
 
 
+def plain_copies(doc_id: int, rate: float, attempt: int) -> int:
+    code = 42
+    for part in (struct.pack("<i", 0), struct.pack("<i", attempt), struct.pack("<q", doc_id)):
+        code = xxhash.xxh64_intdigest(part, code)
+    return int(rate) + ((code >> 11) / 2**53 < rate % 1)
+
+
+def test_copies_equal_plain_draws_and_only_lumpy_sources_draw_again(spark):
+    sizes = {f"lumpy {n}": [1000] + [50] * 20 for n in range(400)} | {"large": [10] * 100_000}
+    numbers, rows, expected, attempts = iter(range(10**6)), [], [], {}
+    for source, own in sizes.items():
+        docs, target = [(next(numbers), source, size) for size in own], 0.3 * sum(own)
+        misses = []
+        while len(misses) < 32 and (not misses or misses[-1] > 0.01 * target):
+            taken = sum(size * plain_copies(key, 0.3, len(misses)) for key, _, size in docs)
+            misses.append(abs(taken - target))
+        attempts[source] = misses.index(min(misses))
+        rows += docs
+        expected += [(key, size, plain_copies(key, 0.3, attempts[source])) for key, _, size in docs]
+
+    docs = spark.createDataFrame(rows, "doc_id long, source string, size long")
+    rates = mixing.source_sizes(docs, F.col("size"))
+    rates = rates.withColumns({"target": F.col("source_size") * 0.3, "rate": F.lit(0.3)})
+    counted = mixing.with_copies(docs, mixing.closest_draws(docs, rates, F.col("size")))
+    assert tuples(counted, "doc_id", "size", "copies") == expected
+    assert attempts["large"] == 0
+    # A document that alone overshoots its source's target is never taken.
+    assert not any(copies for _, size, copies in expected if size == 1000)
+
+
 def test_odd_rows(spark):
     rows = [(1, None, "a"), (2, " ", "a"), (3, "x\ty z", "b"), (3, "x\ty z", "b")]
     rows += [(4, "", "b"), (None, "w " * 100_000, None)]
