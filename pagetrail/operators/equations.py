@@ -4,7 +4,7 @@ Unknowns are eliminated by substituting their equations into the others. That is
 does not depend on how slowly a chain leaks. Spark does it by joins until a layout's unknowns and
 terms fit one task, which usual layouts do from the start. The task carries on while it is cheap.
 What it is left with is well connected, so GMRES brings its residual down to rounding error in few
-steps.
+steps. A layout with few unknowns but very many terms is simply solved as a dense matrix.
 """
 
 import heapq
@@ -13,6 +13,7 @@ from collections import defaultdict
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -25,6 +26,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 UNKNOWNS_PER_TASK = 65_536
 TERMS_PER_TASK = 524_288
+# So few unknowns fit a task with any number of terms: their matrix takes 32 MB.
+DENSE_UNKNOWNS = 2048
 
 _OTHER = ("layout_id", "other_ord")
 # A task eliminates an unknown if that makes at most this many terms.
@@ -40,6 +43,7 @@ def solve_per_layout(
     weights: DataFrame,
     unknowns_per_task: int = UNKNOWNS_PER_TASK,
     terms_per_task: int = TERMS_PER_TASK,
+    dense_unknowns: int = DENSE_UNKNOWNS,
 ) -> DataFrame:
     """``layout_id, section_ord, value`` for each row of ``constants``.
 
@@ -52,7 +56,10 @@ def solve_per_layout(
     as_terms = constants.select(*SECTION, F.lit(None).cast("int"), "constant")
     terms = materialize(weights.select(*SECTION, "other_ord", "weight").union(as_terms))
     ready, eliminated = terms.limit(0), []
-    while not (crowded := _crowded(terms, unknowns_per_task, terms_per_task)).isEmpty():
+    unknowns = F.count_if(F.isnull("other_ord"))
+    has_too_many_terms = (F.count("*") > terms_per_task) & (unknowns > dense_unknowns)
+    too_large = ((unknowns > unknowns_per_task) | has_too_many_terms).alias("too_large")
+    while not (crowded := terms.groupBy("layout_id").agg(too_large).where("too_large")).isEmpty():
         ready = ready.union(lookup(terms, crowded, ["layout_id"], "left_anti"))
         large = lookup(terms, crowded, ["layout_id"], "left_semi")
         definitions, terms = _eliminate_some(large, seed=len(eliminated))
@@ -69,13 +76,6 @@ def solve_per_layout(
     return values
 
 
-def _crowded(terms: DataFrame, most_unknowns: int, most_terms: int) -> DataFrame:
-    sizes = terms.groupBy("layout_id").agg(
-        F.count_if(F.isnull("other_ord")).alias("unknowns"), F.count("*").alias("terms")
-    )
-    return sizes.where((F.col("unknowns") > most_unknowns) | (F.col("terms") > most_terms))
-
-
 def _eliminate_some(terms: DataFrame, seed: int) -> tuple[DataFrame, DataFrame]:
     """The equations of unknowns that do not name each other, and the others' without those.
 
@@ -104,6 +104,8 @@ def _eliminate_some(terms: DataFrame, seed: int) -> tuple[DataFrame, DataFrame]:
 
 def _solve_systems(systems: pa.Array) -> pa.Array:
     def solve(system: pa.StructArray) -> list[tuple[int, float]]:
+        if len(system) > TERMS_PER_TASK and system.field("other_ord").null_count <= DENSE_UNKNOWNS:
+            return _solve_dense(system)
         equations = defaultdict(lambda: defaultdict(float))
         columns = (column.to_pylist() for column in system.flatten())
         for unknown, other, weight in zip(*columns, strict=True):
@@ -118,6 +120,21 @@ def _solve_systems(systems: pa.Array) -> pa.Array:
     return pa.array([solve(system.values) for system in systems], shape)
 
 
+def _solve_dense(system: pa.StructArray) -> list[tuple[int, float]]:
+    own, other, weights = system.flatten()
+    unknowns = own.unique()
+    size = len(unknowns)
+    places = (pc.index_in(column, unknowns).fill_null(size).to_numpy() for column in (own, other))
+    matrix = np.zeros((size, size + 1))
+    np.add.at(matrix, tuple(places), weights.to_numpy())
+    values = np.linalg.solve(np.eye(size) - matrix[:, :-1], matrix[:, -1])
+    # Rounding must not leave a trace in the unknowns that no constant flows into.
+    fed, newly_fed = np.zeros(size, bool), [size]
+    while len(newly_fed := np.flatnonzero(matrix[:, newly_fed].any(axis=1) & ~fed)):
+        fed[newly_fed] = True
+    return list(zip(unknowns.to_pylist(), np.where(fed, values, 0.0).tolist(), strict=True))
+
+
 def _eliminate_cheap(equations: Equations) -> Equations:
     """Take unknowns out of ``equations``, cheapest first, and return their own in that order."""
     users, definitions = defaultdict(set), {}

@@ -108,11 +108,26 @@ def test_a_dense_layout_is_reduced_by_joins_until_its_terms_fit_a_task(spark, mo
     constants = [(1, n, 1.0) for n in range(size)] + [(2, 0, 3.0)]
     weights = [(1, s, t, float(matrix[s, t])) for s, t in np.argwhere(matrix).tolist()]
     tables = spark.createDataFrame(constants, CONSTANTS), spark.createDataFrame(weights, WEIGHTS)
-    solution = tuples(solve_per_layout(*tables, terms_per_task=most_terms))
+    solution = tuples(solve_per_layout(*tables, terms_per_task=most_terms, dense_unknowns=4))
     direct = np.linalg.solve(np.eye(size) - matrix, np.ones(size))
     assert [value for _, _, value in solution] == pytest.approx([*direct, 3.0], rel=1e-10)
 
 
+def test_a_thousand_fully_linked_sections_take_no_pass_of_joins(spark, monkeypatch):
+    size = 1000
+    monkeypatch.setattr(equations, "_eliminate_some", None)
+    ends = [f"int(id div {size}) AS section_ord", f"int(id % {size}) AS other_ord"]
+    weights = spark.range(size**2).selectExpr("1L AS layout_id", *ends, "id % 7 / 3100 AS weight")
+    weights = weights.union(spark.sql(f"SELECT 1L, {size}, {size}, 0.5D"))
+    constants = spark.range(size + 1).selectExpr(
+        "1L AS layout_id", "int(id) AS section_ord", "double(id % 5) AS constant"
+    )
+    matrix = (np.arange(size**2) % 7 / 3100).reshape(size, size)
+    expected = np.linalg.solve(np.eye(size) - matrix, np.arange(size) % 5)
+    *values, unfed = (value for *_, value in tuples(solve_per_layout(constants, weights)))
+    assert values == pytest.approx(expected, rel=1e-9) and unfed == 0
+
+
 def test_sections_may_have_far_apart_ordinals(spark):
     constants = spark.createDataFrame([(1, 0, 1.0), (1, 10**6, 0.0)], CONSTANTS)
     weights = spark.createDataFrame([(1, 0, 10**6, 0.999), (1, 10**6, 0, 1.0)], WEIGHTS)
