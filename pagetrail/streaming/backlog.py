@@ -26,20 +26,30 @@ class Backlog:
 
     def first_arrival(self, batch: DataFrame) -> int | None:
         """The earliest ``received_at``, in microseconds, of the files that follow ``batch``."""
-        taken = batch.select(FILE).distinct()
-        newest = taken.agg(F.max(f"{FILE}.modified")).first()[0]
-        if newest is None:
-            return None
-        may_follow = F.col(f"{FILE}.modified") >= newest
         if self._files is None:
-            files = with_file(self._log.stored()).where(may_follow).groupBy(FILE)
+            files = _after(batch, with_file(self._log.stored())).groupBy(FILE)
             self._files = files.agg(F.min(F.unix_micros("received_at")).alias("first")).persist()
-        unread = self._files.where(may_follow).join(taken, FILE, "left_anti")
-        if (first := unread.agg(F.min("first")).first()[0]) is None:
-            self.forget()
+        if (first := _after(batch, self._files).agg(F.min("first")).first()[0]) is None:
+            self.close()
         return first
 
-    def forget(self) -> None:
+    def overtaken_by(self, batch: DataFrame) -> DataFrame | None:
+        """The unread rows that arrived no later than the last of ``batch``, if there are any."""
+        if (first := self.first_arrival(batch)) is None:
+            return None
+        arrival = F.unix_micros("received_at")
+        if (last := batch.agg(F.max(arrival)).first()[0]) < first:
+            return None
+        return _after(batch, with_file(self._log.stored())).where(arrival <= last)
+
+    def close(self) -> None:
         if self._files is not None:
             self._files.unpersist()
             self._files = None
+
+
+def _after(batch: DataFrame, rows: DataFrame) -> DataFrame:
+    """The ``rows`` whose file may follow those of ``batch``; none if that has no rows."""
+    modified = F.col(f"{FILE}.modified")
+    newest = batch.agg(F.max(modified)).first()[0]
+    return rows.where(modified >= newest).join(batch.select(FILE).distinct(), FILE, "left_anti")

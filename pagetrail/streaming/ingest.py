@@ -1,5 +1,7 @@
 """Continuous loading of raw event lines."""
 
+from contextlib import closing
+
 from pyspark.sql import DataFrame, SparkSession
 
 from pagetrail.functions.columns import report
@@ -7,6 +9,7 @@ from pagetrail.sources import beacons
 from pagetrail.sources.parts import AppendTable
 from pagetrail.sources.schemas import SCHEMAS
 from pagetrail.sources.scratch import output_folder
+from pagetrail.streaming.backlog import Backlog, with_file
 from pagetrail.streaming.feed import Feed
 
 _ACCEPTED = "event_id bigint, line_id bigint"
@@ -19,20 +22,28 @@ def stream_beacon_ingest(
 
     ``accepted_lines`` records which line each event came from. It is also the memory of seen
     events: a copy can come days later and differ, and Spark's own deduplication would keep an
-    arbitrary line of a batch rather than the first.
+    arbitrary line of a batch rather than the first. An event whose first line lies in a file that
+    is there but unread is left to that file's batch.
     """
     folder = output_folder(spark, out_dir)
     events = AppendTable(folder / "events", SCHEMAS["interactions"])
     accepted = AppendTable(folder / "accepted_lines", _ACCEPTED)
     quarantine = AppendTable(folder / "quarantine", f"{SCHEMAS['beacons']}, reason string")
+    arriving = feed.read(spark, data_dir, "beacons").transform(with_file)
+    backlog, is_one_batch = Backlog(arriving), arriving.is_one_batch(folder)
 
     def load(lines: DataFrame, number: int) -> None:
         parsed = beacons.parse_beacons(lines)
         quarantine.append(number, beacons.rejected_lines(parsed))
-        unseen = beacons.new_events(parsed, accepted.read(before=number))
+        overtaken = None if is_one_batch else backlog.overtaken_by(lines)
+        known = parsed if overtaken is None else parsed.union(beacons.parse_beacons(overtaken))
+        unseen = beacons.new_events(known, accepted.read(before=number))
+        if overtaken is not None:
+            unseen = unseen.join(parsed, "line_id", "left_semi")
         new = accepted.append(number, unseen.sortWithinPartitions("event_id"))
         events.append(number, parsed.join(new, "line_id", "left_semi"))
 
-    feed.read(spark, data_dir, "beacons").run(folder, load)
+    with closing(backlog):
+        arriving.run(folder, load)
     loaded = accepted.read().join(events.read(), "event_id").drop("received_at")
     return report(loaded, "*")

@@ -9,6 +9,7 @@ a file that is read out of turn.
 """
 
 from collections.abc import Callable
+from contextlib import closing
 from dataclasses import dataclass
 from datetime import timedelta
 
@@ -20,7 +21,7 @@ from pagetrail.functions.times import micros
 from pagetrail.sources.folders import Folder
 from pagetrail.sources.parts import AppendTable
 from pagetrail.sources.schemas import SCHEMAS
-from pagetrail.sources.scratch import scratch_scope
+from pagetrail.sources.scratch import materialize, scratch_scope
 from pagetrail.streaming.backlog import FILE, Backlog, with_file
 from pagetrail.streaming.feed import FeedError, Stream
 
@@ -86,12 +87,11 @@ def run_in_order(
         late.append(number, batch.where(is_late()))
         known = waiting.read_latest(before=number).unionByName(on_time.drop(FILE))
         left = waiting.append(number, known.where(~_before(frontier)), frontier=frontier)
-        handle(Release(number, known.where(_before(frontier)), left, frontier))
+        due = known.where(_before(frontier))
+        handle(Release(number, due if frontier == _END else materialize(due), left, frontier))
 
-    try:
+    with closing(backlog):
         log.transform(with_file).run(folder, admit)
-    finally:
-        backlog.forget()
     last = max(waiting.numbers(), default=0)
     if log.feed.ends and frontier_of(last) != _END:
         end.publish()

@@ -184,3 +184,10 @@ def test_the_stream_keeps_each_first_line_across_batches_and_a_stop(spark, data_
     assert tuples(quarantine, "line_id", "payload") == sorted(
         (line["line_id"], line["payload"]) for line, status, _ in judged if status == "rejected"
     )
+
+
+def test_a_first_line_wins_from_a_file_that_is_read_later(spark, tmp_path):
+    deliver(tmp_path, "beacons", [(2, at(5), payload(1)), (3, at(5), payload(2))])
+    deliver(tmp_path, "beacons", [(1, at(5), payload(1)), (4, at(5), payload(2))])
+    loaded = stream_beacon_ingest(spark, str(tmp_path), feed=Feed(files_per_batch=1))
+    assert tuples(loaded, "event_id", "line_id") == [(1, 1), (2, 3)]
