@@ -57,11 +57,7 @@ def flipped(flag: str, times: Column | str) -> Column:
 def toggled_flags(log: DataFrame, saved_state: DataFrame) -> DataFrame:
     """The final flags of each visitor with a toggle. Flips commute, so counting them is enough."""
     toggles = F.count_distinct("event_id").alias("toggles")
-    return flags_after(toggles_of(log).groupBy("visitor_id").agg(toggles), saved_state)
-
-
-def flags_after(counts: DataFrame, saved_state: DataFrame) -> DataFrame:
-    """The flags of each visitor in ``counts`` after their number of ``toggles``."""
+    counts = toggles_of(log).groupBy("visitor_id").agg(toggles)
     flags = (flipped(flag, "toggles").alias(flag) for flag in ("dark", "sun"))
     return state_restore(counts, saved_state).select("visitor_id", *flags)
 

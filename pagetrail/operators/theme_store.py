@@ -27,8 +27,10 @@ class ThemeStore(BucketedTable):
 
     def snapshot(self, number: int, writes: DataFrame, order: Sequence[str] = ()) -> None:
         """:func:`theme.state_snapshot` as update ``number``, to the writers' buckets alone."""
-        with scratch_scope():
-            self.upsert(number, materialize(theme.store_rows(theme.last_writes(writes, order))))
+        rows = theme.store_rows(theme.last_writes(writes, order))
+        if number > self.last_update():
+            with scratch_scope():
+                self.upsert(number, materialize(rows))
 
     def flip(self, number: int, toggles: DataFrame) -> None:
         """As update ``number``, flip the flags once for each of the log's distinct ``toggles``."""

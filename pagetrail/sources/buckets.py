@@ -71,9 +71,20 @@ class BucketedTable:
             for bucket in staging.numbered(f"{BUCKET}="):
                 homes[bucket] = number
 
+        # The marker is written last, and so notes the new homes.
         self._parts.part(number).publish(write, {"homes": homes})
         self._written_here[number] = {bucket for bucket, at in enumerate(homes) if at == number}
 
+    def stale_folders(self) -> list[str]:
+        """The folders of buckets that have a newer one, for a retention job to remove."""
+        homes = self._homes()
+        return [
+            self._folder(number, bucket).path
+            for number in self._parts.numbers()
+            for bucket in self._parts.part(number).numbered(f"{BUCKET}=")
+            if number < (homes[bucket] or 0)
+        ]
+
     def _homes(self) -> list[int | None]:
         """For each bucket, the part with its newest folder, as the latest marker notes it."""
         if (latest := self.last_update()) >= 0:

@@ -73,7 +73,7 @@ def scratch_scope() -> Iterator[None]:
 
 
 def distil(build: Callable[[], DataFrame]) -> DataFrame:
-    """:func:`materialize` what ``build`` returns, and remove the tables that it wrote on the way."""
+    """:func:`materialize` what ``build`` returns, and remove the tables it wrote on the way."""
     with scratch_scope():
         result = materialize(build())
         kept = _made_in_scope.get().pop()

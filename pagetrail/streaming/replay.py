@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from pagetrail.operators import theme
-from pagetrail.operators.replay import STATES_SCHEMA, Snapshot, last_states, replay
+from pagetrail.operators.replay import STATES_SCHEMA, Snapshot, last_states, last_themes, replay
 from pagetrail.operators.theme_store import ThemeStore
 from pagetrail.sources.buckets import BucketedTable
 from pagetrail.sources.parts import AppendTable
@@ -38,9 +38,11 @@ def stream_replay(
         # The states come first: once they are stored, a repeat no longer needs the old state.
         replayed = states.append(release.number, replay(release.events, state_before(release)))
         if not release.is_last:
-            visits.upsert(release.number, materialize(last_states(replayed)))
+            last = materialize(last_states(replayed))
+            visits.upsert(release.number, last)
+            toggled = last_themes(last).join(theme.toggles_of(release.events), "visitor_id", "semi")
             themes.upsert(0, saved_state)
-            themes.flip(release.number, theme.toggles_of(release.events))
+            themes.snapshot(release.number, toggled)
 
     run_in_order(feed.read(spark, data_dir, "interactions"), folder, advance)
     return states.read().drop("ts")

@@ -1,6 +1,7 @@
 """Updates rewrite, and lookups read, only the buckets that they touch."""
 
 import random
+import shutil
 from pathlib import Path
 
 import pytest
@@ -64,6 +65,11 @@ def test_a_stopped_update_is_invisible_and_earlier_runs_lose_nothing(
     assert tuples(table.read()) == [(1, "d"), (2, "old")]
     assert first_run < bucket_folders(tmp_path) and not (tmp_path / "part=2").exists()
 
+    assert len(stale := table.stale_folders()) == 2
+    for folder in stale:
+        shutil.rmtree(folder)
+    assert tuples(table.read()) == [(1, "d"), (2, "old")]
+
 
 def test_one_toggle_rewrites_one_bucket_and_a_repeat_changes_nothing(spark, tmp_path):
     log = [event(1, "theme_toggle", visitor_id=7)] * 2
@@ -73,7 +79,10 @@ def test_one_toggle_rewrites_one_bucket_and_a_repeat_changes_nothing(spark, tmp_
     listings = []
     for _ in range(2):
         changes = state_snapshot(spark, data_dir, tmp_path / "out")
-        assert tuples(changes) == [(7, "saved-icon", None, "sun"), (7, "saved-theme", "dark", "light")]
+        assert tuples(changes) == [
+            (7, "saved-icon", None, "sun"),
+            (7, "saved-theme", "dark", "light"),
+        ]
         listings.append({file: file.stat().st_mtime_ns for file in (tmp_path / "out").rglob("*")})
     assert listings[0] == listings[1]
     assert len(bucket_folders(tmp_path / "out" / "store")) == 16 + 1
@@ -109,7 +118,7 @@ def test_a_restore_never_opens_the_buckets_of_other_visitors(spark, tmp_path, ca
     with pytest.raises(FileNotFoundError, match="no theme store"):
         state_restore(spark, data_dir, store_dir)
     state_snapshot(spark, data_dir, tmp_path / "out")
-    # Deliberately corrupted: the visitor's bucket has moved on to part 1, and the rest must not count.
+    # Made unreadable for the test. The visitor's own bucket has moved on to part 1.
     for file in store_dir.glob("part=0/bucket=*/*.parquet"):
         file.write_bytes(b"unreadable")
 

@@ -84,7 +84,7 @@ def test_batches_stops_and_later_files_change_nothing(
     assert_matches_sql(job(spark, data_dir, out_dir, ONE_BY_ONE), job, awkward_dir)
 
 
-@pytest.mark.parametrize("lost", [["checkpoint/commits"], ["checkpoint/commits", "*/_spark_metadata"]])
+@pytest.mark.parametrize("lost", [["*/commits"], ["*/commits", "*/_spark_metadata"]])
 def test_the_file_sink_doubles_nothing_wherever_a_batch_stopped(
     spark, awkward_dir, deliveries, tmp_path, lost
 ):
@@ -138,10 +138,10 @@ def test_a_batch_of_one_visit_rewrites_one_bucket_of_each_state(spark, tmp_path)
         states = streaming.stream_replay(spark, data_dir, tmp_path / "out", ONE_BY_ONE)
     assert_matches_sql(states, streaming.stream_replay, data_dir)
     written = {
-        f"{part.parent.name}/{part.name}": len(list(part.glob("bucket=*")))
+        f"{part.parent.name} {part.name[-1]}": len(list(part.glob("bucket=*")))
         for part in (tmp_path / "out" / "state").glob("[tv]*/part=[34]")
     }
-    assert written == {"themes/part=3": 1, "themes/part=4": 0, "visits/part=3": 1, "visits/part=4": 1}
+    assert written == {"themes 3": 1, "themes 4": 0, "visits 3": 1, "visits 4": 1}
 
 
 def test_events_wait_for_earlier_ones_and_late_ones_are_set_aside(spark, tmp_path):
