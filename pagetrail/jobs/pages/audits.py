@@ -62,8 +62,8 @@ def script_dependency_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def unbound_handler_losses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per page and feature of the script, whether it is ever set up, and the events lost if not.
 
-    A missing library or control ends the script, so it also blocks every later feature. ``blockers``
-    lists all that would have to be mended, in the script's order.
+    A missing library or control ends the script, so it also blocks every later feature.
+    ``blockers`` lists all that would have to be mended, in the script's order.
     """
     feature = F.coalesce(*(F.when(is_action(*f.actions), f.name) for f in FEATURES if f.actions))
     uses = (

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pagetrail.functions.columns import all_of, any_of, holds
+from pagetrail.functions.columns import all_of, any_of, holds, rows_for
 from pagetrail.functions.elements import attribute, has_class, has_tag
 from pagetrail.functions.events import is_action
 from pagetrail.page import ACTION_NEEDS, CAROUSEL_LIBRARY, DIALOG_FAMILIES, FEATURES, REVEAL_LIBRARY
@@ -83,7 +83,9 @@ def feature_blockers(elements: DataFrame) -> DataFrame:
     needs, libraries = [feature.need for feature in FEATURES if feature.need], dependencies()
 
     def is_met(need: str) -> Column:
-        return libraries[need]["status"] == "ok" if need in libraries else F.bool_or(has_class(need))
+        if need in libraries:
+            return libraries[need]["status"] == "ok"
+        return F.bool_or(has_class(need))
 
     def judged(place: int) -> Column:
         unmet = (F.when(~F.col(f.need), f.need) for f in FEATURES[: place + 1] if f.need)

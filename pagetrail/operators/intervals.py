@@ -107,7 +107,8 @@ def stretches(spans: DataFrame) -> DataFrame:
     n log n rows even if all of them overlap.
     """
     section = F.struct("section_ord", "section_id").alias("section")
-    edges = spans.select("layout_id", section, F.posexplode(F.array("lo", "hi")).alias("side", "end"))
+    both_ends = F.posexplode(F.array("lo", "hi")).alias("side", "end")
+    edges = spans.select("layout_id", section, both_ends)
     is_new = holds(F.col("start") < F.col("end"))
     swept = (
         Timeline.of(edges, ["layout_id"], ["end", "section", "side"])
@@ -137,7 +138,12 @@ def stretches(spans: DataFrame) -> DataFrame:
 
 
 def _join_by_cell(
-    points: DataFrame, intervals: DataFrame, position: str, level: Column, on: Sequence[str], how: str
+    points: DataFrame,
+    intervals: DataFrame,
+    position: str,
+    level: Column,
+    on: Sequence[str],
+    how: str,
 ) -> DataFrame:
     """Match each point with the intervals of one ``level``."""
     keys, own = {name: f"_interval_{name}" for name in on}, F.col("_level")

@@ -58,8 +58,9 @@ def selector_wiring(sections: DataFrame, links: DataFrame, on: Sequence[str]) ->
     name = F.coalesce(F.btrim("section_id", F.lit(_CSS_SPACE)), F.lit("null"))
     named = sections.withColumn("_name", F.when(name.rlike(_CSS_IDENTIFIER), name))
     status = F.when(F.isnull("_name"), "bad_selector").when(F.isnull("link_ord"), "no_link")
-    linked = first_contains_match(named, links, "_name", on)
-    return linked.select(*sections.columns, status.otherwise("ok").alias("status"), "link_ord", "href")
+    return first_contains_match(named, links, "_name", on).select(
+        *sections.columns, status.otherwise("ok").alias("status"), "link_ord", "href"
+    )
 
 
 def linked_spans(spans: DataFrame, links: DataFrame) -> DataFrame:

@@ -96,10 +96,11 @@ def _stack_join(candidates: Column) -> Column:
 
     def meet(known: Column, one: Column) -> Column:
         around = F.filter(known["open"], lambda end: end >= one["elem_ord"])
+        deeper = F.array_append(around, one["end_ord"])
         recent, older, own = known["recent"], known["older"], F.array(one["elem_ord"])
         return (
             F.when(F.size(around) != one["depth"], known)
-            .when(one["steps_left"] > 0, state(F.array_append(around, one["end_ord"]), recent, older))
+            .when(one["steps_left"] > 0, state(deeper, recent, older))
             .when(F.size(recent) < _MATCHES_PER_ARRAY, state(around, F.concat(recent, own), older))
             .otherwise(state(around, own, F.array_append(older, recent)))
         )

@@ -7,7 +7,7 @@ from datetime import timedelta
 import pytest
 
 from pagetrail.catalog import with_definitions
-from pagetrail.jobs.log import visitor_history_sample
+from pagetrail.jobs.log import approx_heavy_visitors, visitor_history_sample
 from pagetrail.jobs.scrolls import approx_scroll_quantiles, approx_section_visitors
 from pagetrail.jobs.scrolls.sections import visitors_from_sketches
 from pagetrail.sources.tables import read_table
@@ -88,3 +88,10 @@ def test_more_data_does_not_change_who_is_sampled(spark, tmp_path):
         return [row[0] for row in tuples(visitor_history_sample(spark, data_dir))]
 
     assert chosen_among(200) == [visitor for visitor in chosen_among(500) if visitor < 200]
+
+
+def test_a_visitor_is_heavy_above_two_rows_in_a_thousand_and_never_below_one(spark, tmp_path):
+    log = [event(number, "x", visitor_id=number) for number in range(1495)]
+    log += [event(5000, "x", visitor_id=-1)] * 5 + [event(5001, "x", visitor_id=-2)] * 500
+    heavy = approx_heavy_visitors(spark, write_tables(tmp_path, interactions=log))
+    assert tuples(heavy) == [(-2, 500, 2000), (-1, 5, 2000)]

@@ -189,7 +189,7 @@ def test_an_id_that_is_no_css_identifier_breaks_the_menu(spark, as_if_huge, tmp_
     statuses = dict.fromkeys([" top\t", "--", "-a", "_1", "é😀"], "ok") | {"Top": "no_link"}
     statuses |= dict.fromkeys(["2nd", "-2", "-", "", "a.b", "a b", "top\x0b"], "bad_selector")
     sections = "".join(f"<section id='{name}'></section>" for name in statuses) + "<section>"
-    menu = f"<a href=#Top></a><p class=nav-items><a></a><a href='null{''.join(statuses)}'>"
+    menu = f"<a href=#Top></a><p class=nav-items><a></a><a href='null{''.join(statuses).lower()}'>"
     data_dir = write_tables(tmp_path, site_pages=[(1, "url", sections + menu), (2, "url", None)])
     wiring = jobs.page_load_menu_wiring(spark, data_dir)
     assert tuples(wiring, "section_ord", "section_id", "status", "link_ord", "reached") == [
