@@ -5,21 +5,23 @@ boilerplate is its spread over sites. Everything here is a built-in DataFrame op
 """
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pagetrail.functions.columns import holds
-from pagetrail.llm import simhash
 from pagetrail.llm.support.rows import ROW, packed, unpacked
 from pagetrail.plans.joins import lookup, salted_lookup
 from pagetrail.plans.sizes import spread
-from pagetrail.sources.scratch import materialize
+from pagetrail.sources.scratch import distil, materialize
 
 MIN_SITES = 5
 SKETCH_BITS = 12
 # A page that has more of its text from elsewhere than of its own may be a copy.
 COPY_SHARE = 0.5
+# Own lines of up to this share of a text, such as a byline, do not make it another version.
+BYLINE_SHARE = 0.01
 
 _BLANKS = " \t\r\x0b\x0c"
 # An estimate further than this many standard errors from the threshold is trusted.
@@ -41,30 +43,31 @@ def remove_boilerplate(
 
     An article that many sites reprint is as widespread as a notice, and would vanish from them all.
     With ``copy_share``, documents that have more than that share of their bytes in widespread
-    lines are compared by SimHash, without their notices: the lines that are widespread among the
-    other documents alone. A SimHash group on several sites is a reprint. A widespread line that is
-    no notice stays in the most widely spread reprint that has it, so that near-dedup can keep one
-    copy. It is cut from all other documents, however little that leaves of them.
+    lines are compared without their notices: the lines that are widespread among the other
+    documents alone. Those with the same lines in the same order, a byline aside, are one *version*.
+    A version is a reprint if it is on several sites or has no more than a byline of its own. A
+    widespread line that is no notice stays in the reprint that is on most sites, so that near-dedup
+    can keep one copy; a tie goes to the one with the smallest ``doc_id``. It is cut from all other
+    documents, however little that leaves of them. All of this is decided on hashes of lines.
 
     Blank lines always stay. A null text stays null, and a text of nothing but boilerplate becomes
-    empty. Null sites together count as one site. Repeated rows add no spread and are all returned,
-    as are rows whose ``doc_id`` is null or shared. An empty table gives an empty table.
+    empty. A text of any length is cleaned whole, in one task. Null sites together count as one
+    site. Repeated rows add no spread and are all returned, as are rows whose ``doc_id`` is null or
+    shared; a row without an id is no reprint. An empty table gives an empty table.
     """
 
     def widespread(counted: DataFrame) -> DataFrame:
         return materialize(widespread_lines(counted, min_sites, sketch_bits).select("line_hash"))
 
+    def cuts_per_document() -> DataFrame:
+        lines = materialize(line_occurrences(docs, site))
+        cut = salted_lookup(lines, widespread(lines), ["line_hash"], "document")
+        if copy_share is not None:
+            cut = _outside_reprints(lines, materialize(cut), copy_share, widespread)
+        return cut.groupBy("document").agg(F.collect_set("line_number").alias("cuts"))
+
     docs = spread(docs)
-    lines = materialize(line_occurrences(docs, site))
-    shared = salted_lookup(lines, widespread(lines), ["line_hash"], "document")
-    if copy_share is not None:
-        shared = materialize(shared)
-        suspects = materialize(_mostly_shared(shared, copy_share))
-        in_originals = materialize(lookup(shared, suspects, ["document"], "left_anti"))
-        in_suspects = materialize(lookup(shared, suspects, ["document"]))
-        unspared = _not_reprinted(docs, in_suspects, notices=widespread(in_originals))
-        shared = in_originals.select(*unspared.columns).union(unspared)
-    cuts = shared.groupBy("document").agg(F.collect_set("line_number").alias("cuts"))
+    cuts = distil(cuts_per_document)
     # The list of cuts travels to the texts, which are never taken apart and put together again.
     marked = lookup(packed(docs, document=_document()), cuts, ["document"], "left")
     return unpacked(
@@ -79,12 +82,13 @@ def line_occurrences(docs: DataFrame, site: Column | str = "source") -> DataFram
     site = F.col(site) if isinstance(site, str) else site
     numbered = F.posexplode(F.split("text", "\n")).alias("line_number", "line")
     content = F.btrim("line", F.lit(_BLANKS))
+    line_hash = F.xxhash64(content).alias("line_hash")
     line_bytes = F.octet_length("line").alias("line_bytes")
     return (
         docs.select(_document().alias("document"), site.cast("string").alias("site"), "text")
         .select("document", "site", numbered)
         .where(content != "")
-        .select("document", "site", "line_number", F.xxhash64(content).alias("line_hash"), line_bytes)
+        .select("document", "site", "line_number", line_hash, line_bytes)
     )
 
 
@@ -140,51 +144,64 @@ def _mostly_shared(shared: DataFrame, copy_share: float) -> DataFrame:
     )
 
 
-def _not_reprinted(docs: DataFrame, shared: DataFrame, notices: DataFrame) -> DataFrame:
+def _outside_reprints(
+    lines: DataFrame,
+    shared: DataFrame,
+    copy_share: float,
+    widespread: Callable[[DataFrame], DataFrame],
+) -> DataFrame:
     """``document, line_number`` of the ``shared`` lines, except where a reprint keeps them."""
-    notices = notices.withColumn("is_notice", F.lit(True))
-    shared = salted_lookup(shared, notices, ["line_hash"], "document", "left")
-    shared = materialize(shared.fillna({"is_notice": False}))
-    grouped = materialize(lookup(shared, _copy_groups(docs, shared), ["document"], "left"))
-    articles = grouped.where(~F.col("is_notice") & F.isnotnull("component_id"))
-    reprints = (
-        articles.groupBy("component_id")
-        .agg(F.count_distinct(F.struct("site")).alias("sites"))
-        .where(F.col("sites") > 1)
-    )
-    # Whole groups are ranked, so that an article is not split between two of its versions.
-    keepers = materialize(
-        lookup(articles.select("line_hash", "component_id").distinct(), reprints, ["component_id"])
-        .groupBy("line_hash")
-        .agg(F.max_by("component_id", F.struct("sites", "component_id")).alias("keeper"))
+    place = ["document", "line_number"]
+    suspects = materialize(_mostly_shared(shared, copy_share))
+    in_originals = materialize(lookup(shared, suspects, ["document"], "left_anti"))
+    notices = widespread(in_originals).withColumn("is_notice", F.lit(True))
+    in_suspects = lookup(lookup(shared, suspects, ["document"]), notices, ["line_hash"], "left")
+    kinds = in_suspects.select(*place, holds(F.col("is_notice")).alias("is_notice")).distinct()
+    # A suspect's own lines are left with a null ``is_notice``.
+    marked = materialize(lookup(lookup(lines, suspects, ["document"]), kinds, place, "left"))
+
+    articles = lookup(marked.where("NOT is_notice"), _versions(marked), ["document"], "left")
+    articles = materialize(articles)
+    kept_by = salted_lookup(articles, _keepers(articles), ["line_hash"], "document", "left")
+    unspared = kept_by.where(~holds(F.col("version") == F.col("keeper")))
+    in_notices = marked.where("is_notice")
+    return in_originals.select(place).union(in_notices.select(place)).union(unspared.select(place))
+
+
+def _versions(marked: DataFrame) -> DataFrame:
+    """``document, version``: hashes of its shared lines and, beyond a byline, of all of them."""
+    is_own = F.isnull("is_notice").alias("is_own")
+    line = F.struct("line_number", "line_hash", "line_bytes", is_own)
+    own = F.filter("lines", lambda line: line["is_own"])
+    own_bytes = F.aggregate(own["line_bytes"], F.lit(0), lambda total, size: total + size)
+    has_more = own_bytes > BYLINE_SHARE * F.col("document.text_bytes")
+    version = F.struct(
+        F.xxhash64(F.filter("lines", lambda line: ~line["is_own"])["line_hash"]).alias("article"),
+        F.when(has_more, F.xxhash64("lines.line_hash")).alias("whole"),
     )
     return (
-        salted_lookup(grouped, keepers, ["line_hash"], "document", "left")
-        .where(~holds(F.col("component_id") == F.col("keeper")))
-        .select("document", "line_number")
+        # Near-dedup never drops a row without an id.
+        marked.where(~holds(F.col("is_notice")) & F.isnotnull("document.id"))
+        .groupBy("document")
+        .agg(F.sort_array(F.collect_set(line)).alias("lines"))
+        .select("document", version.alias("version"))
     )
 
 
-def _copy_groups(docs: DataFrame, shared: DataFrame) -> DataFrame:
-    """``document, component_id`` by SimHash, for the texts that share more than notices.
-
-    Notices are cut first, since each site puts its own around a reprint.
-    """
-    cuts = (
-        shared.groupBy("document")
-        .agg(
-            F.collect_set(F.when(F.col("is_notice"), F.col("line_number"))).alias("cuts"),
-            F.bool_and("is_notice").alias("only_notices"),
-        )
-        .where(~F.col("only_notices"))
+def _keepers(articles: DataFrame) -> DataFrame:
+    """``line_hash, keeper``. Whole versions are ranked, so no article is split between two."""
+    reprints = (
+        articles.dropna(subset=["version"])
+        .groupBy("version")
+        .agg(F.count_distinct(F.struct("site")).alias("sites"), F.min("document.id").alias("first"))
+        .where((F.col("sites") > 1) | F.isnull("version.whole"))
+    )
+    rank = F.struct((-F.col("sites")).alias("rank"), "first", "version")
+    return materialize(
+        lookup(articles.select("line_hash", "version").distinct(), reprints, ["version"])
+        .groupBy("line_hash")
+        .agg(F.min(rank)["version"].alias("keeper"))
     )
-    # Near-dedup never drops a row without an id.
-    texts = docs.where(F.isnotnull("doc_id")).select(_document().alias("document"), "text")
-    bare = _with_cleaned(lookup(texts, cuts, ["document"]), F.col("text"))
-    bare = bare.select("document", F.col("cleaned").alias("text"))
-    prints = materialize(simhash.native_fingerprints(bare, "document"))
-    groups = salted_lookup(prints, simhash.native_groups(prints), ["fingerprint"], "document")
-    return groups.drop("fingerprint")
 
 
 def _document() -> Column:

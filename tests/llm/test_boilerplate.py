@@ -1,4 +1,5 @@
 import random
+from collections import defaultdict
 
 from pyspark.sql import functions as F
 
@@ -50,7 +51,7 @@ def test_reprints_can_be_spared_while_the_notices_around_them_go(spark, as_if_hu
     others = [
         (3, article, "a", article),
         (4, f"notice\n{article}", "b", article),
-        # In so short a text, one more word is too much for SimHash to call it a copy.
+        # In so short a text, one more word is too much for a byline.
         (5, f"{article}\nedited", "c", "\nedited"),
         (6, "notice", "d", ""),
         (7, None, "d", None),
@@ -72,3 +73,29 @@ def test_the_site_can_be_any_expression(spark):
     site = F.substring_index("source", "/", 1)
     cleaned = remove_boilerplate(spark.createDataFrame(rows, SCHEMA), site, min_sites=2)
     assert tuples(cleaned, "doc_id", "text") == [(1, "menu\na"), (2, "menu\nb"), (3, "c")]
+
+
+def test_it_equals_a_plain_count_of_each_lines_sites(spark):
+    chance, sites = random.Random(2), defaultdict(set)
+    pool = ["", " ", *(f"{indent}line {n}" for n in range(250) for indent in ("", "\t"))]
+    rows = [(n, chance.choices(pool, k=6), chance.choice([*"abcdefg", None])) for n in range(250)]
+    for _, lines, site in rows:
+        for line in filter(None, map(str.strip, lines)):
+            sites[line].add(site)
+    docs = spark.createDataFrame([(n, "\n".join(lines), site) for n, lines, site in rows], SCHEMA)
+    assert tuples(remove_boilerplate(docs), "doc_id", "text") == [
+        (n, "\n".join(line for line in lines if len(sites[line.strip()]) < 5))
+        for n, lines, _ in rows
+    ]
+
+
+def test_equally_spread_reprints_tie_by_id_and_an_original_outlives_its_edits(spark):
+    passage, article = "a passage that both versions carry", "first line\nsecond line\nthird line"
+    cases = [(key, f"{passage}\nlate", f"site {key}", "late") for key in (2, 3)]
+    cases += [(key, f"{passage}\nearly", f"site {key}", f"{passage}\nearly") for key in (1, 4)]
+    cases += [(10, article, "home", article)]
+    for key, line in enumerate(article.split("\n"), 11):
+        cases.append((key, article.replace(line, f"edit {key}"), f"site {key}", f"edit {key}"))
+    docs = spark.createDataFrame([case[:3] for case in cases], SCHEMA)
+    spared = remove_boilerplate(docs, min_sites=3, copy_share=0.5)
+    assert tuples(spared, "doc_id", "text") == sorted((case[0], case[3]) for case in cases)

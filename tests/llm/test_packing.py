@@ -75,6 +75,35 @@ def test_sequences_are_padded_unless_their_length_is_a_power_of_two(spark):
     assert [numbers(ids) for _, ids in found] == [[7, 7, 7, 1, 1, 1], [7, 7, 7, 7]]
 
 
+def test_null_ids_give_a_null_sequence_and_no_pieces_give_none(spark):
+    rows = [(0, 0, 1, b"\7\0\0\0"), (0, 1, 2, None)]
+    placed = spark.createDataFrame(rows, "sequence_id int, offset int, length int, ids binary")
+    assert packing.assemble_sequences(placed, 1).collect() == [(0, 3, [0, 1], None)]
+    assert packing.assemble_sequences(placed.limit(0), 1).collect() == []
+
+
+def fewest_sequences(lengths: list[int], window: int, loads: tuple[int, ...] = ()) -> int:
+    """Tries every sequence for every piece."""
+    if not lengths:
+        return len(loads)
+    first, *rest = lengths
+    ways = {
+        tuple(sorted([*loads[:at], load + first, *loads[at + 1 :]]))
+        for at, load in enumerate([*loads, 0])
+        if load + first <= window
+    }
+    return min(fewest_sequences(rest, window, way) for way in ways)
+
+
+def test_small_layouts_come_within_one_sequence_of_an_exhaustive_search():
+    chance, excess = random.Random(5), []
+    for _ in range(150):
+        lengths = sorted(chance.choices(range(1, 17), k=9), reverse=True)
+        slots = packing.plan_slots(np.bincount(lengths, minlength=17))
+        excess.append(len(loads(slots)) - fewest_sequences(lengths, 16))
+    assert set(excess) <= {0, 1} and np.mean(excess) < 0.1
+
+
 def test_a_piece_that_cannot_fit_is_refused(spark):
     pieces = spark.createDataFrame([(1, 0, 9), (2, 0, None), (3, 0, 8)], PIECES)
     with pytest.raises(ValueError, match="2 pieces"):

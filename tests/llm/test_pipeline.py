@@ -1,5 +1,12 @@
 import random
+import re
+import zlib
 from collections import Counter
+from pathlib import Path
+from unittest.mock import patch
+
+import pytest
+from pyspark.sql import DataFrameWriter
 
 import corpus_pipeline
 from pagetrail.sources.scratch import materialize
@@ -40,6 +47,33 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     assert Counter(row[0] for row in tuples(results[-1].where("start = 0"), "doc_id")) == mixed
     assert tuples(corpus_pipeline.run(spark, str(tmp_path))) == tuples(results[-1])
 
+    corpus_pipeline.write_training_set(spark, str(tmp_path), tmp_path / "out")
+    pieces, sequences = (spark.read.parquet(f"{tmp_path}/out/{n}") for n in ("pieces", "sequences"))
+    assert tuples(pieces) == tuples(results[-1])
+    assert max(Counter(tuples(pieces, "doc_id", "start", "copy")).values()) == 1
+    ids = dict(tuples(sequences, "sequence_id", "ids"))
+    for piece in pieces.collect():
+        own = ids[piece.sequence_id][4 * piece.offset :][: 4 * piece.length]
+        assert zlib.crc32(own) == piece.ids_crc32
+    with pytest.raises(FileExistsError):
+        corpus_pipeline.write_training_set(spark, str(tmp_path), tmp_path / "out")
+
+
+def test_line_dedup_shuffles_the_texts_once_and_stores_none(spark, sample_dir, as_if_huge, capsys):
+    stored, write = [], DataFrameWriter.parquet
+
+    def note_and_write(writer: DataFrameWriter, path: str) -> None:
+        writer._df.explain("formatted")
+        stored.append(Path(path))
+        write(writer, path)
+
+    docs = materialize(spark.read.parquet(f"{sample_dir}/documents.parquet").repartition(16))
+    with patch.object(DataFrameWriter, "parquet", note_and_write):
+        corpus_pipeline.drop_shared_lines(spark, docs, sample_dir).explain("formatted")
+    moved = re.findall(r"\) (?:Exchange|WriteFiles)\nInput \[\d+\]: (.*)", capsys.readouterr().out)
+    assert sum(bool(re.search(r"\b(text|row)#", columns)) for columns in moved) == 1
+    assert [path for path in stored if path.exists()] == stored[-1:]
+
 
 def test_one_copy_of_each_widely_reprinted_article_survives(spark, empty_dir):
     chance = random.Random(2)
