@@ -3,19 +3,30 @@
 Each stage takes the session, the documents that the stage before it kept, and the data folder. All
 but the last return the columns of ``documents``. Every result is written before the next stage
 reads it, so a lost executor never sends the work back further than one stage.
+
+In every stage, texts of any length are read whole, columns other than those of ``documents`` are
+dropped, and no documents give no rows.
 """
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pagetrail.llm import boilerplate, jobs, mixing, simhash, toxicity
-from pagetrail.sources.scratch import materialize
+from pagetrail.llm import boilerplate, jobs, mixing, packing, simhash, toxicity
+from pagetrail.sources.folders import Folder
+from pagetrail.sources.scratch import distil, scratch_scope
 
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
+
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what a model of the folder's labels finds toxic. Null and empty texts stay."""
+    """Drop what a model of the folder's labels scores 0.5 or more. Null and empty texts stay.
+
+    Repeated rows stay or go together, and a null in any other column makes no difference.
+    """
     scored = toxicity.score_toxicity(_documents(docs), jobs.toxicity_model(spark, sf_dir))
     return _documents(scored.where("predicted = 0"))
 
@@ -23,7 +34,8 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut cross-site boilerplate from the texts and update ``n_chars``. Every row stays.
 
-    Articles that SimHash shows to be reprints are spared, for the next stage to keep one of each.
+    An article is spared in its most widely spread reprint, for the next stage to keep one copy; a
+    tie goes to the smallest id. A null text stays null, and null sources are one site.
     """
     cleaned = boilerplate.remove_boilerplate(_documents(docs), copy_share=boilerplate.COPY_SHARE)
     size = F.when(F.col("lines_removed") > 0, F.length("text")).otherwise(F.col("n_chars"))
@@ -31,19 +43,29 @@ def drop_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of each SimHash group. Texts without words form one group."""
+    """Keep the smallest id of each SimHash group. Null, empty and blank texts form one group.
+
+    Repeated rows become one. A row with a null id is in no group, and stays.
+    """
     return simhash.drop_near_duplicates(_documents(docs), shingle_words=4, max_distance=4)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or thin each source to its target. Copies keep their document's id."""
+    """Repeat or thin each source to its target. Copies keep their document's id.
+
+    Null is a source of its own. Null and empty texts weigh nothing but are drawn like any other.
+    A source's rows that share an id, null included, share their draw.
+    """
     docs = _documents(docs)
     return _documents(mixing.mix(docs, jobs.source_rates(jobs.document_sizes(docs), F.col("size"))))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Lay every row, copies included, into sequences. Returns a row per piece."""
-    return jobs.packing_layout(docs)
+    """Lay every row into sequences. Returns a row per piece, named by ``doc_id, start, copy``.
+
+    A null or empty text is one piece of just the end mark.
+    """
+    return packing.number_copies(jobs.packing_layout(docs))
 
 
 STAGES = [
@@ -57,10 +79,25 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's ``documents``."""
-    docs = jobs.read(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
-    return docs
+    return _through(STAGES, spark, sf_dir)
+
+
+def write_training_set(spark: SparkSession, sf_dir: str, out_dir: str) -> None:
+    """Like :func:`run`, but write the token ``sequences`` and their ``pieces`` to a new folder."""
+    folder = Folder(spark, str(out_dir))
+    if folder.exists():
+        raise FileExistsError(f"{out_dir} exists. Use a new output folder.")
+    with scratch_scope():
+        mixed = _through(STAGES[:-1], spark, sf_dir)
+        folder.publish(lambda staging: jobs.write_sequences(mixed, staging))
+
+
+def _through(stages: Sequence[tuple[str, Stage]], spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The last stage's stored result. Each stage's tables go as soon as the next has used them."""
+    if not stages:
+        return jobs.read(spark, sf_dir, "documents")
+    *earlier, (_, last) = stages
+    return distil(lambda: last(spark, _through(earlier, spark, sf_dir), sf_dir))
 
 
 def _documents(rows: DataFrame) -> DataFrame:
