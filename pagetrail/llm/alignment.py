@@ -11,20 +11,21 @@ text, so A is given that space too.
 
 import os
 import re
-from array import array
-from collections.abc import Iterable, Iterator, Sequence
-from itertools import accumulate, chain, count
+from collections.abc import Iterable, Iterator
+from functools import partial
 from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from pagetrail.llm.support.batches import in_slices
-from pagetrail.llm.support.characters import readable_text
+from pagetrail.llm.support.characters import expand_ranges, readable_text
+from pagetrail.llm.support.memory import empty_memory, remembered
 from pagetrail.plans.joins import lookup
 from pagetrail.plans.sizes import spread
 from pagetrail.sources.scratch import materialize
@@ -32,15 +33,12 @@ from pagetrail.sources.scratch import materialize
 # The counts of this many of the commonest links are broadcast, in some tens of megabytes.
 COMMON_LINKS = 500_000
 
-# A text's ids in A, its ids in B, its groups and its links; the numbers packed as bytes.
-Alignment = tuple[bytes, bytes, str, bytes]
-
-_NO_TOKENS: Alignment = (b"", b"", "", b"")
 _ALIGNED = "doc_id bigint, ids_a array<int>, ids_b array<int>, groups string, links array<bigint>"
 _ID_BITS = 32
-_TEXT_BYTES_AT_ONCE = 1 << 19
-_MOST_REMEMBERED_WORDS = 400_000
-_LONGEST_REMEMBERED_WORD = 32
+# Large batches share more of their words, and small ones are aligned within the processor's cache.
+_BYTES_TOKENISED_AT_ONCE = 4 << 20
+_BYTES_ALIGNED_AT_ONCE = 1 << 17
+_WORDS_PER_CALL = 4096
 _SPACE_AFTER_WORD = re.compile(r" (?<=\S )(?!\Z)")
 _NOWHERE = re.compile(r"\A(?!)")
 _PROBE = "  Two  wörds,\tthen \n it's 12 more  été... 語 "
@@ -58,7 +56,7 @@ def align_tokens(docs: DataFrame, path_a: str, path_b: str) -> DataFrame:
     out. Every row is aligned, also a repeated one or one with a null id. ``row_id`` tells them
     apart once the result is stored. Other columns are ignored, and no rows give no rows.
 
-    If no token reaches from a word into the space after it, each word is aligned once and then
+    If no token reaches from a word into the space after it, each word is tokenised once and then
     remembered, which gives the same result several times faster. Executors need neither file.
     """
     # Its size is that of the two vocabularies. A worker keeps its copy from task to task.
@@ -67,18 +65,10 @@ def align_tokens(docs: DataFrame, path_a: str, path_b: str) -> DataFrame:
     def align(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # A task has one core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        for batch in in_slices(batches, _TEXT_BYTES_AT_ONCE):
-            aligned = _align_by_word(shared.value, batch["text"].to_pylist())
-            ids_a, ids_b, groups, links = zip(*aligned, strict=True)
-            yield pa.record_batch(
-                {
-                    "doc_id": batch["doc_id"],
-                    "ids_a": _lists(ids_a, np.int32),
-                    "ids_b": _lists(ids_b, np.int32),
-                    "groups": pa.array(groups, pa.string()),
-                    "links": _lists(links, np.int64),
-                }
-            )
+        for batch in in_slices(batches, _BYTES_TOKENISED_AT_ONCE):
+            batch = batch.append_column("ids", _ids_by_word(shared.value, batch["text"]))
+            for some in in_slices([batch], _BYTES_ALIGNED_AT_ONCE):
+                yield _aligned(shared.value, some)
 
     texts = docs.select(F.col("doc_id").cast("long"), readable_text().alias("text"))
     aligned = spread(texts).mapInArrow(align, _ALIGNED)
@@ -150,16 +140,23 @@ def with_link_support(
 
 
 def _tokenizer_pair(path_a: str, path_b: str) -> SimpleNamespace:
-    """Both tokenizers, the bytes of their tokens, where texts can be cut, and an empty memory."""
+    """Both tokenizers, facts about their tokens, where texts can be cut, and a memory of words."""
     a, b = Tokenizer.from_file(path_a), SentencePieceProcessor(model_file=path_b)
     a.no_truncation()
     a.no_padding()
-    bytes_a, bytes_b = _byte_level_tokens(a), _sentence_pieces(b)
+    tokens = _byte_level_tokens(a), _sentence_pieces(b)
     pair = SimpleNamespace(
-        a=a, b=b, bytes_a=bytes_a, bytes_b=bytes_b, cut=_SPACE_AFTER_WORD, memory={}
+        a=a,
+        b=b,
+        tokens=[pa.array(side, pa.binary()) for side in tokens],
+        sizes=[np.array(list(map(len, side))) for side in tokens],
+        names=pa.array(map(str, range(max(map(len, tokens))))),
+        cut=_SPACE_AFTER_WORD,
+        memory=empty_memory(pa.struct({"a": pa.binary(), "b": pa.binary()})),
     )
-    spans_words = any(re.search(r"\S ", own.decode(errors="replace")) for own in bytes_a + bytes_b)
-    if spans_words or _align_by_word(pair, [_PROBE]) != _align_whole(pair, [_PROBE]):
+    spelt = (token.decode(errors="replace") for side in tokens for token in side)
+    spans_words, probe = any(re.search(r"\S ", token) for token in spelt), pa.array([_PROBE])
+    if spans_words or _ids_by_word(pair, probe) != _ids(pair, probe):
         pair.cut = _NOWHERE
     return pair
 
@@ -179,63 +176,71 @@ def _sentence_pieces(model: SentencePieceProcessor) -> list[bytes]:
     ]
 
 
-def _align_by_word(pair: SimpleNamespace, texts: Sequence[str]) -> list[Alignment]:
-    def joined(words: list[str]) -> Alignment:
-        ids_a, ids_b, groups, links = zip(*map(pair.memory.get, words), strict=True)
-        if not all(groups):
-            return _NO_TOKENS
-        return b"".join(ids_a), b"".join(ids_b), ";".join(groups), b"".join(links)
-
-    cut_texts = list(map(pair.cut.split, texts))
-    new = list(set(chain.from_iterable(cut_texts)).difference(pair.memory))
-    pair.memory.update(zip(new, _align_whole(pair, new), strict=True))
-    aligned = list(map(joined, cut_texts))
-    # A full memory keeps what it had, since the common words are those that came first.
-    for word in new:
-        if len(pair.memory) > _MOST_REMEMBERED_WORDS or len(word) > _LONGEST_REMEMBERED_WORD:
-            del pair.memory[word]
-    return aligned
-
-
-def _align_whole(pair: SimpleNamespace, texts: list[str]) -> list[Alignment]:
-    def of_text(text: str, ids_a: list[int], ids_b: list[int]) -> Alignment:
-        tokens_a = [pair.bytes_a[number] for number in ids_a]
-        tokens_b = [pair.bytes_b[number] for number in ids_b]
-        if not b"".join(tokens_a) == b"".join(tokens_b) == text.encode():
-            return _NO_TOKENS
-        ends_a, ends_b = list(accumulate(map(len, tokens_a))), list(accumulate(map(len, tokens_b)))
-        return _align_ids(ids_a, ends_a, ids_b, ends_b)
-
+def _ids(pair: SimpleNamespace, texts: pa.Array) -> pa.StructArray:
+    """Each text's packed ids in ``a`` and ``b``; null where their tokens do not spell it out."""
     # Pickling drops this setting.
     pair.a.encode_special_tokens = True
-    spaced = [f" {text}" for text in texts]
-    in_a = (one.ids for one in pair.a.encode_batch_fast(spaced, add_special_tokens=False))
-    return list(map(of_text, spaced, in_a, pair.b.encode(texts, num_threads=1)))
-
-
-def _align_ids(
-    ids_a: list[int], ends_a: list[int], ids_b: list[int], ends_b: list[int]
-) -> Alignment:
-    """Slice both lists at the byte offsets where both end a token, and link within each slice."""
-    index_a, index_b = dict(zip(ends_a, count())), dict(zip(ends_b, count()))
-    names_a, names_b = list(map(str, ids_a)), list(map(str, ids_b))
-    groups, links = [], array("q")
-    a = b = 0
-    for end in sorted(index_a.keys() & index_b.keys()):
-        stop_a, stop_b = index_a[end] + 1, index_b[end] + 1
-        groups.append(f"{','.join(names_a[a:stop_a])}|{','.join(names_b[b:stop_b])}")
-        while b < stop_b:
-            links.append(ids_a[a] << _ID_BITS | ids_b[b])
-            if ends_a[a] < ends_b[b]:
-                a += 1
-            else:
-                b += 1
-        a = stop_a
-    packed_a, packed_b = array("i", ids_a).tobytes(), array("i", ids_b).tobytes()
-    return packed_a, packed_b, ";".join(groups), links.tobytes()
-
-
-def _lists(packed: Sequence[bytes], kind: type) -> pa.ListArray:
-    values = np.frombuffer(b"".join(packed), kind)
-    offsets = np.cumsum([0, *map(len, packed)]) // values.itemsize
-    return pa.ListArray.from_arrays(offsets.astype(np.int32), values)
+    plain = texts.to_numpy(zero_copy_only=False).tolist()
+    spaced = [f" {text}" for text in plain]
+    in_a = [one.ids for one in pair.a.encode_batch_fast(spaced, add_special_tokens=False)]
+
+    def packed(encoded: list[list[int]], tokens: pa.Array) -> pa.Array:
+        ids = pa.array(encoded, pa.list_(pa.int32()))
+        spelt = _joined(tokens.take(ids.values), ids.offsets, b"")
+        as_bytes = _joined(ids.values.view(pa.binary(4)).cast(pa.binary()), ids.offsets, b"")
+        return pc.if_else(pc.equal(spelt, pa.array(spaced, pa.binary())), as_bytes, None)
+
+    sides = map(packed, (in_a, pair.b.encode(plain, num_threads=1)), pair.tokens)
+    return pa.StructArray.from_arrays(list(sides), ["a", "b"])
+
+
+def _ids_by_word(pair: SimpleNamespace, texts: pa.Array) -> pa.StructArray:
+    split = pa.array(map(pair.cut.split, texts.to_pylist()), pa.list_(pa.string()))
+    words = split.flatten().dictionary_encode()
+    known = remembered(pair.memory, words.dictionary, partial(_ids, pair), _WORDS_PER_CALL)
+    sides = [_joined(side.take(words.indices), split.offsets, b"") for side in known.flatten()]
+    return pa.StructArray.from_arrays(sides, ["a", "b"])
+
+
+def _aligned(pair: SimpleNamespace, batch: pa.RecordBatch) -> pa.RecordBatch:
+    """Align a batch's texts laid end to end. The end of a text is always the end of a group."""
+    has_tokens = pc.and_(*(side.is_valid() for side in batch["ids"].flatten()))
+    lists = [_unpacked(pc.if_else(has_tokens, side, b"")) for side in batch["ids"].flatten()]
+    ids_a, ids_b = (side.values.to_numpy() for side in lists)
+    ends_a, ends_b = pair.sizes[0][ids_a].cumsum(), pair.sizes[1][ids_b].cumsum()
+
+    # A hash table from B's ends to its indices is probed with A's ends, which ascend.
+    partners = pc.index_in(ends_a, pa.array(ends_b)).fill_null(-1).to_numpy()
+    closes_group = partners >= 0
+    cuts_a = np.append(0, np.flatnonzero(closes_group) + 1)
+    cuts_b = np.append(0, partners[closes_group] + 1)
+    slices_a = _joined(pair.names.take(ids_a), cuts_a, ",")
+    slices_b = _joined(pair.names.take(ids_b), cuts_b, ",")
+    groups = pc.binary_join_element_wise(slices_a, slices_b, "|")
+
+    # Within a group, a token of A links from the token of B that its predecessor ended in.
+    lasts = partners.copy()
+    lasts[~closes_group] = ends_b.searchsorted(ends_a[~closes_group])
+    link_a, link_b = expand_ranges(np.append(0, lasts + closes_group)[:-1], lasts + 1)
+    links = ids_a[link_a].astype(np.int64) << _ID_BITS | ids_b[link_b]
+
+    text_starts = lists[0].offsets.to_numpy()
+    return pa.record_batch(
+        {
+            "doc_id": batch["doc_id"],
+            "ids_a": lists[0],
+            "ids_b": lists[1],
+            "groups": _joined(groups, cuts_a.searchsorted(text_starts), ";"),
+            "links": pa.ListArray.from_arrays(link_a.searchsorted(text_starts), links),
+        }
+    )
+
+
+def _joined(parts: pa.Array, offsets: pa.Array | np.ndarray, between: bytes | str) -> pa.Array:
+    return pc.binary_join(pa.ListArray.from_arrays(offsets, parts), between)
+
+
+def _unpacked(packed: pa.Array) -> pa.ListArray:
+    ids = np.frombuffer(b"".join(packed.to_pylist()), np.int32)
+    offsets = np.append(0, pc.binary_length(packed).to_numpy().cumsum()) // ids.itemsize
+    return pa.ListArray.from_arrays(offsets, ids)

@@ -11,7 +11,7 @@ level therefore shuffles one row for thirteen words.
 """
 
 import math
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pagetrail.llm.support.batches import in_slices
-from pagetrail.llm.support.characters import SpanHashes, readable_text
+from pagetrail.llm.support.characters import SpanHashes, expand_ranges, readable_text
 from pagetrail.llm.support.rows import packed, unpacked
 from pagetrail.plans.joins import lookup, salted_lookup
 from pagetrail.plans.sizes import spread
@@ -120,7 +120,8 @@ def _first_survivors(stretches: DataFrame, witness: str) -> DataFrame:
     """
     same = Window.partitionBy(witness, "lane")
     repeats = F.col("repeats") | (F.min("id").over(same) < F.max("id").over(same))
-    return stretches.withColumn("repeats", repeats).where("repeats").drop("repeats", "lane", witness)
+    survivors = stretches.withColumn("repeats", repeats).where("repeats")
+    return survivors.drop("repeats", "lane", witness)
 
 
 def _in_several_documents(stretches: DataFrame, witness: str) -> DataFrame:
@@ -138,7 +139,7 @@ def _stretches(texts: DataFrame, lengths: Sequence[int]) -> DataFrame:
 
     def of_batch(batch: pa.RecordBatch) -> pa.RecordBatch:
         words = _Words.of(batch["text"])
-        rows, starts = _expand(words.bounds[:-1], words.bounds[1:] - window + 1)
+        rows, starts = expand_ranges(words.bounds[:-1], words.bounds[1:] - window + 1)
         places = words.witnesses(starts, window, shorter[0])
         firsts = np.flatnonzero(np.diff(places, prepend=-1))
         ends = starts[firsts] + np.diff(firsts, append=len(starts)) + window - 1
@@ -167,7 +168,7 @@ def _full_windows(texts: DataFrame, stretches: DataFrame, window: int) -> DataFr
         words, wanted = _Words.of(batch["text"]), batch["wanted"]
         rows = wanted.value_parent_indices().to_numpy()
         start, end = (words.bounds[rows] + field.to_numpy() for field in wanted.flatten().flatten())
-        stretch, starts = _expand(start, np.minimum(end, words.bounds[rows + 1]) - window + 1)
+        stretch, starts = expand_ranges(start, np.minimum(end, words.bounds[rows + 1]) - window + 1)
         return _as_batch(words.spans(batch, rows[stretch], starts, starts + window))
 
     wanted = F.collect_set(F.struct("start", "end")).alias("wanted")
@@ -202,7 +203,7 @@ class _Words:
         return cls(SpanHashes(codes[words.indices.to_numpy()]), bounds)
 
     def witnesses(self, starts: np.ndarray, outer: int, length: int) -> np.ndarray:
-        """Where, in the ``outer`` words from each start, the first lowest window of ``length`` is."""
+        """Where the lowest window of ``length`` first is, in the ``outer`` words of each start."""
         if length == outer or not len(starts):
             return starts
         everywhere = np.arange(self.bounds[-1] - length + 1)
@@ -226,13 +227,6 @@ class _Words:
         }
 
 
-def _expand(starts: np.ndarray, stops: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Every number of the ranges from ``starts`` to ``stops``, after the index of its range."""
-    sizes = np.maximum(stops - starts, 0)
-    owners = np.repeat(np.arange(len(sizes)), sizes)
-    return owners, np.arange(len(owners)) + (starts - sizes.cumsum() + sizes)[owners]
-
-
 def _as_batch(columns: dict[str, pa.Array | np.ndarray]) -> pa.RecordBatch:
     """Spark has no unsigned integers, so hashes go there with their bits unchanged."""
     arrays = {name: pa.array(column) for name, column in columns.items()}

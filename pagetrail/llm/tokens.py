@@ -2,6 +2,7 @@
 
 import re
 from collections.abc import Callable, Iterable, Iterator
+from functools import partial
 from itertools import pairwise
 from types import SimpleNamespace
 
@@ -14,13 +15,13 @@ from tokenizers import Tokenizer
 
 from pagetrail.llm.support.batches import in_slices
 from pagetrail.llm.support.characters import readable_text
+from pagetrail.llm.support.memory import empty_memory, remembered
 from pagetrail.plans.sizes import spread
 
 ID_BYTES = 4
 
 _PIECES = "doc_id bigint, start bigint, length bigint, doc_tokens bigint, ids binary"
 _TEXT_BYTES_AT_ONCE = 6 << 20
-_MOST_REMEMBERED_WORDS = 1_000_000
 _WORDS_PER_CALL = 256
 # Unicode normalisation leaves these as they are, so a word of them can be taken apart safely.
 _LETTER, _MARK = "[A-Za-zÀ-ÖØ-öø-ÿ]", "[.,;:!?#$%&*]"
@@ -60,9 +61,7 @@ def tokenised_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, window:
 
 
 def _encoder(tokenizer: Tokenizer) -> SimpleNamespace:
-    """A tokenizer with an empty memory of ``words`` and their ``ids``."""
-    words, ids = pa.array([], pa.string()), pa.array([], pa.binary())
-    return SimpleNamespace(tokenizer=tokenizer, words=words, ids=ids)
+    return SimpleNamespace(tokenizer=tokenizer, memory=empty_memory(pa.binary()))
 
 
 def _works_by_word(tokenizer: Tokenizer) -> bool:
@@ -83,19 +82,11 @@ def _encode_by_word(encoder: SimpleNamespace, texts: pa.Array) -> pa.Array:
         # "Word," is remembered as "word" and ",", which leaves far fewer to encode.
         is_plain = pc.match_substring_regex(words, f"^{_LETTER}+{_MARK}*$")
         apart = pc.replace_substring_regex(pc.utf8_lower(words), f"{_MARK}+$", r" \0")
-        return _word_by_word(pc.if_else(is_plain, apart, words), remembered)
-
-    def remembered(words: pa.Array) -> pa.Array:
-        # Looked up this way round, the hash table is built on the smaller side.
-        asked, places = pc.index_in(encoder.words, words), np.full(len(words), -1)
-        places[asked.drop_null().to_numpy()] = pc.indices_nonzero(asked.is_valid()).to_numpy()
-        new = words.filter(places < 0)
-        places[places < 0] = len(encoder.words) + np.arange(len(new))
-        ids = pa.concat_arrays([encoder.ids, *_encode_words(encoder.tokenizer, new)])
-        # A full memory keeps what it has, since the common words are those that came first.
-        if len(ids) <= _MOST_REMEMBERED_WORDS:
-            encoder.words, encoder.ids = pa.concat_arrays([encoder.words, new]), ids
-        return ids.take(places)
+        return _word_by_word(pc.if_else(is_plain, apart, words), from_memory)
+
+    def from_memory(words: pa.Array) -> pa.Array:
+        encode = partial(_encode_words, encoder.tokenizer)
+        return remembered(encoder.memory, words, encode, _WORDS_PER_CALL)
 
     return _word_by_word(texts.cast(pa.string()), by_parts)
 
@@ -108,16 +99,15 @@ def _word_by_word(texts: pa.Array, encode: Callable[[pa.Array], pa.Array]) -> pa
     return pc.binary_join(pa.ListArray.from_arrays(split.offsets, in_order), b"")
 
 
-def _encode_words(tokenizer: Tokenizer, words: pa.Array) -> Iterator[pa.Array]:
+def _encode_words(tokenizer: Tokenizer, words: pa.Array) -> pa.Array:
     """Each word's ids. A call costs as much as a word does, so a line of words shares one."""
-    for first in range(0, len(words), _WORDS_PER_CALL):
-        line = words[first : first + _WORDS_PER_CALL].to_numpy(zero_copy_only=False).tolist()
-        encoding = tokenizer.encode(" ".join(line), add_special_tokens=False)
-        word_bounds = np.cumsum([0, *(len(word) + 1 for word in line)])
-        id_bounds = np.searchsorted([start for start, _ in encoding.offsets], word_bounds)
-        ids = np.array(encoding.ids, "<u4").tobytes()
-        cuts = pairwise((ID_BYTES * id_bounds).tolist())
-        yield pa.array([ids[start:end] for start, end in cuts], pa.binary())
+    line = words.to_numpy(zero_copy_only=False).tolist()
+    encoding = tokenizer.encode(" ".join(line), add_special_tokens=False)
+    word_bounds = np.cumsum([0, *(len(word) + 1 for word in line)])
+    id_bounds = np.searchsorted([start for start, _ in encoding.offsets], word_bounds)
+    ids = np.array(encoding.ids, "<u4").tobytes()
+    cuts = pairwise((ID_BYTES * id_bounds).tolist())
+    return pa.array([ids[start:end] for start, end in cuts], pa.binary())
 
 
 def _pieces(doc_ids: pa.Array, documents: list[bytes], window: int) -> pa.RecordBatch:
