@@ -163,7 +163,7 @@ def packing_layout(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFra
 
 
 def write_sequences(docs: DataFrame, folder: Folder, tokenizer_dir: str | None = None) -> None:
-    """Write the padded token ``sequences`` of ``docs``, and their layout as the table ``pieces``."""
+    """Write the padded token ``sequences`` of ``docs``, and their layout as ``pieces``."""
     placed = materialize(packing.pack_pieces(_pieces(docs, tokenizer_dir)))
     (folder / "sequences").write(packing.assemble_sequences(placed, PADDING))
     (folder / "pieces").write(packing.number_copies(placed.drop("ids")))
@@ -234,8 +234,7 @@ def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each longer word of the documents, with the far commoner word that it is one edit from."""
-    texts = spread(read(spark, data_dir, "documents").select("text"))
-    return spelling.spelling_groups(texts.select(F.explode(spelling.letter_runs()).alias("word")))
+    return spelling.spelling_groups(spelling.letter_runs(read(spark, data_dir, "documents")))
 
 
 def _pieces(docs: DataFrame, tokenizer_dir: str | None) -> DataFrame:

@@ -1,6 +1,6 @@
 """Groups spelling variants under their common forms, through an index of variable-length grams.
 
-The index is that of Li, Wang and Yang, "VGRAM" (2007). Words one edit apart are found in four steps:
+The index is that of Li, Wang and Yang, "VGRAM" (2007). Four steps find words one edit apart:
 
 1. A dictionary of grams is counted over all words and pruned to the frequent ones.
 2. Each word is decomposed. The gram at a position grows for as long as it is in the dictionary, so
@@ -8,7 +8,7 @@ The index is that of Li, Wang and Yang, "VGRAM" (2007). Words one edit apart are
 3. An edit affects only the grams that cover it, which bounds how many a word can lose. A word
    merges the lists of its two rarest grams that no edit affects together, and keeps the entries
    that lack no more of its grams, nor it of theirs, than the bounds allow.
-4. What is left is verified by its edit distance.
+4. What is left is verified: by its letters, of which an edit changes two, and by its edit distance.
 
 No near word is missed, whatever the dictionary holds.
 """
@@ -16,12 +16,18 @@ No near word is missed, whatever the dictionary holds.
 import zlib
 from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass
-from itertools import accumulate
+from functools import reduce
+from itertools import accumulate, chain
+from operator import xor
+from string import ascii_lowercase, ascii_uppercase
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
+from pagetrail.functions.columns import evaluated_once
 from pagetrail.llm.support.characters import readable_text
 from pagetrail.plans.chains import fold_from_roots
 from pagetrail.plans.joins import lookup, salted_lookup
@@ -38,7 +44,7 @@ _START, _END = "^", "$"
 _INDEXED_AT_EACH_END = 8
 _LIST = ["size", "offset", "gram"]
 _DECOMPOSED = """
-    word string, n bigint, size int, mask bigint, affected int,
+    word string, n bigint, size int, letters bigint, mask bigint, affected int,
     entries array<struct<offset: int, gram: int>>, probes array<struct<offset: int, gram: int>>
 """
 
@@ -57,10 +63,18 @@ class Grams:
     dictionary_size: int = 250_000
 
 
-def letter_runs(text: Column | str = "text") -> Column:
-    """The runs of A to Z, a to z and U+00C0 to U+00FF, with only A to Z lower-cased."""
-    lowered = F.translate(text, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
-    return F.regexp_extract_all(lowered, F.lit(r"[a-zÀ-ÿ]+"), 0)
+def letter_runs(docs: DataFrame) -> DataFrame:
+    """``doc_id, word`` for each run of A to Z, a to z and U+00C0 to U+00FF in the whole ``text``.
+
+    Only A to Z are lower-cased. A null text has no runs.
+    """
+    runs = F.regexp_extract_all("text", F.lit(r"[A-Za-z\u00C0-\u00FF]+"), 0)
+    # Translating is right for every run, but several times slower.
+    lowered = F.when(F.octet_length("run") == F.length("run"), F.lower("run")).otherwise(
+        F.translate("run", ascii_uppercase, ascii_lowercase)
+    )
+    found = spread(docs.select("doc_id", "text")).select("doc_id", F.explode(runs).alias("run"))
+    return found.select("doc_id", evaluated_once(lowered).alias("word"))
 
 
 def spelling_groups(
@@ -92,9 +106,10 @@ def spelling_groups(
     )
     commonest = F.min(F.struct((-F.col("near_n")).alias("rank"), "near", "near_n"))
     dominates = F.col("best.near_n") >= dominance * F.col("n")
-    around = near_words(words, grams).groupBy("word")
+    near = near_words(words, grams)
+    around = near.groupBy("word").agg(F.count("*").alias("n_near"), commonest.alias("best"))
     forms = materialize(
-        words.join(around.agg(F.count("*").alias("n_near"), commonest.alias("best")), "word", "left")
+        words.join(around, "word", "left")
         .withColumn("best", F.when(dominates, F.col("best")))
         .select("word", "n", F.coalesce("n_near", F.lit(0)), "best.near", "best.near_n")
         .toDF("word", "n", "n_near", "form", "form_n")
@@ -111,27 +126,30 @@ def near_words(words: DataFrame, grams: Grams = Grams()) -> DataFrame:
     its longer word, or from the later one of two that are equally long.
     """
     decomposed = materialize(_decompose(words, gram_dictionary(words, grams), grams))
-    described = F.struct("word", "n", "mask", "affected")
-    index = decomposed.select("size", F.inline("entries"), described.alias("listed"))
-    probes = decomposed.select(
-        "size", F.inline("probes"), described.alias("own"), (F.size("entries") == 0).alias("longer")
-    )
+
+    def described(side: str) -> list[Column]:
+        names = ("word", "n", "letters", "mask", "affected")
+        return [F.col(name).alias(f"{side}_{name}") for name in names]
 
     def within_bound(one: str, other: str) -> Column:
         # Grams can share a bit, which only makes this count of the lost ones too low.
-        lost = F.col(f"{one}.mask").bitwiseAND(F.bitwise_not(f"{other}.mask"))
-        return F.bit_count(lost) <= F.col(f"{one}.affected")
+        lost = F.col(f"{one}_mask").bitwiseAND(F.bitwise_not(f"{other}_mask"))
+        return F.bit_count(lost) <= F.col(f"{one}_affected")
 
     def seen_from(one: str, other: str) -> Column:
-        near, near_n = F.col(f"{other}.word").alias("near"), F.col(f"{other}.n").alias("near_n")
-        return F.struct(F.col(f"{one}.word").alias("word"), near, near_n)
+        near, near_n = F.col(f"{other}_word").alias("near"), F.col(f"{other}_n").alias("near_n")
+        return F.struct(F.col(f"{one}_word").alias("word"), near, near_n)
 
+    is_longer = (F.size("entries") == 0).alias("is_longer")
+    index = decomposed.select("size", F.inline("entries"), *described("listed"))
+    probes = decomposed.select("size", F.inline("probes"), *described("own"), is_longer)
     return (
-        salted_lookup(probes, index, _LIST, "own.word")
+        salted_lookup(probes, index, _LIST, "own_word")
         .where(within_bound("own", "listed") & within_bound("listed", "own"))
-        .where(F.col("longer") | (F.col("own.word") > F.col("listed.word")))
-        .where(F.levenshtein("own.word", "listed.word", 1) == 1)
-        .select(*(F.col(one).dropFields("mask", "affected").alias(one) for one in ("own", "listed")))
+        .where(F.bit_count(F.col("own_letters").bitwiseXOR(F.col("listed_letters"))) <= 2)
+        .where(F.col("is_longer") | (F.col("own_word") > F.col("listed_word")))
+        .where(F.levenshtein("own_word", "listed_word", 1) == 1)
+        .select("own_word", "own_n", "listed_word", "listed_n")
         .distinct()
         .select(F.inline(F.array(seen_from("own", "listed"), seen_from("listed", "own"))))
     )
@@ -182,30 +200,34 @@ def most_affected(grams: list[str]) -> int:
 def _decompose(words: DataFrame, dictionary: dict[str, int], grams: Grams) -> DataFrame:
     """Each word's grams, for meeting the words of its own ``size`` and those one shorter."""
     shared = words.sparkSession.sparkContext.broadcast(dictionary)
-    placed = pa.list_(pa.struct({"offset": pa.int32(), "gram": pa.int32()}))
-    kinds = [pa.string(), pa.int64(), pa.int32(), pa.int64(), pa.int32(), placed, placed]
-    row = pa.struct(zip(["word", "n", "size", "mask", "affected", "entries", "probes"], kinds))
+    row = pa.struct(to_arrow_schema(StructType.fromDDL(_DECOMPOSED)))
+
+    def rows_of(word: str, n: int) -> Iterator[tuple]:
+        letters, longest = reduce(xor, [1 << ord(letter) % 63 for letter in word], 0), None
+        for size in (len(word), len(word) - 1):
+            # Two grams must fit side by side, or one edit could affect them all.
+            if longest != (longest := min(grams.longest, size // 2 + 1)):
+                own = variable_grams(f"{_START}{word}{_END}", shared.value, grams.shortest, longest)
+                codes = [zlib.crc32(gram.encode()) >> 1 for gram in own]
+                summary = letters, sum({1 << code % 63 for code in codes}), most_affected(own)
+                indexed, left, right = _list_offsets(own, longest, shared.value)
+            # A gram keeps its offset from the end of the word that the edit does not lie towards.
+            probes = [(left, codes[left]), (right + size - len(word), codes[right])]
+            entries = [(at, codes[at]) for at in indexed] if size == len(word) else []
+            yield word, n, size, *summary, entries, probes
 
     def decompose(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = [
-                (word, n, size, *_facing(word, size, shared.value, grams))
-                for word, n in zip(*batch.to_pydict().values(), strict=True)
-                for size in (len(word), len(word) - 1)
-            ]
+            rows = chain.from_iterable(map(rows_of, *batch.to_pydict().values()))
             yield pa.RecordBatch.from_struct_array(pa.array(rows, row))
 
     return spread(words.select("word", "n")).mapInArrow(decompose, _DECOMPOSED)
 
 
-def _facing(word: str, size: int, frequent: Mapping[str, int], grams: Grams) -> tuple:
-    """``mask, affected, entries, probes`` of a word among those of ``size`` code points."""
-    # Two grams must fit side by side, or one edit could affect them all.
-    longest = min(grams.longest, size // 2 + 1)
-    own = variable_grams(f"{_START}{word}{_END}", frequent, grams.shortest, longest)
-    codes = [zlib.crc32(gram.encode()) >> 1 for gram in own]
-    mask = sum({1 << code % 63 for code in codes})
-
+def _list_offsets(
+    own: list[str], longest: int, frequent: Mapping[str, int]
+) -> tuple[set[int], int, int]:
+    """Where a word's grams are indexed, and the rarest two of those that do not overlap."""
     offsets = range(len(own) - longest + 1)
     early, late = offsets[:_INDEXED_AT_EACH_END], offsets[-_INDEXED_AT_EACH_END:]
     _, left, right = min(
@@ -213,10 +235,7 @@ def _facing(word: str, size: int, frequent: Mapping[str, int], grams: Grams) ->
         for left in early
         for right in range(max(left + len(own[left]), late.start), late.stop)
     )
-    # A gram before the edit keeps its offset from the start, and one after it that from the end.
-    probes = [(left, codes[left]), (right + size - len(word), codes[right])]
-    entries = [(at, codes[at]) for at in {*early, *late}] if size == len(word) else []
-    return mask, most_affected(own), entries, probes
+    return {*early, *late}, left, right
 
 
 def _roots(forms: DataFrame) -> DataFrame:

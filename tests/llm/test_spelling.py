@@ -23,7 +23,7 @@ def plain_groups(found: list[str], min_length=7, min_count=2, dominance=10) -> l
     letters, near, form = {"", *"".join(n)}, {}, {}
     for word in n:
         cuts = [(word[:at], word[at:]) for at in range(len(word) + 1)]
-        edits = {head + new + tail[old:] for head, tail in cuts for new in letters for old in (0, 1)}
+        edits = {head + new + tail[k:] for head, tail in cuts for new in letters for k in (0, 1)}
         near[word] = (edits - {word}) & n.keys()
         best = min(near[word], key=lambda other: (-n[other], other), default=None)
         form[word] = best if best and n[best] >= dominance * n[word] else None
