@@ -5,6 +5,7 @@ quoted sentences are normalised, hashed and joined to the message that wrote the
 tree of replies is cut into dialogues in which every turn answers the one before, without quotes.
 
 Everything is a DataFrame operation on rows of messages or sentences. No step gathers a thread.
+Replies are linked and numbered on narrow rows, and the texts join them once, at the end.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 from pagetrail.functions.columns import evaluated_once
 from pagetrail.plans.chains import fold_from_roots
 from pagetrail.plans.folds import previous
-from pagetrail.plans.joins import salted_lookup
+from pagetrail.plans.joins import lookup, salted_lookup
 from pagetrail.plans.sizes import spread
 from pagetrail.plans.timeline import Timeline
 from pagetrail.sources.scratch import materialize
@@ -21,19 +22,53 @@ from pagetrail.sources.scratch import materialize
 MAX_TURNS = 64
 
 _MARKS = r"(?:[ \t]*+>)*+"
+# A sender is one handle, or the capitalised words, particles and address of a name.
+_NAME_PART = r"""(?:[\p{Lu}"'(<\[]\S*+|[^\s@]*+@\S++|van|von|de|der|da|di|al|bin)"""
+_SENDER = rf"(?:(?:{_NAME_PART} )++|\S++ )(?<!\b(?i:I|you|he|she|it|we|they|who) )"
+_OCCASION = r"(?:On|At|In) [^\n]*[\d,>] "
 # A line such as "On Monday, Kim wrote:" counts only if a deeper quote follows it.
-_ATTRIBUTION = rf"(?md)^({_MARKS})[^\n]{{0,200}}\b(?:wrote|writes):[ \t]*+\n(?=\s*+\1[ \t]*+>)"
+_ATTRIBUTION = (
+    rf"(?md)^({_MARKS})(?=[^\n]*:[ \t]*+\n\s*+\1[ \t]*+>)"
+    rf"[ \t]*+(?:{_OCCASION})?{_SENDER}(?:wrote|writes):[ \t]*+\n"
+)
 # Consecutive lines behind the same marks.
 _BLOCK = rf"(?md)^({_MARKS})[^\n]*+(?:\n\1(?![ \t]*+>)[^\n]*+)*+"
-_QUOTED_LINE = r"(?md)^[ \t]*+>[^\n]*+\n?"
+_FENCED = r"[ \t]*+(?<fence>```|~~~)(?s:.*?)\n[ \t]*+\k<fence>"
+# Three marks are an interpreter's prompt, unless a line next to them is quoted at another level.
+_PROMPTS = r"(?:[ \t]*+>>> (?![ \t]*+>)[^\n]*+\n?)++(?![ \t]*+>)"
+# Group 1 is code, which belongs to the author. Group 3 is consecutive quoted lines.
+_CODE_OR_QUOTE = rf"(?md)^(?:({_FENCED}|{_PROMPTS})|((?:[ \t]*+>[^\n]*+\n?)++))"
 # A sentence ends after a stop, at an empty line, or where "[...]" shows that words were left out.
 _SENTENCE_END = r"[.!?](?:\s|\z)|[。！？]|\n[ \t]*+\n|\[(?:\.\.\.|…|snip)\]"
 _NOT_WORDS = r"[^\p{L}\p{N}]++"
 
 
 def format_chats(messages: DataFrame, max_turns: int = MAX_TURNS) -> DataFrame:
-    """All three steps: :func:`link_replies`, :func:`dialogue_turns` and :func:`as_chats`."""
-    return as_chats(dialogue_turns(link_replies(messages)), max_turns)
+    """``conv_id, dialogue_id, part, turns, quote_links, messages`` for each dialogue.
+
+    Replies are linked as in :func:`link_replies`, which says what becomes of odd rows, and ordered
+    by :func:`dialogue_places`. ``messages`` is the usual list of ``role, content``, and ``turns``
+    says where each came from. A dialogue of over ``max_turns`` messages goes on in further parts,
+    numbered from 0. The input is read several times, so store it if it is costly.
+    """
+    sent = _keyed(messages)
+    places = materialize(dialogue_places(_parents(sent)))
+    said = F.struct("role", _own_text().alias("content")).alias("said")
+    turn = F.struct("position", F.col("key.message.turn").alias("turn"), "is_quoted", said)
+    quote_links = F.size(F.array_remove("ordered.is_quoted", False)).cast("long")
+    return (
+        salted_lookup(places, sent, ["key"], "dialogue_id")
+        .groupBy("key.conv_id", "dialogue_id", F.floor(F.col("position") / max_turns).alias("part"))
+        .agg(F.sort_array(F.collect_set(turn)).alias("ordered"))
+        .select(
+            "conv_id",
+            "dialogue_id",
+            "part",
+            F.col("ordered.turn").alias("turns"),
+            quote_links.alias("quote_links"),
+            F.col("ordered.said").alias("messages"),
+        )
+    )
 
 
 def link_replies(messages: DataFrame) -> DataFrame:
@@ -41,7 +76,7 @@ def link_replies(messages: DataFrame) -> DataFrame:
 
     ``conv_id`` names a thread, and ``turn`` is the order in which its messages were sent.
     ``message`` and ``parent`` are structs of ``turn`` and a tie-breaking hash, which sort in that
-    order. ``text`` has no quotes or attribution lines.
+    order. ``text`` has no quotes or attribution lines, but keeps fenced code and ``>>>`` prompts.
 
     Each quoted sentence is credited to the latest earlier message of the thread that wrote it;
     case, punctuation and line wrapping do not matter. The parent is the message quoted at the
@@ -49,37 +84,14 @@ def link_replies(messages: DataFrame) -> DataFrame:
     A message with no such quote answers the one before it (``order``). The first answers none.
 
     Repeated rows count once. A null turn sorts first, null threads are one thread, a null role
-    stays null and a null text is empty. Other columns are ignored, and no rows give no rows.
+    stays null and a null text is empty. A text of any length is read whole, in one task. Other
+    columns are ignored, and no rows give no rows.
     """
-    columns = ["conv_id", "turn", F.col("role").cast("string"), F.col("text").cast("string")]
-    content = F.xxhash64(F.isnull("role"), "role", "text").alias("content")
-    unix_lines = F.regexp_replace(F.coalesce("text", F.lit("")), r"\r\n?", "\n")
-    stored = materialize(
-        spread(messages.select(*columns))
-        .select(
-            "conv_id",
-            F.struct("turn", content).alias("message"),
-            "role",
-            F.regexp_replace(unix_lines, _ATTRIBUTION, "").alias("text"),
-        )
-        .distinct()
-    )
-    order = Timeline.of(stored.select("conv_id", "message"), ["conv_id"], ["message"])
-    earlier = order.scan(before=previous("message")).rows.select(_key("message"), "before")
-    quoted = _quoted_parents(materialize(passages(spread(stored))))
-    # Parents are found on narrow rows. The texts join them once, and without their quotes.
-    unquoted = F.regexp_replace(F.regexp_replace("text", _QUOTED_LINE, ""), r"\n{3,}+", "\n\n")
-    said = stored.withColumns({"key": _key("message"), "text": F.btrim(unquoted, F.lit(" \t\n"))})
-    linked = said.join(earlier.toDF("key", "before"), "key").join(quoted, "key", "left")
+    sent = _keyed(messages)
+    linked_by = F.when(F.col("is_quoted"), "quote").when(F.isnotnull("parent"), "order")
+    linked = sent.distinct().join(_parents(sent), "key")
     return linked.select(
-        "conv_id",
-        "message",
-        "role",
-        "text",
-        F.coalesce("quoted", "before").alias("parent"),
-        F.when(F.col("quoted").isNotNull(), "quote")
-        .when(F.col("before").isNotNull(), "order")
-        .alias("linked_by"),
+        "key.*", "role", _own_text().alias("text"), "parent", linked_by.alias("linked_by")
     )
 
 
@@ -89,13 +101,21 @@ def passages(messages: DataFrame) -> DataFrame:
     ``level`` counts its quote marks, and ``passage`` is a hash of its letters and digits in lower
     case.
     """
-    marks = F.regexp_extract("block", f"^{_MARKS}", 0)
-    content = F.regexp_replace("block", f"(?md)^{_MARKS}", "")
+
+    def block(level: Column, content: Column) -> Column:
+        return F.struct(level.alias("level"), content.alias("content"))
+
+    def quoted(lines: Column) -> Column:
+        level = F.regexp_count(F.regexp_extract(lines, f"^{_MARKS}", 0), F.lit(">"))
+        return block(level, F.regexp_replace(lines, f"(?md)^{_MARKS}", ""))
+
+    quotes = F.array_join(F.regexp_extract_all("text", F.lit(_CODE_OR_QUOTE), 3), "\n")
+    own = block(F.lit(0), F.regexp_replace("text", _CODE_OR_QUOTE, "$1\n\n"))
+    blocks = F.transform(F.regexp_extract_all(quotes, F.lit(_BLOCK), 0), quoted)
     normal = F.lower(F.regexp_replace("sentence", _NOT_WORDS, ""))
     return (
-        messages.withColumn("block", F.explode(F.regexp_extract_all("text", F.lit(_BLOCK), 0)))
-        .withColumn("level", F.regexp_count(marks, F.lit(">")))
-        .withColumn("sentence", F.explode(F.split(content, _SENTENCE_END)))
+        messages.select("conv_id", "message", F.inline(F.array_append(blocks, own)))
+        .withColumn("sentence", F.explode(F.split("content", _SENTENCE_END)))
         .withColumn("normal", evaluated_once(normal))
         .where("normal <> ''")
         .select(
@@ -108,20 +128,19 @@ def passages(messages: DataFrame) -> DataFrame:
     )
 
 
-def dialogue_turns(replies: DataFrame) -> DataFrame:
-    """``conv_id, dialogue_id, position, turn, role, text, linked_by`` from linked replies.
+def dialogue_places(replies: DataFrame) -> DataFrame:
+    """``key, dialogue_id, position, is_quoted`` from each message's ``key, parent, is_quoted``.
 
     The first answer to a message continues its dialogue. Each later answer opens a new one, which
     repeats the answered message at position 0. So every reply directly follows its parent exactly
     once, and the result has fewer than twice as many rows as there are messages.
     """
-    answered = F.when(F.col("parent").isNotNull(), _key("parent"))
-    stored = materialize(replies.withColumns({"key": _key("message"), "answered": answered}))
-    links = stored.select("key", "answered")
+    answered = F.when(F.isnotnull("parent"), F.col("key").withField("message", F.col("parent")))
+    links = materialize(replies.select("key", answered.alias("answered"), "is_quoted"))
     firsts = links.dropna().groupBy("answered").agg(F.min("key").alias("first_answer"))
     continues = F.col("key") == F.col("first_answer")
     step = F.isnotnull("answered").cast("long").alias("position")
-    own_place = F.struct(F.xxhash64("key").alias("dialogue_id"), step)
+    own_place = F.struct(F.xxhash64("key").alias("dialogue_id"), step, "is_quoted")
     chains = materialize(
         salted_lookup(links, firsts, ["answered"], "key", "left").select(
             F.col("key").alias("node"),
@@ -132,45 +151,57 @@ def dialogue_turns(replies: DataFrame) -> DataFrame:
     )
 
     def after(upper: Column, lower: Column) -> Column:
-        return upper.withField("position", upper["position"] + lower["position"])
+        further = lower.withField("position", upper["position"] + lower["position"])
+        return further.withField("dialogue_id", upper["dialogue_id"])
 
     places = fold_from_roots(chains, after).select(F.col("node").alias("key"), "value.*")
-    contexts = chains.select("context", "value.dialogue_id", F.lit(0)).dropna()
-    turns = materialize(places.union(contexts))
-    return salted_lookup(turns, stored, ["key"], "dialogue_id").select(
-        "conv_id",
-        "dialogue_id",
-        "position",
-        "message.turn",
-        "role",
-        "text",
-        F.when(F.col("position") > 0, F.col("linked_by")).alias("linked_by"),
-    )
+    contexts = chains.select("context", "value.dialogue_id", F.lit(0), F.lit(False)).dropna()
+    return places.union(contexts)
 
 
-def as_chats(turns: DataFrame, max_turns: int = MAX_TURNS) -> DataFrame:
-    """``conv_id, dialogue_id, part, turns, quote_links, messages`` for each dialogue.
+def _keyed(messages: DataFrame) -> DataFrame:
+    """``key, role, text`` for every row."""
+    columns = ["conv_id", "turn", F.col("role").cast("string"), F.col("text").cast("string")]
+    content = F.xxhash64(F.isnull("role"), "role", "text").alias("content")
+    named = spread(messages.select(*columns)).withColumn("message", F.struct("turn", content))
+    return named.select(_key("message").alias("key"), "role", "text")
 
-    ``messages`` is the usual list of ``role, content``, and ``turns`` says where each came from. A
-    dialogue of over ``max_turns`` messages goes on in further parts, numbered from 0.
-    """
-    said = F.struct("role", F.col("text").alias("content")).alias("said")
-    part = F.floor(F.col("position") / max_turns).alias("part")
-    return (
-        turns.groupBy("conv_id", "dialogue_id", part)
-        .agg(
-            F.sort_array(F.collect_list(F.struct("position", "turn", said))).alias("ordered"),
-            F.count_if(F.col("linked_by") == "quote").alias("quote_links"),
-        )
-        .select(
-            "conv_id",
-            "dialogue_id",
-            "part",
-            F.col("ordered.turn").alias("turns"),
-            "quote_links",
-            F.col("ordered.said").alias("messages"),
-        )
+
+def _without_attributions() -> Column:
+    return F.regexp_replace(_unix_lines(), _ATTRIBUTION, "")
+
+
+def _unix_lines() -> Column:
+    text = F.replace(F.coalesce("text", F.lit("")), F.lit("\r\n"), F.lit("\n"))
+    return F.replace(text, F.lit("\r"), F.lit("\n"))
+
+
+def _may_quote() -> Column:
+    return F.col("text").contains(">")
+
+
+def _own_text() -> Column:
+    """The text without quotes, and without the empty lines that their removal piles up."""
+    unquoted = F.regexp_replace(_without_attributions(), _CODE_OR_QUOTE, "$1")
+    closed_up = F.when(_may_quote(), F.regexp_replace(unquoted, r"\n{3,}+", "\n\n"))
+    return F.btrim(F.coalesce(closed_up, _unix_lines()), F.lit(" \t\n"))
+
+
+def _parents(sent: DataFrame) -> DataFrame:
+    """``key, parent, is_quoted`` for each distinct message."""
+    keys = materialize(sent.select("key", _may_quote().alias("may_quote")).distinct())
+    order = Timeline.of(keys.select("key.*"), ["conv_id"], ["message"])
+    earlier = order.scan(before=previous("message")).rows.select(_key("message"), "before")
+    # Sentences matter only in the threads where something is quoted.
+    threads = materialize(keys.where("may_quote").select(F.struct("key.conv_id")).toDF("thread"))
+    relevant = lookup(
+        sent.withColumn("thread", F.struct("key.conv_id")), threads, ["thread"], "left_semi"
     )
+    sentences = passages(relevant.select("key.*", _without_attributions().alias("text")))
+    quoted = _quoted_parents(materialize(sentences))
+    linked = earlier.toDF("key", "before").join(quoted, "key", "left")
+    parent = F.coalesce("quoted", "before").alias("parent")
+    return linked.select("key", parent, F.isnotnull("quoted").alias("is_quoted"))
 
 
 def _key(message: str) -> Column:

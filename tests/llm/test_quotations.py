@@ -1,9 +1,12 @@
 """All messages here are made up for the tests."""
 
 import random
+import re
 import textwrap
+from collections import Counter, defaultdict
 from itertools import pairwise
 
+from pagetrail.llm import jobs
 from pagetrail.llm.quotations import format_chats, link_replies, passages
 from tests.comparing import tuples
 from tests.llm.samples import prose, with_clashing_columns
@@ -48,6 +51,50 @@ def test_each_rule_for_choosing_the_parent(spark):
     ]
 
 
+def test_code_and_the_authors_own_words_stay_while_true_headers_go(spark):
+    own = [
+        "That fails on my machine and it is not what you wrote:",
+        "On my machine, it is not what I wrote:",
+        "Try:\n>>> 1 + 1\n2\nor",
+        "```sh\ncat a \\\n> b\n```",
+    ]
+    headers = [
+        "On Mon, 3 Feb 2025 at 09:15, Kim van Dijk <kim@example.org> wrote:",
+        f"On 3 Feb 2025, {'Longname ' * 40}<kim@example.org> wrote:",
+        "kim_99 writes:",
+    ]
+    rows = [(n, 0, "user", f"{lead}\n> quoted\nEnd.") for n, lead in enumerate(own + headers)]
+    texts = [row[-1] for row in links(spark.createDataFrame(rows, SCHEMA))]
+    assert texts == [*(f"{lead}\nEnd." for lead in own), *["End."] * len(headers)]
+
+
+def test_parents_equal_a_plain_search_of_earlier_messages(spark):
+    chance, rows, expected = random.Random(2), [], []
+    pool = [prose(chance, 1) for _ in range(25)]
+    for thread in range(12):
+        writers = {}
+        for turn in range(15):
+            lines = [(chance.choice([0, 0, 1, 2]), chance.choice(pool)) for _ in range(4)]
+            rows.append((thread, turn, "user", "\n".join("> " * deep + s for deep, s in lines)))
+            letters = Counter()
+            for level, sentence in lines:
+                if level and sentence in writers:
+                    letters[level, writers[sentence]] += len(re.sub(r"\W", "", sentence))
+            claims = [(-level, count, writer) for (level, writer), count in letters.items()]
+            before = turn - 1 if turn else None
+            expected.append((thread, turn, max(claims)[2] if claims else before))
+            writers |= {sentence: turn for level, sentence in lines if not level}
+    assert [row[:3] for row in links(spark.createDataFrame(rows, SCHEMA))] == expected
+
+
+def test_conversations_without_quotes_come_back_as_they_were(spark, sample_dir):
+    expected, table = defaultdict(list), jobs.read(spark, sample_dir, "conversations")
+    for thread, _, role, text in tuples(table, "conv_id", "turn", "role", "text"):
+        expected[thread].append((role, text))
+    chats = jobs.threaded_chats(spark, sample_dir).collect()
+    assert sorted((chat.conv_id, chat.messages) for chat in chats) == list(expected.items())
+
+
 def test_odd_rows(spark):
     book = "\n".join(prose(random.Random(number), 2) for number in range(5000))
     rows = [(None, None, None, None), (None, 1, "a", book), (None, 1, "a", book)]
