@@ -1,15 +1,18 @@
 """Nearest neighbours by Euclidean distance, with a vantage-point tree in each shard.
 
 Vectors are hashed into shards of bounded size by their ids, so copies and dense regions spread
-evenly. Each shard meets the queries one bounded block at a time and returns its own best few.
+evenly. A shard is shuffled once and its tree is built once. All queries then stream past it, a
+bounded block at a time, and it returns its own best few for each.
 """
 
 import math
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, GroupedData, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pagetrail.llm.support.vectors import as_matrix, checked_vectors
@@ -17,10 +20,13 @@ from pagetrail.sources.scratch import materialize
 
 NEIGHBOURS = 10
 RELAXATION = 1.5
-SHARD_ROWS = 16_384
+# A shard's vectors in double precision. Building its tree takes about four times as much.
+SHARD_BYTES = 128 << 20
 LEAF_ROWS = 256
 
+_LEAST_SHARD_ROWS = 16_384
 _QUERIES_AT_ONCE = 2048
+_ARRIVAL = ("shard", "dimensions", "is_query")
 # Far more than the relative rounding error of a distance, so rounding never prunes a neighbour.
 _SLACK = 1e-9
 _NOBODY = np.iinfo(np.int64).max
@@ -32,7 +38,7 @@ def nearest_neighbours(
     candidates: DataFrame,
     k: int = NEIGHBOURS,
     relaxation: float = RELAXATION,
-    shard_rows: int = SHARD_ROWS,
+    shard_bytes: int = SHARD_BYTES,
     leaf_rows: int = LEAF_ROWS,
 ) -> DataFrame:
     """``query_id, rank, vec_id, score``: each query's ``k`` nearest found, ranked from 1.
@@ -42,8 +48,9 @@ def nearest_neighbours(
 
     A branch is skipped when ``relaxation`` times the least distance that it could hold exceeds the
     current k-th best. At 1 the search is exact. Above it, the distance at each rank is at most that
-    factor beyond the true one. Shards and query blocks hold about ``shard_rows`` vectors; the
-    shuffle shrinks as that grows, so raise it as far as a task's memory allows.
+    factor beyond the true one. Every shard gets a copy of the queries. So shards grow until those
+    copies are no more than the candidates, or they reach ``shard_bytes``; raise that as far as a
+    task's memory allows.
 
     Null ids take no part, nor do vectors that are null, zero, or hold null or non-finite numbers.
     A repeated id counts once. Only vectors of equal length are compared. A query with fewer than
@@ -54,35 +61,51 @@ def nearest_neighbours(
     queries, candidates = (
         materialize(checked_vectors(rows).dropna()) for rows in (queries, candidates)
     )
-    blocks, shards = (math.ceil(rows.count() / shard_rows) or 1 for rows in (queries, candidates))
-
-    def dealt(rows: DataFrame, own: str, parts: int, other: str, others: int) -> GroupedData:
-        return rows.select(
-            "*",
-            F.size("vector").alias("dimensions"),
-            F.pmod(F.xxhash64("vec_id"), F.lit(parts)).cast("int").alias(own),
-            F.explode(F.sequence(F.lit(0), F.lit(others - 1))).alias(other),
-        ).groupBy("dimensions", "shard", "block")
-
-    def search(shard: pa.Table, block: pa.Table) -> pa.Table:
-        if not len(shard) or not len(block):
-            return _FOUND.empty_table()
-        tree = VantageTree(shard["vec_id"].to_numpy(), as_matrix(shard["vector"]), leaf_rows)
-        parts = (block.slice(at, _QUERIES_AT_ONCE) for at in range(0, len(block), _QUERIES_AT_ONCE))
-        return pa.concat_tables(
-            Search(tree, part["vec_id"].to_numpy(), as_matrix(part["vector"]), k, relaxation).run()
-            for part in parts
-        )
-
+    rows, numbers = candidates.agg(F.count("*"), F.sum(F.size("vector"))).first()
+    worthwhile = min(rows / _LEAST_SHARD_ROWS, rows / max(queries.count(), 1))
+    shards = math.ceil(max(1, worthwhile, 8 * (numbers or 0) / shard_bytes))
+
+    def search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        trees = {}
+        for (shard, dimensions, is_query), blocks in groupby(_blocks(batches), _arrival):
+            if not is_query:
+                trees.clear()
+                points = _points(pa.Table.from_batches(blocks))
+                trees[shard, dimensions] = VantageTree(*points, leaf_rows)
+            elif tree := trees.get((shard, dimensions)):
+                for block in blocks:
+                    yield from Search(tree, *_points(block), k, relaxation).run().to_batches()
+
+    own_shard = F.pmod(F.xxhash64("vec_id"), F.lit(shards)).alias("shard")
+    every_shard = F.explode(F.sequence(F.lit(0), F.lit(shards - 1)))
     found = (
-        dealt(candidates, "shard", shards, "block", blocks)
-        .cogroup(dealt(queries, "block", blocks, "shard", shards))
-        .applyInArrow(search, "query_id bigint, vec_id bigint, score double")
+        candidates.select("*", own_shard, F.lit(0).alias("is_query"))
+        .union(queries.select("*", every_shard, F.lit(1)))
+        .withColumn("dimensions", F.size("vector"))
+        .repartition("shard")
+        .sortWithinPartitions(*_ARRIVAL)
+        .mapInArrow(search, "query_id bigint, vec_id bigint, score double")
     )
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
     return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
 
+def _blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in bounded blocks, within each of which ``_ARRIVAL`` is the same."""
+    for batch in batches:
+        changes = np.diff([batch[name].to_numpy() for name in _ARRIVAL]).any(axis=0)
+        cuts = {*range(0, len(batch), _QUERIES_AT_ONCE), *np.flatnonzero(changes) + 1, len(batch)}
+        yield from (batch[start:stop] for start, stop in pairwise(sorted(cuts)))
+
+
+def _arrival(block: pa.RecordBatch) -> tuple[int, ...]:
+    return tuple(block[name][0].as_py() for name in _ARRIVAL)
+
+
+def _points(rows: pa.Table | pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    return rows["vec_id"].to_numpy(), as_matrix(rows["vector"])
+
+
 @dataclass(frozen=True)
 class _Branch:
     """The points between ``nearest`` and ``farthest`` from the vantage point of the node above.

@@ -2,6 +2,7 @@ import math
 
 import numpy as np
 
+from pagetrail.llm import neighbours
 from pagetrail.llm.neighbours import RELAXATION, Search, VantageTree, nearest_neighbours
 from tests.comparing import tuples
 from tests.llm.samples import VECTORS, with_clashing_columns
@@ -21,10 +22,25 @@ def test_factor_one_is_exact_over_many_shards_with_ties_and_a_crowd_of_copies(sp
     points[::3] = points[0]
     table = spark.createDataFrame(list(enumerate(points.tolist())), VECTORS)
     queries = table.where("vec_id % 4 = 0")
-    found = nearest_neighbours(queries, table, relaxation=1, shard_rows=150, leaf_rows=12)
+    found = nearest_neighbours(queries, table, relaxation=1, shard_bytes=3600, leaf_rows=12)
     assert tuples(found) == brute_force(points, range(0, 900, 4), 10)
 
 
+def test_each_tree_is_built_once_however_many_blocks_of_queries_pass_it(spark, monkeypatch):
+    built, grow = spark.sparkContext.accumulator(0), VantageTree
+
+    def counting_tree(ids, *rest):
+        built.add(len(ids))
+        return grow(ids, *rest)
+
+    monkeypatch.setattr(neighbours, "VantageTree", counting_tree)
+    monkeypatch.setattr(neighbours, "_QUERIES_AT_ONCE", 40)
+    points = np.random.default_rng(3).normal(size=(600, 4))
+    table = spark.createDataFrame(list(enumerate(points.tolist())), VECTORS)
+    found = nearest_neighbours(table, table, k=2, relaxation=1, shard_bytes=3000)
+    assert tuples(found) == brute_force(points, range(600), 2) and built.value == 600
+
+
 def test_relaxing_saves_comparisons_and_keeps_its_promise():
     points = np.random.default_rng(2).normal(size=(6000, 6))
     ids, exact = np.arange(len(points)), brute_force(points, range(200), 10)
