@@ -74,8 +74,8 @@ def closest_draws(
 ) -> DataFrame:
     """``rates`` with the first ``attempt`` at drawing that brings each source near its target.
 
-    One set of draws is right only on average: where a few long documents hold much of a source,
-    it can miss by half. So one aggregation adds up several independent sets. A source uses the first
+    One set of draws is right only on average: where a few long documents hold much of a source, it
+    can miss by half. So one aggregation adds up several independent sets. A source uses the first
     that is within ``tolerance``, or else the closest. Mix with the same ``seed``.
 
     A large source keeps its first set, and with it each document's exact chance. In a source that

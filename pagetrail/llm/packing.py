@@ -105,8 +105,9 @@ def assemble_sequences(placed: DataFrame, pad_id: int, window: int = WINDOW) ->
     """``sequence_id, tokens, offsets, ids`` from placed pieces that still have their ``ids``.
 
     ``offsets`` are where the pieces start, for attention masks. ``ids`` is padded to ``window``
-    with ``pad_id``, unless its number of ``tokens`` is a power of two. A sequence with a piece whose
-    ``ids`` are null has null ``ids``. Other columns are ignored, and no pieces give no sequences.
+    with ``pad_id``, unless its number of ``tokens`` is a power of two. A sequence with a piece
+    whose ``ids`` are null has null ``ids``. Other columns are ignored, and no pieces give no
+    sequences.
     """
     pieces = F.sort_array(F.collect_list(F.struct("offset", "ids"))).alias("pieces")
     tokens = F.col("tokens")

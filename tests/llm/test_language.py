@@ -62,8 +62,8 @@ def test_odd_rows_and_a_long_text_that_changes_language(spark, model):
 def test_three_hundred_languages_are_told_apart(spark):
     # Each made-up language has two characters of its own.
     rows = [
-        (3 * number + extra, chr(0x4E00 + number) * (1 + extra) + chr(0x5E00 + number), f"l{number}")
-        for number in range(300)
+        (3 * n + extra, chr(0x4E00 + n) * (1 + extra) + chr(0x5E00 + n), f"l{n}")
+        for n in range(300)
         for extra in range(3)
     ]
     docs = spark.createDataFrame(rows, SCHEMA).coalesce(1)

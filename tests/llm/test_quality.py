@@ -67,7 +67,7 @@ def test_close_and_extreme_strengths_are_ranked_and_scored_exactly(spark):
 
 
 def plain_statistics(text: str) -> list[float]:
-    """For a text whose words are one space apart, except that no pair repeats across lines."""
+    """Right for texts in which equal pairs of words have equal white space between them."""
     words, lines = text.split(), [line for line in text.split("\n") if line]
     pairs, visible = list(pairwise(words)), len("".join(words))
     letters, digits = sum(map(str.isalpha, text)), sum(map(str.isdigit, text))
@@ -85,7 +85,9 @@ def plain_statistics(text: str) -> list[float]:
         math.log1p(len(words)),
         letters / len(words),
         math.log1p(len(words) / len(lines)),
-        *(part / visible for part in (letters, digits, visible - letters - digits - stops - pauses)),
+        letters / visible,
+        digits / visible,
+        (visible - letters - digits - stops - pauses) / visible,
         sum(map(str.isupper, text)) / letters,
         *(count / len(words) for count in per_word),
         1 - len(set(lines)) / len(lines),
