@@ -36,7 +36,7 @@ COMMON_LINKS = 500_000
 _ALIGNED = "doc_id bigint, ids_a array<int>, ids_b array<int>, groups string, links array<bigint>"
 _ID_BITS = 32
 # Large batches share more of their words, and small ones are aligned within the processor's cache.
-_BYTES_TOKENISED_AT_ONCE = 4 << 20
+_BYTES_TOKENISED_AT_ONCE = 2 << 20
 _BYTES_ALIGNED_AT_ONCE = 1 << 17
 _WORDS_PER_CALL = 4096
 _SPACE_AFTER_WORD = re.compile(r" (?<=\S )(?!\Z)")
@@ -67,6 +67,8 @@ def align_tokens(docs: DataFrame, path_a: str, path_b: str) -> DataFrame:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         for batch in in_slices(batches, _BYTES_TOKENISED_AT_ONCE):
             batch = batch.append_column("ids", _ids_by_word(shared.value, batch["text"]))
+            # Arrow would otherwise hold on to its peak for as long as the worker lives.
+            pa.default_memory_pool().release_unused()
             for some in in_slices([batch], _BYTES_ALIGNED_AT_ONCE):
                 yield _aligned(shared.value, some)
 

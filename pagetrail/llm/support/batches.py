@@ -24,6 +24,7 @@ def use_small_batches(spark: SparkSession) -> None:
 def in_slices(batches: Iterable[pa.RecordBatch], text_bytes: int) -> Iterator[pa.RecordBatch]:
     """The same rows in batches of about so many bytes of ``text``. No row is cut."""
     for batch in batches:
-        parts = np.cumsum(pc.binary_length(batch["text"]).to_numpy()) // text_bytes
+        lengths = pc.binary_length(batch["text"]).to_numpy()
+        parts = (lengths.cumsum() - lengths) // text_bytes
         _, starts, sizes = np.unique(parts, return_index=True, return_counts=True)
         yield from map(batch.slice, starts, sizes)

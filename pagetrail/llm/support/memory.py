@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-_MOST_BYTES = 64 << 20
+_MOST_BYTES = 40 << 20
 
 
 def empty_memory(kind: pa.DataType) -> SimpleNamespace:
