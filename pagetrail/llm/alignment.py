@@ -108,7 +108,7 @@ def link_counts(aligned: DataFrame) -> DataFrame:
 def with_link_support(
     aligned: DataFrame, counts: DataFrame, common_links: int = COMMON_LINKS
 ) -> DataFrame:
-    """The stored ``aligned`` rows with ``n_links``, ``n_best`` and ``count_sum`` for ``links``.
+    """The stored ``aligned`` rows, with ``n_links, n_best, count_sum`` in place of ``links``.
 
     ``n_best`` is the number of a row's links that ``counts`` marks as best, and ``count_sum`` adds
     up their counts. All three are 0 without links, and a link that ``counts`` lacks adds nothing.

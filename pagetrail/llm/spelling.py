@@ -206,12 +206,14 @@ def _decompose(words: DataFrame, dictionary: dict[str, int], grams: Grams) -> Da
         letters, longest = reduce(xor, [1 << ord(letter) % 63 for letter in word], 0), None
         for size in (len(word), len(word) - 1):
             # Two grams must fit side by side, or one edit could affect them all.
-            if longest != (longest := min(grams.longest, size // 2 + 1)):
+            fitting = min(grams.longest, size // 2 + 1)
+            if fitting != longest:
+                longest = fitting
                 own = variable_grams(f"{_START}{word}{_END}", shared.value, grams.shortest, longest)
                 codes = [zlib.crc32(gram.encode()) >> 1 for gram in own]
                 summary = letters, sum({1 << code % 63 for code in codes}), most_affected(own)
                 indexed, left, right = _list_offsets(own, longest, shared.value)
-            # A gram keeps its offset from the end of the word that the edit does not lie towards.
+            # A deletion shifts the grams after it, but not those before it.
             probes = [(left, codes[left]), (right + size - len(word), codes[right])]
             entries = [(at, codes[at]) for at in indexed] if size == len(word) else []
             yield word, n, size, *summary, entries, probes
