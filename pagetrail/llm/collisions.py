@@ -6,8 +6,13 @@ collide often enough are verified by their exact cosine. That count is derived f
 that is asked for.
 
 A window holds a fixed share of the vectors that it is laid over, so counting across a whole table
-would be quadratic. Vectors are therefore routed, several times over, to cells by the signs of
-further projections, and tasks sort and count within cells. The recall covers both steps.
+would be quadratic. It is done in two steps, and the recall covers both:
+
+1. Ids with rounded projections are routed to cells, where collisions join them into groups of
+   *suspects* (see :mod:`~pagetrail.llm.support.sketches`). No vector travels.
+2. Only the suspects' vectors are fetched. Each goes to one task with the rest of its group, for
+   sorting, counting and verifying. Those of a group that is too large for a task are routed,
+   several times over, to cells by the signs of further projections.
 
 No projection parts a crowd of near copies. But vectors within half the linking angle of one centre
 are all linked, by the triangle inequality. The members of such a clique are counted, and their
@@ -15,7 +20,7 @@ collisions are sought only with the vectors outside it.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -26,10 +31,17 @@ from pyspark.sql import functions as F
 
 from pagetrail.llm.support.components import connected_components, unite
 from pagetrail.llm.support.rows import uniform
+from pagetrail.llm.support.sketches import (
+    Screen,
+    halvings,
+    same_sign_chance,
+    sure_hits,
+    tries_needed,
+)
 from pagetrail.llm.support.tiles import TILE, Tiling
-from pagetrail.llm.support.vectors import as_matrix, checked_vectors
+from pagetrail.llm.support.vectors import as_matrix, counted_vectors, random_lines, unit
 from pagetrail.plans.joins import lookup, salted_lookup
-from pagetrail.sources.scratch import materialize
+from pagetrail.sources.scratch import distil, materialize
 
 MIN_COSINE = 0.95
 RECALL = 0.999
@@ -39,6 +51,8 @@ CELL_ROWS = 1024
 # A window reaches this many times the largest linked distance to either side.
 _WINDOW_REACH = 1.75
 _PROBES_AT_ONCE = 128
+# Small groups are verified together, about this many suspects at a time.
+_BUNDLE_ROWS = 256
 # This many of the largest crowds get a centre, each from about so many of its members. Both change
 # only the cost: whatever lies in no clique is compared in full.
 _MOST_CLIQUES = 256
@@ -64,21 +78,11 @@ class Calibration:
         cls, vectors: int, min_cosine: float, recall: float, projections: int, cell_rows: int
     ) -> "Calibration":
         """Routing and counting may each lose half of the share that ``recall`` leaves."""
-        if not (0 < min_cosine < 1 and 0 < recall < 1 and 0 < projections < 256):
-            raise ValueError("min_cosine and recall must be in (0, 1), and projections 1 to 255.")
-        allowed = (1 - recall) / 2
-        sign_bits = math.ceil(math.log2(max(1, vectors / cell_rows)))
-        same_cell = (1 - math.acos(min_cosine) / math.pi) ** sign_bits
-        routes = math.ceil(math.log(allowed) / math.log1p(-same_cell)) if sign_bits else 1
-
+        loss, sign_bits = (1 - recall) / 2, halvings(vectors, cell_rows)
+        routes = tries_needed(same_sign_chance(min_cosine) ** sign_bits, loss)
         # On a Gaussian line, the gap between two vectors is normal with their distance as its
         # standard deviation. So the number of collisions is binomial.
-        hit = math.erf(_WINDOW_REACH / math.sqrt(2))
-        chances = [
-            math.comb(projections, hits) * hit**hits * (1 - hit) ** (projections - hits)
-            for hits in range(projections + 1)
-        ]
-        min_collisions = int(np.cumsum(chances).searchsorted(allowed, side="right"))
+        min_collisions = sure_hits(projections, math.erf(_WINDOW_REACH / math.sqrt(2)), loss)
         half_window = _WINDOW_REACH * math.sqrt(2 - 2 * min_cosine)
         return cls(min_cosine, routes, sign_bits, projections, half_window, min_collisions)
 
@@ -102,40 +106,34 @@ def embedding_groups(
 
     Copies are reduced to one weighted point, and links are counted where they are found. A large
     group of near copies is tiled over many tasks and never leaves them as pairs. It takes linear
-    time as far as it forms a clique, and otherwise quadratic time.
+    time as far as it forms a clique, and otherwise quadratic time. ``embeddings`` is read several
+    times, so give it a stored table.
     """
-    vectors = materialize(checked_vectors(embeddings))
-    plan = Calibration.of(vectors.count(), min_cosine, recall, projections, cell_rows)
-
-    @F.arrow_udf("array<bigint>")
-    def cells(rows: pa.Array) -> pa.Array:
-        return _cells(rows, plan)
-
-    points = materialize(
-        vectors.dropna()
-        .groupBy("vector")
-        .agg(F.min("vec_id").alias("node"), F.count("*").alias("copies"))
-        .withColumn("cells", cells("vector"))
-    )
-    tiling = Tiling.of(_on_routes(points), _CELL, "node", 2 * cell_rows)
-    points = _with_cliques(points, _crowd_centres(points, tiling), min_cosine)
-    found = materialize(
-        tiling.tiles(_on_routes(points), group="clique")
-        .groupBy(*_CELL, *TILE)
-        .applyInArrow(lambda tile: _tile_links(tile, plan), _FOUND)
-        .unionByName(_clique_links(points))
-    )
-    degrees = found.groupBy("node").agg(F.sum("links").alias("links"))
-    summary = lookup(points, degrees, ["node"], "left").fillna({"links": 0})
-    summary = lookup(summary, connected_components(found), ["node"], "left").select(
-        "vector",
-        (F.col("links") + F.col("copies") - 1).alias("n_links"),
-        F.coalesce("root", "node").alias("component_id"),
-    )
-    linked, component = summary.where("n_links > 0"), F.coalesce("component_id", "vec_id")
-    return salted_lookup(vectors, linked, ["vector"], "vec_id", "left").select(
+    if not (0 < min_cosine < 1 and 0 < recall < 1 and 0 < projections < 256):
+        raise ValueError("min_cosine and recall must be in (0, 1), and projections 1 to 255.")
+    (vectors, count), loss = counted_vectors(embeddings), (1 - recall) / 2
+    screen = Screen.of(count, min_cosine, loss, cell_rows)
+    sketched = distil(lambda: _with_copies(materialize(screen.sketched(vectors.dropna()))))
+
+    def calibrated(routed: int) -> Calibration:
+        return Calibration.of(routed, min_cosine, 1 - loss, projections, cell_rows)
+
+    def linked_points() -> DataFrame:
+        points, by_node = sketched.where("vec_id = node"), vectors.toDF("node", "vector")
+        centres = _crowd_centres(points.withColumn("home", screen.home), by_node, 2 * cell_rows)
+        points = _with_cliques(points, by_node, centres, min_cosine)
+        suspects = _suspects(points, screen.groups(points), 2 * cell_rows)
+        verified = _verified_links(suspects, by_node, calibrated, 2 * cell_rows)
+        found = materialize(verified.union(_clique_links(points)).union(_copy_links(points)))
+        degrees = found.groupBy("node").agg(F.sum("links").alias("links"))
+        return lookup(degrees, connected_components(found), ["node"], "left")
+
+    ids = sketched.select("vec_id", "node")
+    linked = salted_lookup(ids, distil(linked_points), ["node"], "vec_id")
+    component = F.coalesce("root", "node", "vec_id")
+    return lookup(vectors.select("vec_id"), linked, ["vec_id"], "left").select(
         "vec_id",
-        F.coalesce("n_links", F.lit(0)).alias("n_links"),
+        F.coalesce("links", F.lit(0)).alias("n_links"),
         component.alias("component_id"),
         (component == F.col("vec_id")).alias("kept"),
     )
@@ -145,7 +143,7 @@ def collision_candidates(
     probes: np.ndarray, points: np.ndarray, plan: Calibration
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """The pairs of row numbers of two sets of unit vectors that collide often enough."""
-    lines = _lines(points.shape[1], plan.projections, purpose=0)
+    lines = random_lines(points.shape[1], plan.projections, purpose=0)
     centres, positions = lines @ probes.T, lines @ points.T
     order = np.argsort(positions, axis=1)
     rank_type = np.uint16 if len(points) < 2**15 else np.uint32
@@ -165,14 +163,55 @@ def collision_candidates(
         yield start + passing // len(points), passing % len(points)
 
 
-def _lines(dimensions: int, count: int, purpose: int) -> np.ndarray:
-    """Gaussian directions that every task draws alike."""
-    return np.random.default_rng([_SEED, purpose]).standard_normal((count, dimensions))
+def _with_copies(sketched: DataFrame) -> DataFrame:
+    """In place of ``digest``: ``node``, the smallest id with it, and the number of ``copies``."""
+    copied = sketched.groupBy("digest").agg(F.min("vec_id").alias("node"), F.count("*").alias("n"))
+    return salted_lookup(sketched, copied.where("n > 1"), ["digest"], "vec_id", "left").select(
+        "vec_id",
+        F.coalesce("node", "vec_id").alias("node"),
+        F.coalesce("n", F.lit(1)).alias("copies"),
+        "sketch",
+        "addresses",
+    )
+
+
+def _suspects(points: DataFrame, groups: DataFrame, task_rows: int) -> DataFrame:
+    """``node, copies, clique, group, is_large`` for the groups that are not just one clique."""
+    members = materialize(lookup(points.select("node", "copies", "clique"), groups, ["node"]))
+    is_clique = (F.count("clique") == F.count("*")) & (F.min("clique") == F.max("clique"))
+    kinds = members.groupBy("group").agg(
+        is_clique.alias("is_clique"), (F.count("*") > task_rows).alias("is_large")
+    )
+    doubtful = kinds.where("NOT is_clique").drop("is_clique")
+    return materialize(salted_lookup(members, doubtful, ["group"], "node"))
+
 
+def _verified_links(
+    suspects: DataFrame,
+    vectors: DataFrame,
+    calibrated: Callable[[int], Calibration],
+    task_rows: int,
+) -> DataFrame:
+    """``node, links, root`` of the suspects. A bundle of small groups is a cell on one route."""
+    routed, bundled = suspects.agg(F.count_if("is_large"), F.count_if(~F.col("is_large"))).first()
+    plan = calibrated(routed)
 
-def _unit(vectors: np.ndarray) -> np.ndarray:
-    scaled = vectors / np.abs(vectors).max(axis=1, keepdims=True)
-    return scaled / np.linalg.norm(scaled, axis=1, keepdims=True)
+    @F.arrow_udf("array<bigint>")
+    def cells(rows: pa.Array) -> pa.Array:
+        return _cells(rows, plan)
+
+    fetched = suspects.join(vectors, "node")
+    if routed:
+        fetched = materialize(fetched)
+    # Cells of signs are never negative.
+    bundle = -1 - F.pmod(F.xxhash64("group"), F.lit(bundled // _BUNDLE_ROWS + 1))
+    small = _on_routes(fetched.where("NOT is_large").withColumn("cells", F.array(bundle)))
+    tiles = Tiling(_CELL, "node", task_rows, crowded=None).tiles(small)
+    if routed:
+        placed = materialize(fetched.where("is_large").withColumn("cells", cells("vector")))
+        large = _on_routes(placed)
+        tiles = tiles.unionByName(Tiling.of(large, _CELL, "node", task_rows).tiles(large, "clique"))
+    return tiles.groupBy(*_CELL, *TILE).applyInArrow(lambda tile: _tile_links(tile, plan), _FOUND)
 
 
 def _cells(rows: pa.ListArray, plan: Calibration) -> pa.ListArray:
@@ -180,8 +219,8 @@ def _cells(rows: pa.ListArray, plan: Calibration) -> pa.ListArray:
     lengths = pc.list_value_length(rows).to_numpy().astype(np.int64)
     cells = np.repeat(lengths[:, None] << plan.sign_bits, plan.routes, axis=1)
     for length in np.unique(lengths):
-        vectors = _unit(as_matrix(rows.filter(lengths == length)))
-        signs = vectors @ _lines(length, plan.routes * plan.sign_bits, purpose=1).T > 0
+        vectors = unit(as_matrix(rows.filter(lengths == length)))
+        signs = vectors @ random_lines(length, plan.routes * plan.sign_bits, purpose=1).T > 0
         bits = signs.reshape(len(vectors), plan.routes, plan.sign_bits)
         cells[lengths == length] += bits @ 2 ** np.arange(plan.sign_bits)
     offsets = np.arange(len(rows) + 1, dtype=np.int32) * plan.routes
@@ -192,27 +231,32 @@ def _on_routes(points: DataFrame) -> DataFrame:
     return points.select("*", F.posexplode("cells").alias(*_CELL))
 
 
-def _crowd_centres(points: DataFrame, tiling: Tiling) -> list[list[float]]:
-    """The median directions of the first route's most crowded cells, largest first."""
-    if tiling.crowded is None:
-        return []
+def _crowd_centres(points: DataFrame, vectors: DataFrame, crowd_rows: int) -> list[list[float]]:
+    """The median directions of the most crowded values of ``home``, largest first."""
 
     def centre(members: pa.Table) -> pa.Table:
-        median = np.median(_unit(as_matrix(members["vector"])), axis=0)
-        return members.select(["cell", "cell_rows"])[:1].append_column("centre", pa.array([median]))
+        median = np.median(unit(as_matrix(members["vector"])), axis=0)
+        return members.select(["home", "count"])[:1].append_column("centre", pa.array([median]))
 
-    by_size = (F.desc("cell_rows"), "cell")
-    largest = tiling.crowded.where("route = 0").orderBy(*by_size).limit(_MOST_CLIQUES)
+    by_size = (F.desc("count"), "home")
+    crowded = points.groupBy("home").count().where(F.col("count") > crowd_rows)
+    largest = crowded.orderBy(*by_size).limit(_MOST_CLIQUES).toArrow()
+    if not len(largest):
+        return []
+    homes = F.broadcast(points.sparkSession.createDataFrame(largest))
+    drawn = uniform(_SEED, "node") * F.col("count") < _ROWS_PER_CENTRE
+    sample = points.select("node", "home").join(homes, "home").where(drawn)
     centres = (
-        points.join(F.broadcast(largest), F.col("cells")[0] == F.col("cell"))
-        .where(uniform(_SEED, "node") * F.col("cell_rows") < _ROWS_PER_CENTRE)
-        .groupBy("cell")
-        .applyInArrow(centre, "cell bigint, cell_rows bigint, centre array<double>")
+        vectors.join(F.broadcast(sample), "node")
+        .groupBy("home")
+        .applyInArrow(centre, "home bigint, count bigint, centre array<double>")
     )
     return [row.centre for row in centres.orderBy(*by_size).take(_MOST_CLIQUES)]
 
 
-def _with_cliques(points: DataFrame, centres: list[list[float]], min_cosine: float) -> DataFrame:
+def _with_cliques(
+    points: DataFrame, vectors: DataFrame, centres: list[list[float]], min_cosine: float
+) -> DataFrame:
     """Add ``clique``: the number of the first centre within half the linking angle, or null."""
     if not centres:
         return points.withColumn("clique", F.lit(None).cast("long"))
@@ -226,12 +270,19 @@ def _with_cliques(points: DataFrame, centres: list[list[float]], min_cosine: flo
         for length in np.intersect1d(lengths, centre_lengths):
             numbers, fitting = np.flatnonzero(length == centre_lengths), lengths == length
             axes = np.array([centres[number] for number in numbers])
-            products = _unit(as_matrix(rows.filter(fitting))) @ axes.T
+            products = unit(as_matrix(rows.filter(fitting))) @ axes.T
             inside = products > half_angle_cosine * np.linalg.norm(axes, axis=1)
             chosen[fitting] = np.where(inside.any(axis=1), numbers[inside.argmax(axis=1)], -1)
         return pa.array(chosen, mask=chosen < 0)
 
-    return materialize(points.withColumn("clique", clique("vector")))
+    members = materialize(vectors.dropna().select("node", clique("vector").alias("clique")))
+    return materialize(lookup(points, members.dropna(), ["node"], "left"))
+
+
+def _copy_links(points: DataFrame) -> DataFrame:
+    """``node, links, root`` for the links of each vector with its own copies."""
+    links = (F.col("copies") - 1).alias("links")
+    return points.where("copies > 1").select("node", links, F.col("node").alias("root"))
 
 
 def _clique_links(points: DataFrame) -> DataFrame:
@@ -249,7 +300,7 @@ def _tile_links(tile: pa.Table, plan: Calibration) -> pa.Table:
     tile = tile.sort_by("node")
     nodes, copies, is_high = (tile[name].to_numpy() for name in ("node", "copies", "is_high"))
     route, low_block, high_block = (tile[name][0].as_py() for name in ("route", *TILE))
-    vectors = _unit(as_matrix(tile["vector"]))
+    vectors = unit(as_matrix(tile["vector"]))
     earlier_routes = as_matrix(tile["cells"], np.int64).T[:route]
     cliques = tile["clique"].fill_null(-1).to_numpy()
     probes = np.flatnonzero(~is_high)

@@ -6,6 +6,10 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pagetrail.sources.scratch import materialize
+
+_SEED = 9
+
 
 def checked_vectors(embeddings: DataFrame) -> DataFrame:
     """One row ``vec_id, vector`` for each distinct non-null ``vec_id``.
@@ -13,18 +17,37 @@ def checked_vectors(embeddings: DataFrame) -> DataFrame:
     ``vector`` is null if the ``embedding`` is null, empty or zero, or has a null or non-finite
     component. An id with several usable embeddings gets the one that sorts first.
     """
-    finite = F.forall("embedding", lambda x: x.isNotNull() & (F.abs(x) < float("inf")))
-    usable = finite & F.exists("embedding", lambda x: x != 0)
-    return (
-        embeddings.select(
-            F.col("vec_id").cast("long"), F.when(usable, F.col("embedding")).alias("vector")
-        )
-        .dropna(subset=["vec_id"])
-        .groupBy("vec_id")
-        .agg(F.min("vector").alias("vector"))
-    )
+    return _checked_rows(embeddings).groupBy("vec_id").agg(F.min("vector").alias("vector"))
+
+
+def counted_vectors(embeddings: DataFrame) -> tuple[DataFrame, int]:
+    """:func:`checked_vectors` for reading several times, and their number.
+
+    Unless an id repeats, they are read where they lie and only the ids are shuffled.
+    """
+    rows = _checked_rows(embeddings)
+    count, distinct = rows.agg(F.count("vec_id"), F.count_distinct("vec_id")).first()
+    return rows if count == distinct else materialize(checked_vectors(embeddings)), distinct
 
 
 def as_matrix(lists: pa.ChunkedArray, dtype: type = np.float64) -> np.ndarray:
     """One or more lists of equal length as the rows of a matrix."""
     return pc.list_flatten(lists).to_numpy().astype(dtype).reshape(len(lists), -1)
+
+
+def unit(vectors: np.ndarray) -> np.ndarray:
+    """The rows scaled to length 1, however large or small their numbers are."""
+    scaled = vectors / np.abs(vectors).max(axis=1, keepdims=True)
+    return scaled / np.linalg.norm(scaled, axis=1, keepdims=True)
+
+
+def random_lines(dimensions: int, count: int, purpose: int) -> np.ndarray:
+    """Gaussian directions that every task draws alike, and independently for each purpose."""
+    return np.random.default_rng([_SEED, purpose]).standard_normal((count, dimensions))
+
+
+def _checked_rows(embeddings: DataFrame) -> DataFrame:
+    finite = F.forall("embedding", lambda x: x.isNotNull() & (F.abs(x) < float("inf")))
+    usable = finite & F.exists("embedding", lambda x: x != 0)
+    vector = F.when(usable, F.col("embedding")).alias("vector")
+    return embeddings.select(F.col("vec_id").cast("long"), vector).dropna(subset=["vec_id"])
