@@ -5,13 +5,14 @@ Table ``name`` is ``<data_dir>/<name>.parquet``: one Parquet file or a folder of
 
 from collections.abc import Collection
 from concurrent.futures import ThreadPoolExecutor
+from secrets import randbits
 from urllib.parse import unquote
 
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from pagetrail.plans.sizes import estimated_bytes
 from pagetrail.sources.folders import Folder
@@ -20,6 +21,8 @@ from pagetrail.sources.schemas import SCHEMAS
 # Spark would silently skip files that are a week older than the newest one it has seen.
 _ANY_FILE_AGE = "3650000d"
 _FILES_AT_ONCE = 16
+# Under this key, a field's metadata holds what Spark reads from a file that lacks the column.
+_DEFAULT = "EXISTS_DEFAULT"
 
 # For each table, the files that last passed the schema check, and their total size.
 _passed: dict[str, tuple[frozenset[str], int]] = {}
@@ -58,18 +61,51 @@ def read_table(spark: SparkSession, data_dir: str, name: str, nested: bool = Fal
 
 
 def stream_table(
-    spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    name: str,
+    files_per_batch: int | None = None,
+    guarded: bool = False,
 ) -> DataFrame:
     """The table's files as a stream, oldest first, including those that arrive later.
 
     No file is too old to be read. By default a batch takes all the files that are there.
+
+    If ``guarded``, a task fails when it uses a column that its file lacks, so no sink can commit
+    the nulls that Spark would read. Each column of a simple type gets a random default, which only
+    such a file yields. Should a true value ever equal it, the next run draws another.
     """
     schema = read_table(spark, data_dir, name, nested=True).schema
+    if guarded:
+        schema = StructType(list(map(_with_random_default, schema)))
     reader = spark.readStream.schema(schema).option("maxFileAge", _ANY_FILE_AGE)
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # The file source refuses the plain path of a single file, but takes a pattern for either kind.
-    return reader.option("recursiveFileLookup", True).parquet(f"{data_dir}/{{{name}.parquet}}")
+    rows = reader.option("recursiveFileLookup", True).parquet(f"{data_dir}/{{{name}.parquet}}")
+    return rows.select(*map(_unless_default, schema)) if guarded else rows
+
+
+def _with_random_default(field: StructField) -> StructField:
+    literals = {
+        "int": f"{-randbits(31)}",
+        "bigint": f"{-randbits(63)}L",
+        "double": f"{-randbits(53)}D",
+        "string": f"'{randbits(128):x}'",
+        "timestamp": f"TIMESTAMP '{9000 + randbits(9)}-01-01 00:00:00.{randbits(19):06}Z'",
+    }
+    if (default := literals.get(field.dataType.simpleString())) is None:
+        return field
+    return StructField(field.name, field.dataType, metadata={_DEFAULT: default})
+
+
+def _unless_default(field: StructField) -> Column:
+    value = F.col(field.name)
+    if _DEFAULT not in field.metadata:
+        return value
+    failure = F.raise_error(F.lit(f"An arriving file lacks the column {field.name}."))
+    is_default = value == F.expr(field.metadata[_DEFAULT])
+    return F.when(is_default, failure).otherwise(value).alias(field.name)
 
 
 def _check_files(spark: SparkSession, name: str, path: str, files: Collection[str]) -> None:

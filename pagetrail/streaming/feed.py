@@ -34,8 +34,10 @@ class Feed:
     complete: bool = True
     poll_seconds: int | None = None
 
-    def read(self, spark: SparkSession, data_dir: str, table: str) -> "Stream":
-        rows = stream_table(spark, data_dir, table, self.files_per_batch)
+    def read(
+        self, spark: SparkSession, data_dir: str, table: str, guarded: bool = False
+    ) -> "Stream":
+        rows = stream_table(spark, data_dir, table, self.files_per_batch, guarded)
         return Stream(self, rows, lambda: read_table(spark, data_dir, table, nested=True))
 
     @property
@@ -64,13 +66,17 @@ class Stream:
         """Append each row once to ``table`` through Spark's file sink, and return that table.
 
         The sink logs the files of each committed batch, and Spark's readers see only those. It
-        offers no step before a commit, so a polling run checks new files beside the query.
+        offers no step before a commit, so read the stream ``guarded`` to keep out the rows of a
+        file that lacks a column. The check beside the query then names the file.
         """
         path = (folder / table).path
         query = self._start(self.rows.writeStream.format("parquet").option("path", path), folder)
         try:
             while query.awaitTermination(self.feed.poll_seconds) is False:
                 self.stored()
+        except StreamingQueryException:
+            self.stored()
+            raise
         finally:
             query.stop()
         return folder.spark.read.schema(self.rows.schema).parquet(path)

@@ -128,6 +128,27 @@ def test_a_polling_file_sink_stops_at_a_file_without_a_column(spark, tmp_path):
         stream.append_to(Folder(spark, str(tmp_path / "out")), "copy")
 
 
+@pytest.mark.parametrize("column", ["scroll_y", "action", "layout_id"])
+def test_a_file_that_slips_in_without_a_column_commits_nothing_until_it_is_mended(
+    spark, tmp_path, column
+):
+    job, out_dir = streaming.stream_interval_match, tmp_path / "out"
+    data_dir = write_tables(tmp_path / "in", sections=[(1, 0, "home", 0.0, 99.0)])
+    whole = arrow_table("interactions", [scroll(1, 5.0), scroll(2, None)])
+    arrival, tag = f"{data_dir}/interactions.parquet/broken.parquet", scrolls.tag_scrolls
+
+    def tag_after_an_arrival(log, spans):
+        pq.write_table(whole.drop_columns(column), arrival)
+        return tag(log, spans)
+
+    with patch.object(scrolls, "tag_scrolls", tag_after_an_arrival):
+        with pytest.raises(SchemaMismatch, match=f"broken.parquet: column {column} is missing"):
+            job(spark, data_dir, out_dir)
+    assert not [*out_dir.glob("*/commits/0"), *out_dir.glob("*/_spark_metadata/0")]
+    pq.write_table(whole, arrival)
+    assert tuples(job(spark, data_dir, out_dir), "event_id", "section_ord") == [(1, 0), (2, -1)]
+
+
 def test_a_batch_of_one_visit_rewrites_one_bucket_of_each_state(spark, tmp_path):
     first = [event(n, "menu_open", 0, visitor_id=n) for n in range(200)]
     saved_state = [(n, "saved-theme", "dark") for n in range(200)]
