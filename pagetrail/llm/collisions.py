@@ -112,24 +112,24 @@ def embedding_groups(
     if not (0 < min_cosine < 1 and 0 < recall < 1 and 0 < projections < 256):
         raise ValueError("min_cosine and recall must be in (0, 1), and projections 1 to 255.")
     (vectors, count), loss = counted_vectors(embeddings), (1 - recall) / 2
-    screen = Screen.of(count, min_cosine, loss, cell_rows)
-    sketched = distil(lambda: _with_copies(materialize(screen.sketched(vectors.dropna()))))
+    screen, usable = Screen.of(count, min_cosine, loss, cell_rows), vectors.dropna()
+    ids = materialize(screen.sketched(usable).select("vec_id", "digest", screen.home.alias("home")))
 
     def calibrated(routed: int) -> Calibration:
         return Calibration.of(routed, min_cosine, 1 - loss, projections, cell_rows)
 
     def linked_points() -> DataFrame:
-        points, by_node = sketched.where("vec_id = node"), vectors.toDF("node", "vector")
-        centres = _crowd_centres(points.withColumn("home", screen.home), by_node, 2 * cell_rows)
-        points = _with_cliques(points, by_node, centres, min_cosine)
+        centres = _crowd_centres(ids, usable, 2 * cell_rows)
+        points = _points(screen.sketched(_with_cliques(usable, centres, min_cosine)))
         suspects = _suspects(points, screen.groups(points), 2 * cell_rows)
+        by_node = usable.withColumnRenamed("vec_id", "node")
         verified = _verified_links(suspects, by_node, calibrated, 2 * cell_rows)
         found = materialize(verified.union(_clique_links(points)).union(_copy_links(points)))
         degrees = found.groupBy("node").agg(F.sum("links").alias("links"))
-        return lookup(degrees, connected_components(found), ["node"], "left")
+        rooted = degrees.join(connected_components(found), "node", "left")
+        return rooted.join(points.select("node", "digest"), "node")
 
-    ids = sketched.select("vec_id", "node")
-    linked = salted_lookup(ids, distil(linked_points), ["node"], "vec_id")
+    linked = salted_lookup(ids, distil(linked_points), ["digest"], "vec_id")
     component = F.coalesce("root", "node", "vec_id")
     return lookup(vectors.select("vec_id"), linked, ["vec_id"], "left").select(
         "vec_id",
@@ -163,16 +163,11 @@ def collision_candidates(
         yield start + passing // len(points), passing % len(points)
 
 
-def _with_copies(sketched: DataFrame) -> DataFrame:
-    """In place of ``digest``: ``node``, the smallest id with it, and the number of ``copies``."""
-    copied = sketched.groupBy("digest").agg(F.min("vec_id").alias("node"), F.count("*").alias("n"))
-    return salted_lookup(sketched, copied.where("n > 1"), ["digest"], "vec_id", "left").select(
-        "vec_id",
-        F.coalesce("node", "vec_id").alias("node"),
-        F.coalesce("n", F.lit(1)).alias("copies"),
-        "sketch",
-        "addresses",
-    )
+def _points(sketched: DataFrame) -> DataFrame:
+    """A stored row per distinct vector, with its smallest id as ``node``, and its ``copies``."""
+    shared = (F.first(name).alias(name) for name in ("clique", "sketch", "addresses"))
+    node, copies = F.min("vec_id").alias("node"), F.count("*").alias("copies")
+    return materialize(sketched.groupBy("digest").agg(node, copies, *shared))
 
 
 def _suspects(points: DataFrame, groups: DataFrame, task_rows: int) -> DataFrame:
@@ -231,35 +226,34 @@ def _on_routes(points: DataFrame) -> DataFrame:
     return points.select("*", F.posexplode("cells").alias(*_CELL))
 
 
-def _crowd_centres(points: DataFrame, vectors: DataFrame, crowd_rows: int) -> list[list[float]]:
-    """The median directions of the most crowded values of ``home``, largest first."""
+def _crowd_centres(ids: DataFrame, vectors: DataFrame, crowd_rows: int) -> list[list[float]]:
+    """The median directions of the largest homes with over ``crowd_rows`` distinct vectors."""
 
     def centre(members: pa.Table) -> pa.Table:
         median = np.median(unit(as_matrix(members["vector"])), axis=0)
         return members.select(["home", "count"])[:1].append_column("centre", pa.array([median]))
 
     by_size = (F.desc("count"), "home")
-    crowded = points.groupBy("home").count().where(F.col("count") > crowd_rows)
+    is_crowded = (F.approx_count_distinct("digest", 0.2) > crowd_rows).alias("is_crowded")
+    crowded = ids.groupBy("home").agg(F.count("*").alias("count"), is_crowded).where("is_crowded")
     largest = crowded.orderBy(*by_size).limit(_MOST_CLIQUES).toArrow()
     if not len(largest):
         return []
-    homes = F.broadcast(points.sparkSession.createDataFrame(largest))
-    drawn = uniform(_SEED, "node") * F.col("count") < _ROWS_PER_CENTRE
-    sample = points.select("node", "home").join(homes, "home").where(drawn)
+    homes = F.broadcast(ids.sparkSession.createDataFrame(largest))
+    drawn = uniform(_SEED, "vec_id") * F.col("count") < _ROWS_PER_CENTRE
+    sample = ids.select("vec_id", "home").join(homes, "home").where(drawn)
     centres = (
-        vectors.join(F.broadcast(sample), "node")
+        vectors.join(F.broadcast(sample), "vec_id")
         .groupBy("home")
         .applyInArrow(centre, "home bigint, count bigint, centre array<double>")
     )
     return [row.centre for row in centres.orderBy(*by_size).take(_MOST_CLIQUES)]
 
 
-def _with_cliques(
-    points: DataFrame, vectors: DataFrame, centres: list[list[float]], min_cosine: float
-) -> DataFrame:
+def _with_cliques(vectors: DataFrame, centres: list[list[float]], min_cosine: float) -> DataFrame:
     """Add ``clique``: the number of the first centre within half the linking angle, or null."""
     if not centres:
-        return points.withColumn("clique", F.lit(None).cast("long"))
+        return vectors.withColumn("clique", F.lit(None).cast("long"))
     # The margin is far above rounding error, so that no pair in a clique falls short.
     half_angle_cosine = math.sqrt((1 + min_cosine) / 2) + 1e-9
 
@@ -275,8 +269,7 @@ def _with_cliques(
             chosen[fitting] = np.where(inside.any(axis=1), numbers[inside.argmax(axis=1)], -1)
         return pa.array(chosen, mask=chosen < 0)
 
-    members = materialize(vectors.dropna().select("node", clique("vector").alias("clique")))
-    return materialize(lookup(points, members.dropna(), ["node"], "left"))
+    return vectors.withColumn("clique", clique("vector"))
 
 
 def _copy_links(points: DataFrame) -> DataFrame:

@@ -35,7 +35,7 @@ _MOST_PART_BITS = 6
 _PAIRS_AT_ONCE = 1 << 17
 _LEAST_PROBES = 8
 _CELL = ("route", "cell")
-_SKETCHED = "vec_id bigint, digest binary, sketch binary, addresses array<bigint>"
+_SKETCHED = "digest binary, sketch binary, addresses array<bigint>"
 
 
 def same_sign_chance(cosine: float) -> float:
@@ -97,7 +97,7 @@ class Screen:
         return F.shiftright(F.col("addresses")[0], (_CUTS - 1) * self.part_bits)
 
     def sketched(self, vectors: DataFrame) -> DataFrame:
-        """``vec_id, digest, sketch, addresses`` of usable vectors. Copies share a 128-bit digest."""
+        """In place of each usable ``vector``: its 128-bit ``digest``, ``sketch, addresses``."""
 
         def describe(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
@@ -105,7 +105,7 @@ class Screen:
                 for length in np.unique(lengths):
                     yield self._described(batch.filter(lengths == length))
 
-        return vectors.select("vec_id", "vector").mapInArrow(describe, _SKETCHED)
+        return vectors.mapInArrow(describe, f"{vectors.drop('vector').schema.toDDL()}, {_SKETCHED}")
 
     def sketches(self, directions: np.ndarray) -> np.ndarray:
         """A row of bytes for each unit vector. Positions wrap around after sixteen steps."""
@@ -146,7 +146,7 @@ class Screen:
         offsets = np.arange(len(batch) + 1, dtype=np.int32) * self.routes
         return pa.record_batch(
             {
-                "vec_id": batch["vec_id"],
+                **{name: batch[name] for name in batch.column_names if name != "vector"},
                 "digest": [blake2b(vector, digest_size=16).digest() for vector in vectors],
                 "sketch": list(map(bytes, self.sketches(directions))),
                 "addresses": pa.ListArray.from_arrays(offsets, addresses.ravel() | length << bits),
