@@ -39,7 +39,7 @@ def stream_interval_match(
     """Tags each scroll with its sections and flags as it arrives, appending to ``scroll_sections``.
 
     Files may come in any order, and no event is dropped for being old. A file that lacks a column
-    stops the job before any wrong row is committed, or any of its ids is remembered for one.
+    stops the job before a wrong row is committed. Mend the file and run the job again.
     """
     spans = section_spans(read_table(spark, data_dir, "sections"))
     tagged = tag_scrolls(feed.read(spark, data_dir, "interactions", guarded=True), spans)
