@@ -68,7 +68,8 @@ def cyclic_cursor(step: Column, jump: Column, size: Column | int) -> Fold:
     turn = _transition(size, F.coalesce(step, F.lit(0)))
     leap = _transition(F.lit(1), F.lit(0), F.array(F.pmod(jump.cast("long"), size)))
     move = F.when(size > 0, F.when(jump.isNull(), turn).otherwise(leap))
-    return composition(move, _chained).then(lambda total: _moved(F.lit(0), total)).otherwise(0)
+    moves = composition(move, _chained, _shortened)
+    return moves.then(lambda total: _moved(F.lit(0), total)).otherwise(0)
 
 
 def steady_cursor(step: Column, jump: Column, size: Column | int) -> Fold:
@@ -122,6 +123,19 @@ def _chained(far: Column, near: Column) -> Column:
     )
 
 
+def _shortened(moves: Column) -> Column:
+    """Nothing before the last jump matters, and steps on one size just add up."""
+    sizes = moves["size"]
+    since_jump = F.array_position(F.reverse(sizes), 1).cast("int")
+    is_steady = (F.array_min(sizes) == F.array_max(sizes)) & F.array_max(moves["table"]).isNull()
+    shift = F.aggregate(moves["shift"], F.lit(0).cast("long"), lambda far, near: far + near)
+    return (
+        F.when(since_jump > 0, F.slice(moves, -since_jump, since_jump))
+        .when(is_steady, F.array(_transition(sizes[0], shift)))
+        .otherwise(moves)
+    )
+
+
 def _change(restarts: Column, value: Column) -> Column:
     """What some rows do to a state: add ``value`` to it, or start afresh from ``value``."""
     return F.struct(holds(restarts).alias("restarts"), value.alias("value"))

@@ -136,16 +136,25 @@ def running_min(value: ColumnOrName) -> Fold:
     return Fold(_column(value), lambda v, rows: F.min(v).over(rows.so_far), F.least)
 
 
-def composition(value: Column, compose: Callable[[Column, Column], Column]) -> Fold:
+def composition(
+    value: Column,
+    compose: Callable[[Column, Column], Column],
+    shorten: Callable[[Column], Column] = lambda values: values,
+) -> Fold:
     """The non-null values up to the row, joined by any associative ``compose(earlier, later)``.
 
     Spark has no such window function, and gathering all earlier values at each row is quadratic.
     So a row gathers those of its own small block, and only the totals of the blocks before it.
+    ``shorten`` may turn an array of values into a shorter one with the same total.
     """
 
-    def total(values: Column) -> Column:
+    def composed(values: Column) -> Column:
         return F.aggregate(F.slice(values, 2, F.size(values)), F.get(values, 0), compose)
 
+    def total(values: Column) -> Column:
+        # Spark computes a window once per mention. As a lambda's argument it is mentioned once.
+        return F.transform(F.transform(F.array(values), shorten), composed)[0]
+
     def over(own: Column, rows: Ordering) -> Column:
         count = F.row_number().over(rows.window)
         sizes = (_COMPOSED_BLOCK, _COMPOSED_BLOCK**2)
