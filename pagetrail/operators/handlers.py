@@ -7,7 +7,7 @@ from pagetrail.functions.columns import all_of, any_of, holds, rows_for
 from pagetrail.functions.elements import attribute, has_class, has_tag
 from pagetrail.functions.events import is_action
 from pagetrail.page import ACTION_NEEDS, CAROUSEL_LIBRARY, DIALOG_FAMILIES, FEATURES, REVEAL_LIBRARY
-from pagetrail.plans.joins import lookup
+from pagetrail.plans.joins import lookup, salted_lookup
 
 
 def mark_blocked(log: DataFrame, layouts: DataFrame, elements: DataFrame) -> DataFrame:
@@ -39,7 +39,7 @@ def mark_blocked(log: DataFrame, layouts: DataFrame, elements: DataFrame) -> Dat
         for family in DIALOG_FAMILIES
     )
     no_handler = F.array_contains("unhandled", F.col("action"))
-    return lookup(log, known, ["layout_id"], "left").select(
+    return salted_lookup(log, known, ["layout_id"], by="event_id", how="left").select(
         *log.columns,
         (F.isnotnull("page_id") & (no_handler | no_dialog)).alias("blocked"),
         holds(F.array_contains("unhandled", "theme_toggle")).alias("themeless"),

@@ -13,7 +13,7 @@ from itertools import pairwise
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pagetrail.plans.sizes import estimated_bytes
+from pagetrail.plans.sizes import estimated_bytes, shuffle_partitions, task_rows, tasks_for
 from pagetrail.sources.scratch import shared_folder
 
 _log = logging.getLogger(__name__)
@@ -25,6 +25,8 @@ HOT_ROWS_SETTING = "spark.pagetrail.hotGroupRows"
 DEFAULT_HOT_ROWS = 1_000_000
 # An input too small to hold one such group, even compressed this tightly, is not sampled at all.
 _STORED_BYTES_PER_ROW = 8
+# However large groups may be, an input that could fill this many tasks is sampled for its size.
+_UNSAMPLED_TASKS = 4
 
 # Slices are hashed to tasks, so each task needs several for their loads to even out.
 _SLICES_PER_TASK = 16
@@ -74,29 +76,51 @@ class Cuts:
         return rows
 
 
+@dataclass(frozen=True)
+class Division:
+    """The ``cuts``, if any, and about how many rows the ordinary and the hot groups have.
+
+    An input that is too small to be sampled counts as having no rows.
+    """
+
+    cuts: Cuts | None = None
+    ordinary_rows: float = 0
+    hot_rows: float = 0
+
+
 def find_hot_groups(rows: DataFrame, keys: Sequence[Column | str]) -> HotGroups | None:
     """The hot groups of ``rows`` with their estimated sizes; ``None`` if there is none."""
     if (rate := _sampling_rate(rows)) is None:
         return None
     group = F.xxhash64(*keys)
-    return _hot_groups(rows.select(group.alias("group")).sample(rate, _SEED), group, rate)
+    sample = rows.select(group.alias("group")).sample(rate, _SEED)
+    return _hot_groups(sample, group, rate, shuffle_partitions(rows.sparkSession))
 
 
 def find_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Cuts | None:
-    """Evenly spaced cuts through the hot groups of ``rows``; ``None`` if there is none.
+    """Evenly spaced cuts through the hot groups of ``rows``; ``None`` if there is none."""
+    return divide(rows, keys, order).cuts
+
 
-    One sample, from one pass over ``rows``, shows both the groups and where to cut them.
+def divide(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Division:
+    """Tell the hot groups of ``rows`` from the ordinary ones.
+
+    One sample, from one pass over ``rows``, shows their sizes and where to cut the hot ones.
     """
     # Slices are stitched through the shared folder. Ask for it now, not when a group turns hot.
-    shared_folder(rows.sparkSession)
+    shared_folder(spark := rows.sparkSession)
     if (rate := _sampling_rate(rows)) is None:
-        return None
+        return Division()
     group = F.xxhash64(*keys)
     place = F.struct(group.alias("_group"), *order)
     sample = rows.select(group.alias("group"), place.alias("place")).sample(rate, _SEED).persist()
     try:
-        hot = _hot_groups(sample, group, rate)
-        return None if hot is None else _cuts(sample, rate, hot, place)
+        total = sample.count() / rate
+        tasks = max(shuffle_partitions(spark), tasks_for(spark, total) or 0)
+        if (hot := _hot_groups(sample, group, rate, tasks)) is None:
+            return Division(ordinary_rows=total)
+        hot_rows = sum(hot.sizes.values())
+        return Division(_cuts(sample, rate, hot, place), total - hot_rows, hot_rows)
     finally:
         sample.unpersist()
 
@@ -106,13 +130,13 @@ def _hot_rows(rows: DataFrame) -> int:
 
 
 def _sampling_rate(rows: DataFrame) -> float | None:
-    if estimated_bytes(rows) <= _hot_rows(rows) * _STORED_BYTES_PER_ROW:
+    too_many = min(_hot_rows(rows), _UNSAMPLED_TASKS * task_rows(rows.sparkSession))
+    if estimated_bytes(rows) <= too_many * _STORED_BYTES_PER_ROW:
         return None
-    return min(1.0, _SAMPLES_PER_HOT_GROUP / _hot_rows(rows))
+    return min(1.0, _SAMPLES_PER_HOT_GROUP / too_many)
 
 
-def _hot_groups(sample: DataFrame, group: Column, rate: float) -> HotGroups | None:
-    tasks = int(sample.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+def _hot_groups(sample: DataFrame, group: Column, rate: float, tasks: int) -> HotGroups | None:
     # The rollup's grand total comes first, followed by as many groups as can be hot.
     largest = (
         sample.rollup("group")

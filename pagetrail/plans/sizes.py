@@ -1,6 +1,14 @@
 """Choices that depend on how large an input is, made without running a job."""
 
-from pyspark.sql import DataFrame
+import math
+
+from pyspark.sql import DataFrame, SparkSession
+
+# Ordered work gives a task about this many rows. Each of the task's sorts holds them all at once.
+TASK_ROWS_SETTING = "spark.pagetrail.taskRows"
+DEFAULT_TASK_ROWS = 250_000
+# Beyond this many, tasks grow instead, unless the session has still more shuffle partitions.
+_MOST_TASKS = 32_768
 
 # Below this many stored bytes, another parsing task costs more to start than it saves.
 _LEAST_BYTES_PER_TASK = 96 * 1024
@@ -19,6 +27,24 @@ def is_small(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= settings.autoBroadcastJoinThreshold()
 
 
+def task_rows(spark: SparkSession) -> int:
+    return int(spark.conf.get(TASK_ROWS_SETTING, str(DEFAULT_TASK_ROWS)))
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def tasks_for(spark: SparkSession, rows: float) -> int | None:
+    """How many tasks should sort so many ``rows``; ``None`` if Spark's own choice is enough.
+
+    The number is a multiple of the cores, so that none is idle in the last wave.
+    """
+    cores, partitions = spark.sparkContext.defaultParallelism, shuffle_partitions(spark)
+    needed = min(rows / task_rows(spark), max(_MOST_TASKS, partitions))
+    return math.ceil(needed / cores) * cores if needed > min(cores, partitions) else None
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """Share out an input before costly per-row work, if it is in too few pieces for the cores."""
     cores = rows.sparkSession.sparkContext.defaultParallelism

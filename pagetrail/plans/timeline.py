@@ -4,6 +4,9 @@ A plain window sorts each group in one task, and salting would break the order.
 ordinary groups just that plain window, over a single shuffle. Hot groups take a detour: they are
 cut into consecutive slices, the window runs in each slice, and every slice is then handed what
 the slices before (or after) it add up to.
+
+A large input is shuffled into as many tasks as its number of rows calls for. Adaptive execution
+would fill each by compressed bytes, with millions of rows that every sort of a scan holds again.
 """
 
 from collections import defaultdict
@@ -14,10 +17,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pagetrail.functions.columns import all_of, any_of, holds
-from pagetrail.plans.cuts import SLICE, Cuts, find_cuts
+from pagetrail.plans.cuts import SLICE, Cuts, Division, divide
 from pagetrail.plans.folds import Fold, Ordering, Reach
+from pagetrail.plans.sizes import tasks_for
 from pagetrail.sources.scratch import materialize
 
+# Slices are large and are hashed to tasks. With this many times the tasks, few of them meet in one.
+_ROOM_FOR_SLICES = 4
+
 
 @dataclass(frozen=True)
 class Timeline:
@@ -29,14 +36,18 @@ class Timeline:
 
     keys: tuple[str, ...]
     order: tuple[str, ...]
-    cuts: Cuts | None
+    _division: Division
     _ordinary: DataFrame
     _sliced: DataFrame | None = None
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "Timeline":
         """Look for hot groups in a sample of ``rows``. Unless they are few, this runs a job."""
-        return cls(tuple(keys), tuple(order), find_cuts(rows, keys, order), rows).over(rows)
+        return cls(tuple(keys), tuple(order), divide(rows, keys, order), rows).over(rows)
+
+    @property
+    def cuts(self) -> Cuts | None:
+        return self._division.cuts
 
     @property
     def rows(self) -> DataFrame:
@@ -69,7 +80,7 @@ class Timeline:
 
         For ordinary groups it shares one shuffle with the scans that follow.
         """
-        return replace(self, _ordinary=self._ordinary.repartition(*self.keys)).transform(change)
+        return replace(self, _ordinary=self._shuffled(self._ordinary, self.keys)).transform(change)
 
     def where(self, condition: Column) -> "Timeline":
         return self._each(lambda frame, _: frame.where(condition))
@@ -90,7 +101,7 @@ class Timeline:
                 frame = frame.distinct()
             window = Ordering(groups, self.order).window
             same = all_of(F.lag(name).over(window) == F.col(name) for name in identity)
-            marked = frame.repartition(*groups).withColumn("_copy", holds(same))
+            marked = self._shuffled(frame, groups).withColumn("_copy", holds(same))
             return marked.where(~F.col("_copy")).drop("_copy")
 
         return self._each(drop_copies)
@@ -106,7 +117,7 @@ class Timeline:
             whole = Ordering(groups, self.order)
             passes = [_Pass(whole.within(*sub), family) for sub, family in families.items()]
             # Spark skips this shuffle when an earlier step has made it already.
-            frame = frame.repartition(*groups)
+            frame = self._shuffled(frame, groups)
             for one in passes:
                 frame = one.fold(frame)
             if SLICE in groups:
@@ -118,6 +129,13 @@ class Timeline:
 
         return self._each(run)
 
+    def _shuffled(self, frame: DataFrame, groups: tuple[str, ...]) -> DataFrame:
+        """Bring each group, or each slice, together, in enough tasks to keep them all small."""
+        sizes = self._division
+        rows = sizes.hot_rows * _ROOM_FOR_SLICES if SLICE in groups else sizes.ordinary_rows
+        tasks = tasks_for(frame.sparkSession, rows)
+        return frame.repartition(*groups) if tasks is None else frame.repartition(tasks, *groups)
+
     def _each(self, change: Callable[[DataFrame, tuple[str, ...]], DataFrame]) -> "Timeline":
         """Change both kinds of rows; ``change`` is told the columns that a task's group has."""
         sliced = None if self._sliced is None else change(self._sliced, (*self.keys, SLICE))

@@ -8,20 +8,29 @@ from pyspark.sql import DataFrame, DataFrameWriter
 
 def most_rows_in_a_step(build: Callable[[], DataFrame]) -> int:
     """The most rows that any operator puts out, in the result or a table stored on the way."""
+    return _largest(_most_rows, build)
+
+
+def rows_per_window_task(build: Callable[[], DataFrame]) -> int:
+    """The average rows of a task, in the shuffle under a window for which that is highest."""
+    return _largest(_window_load, build)
+
+
+def _largest(measure: Callable[..., int], build: Callable[[], DataFrame]) -> int:
     counts, write = [], DataFrameWriter.parquet
 
     def measure_and_write(writer: DataFrameWriter, path: str) -> None:
-        counts.append(_measured(writer._df))
+        counts.append(measure(_executed(writer._df)))
         write(writer, path)
 
     with patch.object(DataFrameWriter, "parquet", measure_and_write):
-        return max(_measured(build()), *counts, 0)
+        return max(measure(_executed(build())), *counts, 0)
 
 
-def _measured(rows: DataFrame) -> int:
+def _executed(rows: DataFrame):
     execution = rows._jdf.queryExecution()
     execution.toRdd().count()
-    return _most_rows(execution.executedPlan())
+    return execution.executedPlan()
 
 
 def _most_rows(step) -> int:
@@ -32,3 +41,18 @@ def _most_rows(step) -> int:
     own, children = step.metrics().get("numOutputRows"), step.children()
     below = (_most_rows(children.apply(number)) for number in range(children.size()))
     return max([own.get().value() if own.isDefined() else 0, *below])
+
+
+def _window_load(step, tasks: int = 0) -> int:
+    """``tasks`` is the partitions of the window that the step feeds, if it feeds one."""
+    name, own = step.nodeName(), 0
+    if name == "AdaptiveSparkPlan":
+        return _window_load(step.executedPlan())
+    if name.endswith("QueryStage"):
+        return _window_load(step.plan(), tasks)
+    if name == "Window":
+        tasks = step.outputPartitioning().numPartitions()
+    elif name == "Exchange" and tasks:
+        own, tasks = step.metrics().apply("shuffleRecordsWritten").value() // tasks, 0
+    children = step.children()
+    return max([own, *(_window_load(children.apply(n), tasks) for n in range(children.size()))])
