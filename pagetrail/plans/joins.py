@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from pagetrail.functions.columns import any_of
 from pagetrail.plans.cuts import HotGroups, find_hot_groups
-from pagetrail.plans.sizes import is_small
+from pagetrail.plans.sizes import estimated_bytes, is_small, task_rows
 
 SALT = "_salt"
 
@@ -31,6 +31,17 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inn
     return rows.join(keyed, key == F.col("_key"), how).drop("_key")
 
 
+def shuffled_if_long(table: DataFrame) -> DataFrame:
+    """Keep joins from broadcasting ``table`` if it has more rows than a task should hold.
+
+    Spark goes by the size of the files. A few megabytes of narrow rows can be millions of them, and
+    make a hash table of fifty times that size for every join.
+    """
+    most = task_rows(table.sparkSession)
+    is_long = estimated_bytes(table) > most and table.count() > most
+    return table.hint("merge") if is_long else table
+
+
 def salted(
     rows: DataFrame, table: DataFrame, hot: HotGroups | None, by: Column | str
 ) -> tuple[DataFrame, DataFrame]:

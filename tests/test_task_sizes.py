@@ -4,13 +4,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from pagetrail.catalog import JOBS
+from pagetrail.operators.edges import interval_edges
 from pagetrail.operators.handlers import mark_blocked
+from pagetrail.operators.intervals import section_spans
 from pagetrail.plans.cuts import HOT_ROWS_SETTING
 from pagetrail.plans.folds import ordinal
 from pagetrail.plans.sizes import DEFAULT_TASK_ROWS, TASK_ROWS_SETTING
 from pagetrail.plans.timeline import Timeline
 from pagetrail.sources.tables import read_table
-from tests.building import event, settings, write_tables
+from tests.building import event, scroll, settings, write_tables
 from tests.comparing import tuples
 from tests.measuring import rows_per_window_task
 
@@ -88,3 +90,17 @@ def test_the_clicks_on_a_busy_layout_are_marked_in_many_tasks(spark, long_log_di
 
 def test_the_replay_on_real_pages_runs_in_small_tasks(spark, long_log_dir, small_tasks):
     assert_right_in_small_tasks(spark, "page_aware_replay", long_log_dir)
+
+
+def test_animation_plays_are_counted_in_small_tasks(spark, long_log_dir, small_tasks):
+    assert_right_in_small_tasks(spark, "reveal_play_counts", long_log_dir)
+
+
+def test_many_sections_in_a_small_file_are_not_broadcast(spark, tmp_path, small_tasks):
+    sections = [(layout, 0, "home", 0.0, 500.0) for layout in range(2 * TASK_ROWS)]
+    log = [scroll(1, 900.0), scroll(2, 100.0)]
+    data_dir = write_tables(tmp_path, interactions=log, sections=sections)
+    spans = section_spans(read_table(spark, data_dir, "sections"))
+    edges = interval_edges(read_table(spark, data_dir, "interactions"), spans)
+    assert "Broadcast" not in edges._jdf.queryExecution().executedPlan().toString()
+    assert tuples(edges, "event_id", "edge") == [(1, "leave"), (2, "enter")]
