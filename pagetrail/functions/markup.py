@@ -31,6 +31,9 @@ _ATTRIBUTE = re.compile(
 _CLASS = re.compile(rf"[^{SPACE}]+")
 _ENTITY = re.compile(r"&(?:#([0-9]+);?|#[xX]([0-9a-fA-F]+);?|([a-zA-Z][a-zA-Z0-9]*[;=]?))")
 
+# A decoded tag takes many times the memory of its text, so only about this many are held at once.
+TAGS_AT_ONCE = 50_000
+
 
 class _Tag(NamedTuple):
     name: str
@@ -48,7 +51,7 @@ class _Nesting(NamedTuple):
 
 def element_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """One row per start tag, in the schema of the element tables."""
-    for batch in batches:
+    for batch in _in_slices(batches):
         tags, codes, pages = _read(batch)
         counts = np.array([len(page.end_ords) for page in pages], np.int64)
         starts = codes[np.array([not tag.is_end for tag in tags], bool)[codes]]
@@ -69,13 +72,22 @@ def element_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 
 def repair_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """One row per page with its number of elements and what their nesting was like."""
-    for batch in batches:
+    for batch in _in_slices(batches):
         _, _, pages = _read(batch)
         counts = np.array([(len(page.end_ords), *page[1:]) for page in pages], np.int64)
         names = ["page_id", "element_count", "unclosed", "stray_end_tags", "max_depth"]
         yield pa.record_batch([batch["page_id"], *counts.reshape(-1, 4).T], names=names)
 
 
+def _in_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same pages in batches of about ``TAGS_AT_ONCE`` tags. No page is cut."""
+    for batch in batches:
+        lengths = batch["tags"].value_lengths().to_numpy()
+        parts = (lengths.cumsum() - lengths) // TAGS_AT_ONCE
+        _, starts, sizes = np.unique(parts, return_index=True, return_counts=True)
+        yield from map(batch.slice, starts, sizes)
+
+
 def _read(batch: pa.RecordBatch) -> tuple[list[_Tag], np.ndarray, list[_Nesting]]:
     """The batch's distinct tags, every tag as an index into them, and each page's nesting.
 
