@@ -104,3 +104,7 @@ def test_many_sections_in_a_small_file_are_not_broadcast(spark, tmp_path, small_
     edges = interval_edges(read_table(spark, data_dir, "interactions"), spans)
     assert "Broadcast" not in edges._jdf.queryExecution().executedPlan().toString()
     assert tuples(edges, "event_id", "edge") == [(1, "leave"), (2, "enter")]
+
+
+def test_section_edges_are_found_in_small_tasks(spark, long_log_dir, small_tasks):
+    assert_right_in_small_tasks(spark, "interval_edges", long_log_dir)
