@@ -108,3 +108,7 @@ def test_many_sections_in_a_small_file_are_not_broadcast(spark, tmp_path, small_
 
 def test_section_edges_are_found_in_small_tasks(spark, long_log_dir, small_tasks):
     assert_right_in_small_tasks(spark, "interval_edges", long_log_dir)
+
+
+def test_the_plain_replay_runs_in_small_tasks(spark, long_log_dir, small_tasks):
+    assert_right_in_small_tasks(spark, "click_state_replay", long_log_dir)
