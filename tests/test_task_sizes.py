@@ -112,3 +112,7 @@ def test_section_edges_are_found_in_small_tasks(spark, long_log_dir, small_tasks
 
 def test_the_plain_replay_runs_in_small_tasks(spark, long_log_dir, small_tasks):
     assert_right_in_small_tasks(spark, "click_state_replay", long_log_dir)
+
+
+def test_a_large_live_batch_is_replayed_in_small_tasks(spark, long_log_dir, small_tasks):
+    assert_right_in_small_tasks(spark, "stream_replay", long_log_dir)
