@@ -124,10 +124,11 @@ def _effects(
 ) -> Timeline:
     """Each visitor's effects in order: those that set up ``start``, then each event's once."""
     effects = _event_effects(log if marked is None else marked, marks)
-    effects = effects.unionByName(_theme_effects(start.themes), allowMissingColumns=True)
+    setup = _theme_effects(start.themes)
     if start.visits is not None:
-        effects = effects.unionByName(_visit_effects(start.visits), allowMissingColumns=True)
-    return Timeline.of(log, ["visitor_id"], EVENT_ORDER).over(effects).once("event_id")
+        setup = setup.unionByName(_visit_effects(start.visits), allowMissingColumns=True)
+    visitors = Timeline.of(log, ["visitor_id"], EVENT_ORDER).with_room_for(setup)
+    return visitors.over(effects.unionByName(setup, allowMissingColumns=True)).once("event_id")
 
 
 def _state_folds(effect: Callable[[str], Column]) -> dict[str, Fold]:

@@ -62,6 +62,16 @@ class Timeline:
         hot = self.cuts.is_hot
         return replace(self, _ordinary=rows.where(~hot), _sliced=self.cuts.slice(rows.where(hot)))
 
+    def with_room_for(self, more: DataFrame) -> "Timeline":
+        """Size the tasks for ``more`` rows too, which were not among those looked at.
+
+        They are counted, unless the number of tasks is left to Spark anyway.
+        """
+        known = self._division.ordinary_rows
+        if tasks_for(more.sparkSession, known) is None:
+            return self
+        return replace(self, _division=replace(self._division, ordinary_rows=known + more.count()))
+
     def transform(
         self, change: Callable[[DataFrame], DataFrame], then_by: Sequence[str] = ()
     ) -> "Timeline":

@@ -7,6 +7,7 @@ from pagetrail.catalog import JOBS
 from pagetrail.operators.edges import interval_edges
 from pagetrail.operators.handlers import mark_blocked
 from pagetrail.operators.intervals import section_spans
+from pagetrail.operators.replay import Snapshot, replay
 from pagetrail.plans.cuts import HOT_ROWS_SETTING
 from pagetrail.plans.folds import ordinal
 from pagetrail.plans.sizes import DEFAULT_TASK_ROWS, TASK_ROWS_SETTING
@@ -116,3 +117,19 @@ def test_the_plain_replay_runs_in_small_tasks(spark, long_log_dir, small_tasks):
 
 def test_a_large_live_batch_is_replayed_in_small_tasks(spark, long_log_dir, small_tasks):
     assert_right_in_small_tasks(spark, "stream_replay", long_log_dir)
+
+
+def test_both_runs_around_a_snapshot_use_small_tasks(spark, long_log_dir, small_tasks):
+    assert_right_in_small_tasks(spark, "replay_from_snapshot", long_log_dir)
+
+
+def test_a_snapshot_far_longer_than_the_log_gets_tasks_too(spark, long_log_dir, small_tasks):
+    old = spark.sql("""
+        SELECT id AS visitor_id, 1L AS visit_id, true AS dark, true AS sun, false AS menu_open,
+            '' AS open_services, '4' AS open_portfolio, 0D AS position, 2L AS slide
+        FROM range(15000)
+    """)
+    states = replay(read_table(spark, long_log_dir, "interactions"), Snapshot(old, old))
+    assert rows_per_window_task(lambda: states) < 1.5 * TASK_ROWS
+    resumed = tuples(states, "event_id", "open_portfolio", "slide")
+    assert resumed == [(n, "4", 2) for n in range(7200)]
