@@ -133,3 +133,9 @@ def test_a_snapshot_far_longer_than_the_log_gets_tasks_too(spark, long_log_dir,
     assert rows_per_window_task(lambda: states) < 1.5 * TASK_ROWS
     resumed = tuples(states, "event_id", "open_portfolio", "slide")
     assert resumed == [(n, "4", 2) for n in range(7200)]
+
+
+def test_a_repair_of_every_visitor_runs_in_small_tasks(spark, tmp_path, small_tasks):
+    log = [event(n, "theme_toggle", delay=900 * (n < 600), visitor_id=n % 600) for n in range(4800)]
+    data_dir = write_tables(tmp_path, interactions=log)
+    assert_right_in_small_tasks(spark, "late_event_repair", data_dir)
