@@ -16,7 +16,7 @@ from pagetrail.operators.log import visit_events
 from pagetrail.page import HOME_SECTION
 from pagetrail.plans.blocks import BLOCK, enclosing_blocks, tiling_blocks
 from pagetrail.plans.folds import following, latest, ordinal, previous
-from pagetrail.plans.joins import lookup, shuffled_if_long
+from pagetrail.plans.joins import held_in_joins, lookup
 from pagetrail.plans.timeline import Timeline
 from pagetrail.sources.schemas import EVENT_ORDER, SECTION, VISIT
 from pagetrail.sources.scratch import materialize
@@ -44,7 +44,7 @@ def interval_edges(
     scrolls = scrolls.withColumn("is_new", F.lit(True))
     if earlier is not None:
         scrolls = scrolls.unionByName(earlier, allowMissingColumns=True)
-    runs, spans = _runs(scrolls), shuffled_if_long(spans)
+    runs, spans = _runs(scrolls), held_in_joins(spans, ["layout_id"])
 
     inside = covers("first_y")
     at_starts = (

@@ -19,7 +19,7 @@ from pagetrail.functions.columns import clamp, holds
 from pagetrail.page import SECTION_OFFSET
 from pagetrail.plans.blocks import BLOCK, enclosing_blocks, levels_up_to, tiling_blocks
 from pagetrail.plans.folds import previous, running_count, running_max
-from pagetrail.plans.joins import lookup
+from pagetrail.plans.joins import held_in_joins, lookup
 from pagetrail.plans.timeline import Timeline
 from pagetrail.sources.scratch import materialize
 
@@ -69,11 +69,14 @@ def interval_match(
     levels = mixed.union(gaps).groupBy(*on).agg(F.collect_set(_level()).alias("_levels"))
     is_somewhere = (F.col(position) > -math.inf) & (F.col(position) <= math.inf)
     probes = (
-        lookup(points, materialize(levels), on, "left")
+        lookup(points, held_in_joins(materialize(levels), on), on, "left")
         .withColumn("_levels", F.when(is_somewhere, F.col("_levels")))
         .withColumn("_probe", F.explode(F.coalesce("_levels", F.lit([_USUAL_LEVEL]))))
     )
-    filed = intervals.withColumn("_real", F.lit(True)).unionByName(gaps, allowMissingColumns=True)
+    filed = intervals.withColumn("_real", F.lit(True))
+    # A union, even with no rows, would drop a join hint on the intervals.
+    if how == "left":
+        filed = filed.unionByName(gaps, allowMissingColumns=True)
     return (
         _join_by_cell(probes, filed, position, F.col("_probe"), on, how)
         .where(F.isnull("_levels") | F.isnotnull("lo"))

@@ -7,13 +7,15 @@ from pyspark.sql import functions as F
 
 from pagetrail.functions.columns import any_of
 from pagetrail.plans.cuts import HotGroups, find_hot_groups
-from pagetrail.plans.sizes import estimated_bytes, is_small, task_rows
+from pagetrail.plans.sizes import estimated_bytes, is_small, shuffle_partitions, task_rows
 
 SALT = "_salt"
 
 # Keys are one or two integers, so this many take some tens of megabytes.
 _MOST_BROADCAST_KEYS = 2_000_000
 _KEY_RANGES = 64
+# A hash table holds a narrow row once, where ordered work holds a wide one in each of its sorts.
+_HASHED_PER_SORTED_ROW = 8
 
 
 def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
@@ -31,15 +33,22 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inn
     return rows.join(keyed, key == F.col("_key"), how).drop("_key")
 
 
-def shuffled_if_long(table: DataFrame) -> DataFrame:
-    """Keep joins from broadcasting ``table`` if it has more rows than a task should hold.
+def held_in_joins(table: DataFrame, on: Sequence[str]) -> DataFrame:
+    """Make a join's tasks hold a share of ``table``, and let the other side stream past unsorted.
 
-    Spark goes by the size of the files. A few megabytes of narrow rows can be millions of them, and
-    make a hash table of fifty times that size for every join.
+    A merge join would hold the other side too, and so grow with the rows of its busiest key. Only
+    a short table is left to be broadcast: Spark goes by the size of the files, and a few megabytes
+    can be millions of rows. Hash tables cannot spill, so a table is merged after all if it has too
+    many rows for each shuffle partition, or for one value of the columns ``on``.
     """
-    most = task_rows(table.sparkSession)
-    is_long = estimated_bytes(table) > most and table.count() > most
-    return table.hint("merge") if is_long else table
+    most, total, largest = task_rows(table.sparkSession), 0, 0
+    if estimated_bytes(table) > most:
+        sizes = table.groupBy(*on).count()
+        total, largest = sizes.agg(F.sum("count"), F.max("count")).fillna(0).first()
+    if total <= most and is_small(table):
+        return table
+    share = total / shuffle_partitions(table.sparkSession) + largest
+    return table.hint("shuffle_hash" if share <= most * _HASHED_PER_SORTED_ROW else "merge")
 
 
 def salted(

@@ -1,6 +1,7 @@
 """Measures the work of a plan in rows, which unlike its time is the same on every machine."""
 
 from collections.abc import Callable
+from functools import partial
 from unittest.mock import patch
 
 from pyspark.sql import DataFrame, DataFrameWriter
@@ -13,7 +14,12 @@ def most_rows_in_a_step(build: Callable[[], DataFrame]) -> int:
 
 def rows_per_window_task(build: Callable[[], DataFrame]) -> int:
     """The average rows of a task, in the shuffle under a window for which that is highest."""
-    return _largest(_window_load, build)
+    return _largest(partial(_load, "Window"), build)
+
+
+def rows_per_sorting_task(build: Callable[[], DataFrame]) -> int:
+    """Like :func:`rows_per_window_task`, for every sort after a shuffle, those of joins too."""
+    return _largest(partial(_load, "Sort"), build)
 
 
 def _largest(measure: Callable[..., int], build: Callable[[], DataFrame]) -> int:
@@ -43,16 +49,16 @@ def _most_rows(step) -> int:
     return max([own.get().value() if own.isDefined() else 0, *below])
 
 
-def _window_load(step, tasks: int = 0) -> int:
-    """``tasks`` is the partitions of the window that the step feeds, if it feeds one."""
+def _load(kind: str, step, tasks: int = 0) -> int:
+    """``tasks`` is the partitions of the ``kind`` of operator that the step feeds, if any."""
     name, own = step.nodeName(), 0
     if name == "AdaptiveSparkPlan":
-        return _window_load(step.executedPlan())
+        return _load(kind, step.executedPlan())
     if name.endswith("QueryStage"):
-        return _window_load(step.plan(), tasks)
-    if name == "Window":
+        return _load(kind, step.plan(), tasks)
+    if name == kind:
         tasks = step.outputPartitioning().numPartitions()
     elif name == "Exchange" and tasks:
         own, tasks = step.metrics().apply("shuffleRecordsWritten").value() // tasks, 0
     children = step.children()
-    return max([own, *(_window_load(children.apply(n), tasks) for n in range(children.size()))])
+    return max([own, *(_load(kind, children.apply(n), tasks) for n in range(children.size()))])

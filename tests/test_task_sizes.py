@@ -10,12 +10,13 @@ from pagetrail.operators.intervals import section_spans
 from pagetrail.operators.replay import Snapshot, replay
 from pagetrail.plans.cuts import HOT_ROWS_SETTING
 from pagetrail.plans.folds import ordinal
+from pagetrail.plans.joins import held_in_joins
 from pagetrail.plans.sizes import DEFAULT_TASK_ROWS, TASK_ROWS_SETTING
 from pagetrail.plans.timeline import Timeline
 from pagetrail.sources.tables import read_table
 from tests.building import event, scroll, settings, write_tables
 from tests.comparing import tuples
-from tests.measuring import rows_per_window_task
+from tests.measuring import rows_per_sorting_task, rows_per_window_task
 
 TASK_ROWS = 400
 
@@ -139,3 +140,34 @@ def test_a_repair_of_every_visitor_runs_in_small_tasks(spark, tmp_path, small_ta
     log = [event(n, "theme_toggle", delay=900 * (n < 600), visitor_id=n % 600) for n in range(4800)]
     data_dir = write_tables(tmp_path, interactions=log)
     assert_right_in_small_tasks(spark, "late_event_repair", data_dir)
+
+
+@pytest.mark.parametrize("last_height", [500.0, 1e7], ids=["usual", "very_tall"])
+def test_a_busy_layout_meets_its_sections_unsorted(spark, tmp_path, small_tasks, last_height):
+    sections = [(layout, 0, "home", 0.0, 500.0) for layout in range(2 * TASK_ROWS)]
+    sections.append((1, 1, "about", 500.0, last_height))
+    log = [scroll(n, 100.0 if n // 400 % 2 else 900.0, visitor_id=n % 400) for n in range(4000)]
+    data_dir = write_tables(tmp_path, interactions=log, sections=sections)
+    edges = JOBS["interval_edges"](spark, data_dir)
+    assert 0 < rows_per_sorting_task(lambda: edges) < 1.5 * TASK_ROWS
+    assert tuples(edges, "event_id", "section_ord", "edge") == [
+        (n, section, "leave" if section == n // 400 % 2 else "enter")
+        for n in range(4000)
+        for section in (0, 1)
+    ]
+
+
+@pytest.mark.parametrize(
+    ("size", "keys", "join"),
+    [
+        (0, 1, "BroadcastHashJoin"),
+        (300, 300, "BroadcastHashJoin"),
+        (4_000, 4_000, "ShuffledHashJoin"),
+        (4_000, 1, "SortMergeJoin"),
+        (40_000, 40_000, "SortMergeJoin"),
+    ],
+)
+def test_a_table_is_hashed_only_if_every_share_fits_a_task(spark, small_tasks, size, keys, join):
+    table = spark.range(40_000).where(F.col("id") < size).select((F.col("id") % keys).alias("id"))
+    joined = spark.range(10**9).join(held_in_joins(table, ["id"]), "id")
+    assert join in joined._jdf.queryExecution().executedPlan().toString()
