@@ -111,6 +111,8 @@ def divide(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Divisi
     shared_folder(spark := rows.sparkSession)
     if (rate := _sampling_rate(rows)) is None:
         return Division()
+    # A sample that only spots hot groups is too thin to cut them finely: a slice would fill a task.
+    rate = min(1.0, max(rate, _SAMPLES_PER_SLICE * _SLICES_PER_TASK / task_rows(spark)))
     group = F.xxhash64(*keys)
     place = F.struct(group.alias("_group"), *order)
     sample = rows.select(group.alias("group"), place.alias("place")).sample(rate, _SEED).persist()

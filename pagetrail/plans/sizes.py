@@ -1,6 +1,7 @@
 """Choices that depend on how large an input is, made without running a job."""
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -45,6 +46,12 @@ def tasks_for(spark: SparkSession, rows: float) -> int | None:
     return math.ceil(needed / cores) * cores if needed > min(cores, partitions) else None
 
 
+def in_small_tasks(rows: DataFrame, by: Sequence[str], count: float) -> DataFrame:
+    """Shuffle ``rows`` by the columns ``by``, into enough tasks to sort ``count`` of them."""
+    tasks = tasks_for(rows.sparkSession, count)
+    return rows.repartition(*by) if tasks is None else rows.repartition(tasks, *by)
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """Share out an input before costly per-row work, if it is in too few pieces for the cores."""
     cores = rows.sparkSession.sparkContext.defaultParallelism

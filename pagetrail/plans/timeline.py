@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 from pagetrail.functions.columns import all_of, any_of, holds
 from pagetrail.plans.cuts import SLICE, Cuts, Division, divide
 from pagetrail.plans.folds import Fold, Ordering, Reach
-from pagetrail.plans.sizes import tasks_for
+from pagetrail.plans.joins import held_in_joins
+from pagetrail.plans.sizes import in_small_tasks, tasks_for
 from pagetrail.sources.scratch import materialize
 
 # Slices are large and are hashed to tasks. With this many times the tasks, few of them meet in one.
@@ -134,7 +135,7 @@ class Timeline:
                 # Stored, the rows are sorted once, though totals and result are read from them.
                 frame = stored = materialize(frame)
                 for one in passes:
-                    frame = one.stitch(frame, stored)
+                    frame = one.stitch(frame, stored, self._division.hot_rows)
             return frame.withColumns(finished).drop(*map(_local, folds))
 
         return self._each(run)
@@ -143,8 +144,7 @@ class Timeline:
         """Bring each group, or each slice, together, in enough tasks to keep them all small."""
         sizes = self._division
         rows = sizes.hot_rows * _ROOM_FOR_SLICES if SLICE in groups else sizes.ordinary_rows
-        tasks = tasks_for(frame.sparkSession, rows)
-        return frame.repartition(*groups) if tasks is None else frame.repartition(tasks, *groups)
+        return in_small_tasks(frame, groups, rows)
 
     def _each(self, change: Callable[[DataFrame, tuple[str, ...]], DataFrame]) -> "Timeline":
         """Change both kinds of rows; ``change`` is told the columns that a task's group has."""
@@ -172,17 +172,21 @@ class _Pass:
             columns[last] = F.lead(SLICE).over(self.ordering.window).isNull()
         return frame.withColumns(columns)
 
-    def stitch(self, frame: DataFrame, stored: DataFrame) -> DataFrame:
-        """Extend each fold's value from the row's own slice to its whole group."""
+    def stitch(self, frame: DataFrame, stored: DataFrame, count: float) -> DataFrame:
+        """Extend each fold's value from the row's own slice to its whole group.
+
+        With tiny subgroups, there are as many totals and carries as the ``count`` of rows.
+        """
         # Fields of a struct compare as equal when both are null, as the keys of a window do.
         part = F.struct(*self.ordering.groups)
-        carries = self._carries(self._slice_totals(stored)).select(
+        carries = self._carries(self._slice_totals(stored, count)).select(
             part.alias("_part"), F.struct(*self.folds).alias("_carry")
         )
         whole = {
             name: fold.join(F.col("_carry")[name], F.col(name)) for name, fold in self.folds.items()
         }
-        joined = frame.join(materialize(carries), part == F.col("_part"), "left")
+        carries = held_in_joins(materialize(carries), ["_part"])
+        joined = frame.join(carries, part == F.col("_part"), "left")
         return joined.withColumns(whole).drop("_part", "_carry", *self._ends)
 
     @property
@@ -190,7 +194,11 @@ class _Pass:
         name = next(iter(self.folds))
         return f"{name}_first", f"{name}_last"
 
-    def _slice_totals(self, rows: DataFrame) -> DataFrame:
+    @property
+    def _across_slices(self) -> Ordering:
+        return Ordering(tuple(name for name in self.ordering.groups if name != SLICE), (SLICE,))
+
+    def _slice_totals(self, rows: DataFrame, count: float) -> DataFrame:
         """Each fold's value over each entire slice, read off the end that it runs towards."""
         first, last = map(F.col, self._ends)
         totals = []
@@ -200,13 +208,14 @@ class _Pass:
                 total = fold.join(total, fold.value)
             sees_all = first if fold.reach is Reach.AFTER else last
             totals.append(F.first(F.when(sees_all, total), True).alias(name))
-        return rows.where(first | last).groupBy(*self.ordering.groups).agg(*totals)
+        # The carries are computed over the same shuffle.
+        ends = in_small_tasks(rows.where(first | last), self._across_slices.groups, count)
+        return ends.groupBy(*self.ordering.groups).agg(*totals)
 
     def _carries(self, totals: DataFrame) -> DataFrame:
         """What reaches each slice from the others: the same folds, run over the slices' totals."""
-        across = Ordering(tuple(name for name in self.ordering.groups if name != SLICE), (SLICE,))
         carries = {}
         for name, fold in self.folds.items():
             others = fold.before() if fold.reach is Reach.THROUGH else fold
-            carries[name] = others.over(F.col(name), across)
+            carries[name] = others.over(F.col(name), self._across_slices)
         return totals.withColumns(carries).where(any_of(map(F.isnotnull, carries)))

@@ -8,7 +8,7 @@ from pagetrail.operators.edges import interval_edges
 from pagetrail.operators.handlers import mark_blocked
 from pagetrail.operators.intervals import section_spans
 from pagetrail.operators.replay import Snapshot, replay
-from pagetrail.plans.cuts import HOT_ROWS_SETTING
+from pagetrail.plans.cuts import HOT_ROWS_SETTING, SLICE, find_cuts
 from pagetrail.plans.folds import ordinal
 from pagetrail.plans.joins import held_in_joins
 from pagetrail.plans.sizes import DEFAULT_TASK_ROWS, TASK_ROWS_SETTING
@@ -46,6 +46,21 @@ def long_log_dir(spark, tmp_path_factory) -> str:
     )
 
 
+@pytest.fixture(scope="module")
+def reloading_dir(spark, tmp_path_factory) -> str:
+    """One visitor who loads the page 2,000 times, to open the menu and then toggle the theme."""
+    log = [event(n, "theme_toggle" if n % 2 else "menu_open", visit_id=n // 2) for n in range(4000)]
+    return write_tables(tmp_path_factory.mktemp("reloading"), interactions=log)
+
+
+def assert_reloads_are_stitched_in_small_tasks(spark, name: str, data_dir: str) -> None:
+    built = []
+    load = rows_per_sorting_task(lambda: built.append(JOBS[name](spark, data_dir)) or built[0])
+    assert 0 < load < 1.5 * TASK_ROWS
+    states = tuples(built[0], "event_id", "theme", "menu_open")
+    assert states == [(n, "dark" if n % 4 in (1, 2) else "light", True) for n in range(4000)]
+
+
 def assert_right_in_small_tasks(spark, name: str, data_dir: str) -> None:
     job, built = JOBS[name], []
     load = rows_per_window_task(lambda: built.append(job(spark, data_dir)) or built[0])
@@ -171,3 +186,15 @@ def test_a_table_is_hashed_only_if_every_share_fits_a_task(spark, small_tasks, s
     table = spark.range(40_000).where(F.col("id") < size).select((F.col("id") % keys).alias("id"))
     joined = spark.range(10**9).join(held_in_joins(table, ["id"]), "id")
     assert join in joined._jdf.queryExecution().executedPlan().toString()
+
+
+def test_a_slice_of_a_hot_group_is_a_small_part_of_a_task(spark):
+    rows = spark.range(12 * DEFAULT_TASK_ROWS).withColumn("key", F.col("id") % 2)
+    slices = find_cuts(rows, ["key"], ["id"]).slice(rows).groupBy(SLICE).count()
+    assert max(size for _, size in tuples(slices)) < DEFAULT_TASK_ROWS / 4
+
+
+def test_a_visitor_who_keeps_reloading_is_replayed_in_small_tasks(
+    spark, reloading_dir, small_tasks, as_if_huge
+):
+    assert_reloads_are_stitched_in_small_tasks(spark, "click_state_replay", reloading_dir)
