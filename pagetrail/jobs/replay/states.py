@@ -16,7 +16,7 @@ from pagetrail.operators.replay import (
     replay_without,
 )
 from pagetrail.page import LIGHT, MOON
-from pagetrail.plans.joins import lookup
+from pagetrail.plans.joins import held_keys, lookup
 from pagetrail.sources.buckets import BucketedTable
 from pagetrail.sources.runs import Run
 from pagetrail.sources.schemas import VISIT
@@ -90,7 +90,9 @@ def late_event_repair(spark: SparkSession, data_dir: str, out_dir: str | None =
 
     # Only a visitor with a late event can have a wrong state.
     affected = materialize(log.where(is_late()).select("visitor_id").distinct())
-    stored, events = (lookup(t, affected, ["visitor_id"]) for t in (states.read(), log))
-    fixes = run.write("corrections", corrections(stored, replay(materialize(events), start)))
+    affected = held_keys(affected, affected.count())
+    stored = lookup(states.read(), affected, ["visitor_id"])
+    events = materialize(lookup(log, affected, ["visitor_id"]))
+    fixes = run.write("corrections", corrections(stored, replay(events, start), events.count()))
     states.upsert(1, fixes)
     return fixes.select("event_id", "repair", *STATE)

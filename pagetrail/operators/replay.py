@@ -24,6 +24,7 @@ from pagetrail.operators.state import (
 from pagetrail.operators.theme import stored_flags
 from pagetrail.page import CAROUSEL_SLIDES, DARK, PORTFOLIO, SERVICE, SUN
 from pagetrail.plans.folds import Fold
+from pagetrail.plans.sizes import in_small_tasks
 from pagetrail.plans.timeline import Timeline
 from pagetrail.sources.folders import Folder
 from pagetrail.sources.parts import overlay
@@ -111,9 +112,13 @@ def last_themes(states: DataFrame) -> DataFrame:
     )
 
 
-def corrections(stored: DataFrame, right: DataFrame) -> DataFrame:
-    """The ``right`` states that ``stored`` lacks (``repair`` is insert) or has wrong (update)."""
+def corrections(stored: DataFrame, right: DataFrame, count: int = 0) -> DataFrame:
+    """The ``right`` states that ``stored`` lacks (``repair`` is insert) or has wrong (update).
+
+    Both are sorted to be compared. A rough ``count`` of the right states keeps those tasks small.
+    """
     old = stored.select("event_id", F.struct(*STATE).alias("old"))
+    old, right = (in_small_tasks(side, ["event_id"], count) for side in (old, right))
     repair = F.when(F.isnull("old"), "insert").when(F.col("old") != F.struct(*STATE), "update")
     compared = right.join(old, "event_id", "left").withColumn("repair", repair)
     return compared.where(F.col("repair").isNotNull()).drop("old")

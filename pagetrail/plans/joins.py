@@ -45,10 +45,21 @@ def held_in_joins(table: DataFrame, on: Sequence[str]) -> DataFrame:
     if estimated_bytes(table) > most:
         sizes = table.groupBy(*on).count()
         total, largest = sizes.agg(F.sum("count"), F.max("count")).fillna(0).first()
-    if total <= most and is_small(table):
-        return table
-    share = total / shuffle_partitions(table.sparkSession) + largest
-    return table.hint("shuffle_hash" if share <= most * _HASHED_PER_SORTED_ROW else "merge")
+    return table if total <= most and is_small(table) else _shared_out(table, total, largest)
+
+
+def held_keys(keys: DataFrame, count: int) -> DataFrame:
+    """Like :func:`held_in_joins`, for ``count`` distinct keys with no other columns.
+
+    Those are narrow enough to be broadcast whenever Spark would.
+    """
+    return keys if is_small(keys) else _shared_out(keys, count, 1)
+
+
+def _shared_out(table: DataFrame, total: int, largest: int) -> DataFrame:
+    spark = table.sparkSession
+    fits = total / shuffle_partitions(spark) + largest <= task_rows(spark) * _HASHED_PER_SORTED_ROW
+    return table.hint("shuffle_hash" if fits else "merge")
 
 
 def salted(

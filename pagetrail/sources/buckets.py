@@ -63,8 +63,8 @@ class BucketedTable:
         self._remove_replaced(homes)
         rows = conforming(rows, self._parts.schema).withColumn(BUCKET, self._bucket(homes))
         if any(home is not None for home in homes):
-            touched = [bucket for (bucket,) in rows.select(BUCKET).distinct().collect()]
-            rows = overlay(self._scan(homes, touched), rows, self.keys)
+            touched = dict(rows.groupBy(BUCKET).count().collect())
+            rows = overlay(self._scan(homes, touched), rows, self.keys, sum(touched.values()))
 
         def write(staging: Folder) -> None:
             rows.hint("rebalance", BUCKET).write.partitionBy(BUCKET).parquet(staging.path)

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from pagetrail.plans.joins import held_keys
 from pagetrail.sources.folders import Folder
 
 PART = "part"
@@ -28,9 +29,15 @@ def conforming(rows: DataFrame, schema: str) -> DataFrame:
     return rows.select(*(F.col(f.name).cast(f.dataType) for f in StructType.fromDDL(schema)))
 
 
-def overlay(base: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """``changes``, and the rows of ``base`` whose key they do not have."""
-    return changes.unionByName(base.join(changes, list(keys), "left_anti"))
+def overlay(
+    base: DataFrame, changes: DataFrame, keys: Sequence[str], count: int | None = None
+) -> DataFrame:
+    """``changes``, and the rows of ``base`` whose key they do not have.
+
+    Given the ``count`` of the changes, tasks hold just their keys, and ``base`` is not sorted.
+    """
+    replaced = changes if count is None else held_keys(changes.select(*keys), count)
+    return changes.unionByName(base.join(replaced, list(keys), "left_anti"))
 
 
 @dataclass(frozen=True)

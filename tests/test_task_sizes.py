@@ -198,3 +198,15 @@ def test_a_visitor_who_keeps_reloading_is_replayed_in_small_tasks(
     spark, reloading_dir, small_tasks, as_if_huge
 ):
     assert_reloads_are_stitched_in_small_tasks(spark, "click_state_replay", reloading_dir)
+
+
+def test_a_repair_compares_its_states_in_small_tasks(spark, tmp_path, small_tasks):
+    log = [event(n, "theme_toggle", delay=900 * (n < 600), visitor_id=n % 600) for n in range(4800)]
+    data_dir, job, built = write_tables(tmp_path, interactions=log), JOBS["late_event_repair"], []
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        load = rows_per_sorting_task(lambda: built.append(job(spark, data_dir)) or built[0])
+    assert 0 < load < 1.5 * TASK_ROWS
+    assert tuples(built[0], "event_id", "repair", "theme") == [
+        (n, "insert" if n < 600 else "update", "light" if n // 600 % 2 else "dark")
+        for n in range(4800)
+    ]
