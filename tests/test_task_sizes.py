@@ -210,3 +210,9 @@ def test_a_repair_compares_its_states_in_small_tasks(spark, tmp_path, small_task
         (n, "insert" if n < 600 else "update", "light" if n // 600 % 2 else "dark")
         for n in range(4800)
     ]
+
+
+def test_a_live_visitor_who_keeps_reloading_is_replayed_in_small_tasks(
+    spark, reloading_dir, small_tasks, as_if_huge
+):
+    assert_reloads_are_stitched_in_small_tasks(spark, "stream_replay", reloading_dir)
