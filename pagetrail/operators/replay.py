@@ -23,12 +23,14 @@ from pagetrail.operators.state import (
 )
 from pagetrail.operators.theme import stored_flags
 from pagetrail.page import CAROUSEL_SLIDES, DARK, PORTFOLIO, SERVICE, SUN
-from pagetrail.plans.folds import Fold
+from pagetrail.plans.folds import Fold, following
+from pagetrail.plans.joins import held_in_joins
 from pagetrail.plans.sizes import in_small_tasks
 from pagetrail.plans.timeline import Timeline
 from pagetrail.sources.folders import Folder
 from pagetrail.sources.parts import overlay
 from pagetrail.sources.schemas import EVENT_ORDER, VISIT
+from pagetrail.sources.scratch import materialize
 
 _DIALOG_SETS = {"open_services": SERVICE, "open_portfolio": PORTFOLIO}
 
@@ -61,7 +63,9 @@ class Snapshot(NamedTuple):
 
     def visits_after(self, log: DataFrame) -> DataFrame:
         """The last state of every visit, old or new, once the later events ``log`` are replayed."""
-        resumed = last_states(replay(log, self))
+        next_in_visit = following("event_id").per("visit_id")
+        scanned = _effects(log, self).scan(**_state_folds(F.col), next_id=next_in_visit)
+        resumed = _event_states(scanned.rows.where(F.isnull("next_id")))
         return resumed if self.visits is None else overlay(self.visits, resumed, VISIT)
 
     def save_after(self, log: DataFrame, folder: Folder) -> None:
@@ -75,8 +79,7 @@ def replay(log: DataFrame, start: Snapshot) -> DataFrame:
 
     The events must all come after those that ``start`` covers.
     """
-    states = _effects(log, start).scan(**_state_folds(F.col)).rows.where(F.isnotnull("event_id"))
-    return state_labels(states).select("event_id", "ts", *VISIT, *STATE)
+    return _event_states(_effects(log, start).scan(**_state_folds(F.col)).rows)
 
 
 def replay_without(
@@ -100,15 +103,26 @@ def replay_without(
 
 
 def last_states(states: DataFrame, keys: tuple[str, ...] = VISIT) -> DataFrame:
-    """Of replayed ``states``, the last row of each visit, or of each group of ``keys``."""
-    last = F.max_by(F.struct(*states.columns), F.struct(*EVENT_ORDER))
-    return states.groupBy(*keys).agg(last.alias("last")).select("last.*")
+    """Of stored ``states``, the last row of each visit, or of each group of ``keys``.
+
+    An aggregation would first sort all that a task reads from the files, which is millions of rows.
+    """
+    scanned = Timeline.of(states, keys, EVENT_ORDER).scan(next_id=following("event_id"))
+    return scanned.rows.where(F.isnull("next_id")).drop("next_id")
 
 
 def last_themes(states: DataFrame) -> DataFrame:
-    """The flags that each visitor in replayed ``states`` is left with."""
-    return last_states(states, ("visitor_id",)).select(
-        "visitor_id", (F.col("theme") == DARK).alias("dark"), (F.col("icon") == SUN).alias("sun")
+    """The flags that each visitor in stored ``states`` is left with.
+
+    Taking the last time first, and then the last id at that time, needs no sort.
+    """
+    # Fields of a struct compare as equal when both are null, as the keys of a group do.
+    place = F.struct("visitor_id", "ts")
+    ends = states.groupBy("visitor_id").agg(F.max("ts").alias("ts")).select(place.alias("_end"))
+    at_end = states.join(held_in_joins(materialize(ends), ["_end"]), place == F.col("_end"), "semi")
+    return at_end.groupBy("visitor_id").agg(
+        F.max_by(F.col("theme") == DARK, "event_id").alias("dark"),
+        F.max_by(F.col("icon") == SUN, "event_id").alias("sun"),
     )
 
 
@@ -151,6 +165,12 @@ def _state_folds(effect: Callable[[str], Column]) -> dict[str, Fold]:
     }
 
 
+def _event_states(scanned: DataFrame) -> DataFrame:
+    """The states of the events among ``scanned`` effects, without the rows that set them up."""
+    states = state_labels(scanned.where(F.isnotnull("event_id")))
+    return states.select("event_id", "ts", *VISIT, *STATE)
+
+
 def _event_effects(log: DataFrame, marks: Sequence[str]) -> DataFrame:
     effects = {
         "flip_dark": events.is_action("theme_toggle"),

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pagetrail.operators import theme
 from pagetrail.operators.replay import STATES_SCHEMA, Snapshot, last_states, last_themes, replay
 from pagetrail.operators.theme_store import ThemeStore
+from pagetrail.plans.joins import lookup
 from pagetrail.sources.buckets import BucketedTable
 from pagetrail.sources.parts import AppendTable
 from pagetrail.sources.schemas import VISIT
@@ -40,7 +41,8 @@ def stream_replay(
         if not release.is_last:
             last = materialize(last_states(replayed))
             visits.upsert(release.number, last)
-            toggled = last_themes(last).join(theme.toggles_of(release.events), "visitor_id", "semi")
+            toggles = theme.toggles_of(release.events)
+            toggled = lookup(last_themes(last), toggles, ["visitor_id"], "left_semi")
             themes.upsert(0, saved_state)
             themes.snapshot(release.number, toggled)
 

@@ -22,6 +22,11 @@ def rows_per_sorting_task(build: Callable[[], DataFrame]) -> int:
     return _largest(partial(_load, "Sort"), build)
 
 
+def rows_per_task_of_any_sort(build: Callable[[], DataFrame]) -> int:
+    """Like :func:`rows_per_sorting_task`, also for the sorts that come straight after a scan."""
+    return _largest(lambda plan: max(_load("Sort", plan), _scan_load(plan)), build)
+
+
 def _largest(measure: Callable[..., int], build: Callable[[], DataFrame]) -> int:
     counts, write = [], DataFrameWriter.parquet
 
@@ -62,3 +67,16 @@ def _load(kind: str, step, tasks: int = 0) -> int:
         own, tasks = step.metrics().apply("shuffleRecordsWritten").value() // tasks, 0
     children = step.children()
     return max([own, *(_load(kind, children.apply(n), tasks) for n in range(children.size()))])
+
+
+def _scan_load(step, feeds_sort: bool = False) -> int:
+    name, children = step.nodeName(), step.children()
+    if name == "AdaptiveSparkPlan":
+        return _scan_load(step.executedPlan())
+    if name.endswith("QueryStage"):
+        return _scan_load(step.plan())
+    if name.startswith("Scan parquet") and feeds_sort:
+        tasks = max(1, step.inputRDD().getNumPartitions())
+        return step.metrics().apply("numOutputRows").value() // tasks
+    feeds_sort = feeds_sort or name == "Sort"
+    return max([0, *(_scan_load(children.apply(n), feeds_sort) for n in range(children.size()))])

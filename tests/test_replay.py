@@ -177,6 +177,14 @@ def test_snapshots_can_be_chained(spark, awkward_dir, tmp_path):
     assert_matches_sql(result, jobs.replay_from_snapshot, awkward_dir)
 
 
+def test_of_tabs_that_end_at_once_the_last_event_sets_the_saved_theme(spark, tmp_path):
+    log = [event(n, "theme_toggle", second, visit_id=n) for n, second in [(9, 0), (3, 5), (2, 5)]]
+    folder = Folder(spark, str(tmp_path))
+    start = Snapshot.from_store(frame(spark, "saved_state", [(1, "saved-theme", "light")]))
+    start.save_after(frame(spark, "interactions", log), folder)
+    assert tuples(Snapshot.load(folder).themes) == [(1, True, True)]
+
+
 def test_repaired_states_equal_a_full_replay_however_often_merged(spark, awkward_dir, tmp_path):
     table = BucketedTable(Folder(spark, f"{tmp_path}/states"), STATES_SCHEMA, ["event_id"], VISIT)
     for _ in range(2):

@@ -13,10 +13,12 @@ from pagetrail.plans.folds import ordinal
 from pagetrail.plans.joins import held_in_joins
 from pagetrail.plans.sizes import DEFAULT_TASK_ROWS, TASK_ROWS_SETTING
 from pagetrail.plans.timeline import Timeline
+from pagetrail.sources.folders import Folder
 from pagetrail.sources.tables import read_table
+from pagetrail.streaming.feed import Feed
 from tests.building import event, scroll, settings, write_tables
 from tests.comparing import tuples
-from tests.measuring import rows_per_sorting_task, rows_per_window_task
+from tests.measuring import rows_per_sorting_task, rows_per_task_of_any_sort, rows_per_window_task
 
 TASK_ROWS = 400
 
@@ -27,6 +29,13 @@ def small_tasks(spark):
         yield
 
 
+@pytest.fixture
+def large_splits(spark):
+    """Let a task read many files, as it does when they are far more than the cores."""
+    with settings(spark, {"spark.sql.files.minPartitionNum": "1"}):
+        yield
+
+
 @pytest.fixture(scope="module")
 def long_log_dir(spark, tmp_path_factory) -> str:
     """Two hours of 600 visitors on one page, with a few late events."""
@@ -216,3 +225,39 @@ def test_a_live_visitor_who_keeps_reloading_is_replayed_in_small_tasks(
     spark, reloading_dir, small_tasks, as_if_huge
 ):
     assert_reloads_are_stitched_in_small_tasks(spark, "stream_replay", reloading_dir)
+
+
+def assert_live_state_is_saved_in_small_tasks(spark, folder, visitors: int) -> None:
+    """Each visitor keeps toggling in one visit. The last ten minutes wait for a second run."""
+    log = [event(n, "theme_toggle", visitor_id=n % visitors) for n in range(4000)]
+    job, arguments = JOBS["stream_replay"], (spark, write_tables(folder, interactions=log))
+    load = rows_per_task_of_any_sort(lambda: job(*arguments, folder / "out", Feed(complete=False)))
+    assert 0 < load < 1.5 * TASK_ROWS
+    assert tuples(job(*arguments, folder / "out"), "event_id", "theme") == [
+        (n, "light" if n // visitors % 2 else "dark") for n in range(4000)
+    ]
+
+
+def test_a_large_live_batch_is_saved_in_small_tasks(spark, tmp_path, small_tasks, large_splits):
+    assert_live_state_is_saved_in_small_tasks(spark, tmp_path, visitors=2000)
+
+
+def test_an_endless_live_visit_is_saved_in_small_tasks(
+    spark, tmp_path, small_tasks, large_splits, as_if_huge
+):
+    assert_live_state_is_saved_in_small_tasks(spark, tmp_path, visitors=1)
+
+
+def test_the_snapshot_of_a_visitor_who_keeps_reloading_is_saved_in_small_tasks(
+    spark, reloading_dir, tmp_path, small_tasks, large_splits, as_if_huge
+):
+    log, folder = read_table(spark, reloading_dir, "interactions"), Folder(spark, str(tmp_path))
+    start = Snapshot.from_store(read_table(spark, reloading_dir, "saved_state"))
+    all_but_last = log.where("event_id < 3999")
+    load = rows_per_task_of_any_sort(lambda: start.save_after(all_but_last, folder) or log)
+    assert 0 < load < 1.5 * TASK_ROWS
+    saved = Snapshot.load(folder)
+    assert tuples(saved.themes) == [(1, True, True)]
+    assert tuples(saved.visits, "visit_id", "event_id", "menu_open") == [
+        (visit, min(2 * visit + 1, 3998), True) for visit in range(2000)
+    ]
