@@ -1,8 +1,9 @@
 """Replays of the whole page state: in one go, through a snapshot, and to repair a live replay."""
 
 from datetime import UTC, datetime
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from pagetrail.functions.events import is_late
@@ -17,9 +18,10 @@ from pagetrail.operators.replay import (
 )
 from pagetrail.page import LIGHT, MOON
 from pagetrail.plans.joins import held_keys, lookup
+from pagetrail.plans.timeline import Timeline
 from pagetrail.sources.buckets import BucketedTable
 from pagetrail.sources.runs import Run
-from pagetrail.sources.schemas import VISIT
+from pagetrail.sources.schemas import EVENT_ORDER, VISIT
 from pagetrail.sources.scratch import materialize
 
 DEFAULT_CUT = datetime(2025, 2, 17, 16, tzinfo=UTC)
@@ -86,13 +88,46 @@ def late_event_repair(spark: SparkSession, data_dir: str, out_dir: str | None =
     run = Run(spark, data_dir, out_dir)
     log, start = run.read("interactions"), Snapshot.from_store(run.read("saved_state"))
     states = BucketedTable(run.publish("states"), STATES_SCHEMA, ["event_id"], by=VISIT)
-    states.upsert(0, replay(log.where(~is_late()), start))
+
+    # Both replays use the same starting themes and the same look at the log.
+    start = Snapshot(materialize(start.themes))
+    affected, sizes = _late_visitors(log)
+    visitors = Timeline.of_counted(log, ["visitor_id"], EVENT_ORDER, sizes.rows, sizes.busiest)
+    states.upsert(0, replay(log.where(~is_late()), start, visitors))
 
     # Only a visitor with a late event can have a wrong state.
-    affected = materialize(log.where(is_late()).select("visitor_id").distinct())
-    affected = held_keys(affected, affected.count())
+    affected = held_keys(affected, sizes.affected_visitors)
     stored = lookup(states.read(), affected, ["visitor_id"])
-    events = materialize(lookup(log, affected, ["visitor_id"]))
-    fixes = run.write("corrections", corrections(stored, replay(events, start), events.count()))
+    events = lookup(log, affected, ["visitor_id"])
+    if visitors.cuts is not None and sizes.affected_rows < sizes.rows / 2:
+        # With hot visitors a replay reads its events twice, so a small part is picked out first.
+        events = materialize(events)
+    right = replay(events, start, visitors.sized_for(sizes.affected_rows))
+    fixes = run.write("corrections", corrections(stored, right, sizes.affected_rows))
     states.upsert(1, fixes)
     return fixes.select("event_id", "repair", *STATE)
+
+
+class _LogSizes(NamedTuple):
+    """A log's rows, its busiest visitor's, and its visitors with a late event and their rows."""
+
+    rows: int = 0
+    busiest: int = 0
+    affected_visitors: int = 0
+    affected_rows: int = 0
+
+
+def _late_visitors(log: DataFrame) -> tuple[DataFrame, _LogSizes]:
+    """The stored ids of the visitors who have a late event, and the sizes seen in that one pass."""
+    visitors = log.groupBy("visitor_id").agg(
+        F.count("*").alias("rows"), F.bool_or(is_late()).alias("late")
+    )
+    observed = visitors.observe(
+        sizes := Observation(),
+        F.sum("rows").alias("rows"),
+        F.max("rows").alias("busiest"),
+        F.count_if("late").alias("affected_visitors"),
+        F.sum(F.when(F.col("late"), F.col("rows"))).alias("affected_rows"),
+    )
+    affected = materialize(observed.where("late").select("visitor_id"))
+    return affected, _LogSizes(**{name: size or 0 for name, size in sizes.get.items()})

@@ -74,12 +74,13 @@ class Snapshot(NamedTuple):
         (folder / "themes").write(overlay(self.themes, last_themes(visits), ["visitor_id"]))
 
 
-def replay(log: DataFrame, start: Snapshot) -> DataFrame:
+def replay(log: DataFrame, start: Snapshot, visitors: Timeline | None = None) -> DataFrame:
     """One row per distinct event, with its ids, its time and the ``STATE`` just after it.
 
-    The events must all come after those that ``start`` covers.
+    The events must all come after those that ``start`` covers. Replays of parts of one log can
+    share its timeline of ``visitors``, which saves each of them a look for the hot ones.
     """
-    return _event_states(_effects(log, start).scan(**_state_folds(F.col)).rows)
+    return _event_states(_effects(log, start, visitors=visitors).scan(**_state_folds(F.col)).rows)
 
 
 def replay_without(
@@ -139,14 +140,18 @@ def corrections(stored: DataFrame, right: DataFrame, count: int = 0) -> DataFram
 
 
 def _effects(
-    log: DataFrame, start: Snapshot, marked: DataFrame | None = None, marks: Sequence[str] = ()
+    log: DataFrame,
+    start: Snapshot,
+    marked: DataFrame | None = None,
+    marks: Sequence[str] = (),
+    visitors: Timeline | None = None,
 ) -> Timeline:
     """Each visitor's effects in order: those that set up ``start``, then each event's once."""
     effects = _event_effects(log if marked is None else marked, marks)
     setup = _theme_effects(start.themes)
     if start.visits is not None:
         setup = setup.unionByName(_visit_effects(start.visits), allowMissingColumns=True)
-    visitors = Timeline.of(log, ["visitor_id"], EVENT_ORDER).with_room_for(setup)
+    visitors = (visitors or Timeline.of(log, ["visitor_id"], EVENT_ORDER)).with_room_for(setup)
     return visitors.over(effects.unionByName(setup, allowMissingColumns=True)).once("event_id")
 
 

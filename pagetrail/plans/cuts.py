@@ -127,6 +127,13 @@ def divide(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Divisi
         sample.unpersist()
 
 
+def divide_counted(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], total: int, largest: int
+) -> Division:
+    """Like :func:`divide` for ``total`` rows, sampled only if the ``largest`` group can be hot."""
+    return divide(rows, keys, order) if largest > _hot_rows(rows) else Division(ordinary_rows=total)
+
+
 def _hot_rows(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get(HOT_ROWS_SETTING, str(DEFAULT_HOT_ROWS)))
 

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pagetrail.functions.columns import all_of, any_of, holds
-from pagetrail.plans.cuts import SLICE, Cuts, Division, divide
+from pagetrail.plans.cuts import SLICE, Cuts, Division, divide, divide_counted
 from pagetrail.plans.folds import Fold, Ordering, Reach
 from pagetrail.plans.joins import held_in_joins
 from pagetrail.plans.sizes import in_small_tasks, tasks_for
@@ -46,6 +46,14 @@ class Timeline:
         """Look for hot groups in a sample of ``rows``. Unless they are few, this runs a job."""
         return cls(tuple(keys), tuple(order), divide(rows, keys, order), rows).over(rows)
 
+    @classmethod
+    def of_counted(
+        cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], total: int, largest: int
+    ) -> "Timeline":
+        """Like :meth:`of`, for ``total`` rows whose ``largest`` group is known too."""
+        division = divide_counted(rows, keys, order, total, largest)
+        return cls(tuple(keys), tuple(order), division, rows).over(rows)
+
     @property
     def cuts(self) -> Cuts | None:
         return self._division.cuts
@@ -73,6 +81,12 @@ class Timeline:
             return self
         return replace(self, _division=replace(self._division, ordinary_rows=known + more.count()))
 
+    def sized_for(self, count: int) -> "Timeline":
+        """Size the tasks for just ``count`` of the rows, which are then given to :meth:`over`."""
+        known = self._division
+        ordinary, hot = min(known.ordinary_rows, count), min(known.hot_rows, count)
+        return replace(self, _division=Division(known.cuts, ordinary, hot))
+
     def transform(
         self, change: Callable[[DataFrame], DataFrame], then_by: Sequence[str] = ()
     ) -> "Timeline":

@@ -1,10 +1,12 @@
 """Measures the work of a plan in rows, which unlike its time is the same on every machine."""
 
+import re
+from collections import Counter
 from collections.abc import Callable
 from functools import partial
 from unittest.mock import patch
 
-from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 
 def most_rows_in_a_step(build: Callable[[], DataFrame]) -> int:
@@ -27,6 +29,27 @@ def rows_per_task_of_any_sort(build: Callable[[], DataFrame]) -> int:
     return _largest(lambda plan: max(_load("Sort", plan), _scan_load(plan)), build)
 
 
+def tables_scanned(build: Callable[[], DataFrame]) -> Counter[str]:
+    """How often each input table is scanned by what ``build`` counts, writes and returns."""
+    scans: Counter[str] = Counter()
+
+    def note(rows: DataFrame) -> None:
+        leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
+        for leaf in map(leaves.apply, range(leaves.size())):
+            if leaf.nodeName() == "LogicalRelation":
+                path = leaf.relation().location().rootPaths().head().toString()
+                scans.update(re.findall(r"(\w+)\.parquet$", path))
+
+    frame = type(SparkSession.active().range(0))
+    count, write = frame.count, DataFrameWriter.parquet
+    with (
+        patch.object(frame, "count", lambda rows: note(rows) or count(rows)),
+        patch.object(DataFrameWriter, "parquet", lambda to, path: note(to._df) or write(to, path)),
+    ):
+        note(build())
+    return scans
+
+
 def _largest(measure: Callable[..., int], build: Callable[[], DataFrame]) -> int:
     counts, write = [], DataFrameWriter.parquet
 

@@ -9,12 +9,14 @@ from pyspark.sql import functions as F
 from pagetrail.jobs import replay as jobs
 from pagetrail.operators.replay import STATE, STATES_SCHEMA, Snapshot, replay
 from pagetrail.operators.theme import state_restore, state_snapshot
+from pagetrail.plans.sizes import TASK_ROWS_SETTING
 from pagetrail.sources.buckets import BucketedTable
 from pagetrail.sources.folders import Folder
 from pagetrail.sources.schemas import VISIT
 from pagetrail.sources.tables import read_table
-from tests.building import at, event, frame, scroll, stored_rows, write_tables
+from tests.building import at, event, frame, scroll, settings, stored_rows, write_tables
 from tests.comparing import assert_matches_sql, tuples
+from tests.measuring import tables_scanned
 from tests.stopping import Stopped, stop_before_publishing
 
 
@@ -191,3 +193,42 @@ def test_repaired_states_equal_a_full_replay_however_often_merged(spark, awkward
         fixes = jobs.late_event_repair(spark, awkward_dir, tmp_path)
         assert_matches_sql(fixes, jobs.late_event_repair, awkward_dir)
         assert_matches_sql(table.read().drop("ts"), jobs.click_state_replay, awkward_dir)
+
+
+def test_a_repair_reads_the_log_three_times_and_the_store_once(spark, tmp_path):
+    log = [event(n, "theme_toggle", delay=900 * (n < 600), visitor_id=n % 600) for n in range(4800)]
+    data_dir = write_tables(tmp_path, interactions=log, saved_state=[(1, "saved-theme", "dark")])
+    with settings(spark, {TASK_ROWS_SETTING: "500"}):
+        scans = tables_scanned(lambda: jobs.late_event_repair(spark, data_dir))
+    assert (scans["interactions"], scans["saved_state"]) == (3, 1)
+
+
+@pytest.mark.parametrize("late_visitors", [(), (0,), range(30)], ids=["none", "few", "most"])
+def test_a_repair_beside_a_hot_visitor_is_right(spark, tmp_path, as_if_huge, late_visitors):
+    visitors = [0] * 80 + list(range(1, 41)) * 4
+    log = [
+        event(n, "theme_toggle", delay=900 * (n % 3 == 0 and who in late_visitors), visitor_id=who)
+        for n, who in enumerate(visitors)
+    ]
+    data_dir = write_tables(tmp_path, interactions=log + log[::7])
+    assert_matches_sql(jobs.late_event_repair(spark, data_dir), jobs.late_event_repair, data_dir)
+
+
+def test_a_repair_passes_over_rows_without_a_visitor_or_an_arrival(spark, tmp_path):
+    log = [
+        event(1, "menu_open", delay=900),
+        event(1, "menu_open", delay=900),
+        event(2, None, visit_id=None),
+        event(3, "slide_next"),
+        event(4, "menu_open", delay=900, visitor_id=None),
+        event(5, "menu_open", visitor_id=2, received_at=None),
+    ]
+    fixes = jobs.late_event_repair(spark, write_tables(tmp_path, interactions=log))
+    assert tuples(fixes, "event_id", "repair", "menu_open", "slide") == [
+        (1, "insert", True, 0),
+        (3, "update", True, 1),
+    ]
+
+
+def test_an_empty_log_needs_no_repair(spark, tmp_path):
+    assert jobs.late_event_repair(spark, write_tables(tmp_path)).isEmpty()
