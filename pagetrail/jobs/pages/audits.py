@@ -17,6 +17,7 @@ from pagetrail.page import (
     SCRIPT_CLASSES,
     DialogFamily,
 )
+from pagetrail.plans.counts import distinct_in_parts
 from pagetrail.plans.joins import lookup
 from pagetrail.sources.schemas import VISIT
 from pagetrail.sources.scratch import materialize
@@ -65,17 +66,21 @@ def unbound_handler_losses(spark: SparkSession, data_dir: str) -> DataFrame:
     A missing library or control ends the script, so it also blocks every later feature.
     ``blockers`` lists all that would have to be mended, in the script's order.
     """
-    feature = F.coalesce(*(F.when(is_action(*f.actions), f.name) for f in FEATURES if f.actions))
-    uses = (
+    # Until the events are counted, a feature goes by its place, which is shorter than its name.
+    feature = F.coalesce(
+        *(F.when(is_action(*f.actions), place) for place, f in enumerate(FEATURES) if f.actions)
+    )
+    events = (
         read_table(spark, data_dir, "interactions")
         .where(feature.isNotNull())
-        .groupBy("layout_id", feature.alias("feature"), *VISIT)
-        .agg(F.count_distinct("event_id").alias("events"))
+        .select(*VISIT, "layout_id", feature.alias("feature"), "event_id")
     )
+    uses = distinct_in_parts(events, [*VISIT, "layout_id", "feature"], "event_id", "events")
     demand = (
         lookup(uses, read_table(spark, data_dir, "layouts"), ["layout_id"])
         .groupBy("page_id", "feature")
         .agg(F.sum("events").alias("events"), F.count_distinct(*VISIT).alias("visits"))
+        .withColumn("feature", F.get(F.lit([f.name for f in FEATURES]), "feature"))
     )
     set_up = F.col("blockers") == ""
     losses = (

@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from pagetrail.catalog import JOBS
 from pagetrail.operators.replay import Snapshot, replay
+from pagetrail.plans.counts import distinct_in_parts
 from pagetrail.plans.cuts import find_cuts, find_hot_groups
 from pagetrail.plans.joins import SALT, lookup, rows_with_keys, salted, salted_lookup
+from pagetrail.plans.sizes import TASK_ROWS_SETTING
 from pagetrail.sources.scratch import materialize
 from pagetrail.sources.tables import read_table
 from tests.building import event, settings, write_tables
@@ -133,3 +135,37 @@ def test_a_visit_with_very_many_dialogs_is_paired_without_gathering_them(spark,
     pairs = JOBS["dialog_co_opens"](spark, data_dir)
     assert "collect_" not in plan_of(pairs)
     assert tuples(pairs.groupBy("both_visits", "jaccard").count()) == [(1, 1.0, 300 * 299 // 2)]
+
+
+def test_lost_events_are_counted_without_a_shuffle_by_event(spark, sample_dir, plan_of):
+    plan = plan_of(JOBS["unbound_handler_losses"](spark, sample_dir))
+    assert not re.search(r"hashpartitioning\(.*event_id", plan)
+
+
+def test_a_hot_group_is_counted_in_small_parts(spark, as_if_huge, lopsided):
+    rows = lopsided.union(lopsided.where("id % 3 = 0"))
+    with settings(spark, {TASK_ROWS_SETTING: "1000"}):
+        parts = distinct_in_parts(rows, ["key"], "id", "ids")
+    assert parts.agg(F.max("ids")).first()[0] < 1000
+    totals = parts.groupBy("key").agg(F.sum("ids").alias("count"))
+    assert_same_rows(totals, lopsided.groupBy("key").count())
+
+
+def test_losses_with_repeated_ids_and_missing_keys(spark, tmp_path, as_if_huge):
+    log = [event(n, "scroll") for n in range(100)] * 2 + [
+        event(1, "scroll", visit_id=2),
+        event(100, "scroll", layout_id=2),
+        event(101, "scroll", visitor_id=None),
+        event(None, "scroll", second=0, visit_id=3),
+        event(102, "scroll", layout_id=None),
+        event(103, None),
+    ]
+    data_dir = write_tables(
+        tmp_path,
+        interactions=log,
+        layouts=[(1, 1, 800), (2, 1, 400)],
+        page_elements=[(1, 0, 0, "div", [], {})],
+    )
+    with settings(spark, {TASK_ROWS_SETTING: "50"}):
+        losses = JOBS["unbound_handler_losses"](spark, data_dir).where("lost_visits > 0")
+    assert tuples(losses, "feature", "lost_events", "lost_visits") == [("highlight", 103, 3)]
