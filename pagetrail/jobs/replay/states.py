@@ -103,8 +103,12 @@ def late_event_repair(spark: SparkSession, data_dir: str, out_dir: str | None =
         # With hot visitors a replay reads its events twice, so a small part is picked out first.
         events = materialize(events)
     right = replay(events, start, visitors.sized_for(sizes.affected_rows))
-    fixes = run.write("corrections", corrections(stored, right, sizes.affected_rows))
-    states.upsert(1, fixes)
+    fixes = corrections(stored, right, sizes.affected_rows)
+
+    # Corrections kept from an earlier run are not written again, so nothing is seen of them.
+    is_kept, seen = (run.folder / "corrections").exists(), Observation()
+    fixes = run.write("corrections", states.noting_buckets(fixes, seen))
+    states.upsert(1, fixes, **({} if is_kept else seen.get))
     return fixes.select("event_id", "repair", *STATE)
 
 

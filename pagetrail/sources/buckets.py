@@ -2,7 +2,7 @@
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -52,9 +52,17 @@ class BucketedTable:
         found = stored.join(findable, [BUCKET, *self.by], "left_semi")
         return found.select(*stored.columns).drop(BUCKET)
 
-    def upsert(self, number: int, rows: DataFrame) -> None:
+    def noting_buckets(self, rows: DataFrame, seen: Observation) -> DataFrame:
+        """``rows``; writing them leaves their ``buckets`` and their ``count`` in ``seen``."""
+        buckets = F.collect_set(self._bucket(self._homes()))
+        return rows.observe(seen, buckets.alias("buckets"), F.count("*").alias("count"))
+
+    def upsert(
+        self, number: int, rows: DataFrame, buckets: Iterable[int] | None = None, count: int = 0
+    ) -> None:
         """Insert or replace ``rows``; unless the table is empty, they are read several times.
 
+        Their ``buckets`` and ``count``, as :meth:`noting_buckets` gives them, save one of those.
         Numbers ascend. An update whose number has been reached is a repeat, and changes nothing.
         """
         if number <= self.last_update():
@@ -63,8 +71,10 @@ class BucketedTable:
         self._remove_replaced(homes)
         rows = conforming(rows, self._parts.schema).withColumn(BUCKET, self._bucket(homes))
         if any(home is not None for home in homes):
-            touched = dict(rows.groupBy(BUCKET).count().collect())
-            rows = overlay(self._scan(homes, touched), rows, self.keys, sum(touched.values()))
+            if buckets is None:
+                touched = dict(rows.groupBy(BUCKET).count().collect())
+                buckets, count = list(touched), sum(touched.values())
+            rows = overlay(self._scan(homes, buckets), rows, self.keys, count)
 
         def write(staging: Folder) -> None:
             rows.hint("rebalance", BUCKET).write.partitionBy(BUCKET).parquet(staging.path)

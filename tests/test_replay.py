@@ -2,6 +2,7 @@
 
 import math
 from collections import defaultdict
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
@@ -203,6 +204,38 @@ def test_a_repair_reads_the_log_three_times_and_the_store_once(spark, tmp_path):
     assert (scans["interactions"], scans["saved_state"]) == (3, 1)
 
 
+def test_a_repair_does_not_read_its_corrections_to_find_their_buckets(spark, tmp_path):
+    log = [event(n, "theme_toggle", delay=900 * (n == 0), visitor_id=n % 20) for n in range(60)]
+    data_dir, out_dir = write_tables(tmp_path / "in", interactions=log + log[::7]), tmp_path / "out"
+    kind, files = type(spark.range(0)), []
+    collect = kind.collect
+    with patch.object(kind, "collect", lambda df: files.extend(df.inputFiles()) or collect(df)):
+        jobs.late_event_repair(spark, data_dir, out_dir)
+    assert not [file for file in files if "/corrections/" in file]
+    table = BucketedTable(Folder(spark, f"{out_dir}/states"), STATES_SCHEMA, ["event_id"], VISIT)
+    assert_matches_sql(table.read().drop("ts"), jobs.click_state_replay, data_dir)
+    assert len(table.stale_folders()) == 1
+
+
+@pytest.mark.parametrize("stopped", [False, True], ids=["in one run", "stopped before the merge"])
+def test_corrections_of_copies_and_missing_visits_are_merged(spark, tmp_path, stopped):
+    log = [event(1, "theme_toggle", delay=900), event(2, None, visit_id=None)] * 2
+    data_dir, out_dir = write_tables(tmp_path / "in", interactions=log), tmp_path / "out"
+    upsert = BucketedTable.upsert
+
+    def stop_at_merge(table, number, rows, **known):
+        if number == 1:
+            raise Stopped
+        upsert(table, number, rows, **known)
+
+    if stopped:
+        with patch.object(BucketedTable, "upsert", stop_at_merge), pytest.raises(Stopped):
+            jobs.late_event_repair(spark, data_dir, out_dir)
+    jobs.late_event_repair(spark, data_dir, out_dir)
+    table = BucketedTable(Folder(spark, f"{out_dir}/states"), STATES_SCHEMA, ["event_id"], VISIT)
+    assert tuples(table.read(), "event_id", "theme") == [(1, "dark"), (2, "dark")]
+
+
 @pytest.mark.parametrize("late_visitors", [(), (0,), range(30)], ids=["none", "few", "most"])
 def test_a_repair_beside_a_hot_visitor_is_right(spark, tmp_path, as_if_huge, late_visitors):
     visitors = [0] * 80 + list(range(1, 41)) * 4
